@@ -2,76 +2,100 @@
 
 A matrix is an array of nine counts, row by row: rows are true labels and columns predicted ones. Counts add
 up, so a group of any size is reduced where its rows lie and only nine numbers are shuffled.
+
+Columns are passed by name and the formulas written as SQL. A report has over a thousand terms, and building each
+through the Column API would take longer than computing it.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from headline_signals.functions.labels import LABELS
-from headline_signals.functions.logits import total
-from headline_signals.functions.numbers import ratio_or_zero
 
-ClassMetric = Callable[[Column, int], Column]
+# Per class: hits are its right predictions, calls all its predictions, and support its true rows.
+CLASS_METRICS = {
+    "precision": "try_divide({hits}, {calls})",
+    "recall": "try_divide({hits}, {support})",
+    "f1": "try_divide(2 * {hits}, {support} + {calls})",
+}
 
 
-def count_matrix(actual: Column, predicted: Column) -> Column:
-    """Aggregate rows into a matrix. Rows with a null or unknown label on either side are not counted."""
-    return F.array(*(F.count_if((actual == row) & (predicted == column)) for row in LABELS for column in LABELS))
+def _sum(terms: Iterable[str]) -> str:
+    return f"({' + '.join(terms)})"
 
 
-def cell(matrix: Column, actual: int, predicted: int) -> Column:
-    """Rows with this true label and this prediction."""
-    return matrix[actual * len(LABELS) + predicted]
+def _cell(matrix: str, actual: int, predicted: int) -> str:
+    return f"{matrix}[{actual * len(LABELS) + predicted}]"
 
 
-def support(matrix: Column, label: int) -> Column:
-    """Rows whose true label this is."""
-    return total([cell(matrix, label, predicted) for predicted in LABELS])
+def _support(matrix: str, label: int) -> str:
+    return _sum(_cell(matrix, label, predicted) for predicted in LABELS)
 
 
-def calls(matrix: Column, label: int) -> Column:
-    """Rows for which this label was predicted."""
-    return total([cell(matrix, actual, label) for actual in LABELS])
+def _calls(matrix: str, label: int) -> str:
+    return _sum(_cell(matrix, actual, label) for actual in LABELS)
 
 
-def size(matrix: Column) -> Column:
-    """All counted rows."""
-    return total([support(matrix, label) for label in LABELS])
+def _size(matrix: str) -> str:
+    return _sum(_support(matrix, label) for label in LABELS)
+
+
+def _metric(matrix: str, metric: str, label: int) -> str:
+    terms = {"hits": _cell(matrix, label, label), "support": _support(matrix, label), "calls": _calls(matrix, label)}
+    return f"coalesce({CLASS_METRICS[metric].format(**terms)}, 0)"
+
 
+def count_matrix(actual: str, predicted: str, where: str = "true") -> Column:
+    """Aggregate the rows that meet a condition into a matrix. Null and unknown labels are not counted."""
+    cells = (f"count_if({where} AND {actual} = {row} AND {predicted} = {col})" for row in LABELS for col in LABELS)
+    return F.expr(f"array({', '.join(cells)})")
 
-def precision(matrix: Column, label: int) -> Column:
-    """The share of a label's predictions that are right; 0 without any."""
-    return ratio_or_zero(cell(matrix, label, label), calls(matrix, label))
+
+def cells(matrix: str) -> Column:
+    """A generator of the nine cells as rows: ``actual``, ``predicted``, the count ``n`` and its ``row_total``."""
+    rows = (
+        f"struct({row} AS actual, {col} AS predicted, "
+        f"{_cell(matrix, row, col)} AS n, {_support(matrix, row)} AS row_total)"
+        for row in LABELS
+        for col in LABELS
+    )
+    return F.expr(f"inline(array({', '.join(rows)}))")
+
+
+def size(matrix: str) -> Column:
+    """All counted rows."""
+    return F.expr(_size(matrix))
 
 
-def recall(matrix: Column, label: int) -> Column:
-    """The share of a label's rows that were found; 0 without any."""
-    return ratio_or_zero(cell(matrix, label, label), support(matrix, label))
+def support(matrix: str, label: int) -> Column:
+    """The rows whose true label this is."""
+    return F.expr(_support(matrix, label))
 
 
-def f1(matrix: Column, label: int) -> Column:
-    """The harmonic mean of precision and recall; 0 where it is undefined."""
-    return ratio_or_zero(2 * cell(matrix, label, label), support(matrix, label) + calls(matrix, label))
+def class_metric(matrix: str, metric: str, label: int) -> Column:
+    """One of ``CLASS_METRICS`` for one label; 0 where it is undefined."""
+    return F.expr(_metric(matrix, metric, label))
 
 
-def accuracy(matrix: Column) -> Column:
+def accuracy(matrix: str) -> Column:
     """The share of rows predicted right; null without rows."""
-    return F.try_divide(total([cell(matrix, label, label) for label in LABELS]), size(matrix))
+    return F.expr(f"try_divide({_sum(_cell(matrix, label, label) for label in LABELS)}, {_size(matrix)})")
 
 
-def macro_average(matrix: Column, metric: ClassMetric) -> Column:
+def macro_average(matrix: str, metric: str) -> Column:
     """A metric's plain mean over the labels that occur as truth or prediction; null without rows."""
-    occurring = [(support(matrix, label) + calls(matrix, label) > 0).cast("int") for label in LABELS]
-    return F.try_divide(total([metric(matrix, label) for label in LABELS]), total(occurring))
+    occurring = _sum(f"int({_support(matrix, label)} + {_calls(matrix, label)} > 0)" for label in LABELS)
+    return F.expr(f"try_divide({_sum(_metric(matrix, metric, label) for label in LABELS)}, {occurring})")
 
 
-def weighted_average(matrix: Column, metric: ClassMetric) -> Column:
+def weighted_average(matrix: str, metric: str) -> Column:
     """A metric's mean weighted by support; null without rows."""
-    return F.try_divide(total([metric(matrix, label) * support(matrix, label) for label in LABELS]), size(matrix))
+    weighted = _sum(f"{_metric(matrix, metric, label)} * {_support(matrix, label)}" for label in LABELS)
+    return F.expr(f"try_divide({weighted}, {_size(matrix)})")
 
 
-def macro_f1(matrix: Column) -> Column:
+def macro_f1(matrix: str) -> Column:
     """The selection metric. MLlib's own "f1" is weighted by support and would favour the large classes."""
-    return macro_average(matrix, f1)
+    return macro_average(matrix, "f1")

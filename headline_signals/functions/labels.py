@@ -14,7 +14,7 @@ LABELS = (0, 1, 2)
 CLASS_NAMES = ("DOWN", "FLAT", "UP")
 
 
-def price_class(change: Column, threshold: float = CLASS_THRESHOLD) -> Column:
+def price_class(change: Column, threshold: float | Column = CLASS_THRESHOLD) -> Column:
     """Class a relative price change. Exactly the threshold is FLAT; an undefined change has no class."""
     return F.when(is_finite(change), F.when(F.abs(change) > threshold, F.signum(change)).otherwise(0)).cast("int")
 

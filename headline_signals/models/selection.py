@@ -57,7 +57,9 @@ def select_model(run: TrainingRun, names: Sequence[str], epochs: int) -> tuple[C
         for order, each in enumerate(contenders, start=1)
     ]
     results = table_of(spark, rows, _RESULTS).coalesce(1)
-    curves = [(each.name, epoch.number, epoch.train_loss, epoch.val_f1) for each in contenders for epoch in each.history]
+    curves = [
+        (each.name, epoch.number, epoch.train_loss, epoch.val_f1) for each in contenders for epoch in each.history
+    ]
     summary = results.withColumns({"val_f1": shown(F.col("val_f1")), "best": best_mark(F.col("is_best"))})
     side_by_side(
         spark,
@@ -76,7 +78,7 @@ def select_model(run: TrainingRun, names: Sequence[str], epochs: int) -> tuple[C
         *(F.lit(size).cast("long").alias(f"n_{split}") for split, size in run.sizes.items()),
         "best_epoch",
         "val_f1",
-        confusion.macro_f1(F.col("test")).alias("test_f1"),
-        confusion.accuracy(F.col("test")).alias("test_accuracy"),
+        confusion.macro_f1("test").alias("test_f1"),
+        confusion.accuracy("test").alias("test_accuracy"),
         "is_best",
     )

@@ -119,16 +119,16 @@ class TrainingRun:
         """Training loss and validation quality, from one pass that leaves the test rows unread."""
         likelihood = vector_to_array(F.col("probability"))[F.col("label")]
         loss = -F.log(F.greatest(likelihood, F.lit(_LEAST_PROBABILITY)))
-        matrix = confusion.count_matrix(F.when(_in_split("val"), F.col("label")), F.col("prediction"))
+        matrix = confusion.count_matrix("label", "prediction", "split_name = 'val'")
         figures = model.transform(self.vectors.where(~_in_split("test"))).agg(
             F.avg(F.when(_in_split("train"), loss)).alias("train_loss"), matrix.alias("val_matrix")
         )
-        return figures.withColumn("val_f1", confusion.macro_f1(F.col("val_matrix"))).first().asDict()
+        return figures.withColumn("val_f1", confusion.macro_f1("val_matrix")).first().asDict()
 
     def test_matrix(self, model: Classifier) -> list[int]:
         """A model's confusion matrix on the test split."""
         scored = model.transform(self.vectors.where(_in_split("test")))
-        return scored.agg(confusion.count_matrix(F.col("label"), F.col("prediction"))).first()[0]
+        return scored.agg(confusion.count_matrix("label", "prediction")).first()[0]
 
     def keep(self, model: Classifier, **note: Any) -> Version:
         """Publish a classifier as the run's ``model``, complete with its text preparation and label mapping."""

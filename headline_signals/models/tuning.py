@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headline_signals.defaults import ARTICLE_THRESHOLDS, MAX_LEN, SEED
-from headline_signals.functions import confusion
 from headline_signals.functions.labels import LABELS, label_of
 from headline_signals.functions.text import words
 from headline_signals.models.word_counts import COUNTS, classify, count_words, fit_weights
+from headline_signals.operators.evaluation import quality_by
 from headline_signals.operators.news import TICKER_DAY
 from headline_signals.operators.samples import with_fold, with_split
+from headline_signals.operators.ticker_days import thresholds_reached
 from headline_signals.sources.scratch import materialize
 from headline_signals.sources.tables import table_of
 
@@ -26,9 +27,8 @@ def _features(max_len: int) -> Column:
 def _quality(train_counts: DataFrame, held_out: DataFrame, key: Sequence[str]) -> dict[int, tuple[float, float]]:
     """Accuracy and macro-F1 of every trial that has both training counts and held-out samples."""
     predictions = classify(held_out, fit_weights(train_counts), key)
-    matrices = predictions.groupBy("trial").agg(confusion.count_matrix(F.col("label"), F.col("prediction")).alias("m"))
-    figures = matrices.select("trial", confusion.accuracy(F.col("m")), confusion.macro_f1(F.col("m")))
-    return {trial: (accuracy, macro_f1) for trial, accuracy, macro_f1 in figures.collect()}
+    trials = quality_by(predictions.withColumnRenamed("label", "true_label"), ["trial"])
+    return {row.trial: (row.accuracy, row.macro_f1) for row in trials.collect()}
 
 
 def _mark_best(rows: list[tuple], scores: list[float | None]) -> list[tuple]:
@@ -76,7 +76,7 @@ def compare_article_thresholds(
     thresholds = sorted(set(thresholds))
     label = label_of(F.col("var_class")).alias("label")
     prepared = materialize(days.select(*TICKER_DAY, "n_articles", label, _features(max_len)))
-    trials = prepared.withColumn("trial", F.explode(F.lit(thresholds))).where(F.col("n_articles") >= F.col("trial"))
+    trials = thresholds_reached(prepared, thresholds).withColumnRenamed("min_articles", "trial")
     dealt = with_split(trials, TICKER_DAY, seed=seed, within="trial")
     in_train, in_val = (F.col("split_name") == name for name in ("train", "val"))
     quality = _quality(count_words(dealt.where(in_train), ["trial"]), dealt.where(in_val), TICKER_DAY)
@@ -124,5 +124,7 @@ def walk_forward(samples: DataFrame, key: Sequence[str], max_len: int = MAX_LEN)
             majority = earlier.index(max(earlier))
             rows.append((quarter, sum(earlier), sum(sizes), sizes[majority] / sum(sizes), *quality[trial]))
         earlier = [before + now for before, now in zip(earlier, sizes, strict=True)]
-    schema = "quarter_start date, n_train bigint, n_test bigint, majority_accuracy double, accuracy double, macro_f1 double"
+    schema = (
+        "quarter_start date, n_train bigint, n_test bigint, majority_accuracy double, accuracy double, macro_f1 double"
+    )
     return table_of(samples.sparkSession, rows, schema)

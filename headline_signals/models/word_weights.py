@@ -50,7 +50,8 @@ def _max_gradient(model: LogisticRegressionModel, vectors: DataFrame, n_samples:
     scored = model.transform(vectors).withColumn("p", vector_to_array(F.col("probability")))
     # Row weights must be positive, so each error is raised by 2 and twice the plain sum is taken off again.
     errors = [F.col("p")[label] - (F.col("label") == label).cast("double") + 2 for label in LABELS]
-    *raised, plain = scored.agg(*(Summarizer.sum(F.col("features"), weight) for weight in [*errors, F.lit(1.0)])).first()
+    sums = [Summarizer.sum(F.col("features"), weight) for weight in [*errors, F.lit(1.0)]]
+    *raised, plain = scored.agg(*sums).first()
     data_term = np.array([each.toArray() - 2 * plain.toArray() for each in raised]) / n_samples
     return float(np.abs(data_term + 2 * penalty * model.coefficientMatrix.toArray()).max())
 

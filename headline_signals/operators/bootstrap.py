@@ -44,14 +44,13 @@ def macro_f1_intervals(
         bounds = [_interval(counts, [seed, candidate_id], resamples, level) for candidate_id, counts in pairs]
         return pa.array(bounds, pa.list_(pa.float64()))
 
-    matrix = F.col("test")
     return (
         tested(checkpoints)
-        .withColumn("bounds", resample("candidate_id", matrix))
+        .withColumn("bounds", resample("candidate_id", "test"))
         .select(
             "candidate_id",
-            confusion.size(matrix).alias("n"),
-            confusion.macro_f1(matrix).alias("test_f1"),
+            confusion.size("test").alias("n"),
+            confusion.macro_f1("test").alias("test_f1"),
             F.col("bounds")[0].alias("f1_low"),
             F.col("bounds")[1].alias("f1_high"),
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 BURST_GAP_SECONDS = 1800
 
-SLOT_KEY = ["ticker", "slot"]
+SLOT_KEY = ["slot", "ticker"]
 BURST_KEY = ["ticker", "first_time"]
 
 
@@ -22,11 +22,10 @@ def _span() -> list[Column]:
     return [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
 
 
-def slot_titles(clean: DataFrame, gap: int = BURST_GAP_SECONDS) -> DataFrame:
-    """Per ticker, slot and title: the first and last time it was published. Works on streams too."""
-    return clean.groupBy("ticker", _slot("datetime", gap).alias("slot"), "title").agg(
-        F.min("datetime").alias("first_time"), F.max("datetime").alias("last_time")
-    )
+def in_slots(clean: DataFrame, gap: int = BURST_GAP_SECONDS) -> DataFrame:
+    """Each article as its slot, ticker and title, with a time span that starts and ends at its publication."""
+    span = [F.col("datetime").alias(end) for end in ("first_time", "last_time")]
+    return clean.select(_slot("datetime", gap).alias("slot"), "ticker", "title", *span)
 
 
 def extend_bursts(known: DataFrame, fresh_titles: DataFrame, gap: int = BURST_GAP_SECONDS) -> DataFrame:

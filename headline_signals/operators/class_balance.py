@@ -1,8 +1,4 @@
-"""How samples spread over the three classes.
-
-The sweeps are single aggregations with one conditional count per cell: every threshold is served by the same
-pass, and a cell that no row falls into is still there, with 0.
-"""
+"""How samples spread over the three classes. A sweep serves all its thresholds from one aggregation."""
 
 from collections.abc import Sequence
 
@@ -13,6 +9,7 @@ from headline_signals.defaults import ARTICLE_THRESHOLDS
 from headline_signals.functions.labels import CLASSES, class_of, name_of, per_class, price_class
 from headline_signals.functions.logits import total
 from headline_signals.functions.numbers import ratio_or_zero
+from headline_signals.operators.ticker_days import thresholds_reached
 
 BANDS_BP = (50, 100, 200, 300)
 BASIS_POINTS = 10_000
@@ -22,9 +19,10 @@ def _class_counts(var_class: Column) -> list[Column]:
     return [F.count_if(var_class == value).alias(name) for value, name in zip(CLASSES, per_class("n"), strict=True)]
 
 
-def _from(min_articles: int, var_class: Column) -> Column:
-    """The class of the ticker-days that reach a threshold, and null for the others."""
-    return F.when(F.col("n_articles") >= min_articles, var_class)
+def _per_threshold(days: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+    """As ``thresholds_reached``, plus a row without a return, so that a threshold that no day reaches still occurs."""
+    placeholder = days.sparkSession.range(1, numPartitions=1).select(F.lit(max(thresholds)).alias("n_articles"))
+    return thresholds_reached(days.unionByName(placeholder, allowMissingColumns=True), thresholds)
 
 
 def _shares(counts: DataFrame, *group: str) -> DataFrame:
@@ -49,11 +47,7 @@ def class_shares(samples: DataFrame) -> DataFrame:
 
 def balance_by_threshold(days: DataFrame, thresholds: Sequence[int] = ARTICLE_THRESHOLDS) -> DataFrame:
     """Count and percentage of each class among the ticker-days that reach each article threshold."""
-    cells = [
-        F.struct(F.lit(least).alias("min_articles"), *_class_counts(_from(least, F.col("var_class"))))
-        for least in sorted(set(thresholds))
-    ]
-    counts = days.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    counts = _per_threshold(days, thresholds).groupBy("min_articles").agg(*_class_counts(F.col("var_class")))
     return _shares(counts, "min_articles").select("min_articles", "var_class", "class_name", "n", "total", "pct")
 
 
@@ -61,18 +55,9 @@ def balance_by_band(
     days: DataFrame, bands_bp: Sequence[int] = BANDS_BP, thresholds: Sequence[int] = ARTICLE_THRESHOLDS
 ) -> DataFrame:
     """Class counts for each half-width of the FLAT band, in basis points, at each article threshold."""
-    bands = sorted(set(bands_bp))
-    classed = days.withColumns({f"class_{band}": price_class(F.col("prc_var"), band / BASIS_POINTS) for band in bands})
-    cells = [
-        F.struct(
-            F.lit(band).alias("band_bp"),
-            F.lit(least).alias("min_articles"),
-            *_class_counts(_from(least, F.col(f"class_{band}"))),
-        )
-        for band in bands
-        for least in sorted(set(thresholds))
-    ]
-    return classed.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    banded = _per_threshold(days, thresholds).withColumn("band_bp", F.explode(F.lit(sorted(set(bands_bp)))))
+    classed = banded.withColumn("var_class", price_class(F.col("prc_var"), F.col("band_bp") / BASIS_POINTS))
+    return classed.groupBy("band_bp", "min_articles").agg(*_class_counts(F.col("var_class")))
 
 
 def balance_by_sector(samples: DataFrame, universe: DataFrame) -> DataFrame:

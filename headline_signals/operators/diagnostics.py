@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headline_signals.functions import confusion
-from headline_signals.functions.labels import CLASS_NAMES, per_class
+from headline_signals.functions.labels import CLASS_NAMES, name_of, per_class
 from headline_signals.functions.logits import argmax, softmax
 from headline_signals.functions.numbers import ratio_or_zero
-from headline_signals.operators.evaluation import CHECKPOINT, comparable, logits
+from headline_signals.operators.evaluation import CHECKPOINT, comparable, logits, quality_by
 from headline_signals.operators.large_groups import with_total_before
 
 CONFIDENCE_PCTS = (0, 50, 60, 70, 80, 90)
@@ -27,19 +26,7 @@ def quality_by_slice(predictions: DataFrame, days: DataFrame) -> DataFrame:
     slices = placed.unpivot(
         ["candidate_id", "true_label", "prediction"], ["ticker", "month"], "slice_kind", "slice_value"
     )
-    key = ["candidate_id", "slice_kind", "slice_value"]
-    counts = confusion.count_matrix(F.col("true_label"), F.col("prediction"))
-    matrix = F.col("matrix")
-    return (
-        slices.groupBy(*key)
-        .agg(counts.alias("matrix"))
-        .select(
-            *key,
-            confusion.size(matrix).alias("n"),
-            confusion.accuracy(matrix).alias("accuracy"),
-            confusion.macro_f1(matrix).alias("macro_f1"),
-        )
-    )
+    return quality_by(slices, ["candidate_id", "slice_kind", "slice_value"])
 
 
 def pairwise_agreement(predictions: DataFrame) -> DataFrame:
@@ -79,26 +66,20 @@ def average_probabilities(scores: DataFrame) -> DataFrame:
 
 def precision_by_confidence(scores: DataFrame, confidence_pcts: Sequence[int] = CONFIDENCE_PCTS) -> DataFrame:
     """Precision and recall of each candidate's DOWN and UP calls when only those of some confidence are made."""
-
-    def calls(direction: str, pct: int) -> Column:
-        label = CLASS_NAMES.index(direction)
-        called = (F.col("prediction") == label) & (F.col("confidence") >= pct / 100)
-        return F.struct(
-            F.lit(direction).alias("direction"),
-            F.lit(pct).alias("min_confidence_pct"),
-            F.count_if(called).alias("n_calls"),
-            F.count_if(called & (F.col("true_label") == label)).alias("n_right"),
-            F.count_if(F.col("true_label") == label).alias("n_true"),
-        )
-
-    cells = [calls(direction, pct) for direction in DIRECTIONS for pct in sorted(set(confidence_pcts))]
-    confident = scores.withColumn("confidence", comparable(F.greatest(*softmax(logits()))))
-    counts = confident.groupBy("candidate_id").agg(F.array(*cells).alias("cells"))
-    return (
-        counts.select("candidate_id", F.inline("cells"))
-        .withColumn("precision", ratio_or_zero(F.col("n_right"), F.col("n_calls")))
-        .withColumn("recall", ratio_or_zero(F.col("n_right"), F.col("n_true")))
-        .drop("n_true")
+    direction = F.explode(F.lit([CLASS_NAMES.index(name) for name in DIRECTIONS]))
+    trials = (
+        scores.withColumn("confidence", comparable(F.greatest(*softmax(logits()))))
+        .withColumn("label", direction)
+        .withColumn("min_confidence_pct", F.explode(F.lit(sorted(set(confidence_pcts)))))
+    )
+    is_true = F.col("true_label") == F.col("label")
+    is_called = (F.col("prediction") == F.col("label")) & (F.col("confidence") >= F.col("min_confidence_pct") / 100)
+    n_calls, n_right = F.count_if(is_called), F.count_if(is_called & is_true)
+    return trials.groupBy("candidate_id", name_of(F.col("label")).alias("direction"), "min_confidence_pct").agg(
+        n_calls.alias("n_calls"),
+        n_right.alias("n_right"),
+        ratio_or_zero(n_right, n_calls).alias("precision"),
+        ratio_or_zero(n_right, F.count_if(is_true)).alias("recall"),
     )
 
 

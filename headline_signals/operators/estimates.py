@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from headline_signals.defaults import ARTICLE_THRESHOLDS, LOOK_BACK_DAYS
 from headline_signals.functions.dates import epoch_seconds, in_look_back
 from headline_signals.functions.text import word_pairs, words
+from headline_signals.operators.ticker_days import thresholds_reached
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_PRECISION = 14
@@ -55,12 +56,8 @@ def feed_delays(articles: DataFrame, look_back_days: int = LOOK_BACK_DAYS) -> Da
 
 def return_cutoffs(days: DataFrame, thresholds: Sequence[int] = ARTICLE_THRESHOLDS) -> DataFrame:
     """Per article threshold: the two returns that would cut its ticker-days into three equal classes."""
-    reached = days.withColumn("min_articles", F.explode(F.lit(sorted(set(thresholds)))))
-    summary = (
-        reached.where(F.col("n_articles") >= F.col("min_articles"))
-        .groupBy("min_articles")
-        .agg(F.count("*").alias("n"), F.percentile_approx("prc_var", [1 / 3, 2 / 3], QUANTILE_ACCURACY).alias("cuts"))
-    )
+    cuts = F.percentile_approx("prc_var", [1 / 3, 2 / 3], QUANTILE_ACCURACY).alias("cuts")
+    summary = thresholds_reached(days, thresholds).groupBy("min_articles").agg(F.count("*").alias("n"), cuts)
     return summary.select("min_articles", "n", F.col("cuts")[0].alias("lower_cut"), F.col("cuts")[1].alias("upper_cut"))
 
 

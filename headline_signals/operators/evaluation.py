@@ -4,7 +4,8 @@ The scores are reduced once, to a confusion matrix per candidate, epoch and spli
 on a handful of rows per candidate.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +23,6 @@ BEST_MARK = "✓"
 # Scores that agree to this many decimals tie, so that the order of a sum never decides a comparison.
 COMPARED_DECIMALS = 12
 
-_CLASS_METRICS = {"precision": confusion.precision, "recall": confusion.recall, "f1": confusion.f1}
-
 
 def logits() -> list[Column]:
     """The three score columns of ``unpack_logits``."""
@@ -75,30 +74,24 @@ def describe_predictions(logged: DataFrame) -> DataFrame:
 def checkpoint_matrices(predictions: DataFrame) -> DataFrame:
     """Per candidate and epoch: the confusion matrices ``val`` and ``test``, and ``val_f1``, null without scores."""
     matrices = [
-        confusion.count_matrix(F.when(F.col("split_name") == split, F.col("true_label")), F.col("prediction"))
-        for split in HELD_OUT
+        confusion.count_matrix("true_label", "prediction", f"split_name = '{split}'").alias(split) for split in HELD_OUT
     ]
-    checkpoints = predictions.groupBy(*CHECKPOINT).agg(*map(Column.alias, matrices, HELD_OUT))
-    return checkpoints.withColumn("val_f1", confusion.macro_f1(F.col("val")))
+    return predictions.groupBy(*CHECKPOINT).agg(*matrices).withColumn("val_f1", confusion.macro_f1("val"))
+
+
+def quality_by(predictions: DataFrame, group: Sequence[str], *further: Column) -> DataFrame:
+    """Per group: the number ``n`` of scores, any further aggregates, ``accuracy`` and ``macro_f1``."""
+    matrix = confusion.count_matrix("true_label", "prediction").alias("matrix")
+    counted = predictions.groupBy(*group).agg(matrix, *further)
+    metrics = {"accuracy": confusion.accuracy("matrix"), "macro_f1": confusion.macro_f1("matrix")}
+    return counted.withColumns({**metrics, "matrix": confusion.size("matrix")}).withColumnRenamed("matrix", "n")
 
 
 def split_metrics(logged: DataFrame) -> DataFrame:
     """Per checkpoint and split: usable and unusable rows, accuracy and macro-F1. Works on streams too."""
-    group = [*CHECKPOINT, "split_name"]
     rows = unpack_logits(logged).drop(*per_class("logit")).distinct()
-    counts = confusion.count_matrix(F.col("true_label"), F.col("prediction"))
-    matrix = F.col("matrix")
-    return (
-        rows.groupBy(*group)
-        .agg(counts.alias("matrix"), F.count_if(~is_score()).alias("n_invalid"))
-        .select(
-            *group,
-            confusion.size(matrix).alias("n_scores"),
-            "n_invalid",
-            confusion.accuracy(matrix).alias("accuracy"),
-            confusion.macro_f1(matrix).alias("macro_f1"),
-        )
-    )
+    metrics = quality_by(rows, [*CHECKPOINT, "split_name"], F.count_if(~is_score()).alias("n_invalid"))
+    return metrics.withColumnRenamed("n", "n_scores")
 
 
 def best_epochs(checkpoints: DataFrame) -> DataFrame:
@@ -133,40 +126,29 @@ def learning_curves(steps: DataFrame, checkpoints: DataFrame) -> DataFrame:
 
 def matrix_cells(checkpoints: DataFrame, key: Sequence[str]) -> DataFrame:
     """The 18 cells of each checkpoint's validation and test matrices, one per row."""
-    cells = [
-        F.struct(
-            F.lit(split).alias("split_name"),
-            F.lit(CLASS_NAMES[actual]).alias("actual"),
-            F.lit(CLASS_NAMES[predicted]).alias("predicted"),
-            confusion.cell(F.col(split), actual, predicted).alias("n"),
-        )
-        for split in HELD_OUT
-        for actual in LABELS
-        for predicted in LABELS
-    ]
-    return checkpoints.select(*key, F.inline(F.array(*cells)))
+    matrices = checkpoints.unpivot(list(key), list(HELD_OUT), "split_name", "matrix")
+    cells = matrices.select("*", confusion.cells("matrix"))
+    names = [name_of(F.col(side)).alias(side) for side in ("actual", "predicted")]
+    return cells.select(*key, "split_name", *names, "n")
 
 
-def _report_row(name: str, metrics: dict[str, Column], support: Column) -> Column:
-    values = [metrics.get(metric, F.lit(None)).cast("double").alias(metric) for metric in _CLASS_METRICS]
+def _report_row(name: str, value_of: Callable[[str], Column], support: Column) -> Column:
+    values = [value_of(metric).alias(metric) for metric in confusion.CLASS_METRICS]
     return F.struct(F.lit(name).alias("row_name"), *values, support.alias("support"))
 
 
 def class_report(checkpoints: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each checkpoint's test precision, recall, F1 and support per class, its accuracy, and the two averages."""
-    matrix = F.col("test")
+    n_scores = confusion.size("test")
     rows = [
-        _report_row(
-            CLASS_NAMES[label],
-            {name: metric(matrix, label) for name, metric in _CLASS_METRICS.items()},
-            confusion.support(matrix, label),
-        )
-        for label in LABELS
+        _report_row(name, partial(confusion.class_metric, "test", label=label), confusion.support("test", label))
+        for label, name in enumerate(CLASS_NAMES)
+    ]
+    rows += [
+        _report_row("accuracy", lambda metric: F.when(F.lit(metric == "f1"), confusion.accuracy("test")), n_scores),
+        _report_row("macro avg", partial(confusion.macro_average, "test"), n_scores),
+        _report_row("weighted avg", partial(confusion.weighted_average, "test"), n_scores),
     ]
-    rows.append(_report_row("accuracy", {"f1": confusion.accuracy(matrix)}, confusion.size(matrix)))
-    for row_name, average in (("macro avg", confusion.macro_average), ("weighted avg", confusion.weighted_average)):
-        averages = {name: average(matrix, metric) for name, metric in _CLASS_METRICS.items()}
-        rows.append(_report_row(row_name, averages, confusion.size(matrix)))
     return tested(checkpoints).select(*key, F.inline(F.array(*rows)))
 
 

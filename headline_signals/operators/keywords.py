@@ -11,7 +11,8 @@ TOP_KEYWORDS = 25
 
 
 def _by_label() -> list[Column]:
-    return [F.array(*(F.count_if(F.col("label") == label) for label in LABELS)).alias("counts"), F.count("*").alias("n")]
+    counts = F.array(*(F.count_if(F.col("label") == label) for label in LABELS))
+    return [counts.alias("counts"), F.count("*").alias("n")]
 
 
 def _smoothed_log_odds(having: Column, among: Column) -> Column:

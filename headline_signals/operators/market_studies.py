@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from headline_signals.defaults import ARTICLE_THRESHOLDS, MIN_ARTICLES
 from headline_signals.functions import confusion
-from headline_signals.functions.labels import CLASSES, LABELS, label_of
+from headline_signals.functions.labels import class_of, label_of
 from headline_signals.functions.numbers import ratio_or_zero
 from headline_signals.operators.large_groups import exact_median
 from headline_signals.operators.news import TICKER_DAY, first_news_date, last_news_date
@@ -94,20 +94,15 @@ def event_study(
 def class_transitions(day_counts: DataFrame, returns: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFrame:
     """For every pair of classes, how often a news-heavy day has the one after the ticker last had the other."""
     chained = returns.withColumn("previous_class", F.lag("var_class").over(ticker_history()))
-    counts = confusion.count_matrix(label_of(F.col("previous_class")), label_of(F.col("var_class")))
-    matrix = F.col("matrix")
-    cells = [
-        F.struct(
-            F.lit(CLASSES[before]).alias("previous_class"),
-            F.lit(CLASSES[after]).alias("var_class"),
-            confusion.cell(matrix, before, after).alias("n"),
-            ratio_or_zero(confusion.cell(matrix, before, after), confusion.support(matrix, before)).alias("share"),
-        )
-        for before in LABELS
-        for after in LABELS
-    ]
-    busy = _on_busy_days(chained, day_counts, min_articles)
-    return busy.agg(counts.alias("matrix")).select(F.inline(F.array(*cells)))
+    labels = {"before": label_of(F.col("previous_class")), "after": label_of(F.col("var_class"))}
+    busy = _on_busy_days(chained, day_counts, min_articles).withColumns(labels)
+    cells = busy.agg(confusion.count_matrix("before", "after").alias("matrix")).select(confusion.cells("matrix"))
+    return cells.select(
+        class_of(F.col("actual")).alias("previous_class"),
+        class_of(F.col("predicted")).alias("var_class"),
+        "n",
+        ratio_or_zero(F.col("n"), F.col("row_total")).alias("share"),
+    )
 
 
 def biggest_movers(days: DataFrame, places: int = TOP_MOVERS) -> DataFrame:

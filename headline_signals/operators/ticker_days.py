@@ -1,5 +1,7 @@
 """Grouping news into one text per ticker and day, and the training set that comes of it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ def count_articles(news: DataFrame) -> DataFrame:
     return news.groupBy(*TICKER_DAY).agg(F.count("*").alias("n_articles"))
 
 
+def thresholds_reached(days: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+    """One row per ticker-day and threshold, ``min_articles``, that its headline count reaches."""
+    tried = days.withColumn("min_articles", F.explode(F.lit(sorted(set(thresholds)))))
+    return tried.where(F.col("n_articles") >= F.col("min_articles"))
+
+
 def _joined(text: str, order: str) -> Column:
     return F.concat_ws(" ", F.sort_array(F.collect_list(F.struct(order, text)))[text])
 
@@ -53,11 +61,12 @@ def model_texts(news: DataFrame, max_len: int, min_articles: int) -> DataFrame:
 
 
 def ready_times(arrivals: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFrame:
-    """The ticker-days with enough headlines, and the ``arrived_at`` of the headline that made it enough."""
-    place = F.row_number().over(Window.partitionBy(*TICKER_DAY).orderBy("arrived_at"))
+    """The ticker-days with enough headlines, and the ``received_at`` of the headline that made it enough."""
+    place = F.row_number().over(Window.partitionBy(*TICKER_DAY).orderBy("received_at"))
     # Spark applies the limit on the rank in every task, so a hot day sends only its earliest rows to the window.
     decisive = arrivals.withColumn("place", place).where(F.col("place") == min_articles)
-    return count_articles(arrivals).join(decisive.select(*TICKER_DAY, F.col("arrived_at").alias("ready_at")), TICKER_DAY)
+    ready = decisive.select(*TICKER_DAY, F.col("received_at").alias("ready_at"))
+    return count_articles(arrivals).join(ready, TICKER_DAY)
 
 
 def with_returns(days: DataFrame, returns: DataFrame) -> DataFrame:

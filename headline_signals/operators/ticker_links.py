@@ -50,14 +50,14 @@ class _Filings:
 
 
 def _stories(articles: DataFrame) -> DataFrame:
-    return articles.where(F.col("article_id").isNotNull()).select("ticker", "article_id").distinct()
+    return materialize(articles.where(F.col("article_id").isNotNull()).select("ticker", "article_id").distinct())
 
 
 def _filings(stories: DataFrame, min_shared: int) -> _Filings:
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
-    sized = with_group_aggregate(stories, "width", F.sum, F.lit(1), ["article_id"], spread="ticker")
-    shared = materialize(sized.where(F.col("width") > 1))
+    widths = materialize(stories.groupBy("article_id").agg(F.count("*").alias("width")).where(F.col("width") > 1))
+    shared = materialize(stories.join(widths, "article_id"))
     place = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("width"), "article_id"))
     leading = shared.withColumn("place", place).where(F.col("place") <= min_shared)
     widest = F.sort_array(F.collect_list(F.struct("place", "article_id")))["article_id"]

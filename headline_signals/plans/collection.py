@@ -1,10 +1,7 @@
 """Stage one: from stored index pages and news replies to distinct headlines."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from headline_signals.concurrency import side_by_side
 from headline_signals.defaults import DAYS_PER_MONTH, MONTHS_BACK
 from headline_signals.operators import universe
 from headline_signals.operators.news import TICKER_DAY, clean_articles, distinct_reply_news, in_reply_order

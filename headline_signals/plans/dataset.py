@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from headline_signals.concurrency import side_by_side
 from headline_signals.defaults import ARTICLE_THRESHOLDS, MIN_ARTICLES

@@ -52,10 +52,10 @@ def best_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return _best(spark, data_dir).select(
         "candidate_id",
         F.col("epoch_no").alias("best_epoch"),
-        confusion.size(F.col("val")).alias("n_val"),
+        confusion.size("val").alias("n_val"),
         "val_f1",
-        confusion.size(F.col("test")).alias("n_test"),
-        confusion.macro_f1(F.col("test")).alias("test_f1"),
+        confusion.size("test").alias("n_test"),
+        confusion.macro_f1("test").alias("test_f1"),
     )
 
 

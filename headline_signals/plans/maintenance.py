@@ -3,7 +3,7 @@
 import datetime
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,7 +114,9 @@ def dataset_refresh(
     return with_unchanged(changes, before, TICKER_DAY)
 
 
-def _snapshot(folder: JobFolder, articles: DataFrame, bars: DataFrame, as_of: datetime.date, rebuild: bool) -> DataFrame:
+def _snapshot(
+    folder: JobFolder, articles: DataFrame, bars: DataFrame, as_of: datetime.date, rebuild: bool
+) -> DataFrame:
     output = folder.output(f"as_of={as_of}")
     version = None if rebuild else output.latest()
     if version is None:
@@ -141,7 +143,5 @@ def dataset_backfill(
     folder = JobFolder(spark, out_dir, "dataset_backfill")
     build = partial(_snapshot, folder, *feed_and_bars(spark, data_dir), rebuild=rebuild)
     days = sorted({datetime.date.fromisoformat(day) for day in dates})
-    snapshots, *later = side_by_side(spark, [partial(build, day) for day in days])
-    for snapshot in later:
-        snapshots = snapshots.unionByName(snapshot)
-    return snapshots
+    snapshots = side_by_side(spark, [partial(build, day) for day in days])
+    return reduce(lambda earlier, later: earlier.unionByName(later), snapshots)

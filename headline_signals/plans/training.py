@@ -130,7 +130,8 @@ def naive_bayes_baseline(
     spark: SparkSession, data_dir: str, train_before: str = BASELINE_TRAIN_BEFORE, max_len: int = MAX_LEN
 ) -> DataFrame:
     """Train a reproducible word-count model on the earlier days and predict the later ones, as a yardstick."""
-    samples = archive_samples(spark, data_dir).withColumns({"trial": F.lit(0), "words": words(F.col("titles"), max_len)})
+    samples = archive_samples(spark, data_dir)
+    samples = samples.withColumns({"trial": F.lit(0), "words": words(F.col("titles"), max_len)})
     is_early = F.col("news_date") < datetime.date.fromisoformat(train_before)
     weights = word_counts.fit_weights(word_counts.count_words(samples.where(is_early), ["trial"]))
     return word_counts.classify(samples.where(~is_early), weights, SAMPLE_KEY).select(

@@ -1,0 +1,21 @@
+"""The Spark session of the command line. Library functions use the session they are given, as it is."""
+
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    # Split a hot key of a join even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Commit a stream's state as a log of its changes instead of uploading snapshots with every batch.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def start_session(app_name: str) -> SparkSession:
+    """Start a session with the recommended settings, except those that the cluster or ``spark-submit`` has made."""
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    given = SparkConf()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark

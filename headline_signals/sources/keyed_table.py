@@ -1,9 +1,9 @@
-"""A Parquet table that takes inserts, updates and deletes by key."""
+"""Parquet tables that are changed by key, at the cost of the change and not of the table."""
 
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,8 +45,7 @@ class KeyedTable:
             return table_of(self.output.spark, [], self.schema)
         rows = self._scan(parts[:1], matching)
         if len(parts) > 1:
-            changes = self._newest(self._scan(parts[1:], matching))
-            rows = rows.join(changes, self.key, "left_anti").unionByName(changes)
+            rows = self._overlay(rows, self._scan(parts[1:], matching))
         return rows.where(~F.col(_DELETED)).select(*self.columns)
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, **progress: Any) -> DataFrame:
@@ -79,7 +78,12 @@ class KeyedTable:
             rows = rows.where(F.col(leading) >= matching.agg(F.min(leading)).scalar())
         return rows.join(matching.distinct(), matching.columns, "left_semi")
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """Apply changes without shuffling the base, as long as they are small enough for Spark to broadcast."""
+        changes = self._one_per_key(changes)
+        return base.join(changes, self.key, "left_anti").unionByName(changes)
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(column for column in rows.columns if column not in self.key))
         return rows.groupBy(*self.key).agg(F.max_by(values, _VERSION).alias("row")).select(*self.key, "row.*")
 
@@ -97,9 +101,33 @@ class KeyedTable:
         if 2 * sum(later_sizes) >= first_size:
             self._write(self.read().withColumn(_DELETED, F.lit(False)), [], self.progress())
         else:
-            self._write(self._newest(self._scan(later)), [first], self.progress())
+            self._write(self._one_per_key(self._scan(later)), [first], self.progress())
         # Folded parts stay until the next fold, for readers that are under way. Those of other runs stay for good.
         for number in self._folded:
             self.output.files.remove(self.output.folder(number))
         self._folded = self._written - set(self._parts())
         self._written -= self._folded
+
+
+class AggregatingTable(KeyedTable):
+    """A keyed table in which rows of the same key are aggregated instead of replacing each other.
+
+    Adding rows needs no look at the stored ones. The aggregates must give the same value whatever the order and
+    however often a row is repeated, as ``min`` and ``max`` do; adding a batch twice is then harmless.
+    """
+
+    def __init__(
+        self, output: Output, schema: str, key: Sequence[str], aggregates: dict[str, Column], max_parts: int = MAX_PARTS
+    ):
+        super().__init__(output, schema, key, max_parts)
+        self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store rows, which may repeat keys, and return what they alone aggregate to."""
+        return self.merge(self._one_per_key(rows))
+
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        return self._one_per_key(base.unionByName(changes))
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*self._aggregates).withColumn(_DELETED, F.lit(False))

@@ -53,7 +53,7 @@ def reply_items(replies: DataFrame) -> DataFrame:
     """One row per item of the parsed replies, with its position ``item_pos`` in the reply."""
     # A plain explode would make the optimiser add a size filter that parses every payload a second time.
     items = replies.select("response_id", "ticker", "fetched_at", F.posexplode_outer("items").alias("item_pos", "item"))
-    return items.where(F.col("item_pos").isNotNull()).select("response_id", "item_pos", "ticker", "fetched_at", "item.*")
+    return items.where("item_pos IS NOT NULL").select("response_id", "item_pos", "ticker", "fetched_at", "item.*")
 
 
 def failed_replies(replies: DataFrame) -> DataFrame:

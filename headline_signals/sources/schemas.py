@@ -30,11 +30,19 @@ class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
-def conform(table: DataFrame, schema: str, name: str) -> DataFrame:
-    """Return the declared columns of ``table``, or raise if one is missing or has another type.
+def require_columns(table: DataFrame, schema: str, name: str) -> None:
+    """Raise if ``table`` lacks a declared column.
 
-    Spark reads a missing Parquet column as nulls, which the cleaning steps would drop without a word.
+    The Parquet reader refuses a wrong type by itself. A missing column it reads as nulls, which the cleaning steps
+    would then drop without a word.
     """
+    missing = [column for column in StructType.fromDDL(schema).names if column not in table.columns]
+    if missing:
+        raise SchemaMismatch(f"{name} lacks {', '.join(missing)}")
+
+
+def conform(table: DataFrame, schema: str, name: str) -> DataFrame:
+    """Return the declared columns of ``table``, or raise if one is missing or has another type."""
     found = dict(table.dtypes)
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     problems = [

@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from headline_signals.sources.files import Files
-from headline_signals.sources.schemas import INPUT_TABLES, conform
+from headline_signals.sources.schemas import INPUT_TABLES, require_columns
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,18 +23,20 @@ def fingerprint(spark: SparkSession, path: str) -> dict[str, str | int]:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, failing early if the files do not match it."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), INPUT_TABLES[name], name)
+    """Read an input table with its declared schema, failing early if the files lack one of its columns."""
+    path, schema = table_path(data_dir, name), INPUT_TABLES[name]
+    require_columns(spark.read.parquet(path), schema, name)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose rows are costly to process, so that every core gets some of them.
 
-    Only a table of fewer files than cores is shuffled for that; a large one is processed where it is read.
+    Only a table too small to give each core a split is shuffled for that; any other is processed where it is read.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if len(table.inputFiles()) < cores else table
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

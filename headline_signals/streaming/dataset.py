@@ -7,26 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from headline_signals.defaults import MIN_ARTICLES
 from headline_signals.models.scoring import score
 from headline_signals.operators import ticker_days as grouping
-from headline_signals.operators.news import NEWS_KEY, NEWS_KEY_SCHEMA, TICKER_DAY, clean_articles, distinct_news
+from headline_signals.operators.news import TICKER_DAY, clean_articles
 from headline_signals.operators.prices import classed_returns
 from headline_signals.plans.training import stored_model
 from headline_signals.sources.keyed_table import KeyedTable
 from headline_signals.sources.scratch import materialize
 from headline_signals.sources.tables import read_table
-from headline_signals.streaming.runner import StreamJob, on_updates
+from headline_signals.streaming.news import news_table
+from headline_signals.streaming.runner import StreamJob
 
 PREDICTIONS_SCHEMA = "news_date date, ticker string, n_articles bigint, predicted_class int"
 
 
 def _follow_feed(job: StreamJob, result: KeyedTable, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Keep ``result`` equal to ``derive`` of all news, by deriving anew the ticker-days that each batch touches."""
-    news = job.table("news", f"{NEWS_KEY_SCHEMA}, seq bigint", NEWS_KEY)
+    news = news_table(job)
 
-    def apply(batch: DataFrame) -> None:
-        touched = news.merge(batch).select(*TICKER_DAY)
+    def apply(headlines: DataFrame) -> None:
+        touched = news.add(headlines).select(*TICKER_DAY)
         result.merge(derive(news.read(touched)))
 
-    job.run(news=on_updates(distinct_news(clean_articles(job.source("articles"))), apply))
+    job.for_each_batch(clean_articles(job.source("articles")).select(*news.columns), apply)
     return result.read()
 
 

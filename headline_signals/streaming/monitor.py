@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from headline_signals.operators.evaluation import CHECKPOINT, split_metrics
-from headline_signals.streaming.runner import StreamJob, on_updates
+from headline_signals.streaming.runner import StreamJob
 
 METRICS_SCHEMA = (
     "candidate_id bigint, epoch_no int, split_name string, n_scores bigint, n_invalid bigint, accuracy double, "
@@ -21,5 +21,5 @@ def stream_evaluation_monitor(
     """Keep accuracy and macro-F1 per checkpoint and split current in ``metrics`` as the scores are logged."""
     job = StreamJob(spark, "stream_evaluation_monitor", data_dir, out_dir, files_per_batch, interval)
     metrics = job.table("metrics", METRICS_SCHEMA, [*CHECKPOINT, "split_name"])
-    job.run(metrics=on_updates(split_metrics(job.source("eval_logits")), metrics.merge))
+    job.for_each_batch(split_metrics(job.source("eval_logits")), metrics.merge)
     return metrics.read()

@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_signals.defaults import MIN_ARTICLES
+from headline_signals.functions.dates import midnight_epoch
 from headline_signals.operators import bursts
 from headline_signals.operators.news import NEWS_KEY, NEWS_KEY_SCHEMA, TICKER_DAY, clean_articles
 from headline_signals.operators.ticker_days import ready_times
+from headline_signals.sources.keyed_table import AggregatingTable
 from headline_signals.sources.responses import failed_replies, parse_replies, reply_items
-from headline_signals.streaming.runner import StreamJob, cached, on_updates
+from headline_signals.streaming.runner import StreamJob, cached
 
 _SPAN = "first_time bigint, last_time bigint"
+_CORES_PER_DAY_FILE = 8
+
+
+def news_table(job: StreamJob) -> AggregatingTable:
+    """The distinct headlines seen so far, each with its lowest ``seq``."""
+    return job.aggregate("news", f"{NEWS_KEY_SCHEMA}, seq bigint", NEWS_KEY, seq=F.min("seq"))
 
 
 def stream_feed_news(
@@ -19,12 +27,24 @@ def stream_feed_news(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    close_after_days: int | None = None,
 ) -> DataFrame:
-    """Clean and deduplicate the live feed, appending each new headline once to ``news``, one folder per day."""
+    """Clean and deduplicate the live feed, appending each new headline once to ``news``, one folder per day.
+
+    The state store remembers every headline, as files may land in any order. Where they are known to land promptly,
+    ``close_after_days`` bounds it: a day that far behind the newest one is forgotten and takes no more headlines.
+    Nothing is lost if that exceeds the look-back plus the longest delay of a file.
+    """
     job = StreamJob(spark, "stream_feed_news", data_dir, out_dir, files_per_batch, interval)
+    headlines = clean_articles(job.source("articles")).select(*NEWS_KEY)
+    if close_after_days is not None:
+        headlines = headlines.withColumn("day_start", F.timestamp_seconds(midnight_epoch(F.col("news_date"))))
+        headlines = headlines.withWatermark("day_start", f"{close_after_days} days")
+    # Every task has a few late headlines of every day. Regrouping spares the table a file per task and day.
+    files_per_day = max(1, spark.sparkContext.defaultParallelism // _CORES_PER_DAY_FILE)
+    news = headlines.distinct().select(*NEWS_KEY).repartition("news_date", F.pmod(F.hash(*NEWS_KEY), files_per_day))
     path = f"{job.folder.path}/news"
-    news = clean_articles(job.source("articles")).select(*NEWS_KEY).dropDuplicates()
-    job.run(news=news.writeStream.format("parquet").partitionBy("news_date").option("path", path))
+    job.run(news.writeStream.format("parquet").partitionBy("news_date").option("path", path))
     return spark.read.schema(NEWS_KEY_SCHEMA).parquet(path).select(*NEWS_KEY)
 
 
@@ -40,16 +60,22 @@ def stream_response_ingest(
     Each headline has the first and last fetch that carried it. Unreadable replies go to ``failed_replies``.
     """
     job = StreamJob(spark, "stream_response_ingest", data_dir, out_dir, files_per_batch, interval)
-    fetch_times = "first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz"
-    news = job.table("news", f"{NEWS_KEY_SCHEMA}, {fetch_times}", NEWS_KEY)
-    replies = parse_replies(job.source("news_responses"))
-    sightings = clean_articles(reply_items(replies), "fetched_at").groupBy(*NEWS_KEY)
-    spans = sightings.agg(F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"))
-    quarantine = failed_replies(replies).writeStream.format("parquet")
-    job.run(
-        news=on_updates(spans, news.merge),
-        failed_replies=quarantine.option("path", f"{job.folder.path}/failed_replies"),
+    failed = job.table("failed_replies", "response_id bigint, ticker string, fetched_at timestamp_ntz", ["response_id"])
+    news = job.aggregate(
+        "news",
+        f"{NEWS_KEY_SCHEMA}, first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz",
+        NEWS_KEY,
+        first_fetched_at=F.min("first_fetched_at"),
+        last_fetched_at=F.max("last_fetched_at"),
     )
+
+    def apply(responses: DataFrame) -> None:
+        with cached(parse_replies(responses)) as replies:
+            failed.merge(failed_replies(replies))
+            items = clean_articles(reply_items(replies), "fetched_at")
+            news.add(items.selectExpr(*NEWS_KEY, "fetched_at AS first_fetched_at", "fetched_at AS last_fetched_at"))
+
+    job.for_each_batch(job.source("news_responses"), apply)
     return news.read()
 
 
@@ -63,15 +89,15 @@ def stream_ready_ticker_days(
 ) -> DataFrame:
     """Publish a ticker-day to ``ready`` as soon as it has enough distinct headlines to be scored, and say when."""
     job = StreamJob(spark, "stream_ready_ticker_days", data_dir, out_dir, files_per_batch, interval)
-    arrivals = job.table("arrivals", f"{NEWS_KEY_SCHEMA}, arrived_at timestamp_ntz", NEWS_KEY)
+    schema = f"{NEWS_KEY_SCHEMA}, received_at timestamp_ntz"
+    arrivals = job.aggregate("arrivals", schema, NEWS_KEY, received_at=F.min("received_at"))
     ready = job.table("ready", "news_date date, ticker string, n_articles bigint, ready_at timestamp_ntz", TICKER_DAY)
 
-    def apply(batch: DataFrame) -> None:
-        touched = arrivals.merge(batch).select(*TICKER_DAY)
+    def apply(headlines: DataFrame) -> None:
+        touched = arrivals.add(headlines).select(*TICKER_DAY)
         ready.merge(ready_times(arrivals.read(touched), min_articles))
 
-    clean = clean_articles(job.source("articles"))
-    job.run(arrivals=on_updates(clean.groupBy(*NEWS_KEY).agg(F.min("received_at").alias("arrived_at")), apply))
+    job.for_each_batch(clean_articles(job.source("articles")).select(*arrivals.columns), apply)
     return ready.read()
 
 
@@ -89,15 +115,21 @@ def stream_news_bursts(
     Spark's session windows cannot serve here: they need a watermark, or else emit every session in every batch.
     """
     job = StreamJob(spark, "stream_news_bursts", data_dir, out_dir, files_per_batch, interval)
-    titles = job.table("titles", f"ticker string, slot bigint, title string, {_SPAN}", ["slot", "ticker", "title"])
+    titles = job.aggregate(
+        "titles",
+        f"slot bigint, ticker string, title string, {_SPAN}",
+        [*bursts.SLOT_KEY, "title"],
+        first_time=F.min("first_time"),
+        last_time=F.max("last_time"),
+    )
     stored = job.table("bursts", f"ticker string, {_SPAN}, n_titles bigint", bursts.BURST_KEY)
 
-    def apply(batch: DataFrame) -> None:
-        fresh = titles.merge(batch)
+    def apply(articles: DataFrame) -> None:
+        fresh = titles.add(articles)
         known = stored.read(fresh.select("ticker"))
         with cached(bursts.extend_bursts(known, fresh)) as changed:
             counted = bursts.count_titles(changed, titles.read(bursts.burst_slots(changed)))
             stored.merge(counted, bursts.absorbed_bursts(known, changed))
 
-    job.run(titles=on_updates(bursts.slot_titles(clean_articles(job.source("articles"))), apply))
+    job.for_each_batch(bursts.in_slots(clean_articles(job.source("articles"))), apply)
     return stored.read().where(F.col("n_titles") >= min_titles)

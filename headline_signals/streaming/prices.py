@@ -5,14 +5,21 @@ from pyspark.sql import functions as F
 
 from headline_signals.operators.changes import with_revised_moves
 from headline_signals.operators.news import NEWS_KEY, NEWS_KEY_SCHEMA, TICKER_DAY, clean_articles
-from headline_signals.operators.prices import BAR_KEY, CLOSES_SCHEMA, attach_returns, current_closes, on_news_days
-from headline_signals.sources.keyed_table import KeyedTable
-from headline_signals.streaming.runner import StreamJob, cached, on_updates
+from headline_signals.operators.prices import BAR_KEY, CLOSES_SCHEMA, attach_returns, on_news_days
+from headline_signals.sources.keyed_table import AggregatingTable
+from headline_signals.streaming.news import news_table
+from headline_signals.streaming.runner import StreamJob, cached
 
 RETURNS_SCHEMA = "ticker string, trade_date date, price_var double, prc_var double, var_class int"
 
 
-def _moves(closes: KeyedTable, fresh: DataFrame, tickers: DataFrame) -> DataFrame:
+def _closes_table(job: StreamJob) -> AggregatingTable:
+    """The close of the highest load seen for each ticker and day, in whatever order the loads came."""
+    schema = f"{CLOSES_SCHEMA}, bar_id bigint"
+    return job.aggregate("closes", schema, BAR_KEY, close_px=F.max_by("close_px", "bar_id"), bar_id=F.max("bar_id"))
+
+
+def _moves(closes: AggregatingTable, fresh: DataFrame, tickers: DataFrame) -> DataFrame:
     """The price moves of some tickers from their stored closes, marked where a fresh close has revised them."""
     flagged = closes.read(tickers).join(fresh.select(*BAR_KEY, F.lit(True).alias("is_fresh")), BAR_KEY, "left")
     return with_revised_moves(flagged.fillna({"is_fresh": False}))
@@ -27,15 +34,15 @@ def stream_daily_returns(
 ) -> DataFrame:
     """Keep the ``returns`` table current. A bar inserts, revises or withdraws its own return and the next bar's."""
     job = StreamJob(spark, "stream_daily_returns", data_dir, out_dir, files_per_batch, interval)
-    closes = job.table("closes", CLOSES_SCHEMA, BAR_KEY)
+    closes = _closes_table(job)
     returns = job.table("returns", RETURNS_SCHEMA, BAR_KEY)
 
-    def apply(batch: DataFrame) -> None:
-        fresh = closes.merge(batch)
+    def apply(bars: DataFrame) -> None:
+        fresh = closes.add(bars)
         with cached(_moves(closes, fresh, fresh.select("ticker")).where("is_revised")) as revised:
             returns.merge(revised.where("prc_var IS NOT NULL"), revised.where("prc_var IS NULL"))
 
-    job.run(closes=on_updates(current_closes(job.source("daily_bars")), apply))
+    job.for_each_batch(job.source("daily_bars"), apply)
     return returns.read()
 
 
@@ -48,25 +55,23 @@ def stream_news_price_join(
 ) -> DataFrame:
     """Publish headlines to ``enriched`` at once, and fill in, correct or withdraw their label as closes arrive.
 
-    Spark's stream-stream join cannot take back a row it has emitted. The two streams therefore go through one
-    keyed aggregate, in which a bar is a row without a title, and are joined in the stored tables.
+    Spark's stream-stream join cannot take back a row it has emitted. One query therefore reads both streams, which
+    gives them a common checkpoint, and they are joined in the stored tables.
     """
     job = StreamJob(spark, "stream_news_price_join", data_dir, out_dir, files_per_batch, interval)
-    closes = job.table("closes", CLOSES_SCHEMA, BAR_KEY)
-    news = job.table("news", NEWS_KEY_SCHEMA, NEWS_KEY)
+    closes, news = _closes_table(job), news_table(job)
     enriched = job.table("enriched", f"{NEWS_KEY_SCHEMA}, prc_var double, var_class int", NEWS_KEY)
 
-    def apply(batch: DataFrame) -> None:
-        with cached(batch):
-            fresh_closes = closes.merge(batch.where("title IS NULL").withColumnRenamed("news_date", "trade_date"))
-            fresh_news = news.merge(batch.where("title IS NOT NULL"))
+    def apply(events: DataFrame) -> None:
+        with cached(events):
+            fresh_closes = closes.add(events.where("bar_id IS NOT NULL"))
+            fresh_news = news.add(events.where("bar_id IS NULL"))
         tickers = fresh_closes.select("ticker").union(fresh_news.select("ticker"))
         with cached(_moves(closes, fresh_closes, tickers)) as moves:
-            revised_days = on_news_days(moves.where("is_revised")).select(*TICKER_DAY)
-            enriched.merge(attach_returns(news.read(revised_days).union(fresh_news).distinct(), moves))
+            relabelled = news.read(on_news_days(moves.where("is_revised")).select(*TICKER_DAY))
+            enriched.merge(attach_returns(relabelled.union(fresh_news).select(*NEWS_KEY).distinct(), moves))
 
-    headlines = clean_articles(job.source("articles")).select(*NEWS_KEY)
-    bars = on_news_days(job.source("daily_bars")).select(*TICKER_DAY, "bar_id", "close_px")
-    events = headlines.unionByName(bars, allowMissingColumns=True)
-    job.run(events=on_updates(events.groupBy(*NEWS_KEY).agg(F.max_by("close_px", "bar_id").alias("close_px")), apply))
+    headlines = clean_articles(job.source("articles")).select(*news.columns)
+    bars = job.source("daily_bars").select(*closes.columns)
+    job.for_each_batch(headlines.unionByName(bars, allowMissingColumns=True), apply)
     return enriched.read()

@@ -1,23 +1,17 @@
-"""What all streaming jobs share: their sources, stored tables, checkpoints and triggers."""
+"""What all streaming jobs share: their sources, stored tables, checkpoint and trigger."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from headline_signals.sources.keyed_table import KeyedTable
+from headline_signals.sources.keyed_table import AggregatingTable, KeyedTable
 from headline_signals.sources.outputs import JobFolder
 from headline_signals.sources.tables import read_stream
 
-
-def on_updates(updates: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """Hand ``apply`` the rows of a streaming aggregate that each micro-batch has changed.
-
-    After a failure Spark repeats the batch with the same rows. They hold final values, not increments, so writing
-    them by key a second time does no harm.
-    """
-    return updates.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
@@ -29,6 +23,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have the queries that start meanwhile keep their state in RocksDB, unless the session has chosen a store."""
+    chosen = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, chosen or _ON_DISK)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_STATE_STORE)
+
+
 class StreamJob:
     """One run of a streaming job.
 
@@ -56,16 +62,22 @@ class StreamJob:
     def table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.folder.output(name), schema, key)
 
-    def run(self, **writers: DataStreamWriter) -> None:
-        """Run the writers, each from its own checkpoint, until all have finished or one has failed."""
-        queries = []
+    def aggregate(self, name: str, schema: str, key: Sequence[str], **aggregates: Column) -> AggregatingTable:
+        return AggregatingTable(self.folder.output(name), schema, key, aggregates)
+
+    def run(self, writer: DataStreamWriter) -> None:
+        """Run a query from the job's checkpoint until it ends."""
+        writer = writer.option("checkpointLocation", f"{self.folder.path}/checkpoint").trigger(**self._trigger)
+        with _state_on_disk(self.folder.spark):
+            query = writer.start()
         try:
-            for name, writer in writers.items():
-                checkpoint = f"{self.folder.path}/checkpoints/{name}"
-                queries.append(writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start())
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
+
+    def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame], object]) -> None:
+        """Run the job by handing ``apply`` each micro-batch; of an aggregate, the rows that the batch has changed.
+
+        After a failure Spark repeats the batch with the same rows, so applying one twice must do no harm.
+        """
+        self.run(stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)))
