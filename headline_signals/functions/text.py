@@ -23,6 +23,11 @@ def trim_headline(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE + SEPARATORS))
 
 
+def has_text(headline: Column) -> Column:
+    """Whether anything would be left after ``trim_headline``. This mostly needs a look at one character only."""
+    return headline.rlike(f"[^{WHITE_SPACE}{SEPARATORS}]")
+
+
 def feed_ticker(symbol: Column) -> Column:
     """Spell a listed symbol as the news and price feeds do: share classes take a dash, not a dot."""
     return F.translate(symbol, ".", "-")

@@ -34,10 +34,10 @@ def fit_text_preparation(train: DataFrame, max_len: int) -> PipelineModel:
     the vocabulary is never empty.
     """
     leading_words = f"slice(regexp_extract_all(lower(titles), r'{WORD_PATTERN}', 0), 1, {int(max_len)})"
-    tokenizer = SQLTransformer(statement=f"SELECT *, array_union(array(''), {leading_words}) AS words FROM __THIS__")
+    tokenizer = SQLTransformer(statement=f"SELECT *, array_prepend({leading_words}, '') AS words FROM __THIS__")
     texts = train.select("titles").union(blank_samples(train.sparkSession).select("titles"))
     vectorizer = CountVectorizer(
-        inputCol="words", outputCol=ALL_WORDS_COLUMN, vocabSize=VOCABULARY_SIZE, minDF=len(LABELS)
+        inputCol="words", outputCol=ALL_WORDS_COLUMN, vocabSize=VOCABULARY_SIZE, minDF=len(LABELS), binary=True
     ).fit(tokenizer.transform(texts))
     common = list(range(min(COMMON_WORDS, len(vectorizer.vocabulary))))
     slicer = VectorSlicer(inputCol=ALL_WORDS_COLUMN, outputCol=COMMON_WORDS_COLUMN, indices=common)

@@ -91,7 +91,7 @@ def one_vs_rest_auc(scores: DataFrame) -> DataFrame:
     """
     curve = [*CHECKPOINT, "split_name", "label"]
     strengths = F.array(*(F.floor(probability * _STRENGTH_STEPS + 0.5) for probability in softmax(logits())))
-    points = scores.select(*CHECKPOINT, "split_name", "true_label", F.posexplode(strengths).alias("label", "strength"))
+    points = scores.withColumn("strengths", strengths).select("*", F.posexplode("strengths").alias("label", "strength"))
     is_positive = F.col("true_label") == F.col("label")
     levels = points.groupBy(*curve, "strength").agg(
         F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives")

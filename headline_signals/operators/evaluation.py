@@ -4,8 +4,9 @@ The scores are reduced once, to a confusion matrix per candidate, epoch and spli
 on a handful of rows per candidate.
 """
 
+import operator
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,29 +35,30 @@ def comparable(score: Column | str) -> Column:
     return F.round(score, COMPARED_DECIMALS)
 
 
+def _has_usable_logits() -> Column:
+    finite = [is_finite(F.get("logits", label)) for label in LABELS]
+    return reduce(operator.and_, finite, F.size("logits") == len(LABELS))
+
+
 def unpack_logits(logged: DataFrame) -> DataFrame:
     """Replace the ``logits`` array by three doubles and their ``prediction``; all null unless three are finite."""
-    values = [F.get("logits", label).cast("double") for label in LABELS]
-    valid = F.size("logits") == len(LABELS)
-    for value in values:
-        valid &= is_finite(value)
-    columns = [F.when(valid, value).alias(name) for value, name in zip(values, per_class("logit"), strict=True)]
-    return logged.select(*SCORE_KEY, "split_name", "true_label", *columns).withColumn("prediction", argmax(logits()))
+    checked = logged.withColumn("logits", F.when(_has_usable_logits(), F.col("logits")))
+    columns = [F.get("logits", label).cast("double").alias(name) for label, name in enumerate(per_class("logit"))]
+    return checked.select(*SCORE_KEY, "split_name", "true_label", *columns).withColumn("prediction", argmax(logits()))
 
 
-def is_score() -> Column:
-    """Whether an unpacked row can be evaluated."""
-    return F.col("prediction").isNotNull() & F.col("true_label").isin(*LABELS)
+def _scores(logged: DataFrame) -> DataFrame:
+    return unpack_logits(logged.where(_has_usable_logits() & F.col("true_label").isin(*LABELS)))
 
 
 def distinct_scores(logged: DataFrame) -> DataFrame:
     """The rows that can be evaluated, with their logits. A row that was logged twice counts once."""
-    return unpack_logits(logged).where(is_score()).distinct()
+    return _scores(logged).distinct()
 
 
 def distinct_predictions(logged: DataFrame) -> DataFrame:
     """As ``distinct_scores``, without carrying the logits through the shuffle."""
-    return unpack_logits(logged).where(is_score()).drop(*per_class("logit")).distinct()
+    return _scores(logged).drop(*per_class("logit")).distinct()
 
 
 def describe_predictions(logged: DataFrame) -> DataFrame:
@@ -90,8 +92,9 @@ def quality_by(predictions: DataFrame, group: Sequence[str], *further: Column) -
 def split_metrics(logged: DataFrame) -> DataFrame:
     """Per checkpoint and split: usable and unusable rows, accuracy and macro-F1. Works on streams too."""
     rows = unpack_logits(logged).drop(*per_class("logit")).distinct()
-    metrics = quality_by(rows, [*CHECKPOINT, "split_name"], F.count_if(~is_score()).alias("n_invalid"))
-    return metrics.withColumnRenamed("n", "n_scores")
+    metrics = quality_by(rows, [*CHECKPOINT, "split_name"], F.count("*").alias("n_rows"))
+    counts = [F.col("n").alias("n_scores"), (F.col("n_rows") - F.col("n")).alias("n_invalid")]
+    return metrics.select(*CHECKPOINT, "split_name", *counts, "accuracy", "macro_f1")
 
 
 def best_epochs(checkpoints: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from headline_signals.defaults import LOOK_BACK_DAYS
 from headline_signals.functions.dates import in_look_back, look_back_bounds, utc_day
-from headline_signals.functions.text import trim_headline
+from headline_signals.functions.text import has_text, trim_headline
 from headline_signals.operators.large_groups import salt, with_row_number
 
 TICKER_DAY = ["news_date", "ticker"]
@@ -15,10 +15,6 @@ NEWS_KEY_SCHEMA = "news_date date, ticker string, title string"
 _REPLY_BLOCK_BITS = 6
 
 
-def _with_day_and_title(articles: DataFrame) -> DataFrame:
-    return articles.withColumns({"news_date": utc_day(F.col("datetime")), "title": trim_headline(F.col("headline"))})
-
-
 def clean_articles(
     articles: DataFrame, fetched_at: str = "received_at", look_back_days: int = LOOK_BACK_DAYS
 ) -> DataFrame:
@@ -29,7 +25,9 @@ def clean_articles(
     """
     published = F.col("datetime")
     timely = articles.where((published != 0) & in_look_back(published, F.col(fetched_at), look_back_days))
-    return _with_day_and_title(timely).where(F.col("title") != "")
+    return timely.where(has_text(F.col("headline"))).withColumns(
+        {"news_date": utc_day(published), "title": trim_headline(F.col("headline"))}
+    )
 
 
 def distinct_news(clean: DataFrame) -> DataFrame:
@@ -66,7 +64,7 @@ def _flaw(look_back_days: int) -> Column:
         F.when(F.coalesce(published, F.lit(0)) == 0, "no_time")
         .when(published >= end, "future")
         .when(published < start, "too_old")
-        .when(F.coalesce("title", F.lit("")) == "", "no_title")
+        .when(~has_text(F.coalesce("headline", F.lit(""))), "no_title")
     )
 
 
@@ -76,7 +74,7 @@ def rejected_articles(articles: DataFrame, look_back_days: int = LOOK_BACK_DAYS)
     A duplicate also gets ``kept_seq``, the article that stands for it. Copies are matched with that article in
     salted groups, and only groups that hold a duplicate take part in the join.
     """
-    flawed = _with_day_and_title(articles).withColumn("reason", _flaw(look_back_days)).where("reason IS NOT NULL")
+    flawed = articles.withColumn("reason", _flaw(look_back_days)).where("reason IS NOT NULL")
     clean = clean_articles(articles, look_back_days=look_back_days).withColumn("salt", salt("seq"))
     repeated = (
         clean.groupBy(*NEWS_KEY, "salt")

@@ -2,10 +2,13 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.helpers")
+from headline_signals.sources.schemas import INPUT_TABLES
+from tests import odd_rows
+from tests.helpers import land
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +40,29 @@ def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(small_dir, tmp_path_factory):
+    """The smallest tables with the awkward rows added."""
+    folder = tmp_path_factory.mktemp("odd")
+    for rows in odd_rows.TABLES:
+        land(folder, rows.__name__, pq.read_table(f"{small_dir}/{rows.__name__}.parquet"))
+        land(folder, rows.__name__, rows())
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in INPUT_TABLES:
+        land(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture
+def data_dir(tmp_path):
+    return str(tmp_path / "data")
+
+
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
