@@ -24,6 +24,7 @@ _JOBS = (
     collection.universe_changes,
     collection.response_items,
     collection.source_coverage,
+    collection.news_request_windows,
     news.feed_news,
     news.article_rejects,
     news.news_csv_import,
@@ -69,6 +70,7 @@ _JOBS = (
     training.classifier_epoch_history,
     training.classifier_predictions,
     training.score_new_ticker_days,
+    training.score_with_finetuned_encoder,
     training.naive_bayes_baseline,
     training.word_weight_fit,
     training.walk_forward_evaluation,

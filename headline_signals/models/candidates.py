@@ -17,7 +17,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 
 from headline_signals.functions.labels import LABELS
-from headline_signals.models.features import ALL_WORDS_COLUMN, COMMON_WORDS_COLUMN
+from headline_signals.models.features import COMMON_FEATURES, FEATURES
 
 # An epoch is this many L-BFGS steps, each over all training rows.
 STEPS_PER_EPOCH = 4
@@ -49,12 +49,12 @@ def continue_from(estimator: LogisticRegression, previous: LogisticRegressionMod
 
 
 def _naive_bayes(train: DataFrame, previous: Classifier | None, seed: int) -> Classifier:
-    return NaiveBayes(featuresCol=ALL_WORDS_COLUMN).fit(train)
+    return NaiveBayes(featuresCol=FEATURES).fit(train)
 
 
 def _logistic_regression(train: DataFrame, previous: Classifier | None, seed: int) -> Classifier:
     estimator = LogisticRegression(
-        featuresCol=ALL_WORDS_COLUMN,
+        featuresCol=FEATURES,
         family="multinomial",
         maxIter=STEPS_PER_EPOCH,
         regParam=WEIGHT_PENALTY,
@@ -73,9 +73,9 @@ def _initial_weights(n_inputs: int, seed: int) -> np.ndarray:
 
 
 def _perceptron(train: DataFrame, previous: Classifier | None, seed: int) -> Classifier:
-    n_inputs = previous.numFeatures if previous else train.select(COMMON_WORDS_COLUMN).first()[0].size
+    n_inputs = previous.numFeatures if previous else train.select(COMMON_FEATURES).first()[0].size
     return MultilayerPerceptronClassifier(
-        featuresCol=COMMON_WORDS_COLUMN,
+        featuresCol=COMMON_FEATURES,
         layers=[n_inputs, HIDDEN_UNITS, len(LABELS)],
         maxIter=STEPS_PER_EPOCH,
         initialWeights=previous.weights if previous else Vectors.dense(_initial_weights(n_inputs, seed)),

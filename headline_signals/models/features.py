@@ -2,6 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorSlicer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +13,8 @@ from headline_signals.functions.text import WORD_PATTERN
 VOCABULARY_SIZE = 2**18
 COMMON_WORDS = 256
 
-ALL_WORDS_COLUMN = "word_vector"
-COMMON_WORDS_COLUMN = "common_word_vector"
+FEATURES = "features"
+COMMON_FEATURES = "common_features"
 
 
 def blank_samples(spark: SparkSession) -> DataFrame:
@@ -37,8 +38,14 @@ def fit_text_preparation(train: DataFrame, max_len: int) -> PipelineModel:
     tokenizer = SQLTransformer(statement=f"SELECT *, array_prepend({leading_words}, '') AS words FROM __THIS__")
     texts = train.select("titles").union(blank_samples(train.sparkSession).select("titles"))
     vectorizer = CountVectorizer(
-        inputCol="words", outputCol=ALL_WORDS_COLUMN, vocabSize=VOCABULARY_SIZE, minDF=len(LABELS), binary=True
+        inputCol="words", outputCol=FEATURES, vocabSize=VOCABULARY_SIZE, minDF=len(LABELS), binary=True
     ).fit(tokenizer.transform(texts))
     common = list(range(min(COMMON_WORDS, len(vectorizer.vocabulary))))
-    slicer = VectorSlicer(inputCol=ALL_WORDS_COLUMN, outputCol=COMMON_WORDS_COLUMN, indices=common)
+    slicer = VectorSlicer(inputCol=FEATURES, outputCol=COMMON_FEATURES, indices=common)
     return PipelineModel([tokenizer, vectorizer, slicer])
+
+
+def vectorize(preparation: PipelineModel, texts: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns and the vectors that a text preparation makes, without the texts."""
+    prepared = preparation.transform(texts)
+    return prepared.select(*kept, *(field.name for field in prepared.schema if isinstance(field.dataType, VectorUDT)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from headline_signals.defaults import EPOCHS, MAX_LEN, SEED
 from headline_signals.functions.labels import CLASSES, per_class
 from headline_signals.models.candidates import Candidate, Classifier
-from headline_signals.models.features import ALL_WORDS_COLUMN, COMMON_WORDS_COLUMN, blank_samples, fit_text_preparation
+from headline_signals.models.features import blank_samples, fit_text_preparation, vectorize
 from headline_signals.sources.scratch import materialize
 
 
@@ -25,7 +25,7 @@ def fit_model(
     """Fit vocabulary and classifier on ``titles`` and ``label`` of all given rows, without validation."""
     preparation = fit_text_preparation(train, max_len)
     texts = train.select("label", "titles").unionByName(blank_samples(train.sparkSession))
-    vectors = preparation.transform(texts).select("label", ALL_WORDS_COLUMN, COMMON_WORDS_COLUMN)
+    vectors = vectorize(preparation, texts, "label")
     if candidate.iterative:
         vectors = materialize(vectors)
     classifier = None

@@ -13,71 +13,89 @@ from headline_signals.models.candidates import Candidate, Classifier, candidate_
 from headline_signals.models.training import Epoch, TrainingRun, best_epoch
 from headline_signals.operators.evaluation import best_mark, class_report, matrix_cells, shown
 from headline_signals.sources.csv_files import SUMMARY_CSV, export_csv
+from headline_signals.sources.outputs import JobFolder
 from headline_signals.sources.tables import table_of
 
 _RESULTS = (
-    "model_order int, model_name string, best_epoch int, val_f1 double, val array<bigint>, test array<bigint>, "
-    "is_best boolean"
+    "model_order int, model_name string, n_train bigint, n_val bigint, n_test bigint, best_epoch int, val_f1 double, "
+    "val array<bigint>, test array<bigint>, is_best boolean"
 )
 _HISTORY = "model_name string, epoch_no int, train_loss double, val_f1 double"
 
 
 @dataclass(frozen=True)
-class Contender:
-    """A trained candidate, restored to its best epoch and tested once."""
+class Entry:
+    """A named kind of classifier, and the prepared samples that it is to be trained on."""
 
     name: str
+    run: TrainingRun
+    candidate: Candidate
+
+
+@dataclass(frozen=True)
+class Contender:
+    """A trained entry, restored to its best epoch and tested once."""
+
+    entry: Entry
     history: list[Epoch]
     kept: Epoch
     model: Classifier
     test_matrix: list[int]
 
+    def figures(self) -> tuple:
+        """Its name, split sizes, best epoch and that epoch's quality."""
+        name, sizes, kept = self.entry.name, self.entry.run.sizes.values(), self.kept
+        return name, *sizes, kept.number, kept.val_f1, kept.val_matrix, self.test_matrix
 
-def _compete(run: TrainingRun, candidate: Candidate, epochs: int) -> Contender:
-    history = run.train(candidate, epochs)
-    kept = best_epoch(history)
-    model = candidate.load(kept.path)
-    return Contender(candidate.name, history, kept, model, run.test_matrix(model))
 
+def entries_of(run: TrainingRun, names: Sequence[str]) -> list[Entry]:
+    """One entry for each named candidate, all on the same prepared samples."""
+    return [Entry(name, run, candidate_named(name)) for name in names]
 
-def select_model(run: TrainingRun, names: Sequence[str], epochs: int) -> tuple[Contender, DataFrame]:
-    """Return the candidate with the best validation macro-F1, the first declared on ties, and a row for each.
 
-    The run's folder gets the winning ``model``, the ``history`` of all epochs, ``test_reports``,
-    ``confusion_matrices`` and ``model_summary_csv``.
-    """
-    if not names or len(set(names)) < len(names):
-        raise ValueError("name at least one candidate, and none twice")
-    folder, spark = run.folder, run.folder.spark
-    contenders = side_by_side(spark, [partial(_compete, run, candidate_named(name), epochs) for name in names])
-    winner = max(contenders, key=lambda contender: contender.kept.val_f1 or 0.0)
+def _compete(entry: Entry, epochs: int) -> Contender:
+    history = entry.run.train(entry.candidate, epochs)
+    kept = best_epoch(history)
+    model = entry.candidate.load(kept.path)
+    return Contender(entry, history, kept, model, entry.run.test_matrix(model))
 
-    rows = [
-        (order, each.name, each.kept.number, each.kept.val_f1, each.kept.val_matrix, each.test_matrix, each is winner)
-        for order, each in enumerate(contenders, start=1)
-    ]
-    results = table_of(spark, rows, _RESULTS).coalesce(1)
+
+def _publish(folder: JobFolder, contenders: Sequence[Contender], winner: Contender, results: DataFrame) -> None:
     curves = [
-        (each.name, epoch.number, epoch.train_loss, epoch.val_f1) for each in contenders for epoch in each.history
+        (contender.entry.name, epoch.number, epoch.train_loss, epoch.val_f1)
+        for contender in contenders
+        for epoch in contender.history
     ]
     summary = results.withColumns({"val_f1": shown(F.col("val_f1")), "best": best_mark(F.col("is_best"))})
+    name, run = winner.entry.name, winner.entry.run
     side_by_side(
-        spark,
+        folder.spark,
         [
-            partial(run.keep, winner.model, model_name=winner.name, epoch=winner.kept.number),
-            partial(folder.save, "history", table_of(spark, curves, _HISTORY).coalesce(1)),
+            partial(run.keep, winner.model, folder.output("model"), model_name=name, epoch=winner.kept.number),
+            partial(folder.save, "history", table_of(folder.spark, curves, _HISTORY).coalesce(1)),
             partial(folder.save, "test_reports", class_report(results, ["model_name"])),
             partial(folder.save, "confusion_matrices", matrix_cells(results, ["model_name"])),
             partial(export_csv, summary, folder.output("model_summary_csv"), SUMMARY_CSV, ["model_order"]),
         ],
     )
-    folder.report("selection", best_model=winner.name, val_f1=winner.kept.val_f1)
+    folder.report("selection", best_model=name, val_f1=winner.kept.val_f1)
+
+
+def select_model(folder: JobFolder, entries: Sequence[Entry], epochs: int) -> tuple[Contender, DataFrame]:
+    """Return the entry with the best validation macro-F1, the first declared on ties, and a row for each.
+
+    ``folder`` gets the winning ``model``, the ``history`` of all epochs, ``test_reports``, ``confusion_matrices``
+    and ``model_summary_csv``.
+    """
+    if not entries or len({entry.name for entry in entries}) < len(entries):
+        raise ValueError("name at least one candidate, and none twice")
+    contenders = side_by_side(folder.spark, [partial(_compete, entry, epochs) for entry in entries])
+    winner = max(contenders, key=lambda contender: contender.kept.val_f1 or 0.0)
+    rows = [(order, *contender.figures(), contender is winner) for order, contender in enumerate(contenders, start=1)]
+    results = table_of(folder.spark, rows, _RESULTS).coalesce(1)
+    _publish(folder, contenders, winner, results)
     return winner, results.select(
-        "model_order",
-        "model_name",
-        *(F.lit(size).cast("long").alias(f"n_{split}") for split, size in run.sizes.items()),
-        "best_epoch",
-        "val_f1",
+        *("model_order", "model_name", "n_train", "n_val", "n_test", "best_epoch", "val_f1"),
         confusion.macro_f1("test").alias("test_f1"),
         confusion.accuracy("test").alias("test_accuracy"),
         "is_best",

@@ -1,7 +1,7 @@
 """A restartable training run: one split, several candidates, a checkpoint after every epoch."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -14,10 +14,10 @@ from headline_signals.defaults import MAX_LEN, SEED, TEST_RATIO, VAL_RATIO
 from headline_signals.functions import confusion
 from headline_signals.functions.labels import CLASS_NAMES
 from headline_signals.models.candidates import Candidate, Classifier
-from headline_signals.models.features import ALL_WORDS_COLUMN, COMMON_WORDS_COLUMN, blank_samples, fit_text_preparation
+from headline_signals.models.features import blank_samples, fit_text_preparation, vectorize
 from headline_signals.models.scoring import complete_model
 from headline_signals.operators.samples import count_by_split, with_split
-from headline_signals.sources.outputs import JobFolder, Version
+from headline_signals.sources.outputs import JobFolder, Output, Version
 
 logger = logging.getLogger(__name__)
 
@@ -62,40 +62,44 @@ class TrainingRun:
     protocol in its folder goes on from them; otherwise it makes them anew.
     """
 
-    def __init__(self, folder: JobFolder, samples: DataFrame, key: Sequence[str], protocol: Protocol, source: Any):
+    def __init__(
+        self,
+        folder: JobFolder,
+        samples: DataFrame,
+        key: Sequence[str],
+        protocol: Protocol,
+        source: Any,
+        fit_preparation: Callable[[DataFrame, int], PipelineModel] = fit_text_preparation,
+    ):
         self.folder = folder
         self.protocol = protocol
-        split = folder.output("split")
+        split, preparation = folder.output("split"), folder.output("text_preparation")
         inputs = {"source": source, **asdict(protocol)}
         self._split = split.made_from(inputs)
         if self._split:
-            preparation = folder.output("text_preparation").folder(self._split.note["text_preparation"])
-            self.preparation = PipelineModel.load(preparation)
+            self.preparation = PipelineModel.load(preparation.folder(self._split.note["text_preparation"]))
         else:
-            self.preparation, self._split = self._prepare(samples, key, inputs)
+            dealt = with_split(samples, key, protocol.val_ratio, protocol.test_ratio, protocol.seed)
+            self.preparation = fit_preparation(dealt.where(_in_split("train")), protocol.max_len)
+            saved = preparation.publish(self.preparation.save)
+            vectors = vectorize(self.preparation, dealt, *key, "label", "split_name")
+            self._split = split.save(vectors, inputs=inputs, text_preparation=saved.number)
         self.vectors = split.read(self._split)
+        self.sizes = self._report_sizes()
 
+    def _report_sizes(self) -> dict[str, int]:
         counts = count_by_split(self.vectors)
-        self.sizes = {name: sum(by_label) for name, by_label in counts.items()}
-        classes = dict(zip(CLASS_NAMES, map(sum, zip(*counts.values(), strict=True)), strict=True))
-        folder.report("split", samples=sum(self.sizes.values()), classes=classes, **self.sizes)
-
-    def _prepare(self, samples: DataFrame, key: Sequence[str], inputs: dict) -> tuple[PipelineModel, Version]:
-        protocol = self.protocol
-        dealt = with_split(samples, key, protocol.val_ratio, protocol.test_ratio, protocol.seed)
-        preparation = fit_text_preparation(dealt.where(_in_split("train")), protocol.max_len)
-        saved = self.folder.output("text_preparation").publish(preparation.save)
-        columns = [*key, "label", "split_name", ALL_WORDS_COLUMN, COMMON_WORDS_COLUMN]
-        vectors = preparation.transform(dealt).select(*columns)
-        return preparation, self.folder.output("split").save(vectors, inputs=inputs, text_preparation=saved.number)
+        sizes = {name: sum(by_label) for name, by_label in counts.items()}
+        classes = {name: sum(by_label[label] for by_label in counts.values()) for label, name in enumerate(CLASS_NAMES)}
+        self.folder.report("split", samples=sum(sizes.values()), classes=classes, **sizes)
+        return sizes
 
     def train(self, candidate: Candidate, epochs: int) -> list[Epoch]:
         """Train up to the given epoch, going on after the last one that has a checkpoint."""
         if epochs < 1:
             raise ValueError("training needs at least one epoch")
-        columns = ["label", ALL_WORDS_COLUMN, COMMON_WORDS_COLUMN]
-        blanks = self.preparation.transform(blank_samples(self.folder.spark))
-        rows = self.vectors.where(_in_split("train")).select(*columns).union(blanks.select(*columns))
+        blanks = vectorize(self.preparation, blank_samples(self.folder.spark), "label")
+        rows = self.vectors.where(_in_split("train")).select(*blanks.columns).union(blanks)
 
         history: list[Epoch] = []
         model = None
@@ -130,7 +134,6 @@ class TrainingRun:
         scored = model.transform(self.vectors.where(_in_split("test")))
         return scored.agg(confusion.count_matrix("label", "prediction")).first()[0]
 
-    def keep(self, model: Classifier, **note: Any) -> Version:
-        """Publish a classifier as the run's ``model``, complete with its text preparation and label mapping."""
-        complete = complete_model(self.preparation, model)
-        return self.folder.output("model").publish(complete.save, max_len=self.protocol.max_len, **note)
+    def keep(self, model: Classifier, output: Output, **note: Any) -> Version:
+        """Publish a classifier ready to load: complete with its text preparation and label mapping."""
+        return output.publish(complete_model(self.preparation, model).save, max_len=self.protocol.max_len, **note)

@@ -50,12 +50,13 @@ def join_titles(news: DataFrame, order: str = "seq") -> DataFrame:
 def model_texts(news: DataFrame, max_len: int, min_articles: int) -> DataFrame:
     """The ticker-days with enough headlines, each with as much of its text as a model with this budget reads.
 
-    The first ``max_len`` words of a day lie within its first ``max_len`` titles that have a word. A model
-    therefore answers exactly as it would for the whole text, and no row grows with the size of the day.
+    Every title is at least one token, and the first ``max_len`` words lie within the first ``max_len`` titles that
+    have a word. Keeping that many titles with a word and that many without, a model answers exactly as it would for
+    the whole text, and no row grows with the size of the day.
     """
     busy = count_articles(news).where(F.col("n_articles") >= min_articles)
-    place = F.row_number().over(Window.partitionBy(*TICKER_DAY).orderBy("seq"))
-    read = news.where(F.col("title").rlike(WORD_PATTERN)).withColumn("place", place).where(F.col("place") <= max_len)
+    place = F.row_number().over(Window.partitionBy(*TICKER_DAY, F.col("title").rlike(WORD_PATTERN)).orderBy("seq"))
+    read = news.withColumn("place", place).where(F.col("place") <= max_len)
     texts = read.groupBy(*TICKER_DAY).agg(_joined("title", "seq").alias("titles"))
     return busy.join(texts, TICKER_DAY, "left").fillna({"titles": ""})
 

@@ -56,6 +56,19 @@ def latest_reply_ids(responses: DataFrame) -> DataFrame:
     return responses.groupBy("ticker").agg(latest).select("response_id")
 
 
+def request_windows(universe: DataFrame, replies: DataFrame, as_of: Column, look_back_days: int) -> DataFrame:
+    """Per ticker: the days to request so that the look-back up to ``as_of`` is covered.
+
+    That is the whole look-back, or the days since the ticker's last request that was answered, that day included.
+    """
+    fetch_day = F.col("fetched_at").cast("date")
+    answered = replies.where(F.col("items").isNotNull() & (fetch_day <= as_of))
+    latest = answered.groupBy("ticker").agg(F.max(fetch_day).alias("last_answered"))
+    start = F.greatest(F.date_sub(as_of, look_back_days), "last_answered")
+    windows = {"request_from": start, "request_to": as_of}
+    return universe.select("ticker").join(latest, "ticker", "left").withColumns(windows)
+
+
 def coverage(universe: DataFrame, replies: DataFrame, clean_items: DataFrame, returns: DataFrame) -> DataFrame:
     """Per ticker of the universe: the status of its one reply, its clean items and its days with a return."""
     articles = clean_items.groupBy("ticker").agg(F.count("*").alias("n_articles"))

@@ -1,6 +1,7 @@
 """Stage one: from stored index pages and news replies to distinct headlines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headline_signals.defaults import DAYS_PER_MONTH, MONTHS_BACK
 from headline_signals.operators import universe
@@ -88,3 +89,18 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         clean_articles(reply_items(replies), "fetched_at"),
         classed_returns(read_table(spark, data_dir, "daily_bars")),
     )
+
+
+def news_request_windows(
+    spark: SparkSession, data_dir: str, as_of: str | None = None, months_back: int = MONTHS_BACK
+) -> DataFrame:
+    """List the days of news to request for each ticker of the universe: the work list of whatever does the fetching.
+
+    ``as_of`` is the last day wanted, by default that of the latest stored reply. Days that an answered request
+    has covered are not asked for again.
+    """
+    latest_fetch = read_table(spark, data_dir, "news_responses").agg(F.max("fetched_at")).scalar()
+    last_day = (F.lit(as_of) if as_of else latest_fetch).cast("date")
+    replies = parse_replies(read_table_spread(spark, data_dir, "news_responses"))
+    tickers = universe.list_tickers(parsed_pages(spark, data_dir))
+    return universe.request_windows(tickers, replies, last_day, months_back * DAYS_PER_MONTH)

@@ -84,3 +84,10 @@ SELECT ticker,
 FROM ({TICKER_UNIVERSE})
 LEFT JOIN latest USING (ticker) LEFT JOIN kept USING (response_id) LEFT JOIN priced USING (ticker)
 """
+
+NEWS_REQUEST_WINDOWS = f"""
+WITH answered AS (SELECT ticker, max(fetched_at)::DATE AS day FROM {_REPLIES} WHERE items IS NOT NULL GROUP BY ticker),
+today AS (SELECT max(fetched_at)::DATE FROM news_responses)
+SELECT ticker, day AS last_answered, greatest(day, (FROM today) - 93) AS request_from, (FROM today) AS request_to
+FROM ({TICKER_UNIVERSE}) LEFT JOIN answered USING (ticker)
+"""

@@ -17,7 +17,7 @@ from headline_signals import defaults
 from headline_signals.concurrency import side_by_side
 from headline_signals.functions.labels import class_of
 from headline_signals.models.candidates import CANDIDATE_NAMES
-from headline_signals.models.selection import select_model
+from headline_signals.models.selection import entries_of, select_model
 from headline_signals.models.training import Protocol, TrainingRun
 from headline_signals.operators import ticker_days as grouping
 from headline_signals.operators.class_balance import balance_by_threshold
@@ -156,12 +156,12 @@ def raw_to_best_model(
     dataset = _data_stages(folder, data_dir, months_back, threshold, thresholds, min_articles)
     protocol = Protocol(max_len, val_ratio, test_ratio, seed)
     run = TrainingRun(folder, labelled_samples(dataset.rows), TICKER_DAY, protocol, {"dataset": dataset.version})
-    winner, _ = select_model(run, candidates, epochs)
+    winner, _ = select_model(folder, entries_of(run, candidates), epochs)
     predictions = winner.model.transform(run.vectors).select(
         *TICKER_DAY,
         class_of(F.col("label")).alias("var_class"),
         "split_name",
-        F.lit(winner.name).alias("model_name"),
+        F.lit(winner.entry.name).alias("model_name"),
         class_of(F.col("prediction").cast("int")).alias("predicted_class"),
     )
     return folder.save("predictions", predictions)

@@ -3,6 +3,8 @@
 import datetime
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
+from pathlib import PurePosixPath
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +15,9 @@ from headline_signals.functions.labels import class_of, per_class
 from headline_signals.functions.text import words
 from headline_signals.models import tuning, word_counts
 from headline_signals.models.candidates import CANDIDATE_NAMES, DEFAULT_CANDIDATE, candidate_named
+from headline_signals.models.encoders import BATCH_SIZE, classify_with_encoder, encoder_preparation
 from headline_signals.models.scoring import fit_model, score
-from headline_signals.models.selection import select_model
+from headline_signals.models.selection import Entry, entries_of, select_model
 from headline_signals.models.training import Protocol, TrainingRun, best_epoch
 from headline_signals.models.word_weights import fit_word_weights
 from headline_signals.operators.news import TICKER_DAY, clean_articles, distinct_news
@@ -25,7 +28,7 @@ from headline_signals.plans.samples import SAMPLE_KEY, archive_samples
 from headline_signals.sources.csv_files import DATASET_CSV, read_csv
 from headline_signals.sources.outputs import JobFolder, Output
 from headline_signals.sources.scratch import materialize
-from headline_signals.sources.tables import fingerprint, read_table, table_of, table_path
+from headline_signals.sources.tables import fingerprint, read_table, read_table_spread, table_of, table_path
 
 BASELINE_TRAIN_BEFORE = "2023-10-01"
 
@@ -35,6 +38,7 @@ def train_and_select_model(
     data_dir: str,
     out_dir: str | None = None,
     candidates: Sequence[str] = CANDIDATE_NAMES,
+    encoders: Sequence[str] = (),
     max_len: int = MAX_LEN,
     epochs: int = EPOCHS,
     val_ratio: float = VAL_RATIO,
@@ -47,6 +51,8 @@ def train_and_select_model(
     Reads the labelled archive, or else ``dataset_csv``, such as the export of ``build_training_dataset``. Writes
     the winning ``model``, ``test_reports``, ``confusion_matrices`` and ``model_summary_csv``. A restart goes on
     after the last finished epoch.
+
+    Each folder in ``encoders`` adds a candidate: a regression on the embeddings of that pre-trained transformer.
     """
     if dataset_csv:
         source = Output(spark, dataset_csv).current_path()
@@ -55,8 +61,14 @@ def train_and_select_model(
         source = table_path(data_dir, "labelled_days")
         samples, key = archive_samples(spark, data_dir), SAMPLE_KEY
     folder = JobFolder(spark, out_dir, "train_and_select_model")
-    run = TrainingRun(folder, samples, key, Protocol(max_len, val_ratio, test_ratio, seed), fingerprint(spark, source))
-    _, results = select_model(run, candidates, epochs)
+    protocol, origin = Protocol(max_len, val_ratio, test_ratio, seed), fingerprint(spark, source)
+    entries = entries_of(TrainingRun(folder, samples, key, protocol, origin), candidates) if candidates else []
+    for encoder in encoders:
+        name = f"frozen_{PurePosixPath(encoder).name}"
+        inputs = [origin, fingerprint(spark, encoder)]
+        run = TrainingRun(folder.within(name), samples, key, protocol, inputs, partial(encoder_preparation, encoder))
+        entries.append(Entry(name, run, candidate_named(DEFAULT_CANDIDATE)))
+    _, results = select_model(folder, entries, epochs)
     return results
 
 
@@ -77,7 +89,7 @@ def classifier_epoch_history(
     learner = candidate_named(candidate)
     history = run.train(learner, epochs)
     kept = best_epoch(history)
-    run.keep(learner.load(kept.path), model_name=learner.name, epoch=kept.number)
+    run.keep(learner.load(kept.path), folder.output("model"), model_name=learner.name, epoch=kept.number)
     rows = [
         (epoch.number, run.sizes["train"], run.sizes["val"], epoch.train_loss, epoch.val_f1, epoch is kept)
         for epoch in history
@@ -126,6 +138,18 @@ def score_new_ticker_days(
     return folder.save("predictions", scored.select(*TICKER_DAY, "n_articles", "predicted_class", "confidence"))
 
 
+def score_with_finetuned_encoder(
+    spark: SparkSession, data_dir: str, encoder: str, max_len: int = MAX_LEN, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """Score every stored ticker-day text with a fine-tuned transformer, giving three logits and a class for each.
+
+    ``encoder`` is the folder of the model's ONNX export and its tokenizer.
+    """
+    texts = read_table_spread(spark, data_dir, "labelled_days").where(F.col("titles") != "")
+    scored = classify_with_encoder(texts, encoder, max_len, batch_size)
+    return scored.select(*SAMPLE_KEY, *TICKER_DAY, "logits", "predicted_class")
+
+
 def naive_bayes_baseline(
     spark: SparkSession, data_dir: str, train_before: str = BASELINE_TRAIN_BEFORE, max_len: int = MAX_LEN
 ) -> DataFrame:

@@ -1,7 +1,10 @@
 """Small file operations on any storage that the cluster's Hadoop configuration can reach."""
 
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+_CHUNK_BYTES = 2**24
+
 
 class Files:
     """Lists folders and reads and writes marker files. Data itself is only ever moved by Spark jobs."""
@@ -31,19 +34,19 @@ class Files:
         """When a file or folder last changed, in epoch milliseconds."""
         return self._fs.getFileStatus(self._path(path)).getModificationTime()
 
-    def read_text(self, path: str) -> str:
+    def read(self, path: str) -> bytes:
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return b"".join(iter(lambda: bytes(stream.readNBytes(_CHUNK_BYTES)), b""))
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that appears with its whole content or not at all."""
         draft = self._path(f"{path}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.rename(draft, self._path(path)):
@@ -56,3 +59,11 @@ class Files:
     def remove_at_exit(self, folder: str) -> None:
         """Remove a folder when the application ends. Only for folders that this run has made itself."""
         self._fs.deleteOnExit(self._path(folder))
+
+
+def broadcast_file(spark: SparkSession, path: str, max_bytes: int) -> Broadcast:
+    """Send a file whose size does not depend on the data, such as a vocabulary, to each executor once."""
+    files = Files(spark, path)
+    if files.size(path) > max_bytes:
+        raise ValueError(f"{path} is larger than {max_bytes:,} bytes")
+    return spark.sparkContext.broadcast(files.read(path))

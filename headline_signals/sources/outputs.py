@@ -65,13 +65,13 @@ class Output:
         for number in sorted(self._started(), reverse=True):
             marker = f"{self.folder(number)}/{MARKER}"
             if self.files.exists(marker):
-                return Version(number, self.folder(number), json.loads(self.files.read_text(marker)))
+                return Version(number, self.folder(number), json.loads(self.files.read(marker)))
         return None
 
     def finish(self, number: int, **note: Any) -> Version:
         """Make a fully written version the current one."""
         version = Version(number, self.folder(number), _as_stored(note))
-        self.files.create_text(f"{version.path}/{MARKER}", json.dumps(version.note, indent=1))
+        self.files.create(f"{version.path}/{MARKER}", json.dumps(version.note, indent=1).encode())
         return version
 
     def publish(self, write: Callable[[str], None], **note: Any) -> Version:
@@ -122,6 +122,10 @@ class JobFolder:
     def output(self, name: str) -> Output:
         return Output(self.spark, f"{self.path}/{name}")
 
+    def within(self, name: str) -> "JobFolder":
+        """A folder of its own for one part of the job."""
+        return JobFolder(self.spark, f"{self.path}/{name}", f"{self.job}/{name}")
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` and return it as stored."""
         output = self.output(name)

@@ -20,7 +20,10 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The tests run thousands of tiny plans; these settings only cut the cost of starting each.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Far from UTC, so that any result that depends on the session's zone fails its test.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

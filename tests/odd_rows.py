@@ -135,7 +135,8 @@ def universe_pages():
         "<table><tr><th>Sector<th>Symbol<tr><td>Oil &amp; Gas<td>&nbsp;<b>ODD</b><tr><td>Other<td>ODD<tr><td><td>odd",
         "<TABLE><TR><TH>Symbol</TH></TR><TR><TD>A&#46;B.C</TD></TR><TR><TD> </TD></TR><TR><TD>ODD</TD></TR></TABLE>",
         "<table><tr><td>Notice</td></tr></table><table><tr><th>Symbol<tr><td>HIDDEN</table>",
-        "<!-- <table><tr><th>Symbol<tr><td>OLD</table> --><table><tr><th>Name<th>Symbol<tr><td>x<td>odd<tr><td>y</table>",
+        "<!-- <table><tr><th>Symbol<tr><td>OLD</table> -->"
+        "<table><tr><th>Name<th>Symbol<tr><td>x<td>odd<tr><td>y</table>",
         "",
         None,
     ]
@@ -160,8 +161,10 @@ def news_files():
 
 def price_downloads():
     texts = [
-        "Date,Close,Close,Volume\r\n2024-04-01,100.0,1,5\r\n2024-04-05,1e2,1,1.5\r\n2024-04-02,7,1,\r\n2024-04-02,8,1,-3",
-        "Price,Low,Close\nTicker,ODD,ODD\nDate,,\n2024-04-02 23:00:00-04:00,NaN,9\n2024-04-31,1,1\n2024-05-01,inf,2d\nend",
+        "Date,Close,Close,Volume\r\n2024-04-01,100.0,1,5\r\n2024-04-05,1e2,1,1.5\r\n"
+        "2024-04-02,7,1,\r\n2024-04-02,8,1,-3",
+        "Price,Low,Close\nTicker,ODD,ODD\nDate,,\n2024-04-02 23:00:00-04:00,NaN,9\n"
+        "2024-04-31,1,1\n2024-05-01,inf,2d\nend",
         "Date,close\n2024-04-03,1\n2024-04-04,1,1",
         "Date,Close",
         "",

@@ -21,6 +21,7 @@ STATEMENTS = {
     "universe_changes": collection_sql.UNIVERSE_CHANGES,
     "response_items": collection_sql.RESPONSE_ITEMS,
     "source_coverage": collection_sql.SOURCE_COVERAGE,
+    "news_request_windows": collection_sql.NEWS_REQUEST_WINDOWS,
     "feed_news": news_sql.FEED_NEWS,
     "article_rejects": news_sql.ARTICLE_REJECTS,
     "news_csv_import": news_sql.NEWS_FILE_RECORDS,

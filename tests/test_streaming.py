@@ -114,5 +114,6 @@ def test_unreadable_reply_is_quarantined(spark, data_dir, out_dir):
     sound = f'[{{"datetime": {NOON}, "headline": "kept"}}]'
     land(data_dir, "news_responses", [(1, "AAA", fetched, sound), (2, "BBB", fetched, sound[:-2])])
     assert stream_response_ingest(spark, data_dir, out_dir).count() == 1
-    failed = KeyedTable(Output(spark, f"{out_dir}/failed_replies"), "response_id bigint, ticker string", ["response_id"])
+    quarantine = Output(spark, f"{out_dir}/failed_replies")
+    failed = KeyedTable(quarantine, "response_id bigint, ticker string", ["response_id"])
     assert_rows(failed.read(), [(2, "BBB")])
