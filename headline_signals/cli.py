@@ -6,8 +6,9 @@ import logging
 from collections.abc import Sequence
 from typing import Any, get_args, get_origin
 
+from pyspark.sql import SparkSession
+
 from headline_signals.jobs import JOBS
-from headline_signals.session import start_session
 
 PREVIEW_ROWS = 20
 
@@ -43,7 +44,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     name, result_path = arguments.pop("job"), arguments.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("headline_signals").setLevel(logging.INFO)
-    result = JOBS[name](start_session(f"headline-signals {name}"), **arguments)
+    spark = SparkSession.builder.appName(f"headline-signals {name}").getOrCreate()
+    result = JOBS[name](spark, **arguments)
     if result_path:
         result.write.parquet(result_path)
     else:

@@ -29,14 +29,14 @@ Classifier = ProbabilisticClassificationModel
 
 @dataclass(frozen=True)
 class Candidate:
-    """A kind of classifier: how to train it for one more epoch, and how to load a saved one.
+    """A kind of classifier: how to train it further, and how to load a saved one.
 
-    ``train_epoch`` takes the prepared training rows, the previous epoch's model if there is one, and the seed.
+    ``train`` takes the prepared training rows, the model so far if there is one, a number of epochs and the seed.
     A candidate that is not ``iterative`` is complete after one epoch.
     """
 
     name: str
-    train_epoch: Callable[[DataFrame, Classifier | None, int], Classifier]
+    train: Callable[[DataFrame, Classifier | None, int, int], Classifier]
     load: Callable[[str], Classifier]
     iterative: bool = True
 
@@ -48,15 +48,15 @@ def continue_from(estimator: LogisticRegression, previous: LogisticRegressionMod
     return estimator
 
 
-def _naive_bayes(train: DataFrame, previous: Classifier | None, seed: int) -> Classifier:
+def _naive_bayes(train: DataFrame, previous: Classifier | None, epochs: int, seed: int) -> Classifier:
     return NaiveBayes(featuresCol=FEATURES).fit(train)
 
 
-def _logistic_regression(train: DataFrame, previous: Classifier | None, seed: int) -> Classifier:
+def _logistic_regression(train: DataFrame, previous: Classifier | None, epochs: int, seed: int) -> Classifier:
     estimator = LogisticRegression(
         featuresCol=FEATURES,
         family="multinomial",
-        maxIter=STEPS_PER_EPOCH,
+        maxIter=epochs * STEPS_PER_EPOCH,
         regParam=WEIGHT_PENALTY,
         standardization=False,
     )
@@ -72,12 +72,12 @@ def _initial_weights(n_inputs: int, seed: int) -> np.ndarray:
     return np.concatenate([inputs, np.zeros(HIDDEN_UNITS), outputs.ravel(), np.zeros(len(LABELS))])
 
 
-def _perceptron(train: DataFrame, previous: Classifier | None, seed: int) -> Classifier:
+def _perceptron(train: DataFrame, previous: Classifier | None, epochs: int, seed: int) -> Classifier:
     n_inputs = previous.numFeatures if previous else train.select(COMMON_FEATURES).first()[0].size
     return MultilayerPerceptronClassifier(
         featuresCol=COMMON_FEATURES,
         layers=[n_inputs, HIDDEN_UNITS, len(LABELS)],
-        maxIter=STEPS_PER_EPOCH,
+        maxIter=epochs * STEPS_PER_EPOCH,
         initialWeights=previous.weights if previous else Vectors.dense(_initial_weights(n_inputs, seed)),
     ).fit(train)
 

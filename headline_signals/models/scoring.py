@@ -28,10 +28,7 @@ def fit_model(
     vectors = vectorize(preparation, texts, "label")
     if candidate.iterative:
         vectors = materialize(vectors)
-    classifier = None
-    for _ in range(epochs if candidate.iterative else 1):
-        classifier = candidate.train_epoch(vectors, classifier, seed)
-    return complete_model(preparation, classifier)
+    return complete_model(preparation, candidate.train(vectors, None, epochs, seed))
 
 
 def score(model: PipelineModel, texts: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ class TrainingRun:
             else:
                 if history and model is None:
                     model = candidate.load(history[-1].path)
-                model = candidate.train_epoch(rows, model, self.protocol.seed)
+                model = candidate.train(rows, model, 1, self.protocol.seed)
                 version = checkpoint.publish(model.save, inputs=inputs, metrics=self._validate(model))
             epoch = Epoch(number, version.path, **version.note["metrics"])
             logger.info("%s, epoch %d: loss %s, val F1 %s", candidate.name, number, epoch.train_loss, epoch.val_f1)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from headline_signals.functions.labels import LABELS, per_class
 from headline_signals.functions.logits import argmax, pick, total
+from headline_signals.sources.lookups import join_by_frequency
 from headline_signals.sources.scratch import materialize
 
 PRIOR_WORD = ""
@@ -43,23 +44,21 @@ def fit_weights(counts: DataFrame) -> DataFrame:
     per_trial = counts.where(is_word).groupBy("trial").agg(smoothed.alias("sizes"))
     # One entry per trial, whatever the size of the data.
     sizes = per_trial.agg(F.map_from_entries(F.collect_list(F.struct("trial", "sizes")))).scalar()
-    n_samples = total([F.col(name) for name in COUNTS])
+    n_seen = total([F.col(name) for name in COUNTS])
 
     def weight(name: str) -> Column:
-        prior = F.coalesce(F.log(F.col(name) / n_samples), F.lit(-math.inf))
+        prior = F.coalesce(F.log(F.col(name) / n_seen), F.lit(-math.inf))
         return F.when(is_word, F.log((F.col(name) + 1) / F.col("sizes")[name])).otherwise(prior)
 
     weights = [weight(count).alias(name) for count, name in zip(COUNTS, WEIGHTS, strict=True)]
-    return materialize(counts.withColumn("sizes", sizes[F.col("trial")]).select("trial", "word", *weights))
+    sized = counts.withColumn("sizes", sizes[F.col("trial")])
+    return materialize(sized.select("trial", "word", n_seen.alias("n"), *weights))
 
 
 def classify(samples: DataFrame, weights: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each sample's ``prediction`` and its ``log_score`` under its trial's model. Unknown words are skipped.
-
-    The stored weights are broadcast if they are small enough. If not, adaptive execution splits common words.
-    """
+    """Each sample's ``prediction`` and its ``log_score`` under its trial's model. Unknown words are skipped."""
     sample = ["trial", *key, "label"]
-    matched = samples.select(*sample, _occurrences()).join(weights, ["trial", "word"])
+    matched = join_by_frequency(samples.select(*sample, _occurrences()), weights, ["trial", "word"], "n")
     scores = matched.groupBy(*sample).agg(*(F.sum(name).alias(name) for name in WEIGHTS))
     predicted = scores.withColumn("prediction", argmax([F.round(name, _COMPARED_DECIMALS) for name in WEIGHTS]))
     log_score = pick([F.col(name) for name in WEIGHTS], F.col("prediction"))

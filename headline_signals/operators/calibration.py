@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from headline_signals.functions.labels import per_class
 from headline_signals.functions.logits import below_largest, pick, total
 from headline_signals.operators.evaluation import CHECKPOINT, logits
-from headline_signals.sources.scratch import broadcast_if_small, materialize
+from headline_signals.sources.lookups import broadcast_if_small
+from headline_signals.sources.scratch import materialize
 
 MIN_TEMPERATURE = 0.05
 MAX_TEMPERATURE = 20.0

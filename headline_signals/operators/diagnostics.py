@@ -9,7 +9,7 @@ from headline_signals.functions.labels import CLASS_NAMES, name_of, per_class
 from headline_signals.functions.logits import argmax, softmax
 from headline_signals.functions.numbers import ratio_or_zero
 from headline_signals.operators.evaluation import CHECKPOINT, comparable, logits, quality_by
-from headline_signals.operators.large_groups import with_total_before
+from headline_signals.operators.large_groups import total_before
 
 CONFIDENCE_PCTS = (0, 50, 60, 70, 80, 90)
 DIRECTIONS = ("DOWN", "UP")
@@ -83,24 +83,30 @@ def precision_by_confidence(scores: DataFrame, confidence_pcts: Sequence[int] =
     )
 
 
+def _pool(levels: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Merge each group's levels into one. To the wins within a level come those over all weaker levels' negatives."""
+    wins = F.col("wins") + F.col("positives").cast("double") * total_before(F.col("negatives"), group, [order])
+    totals = [F.sum(name).alias(name) for name in ("positives", "negatives", "wins")]
+    return levels.withColumn("wins", wins).groupBy(*group).agg(*totals)
+
+
 def one_vs_rest_auc(scores: DataFrame) -> DataFrame:
     """The exact area under the ROC curve of every checkpoint, split and label.
 
-    No pair is formed: the positives of each strength beat the negatives of all lower strengths, which is a
-    running total, and tie with those of their own.
+    No pair is formed: the positives of a strength tie with its negatives and beat those of all lower strengths.
+    Strengths are pooled into blocks and then blocks into curves, so no task ever sorts a whole curve.
     """
     curve = [*CHECKPOINT, "split_name", "label"]
     strengths = F.array(*(F.floor(probability * _STRENGTH_STEPS + 0.5) for probability in softmax(logits())))
-    points = scores.withColumn("strengths", strengths).select("*", F.posexplode("strengths").alias("label", "strength"))
+    per_label = F.posexplode_outer("strengths").alias("label", "strength")
+    points = scores.withColumn("strengths", strengths).select(*CHECKPOINT, "split_name", "true_label", per_label)
     is_positive = F.col("true_label") == F.col("label")
     levels = points.groupBy(*curve, "strength").agg(
         F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives")
     )
-    block = F.shiftright("strength", _STRENGTH_BLOCK_BITS)
-    ranked = with_total_before(levels, "weaker", F.col("negatives"), curve, ["strength"], block)
-    wins = F.sum(F.col("positives") * (F.col("weaker") + F.col("negatives") / 2))
-    return ranked.groupBy(*curve).agg(
-        F.sum("positives").alias("n_positive"),
-        F.sum("negatives").alias("n_negative"),
-        F.try_divide(wins, F.sum("positives").cast("double") * F.sum("negatives")).alias("auc"),
+    ties, block = F.col("positives") / 2 * F.col("negatives"), F.shiftright("strength", _STRENGTH_BLOCK_BITS)
+    blocks = _pool(levels.withColumns({"wins": ties, "block": block}), [*curve, "block"], "strength")
+    auc = F.try_divide("wins", F.col("positives").cast("double") * F.col("negatives"))
+    return _pool(blocks, curve, "block").select(
+        *curve, F.col("positives").alias("n_positive"), F.col("negatives").alias("n_negative"), auc.alias("auc")
     )

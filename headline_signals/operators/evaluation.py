@@ -40,15 +40,18 @@ def _has_usable_logits() -> Column:
     return reduce(operator.and_, finite, F.size("logits") == len(LABELS))
 
 
-def unpack_logits(logged: DataFrame) -> DataFrame:
-    """Replace the ``logits`` array by three doubles and their ``prediction``; all null unless three are finite."""
-    checked = logged.withColumn("logits", F.when(_has_usable_logits(), F.col("logits")))
+def _unpack(checked: DataFrame) -> DataFrame:
     columns = [F.get("logits", label).cast("double").alias(name) for label, name in enumerate(per_class("logit"))]
     return checked.select(*SCORE_KEY, "split_name", "true_label", *columns).withColumn("prediction", argmax(logits()))
 
 
+def unpack_logits(logged: DataFrame) -> DataFrame:
+    """Replace the ``logits`` array by three doubles and their ``prediction``; all null unless three are finite."""
+    return _unpack(logged.withColumn("logits", F.when(_has_usable_logits(), F.col("logits"))))
+
+
 def _scores(logged: DataFrame) -> DataFrame:
-    return unpack_logits(logged.where(_has_usable_logits() & F.col("true_label").isin(*LABELS)))
+    return _unpack(logged.where(_has_usable_logits() & F.col("true_label").isin(*LABELS)))
 
 
 def distinct_scores(logged: DataFrame) -> DataFrame:

@@ -10,43 +10,34 @@ of the sort key. Group and block values must not be null.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 256
 
 _BLOCK = "_block"
 _OFFSET = "_offset"
-_WEIGHT = "_weight"
+_SIZE = "_size"
 
 
-def _preceding(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def total_before(weight: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
+    """The sum of ``weight`` over a window partition's earlier rows. Only for partitions of bounded size."""
+    earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
 
 
-def _total_before(weight: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
-    return F.coalesce(F.sum(weight).over(_preceding(partition, order)), F.lit(0))
-
-
-def _block_offsets(blocked: DataFrame, group: Sequence[str], weight: Column) -> DataFrame:
-    totals = blocked.groupBy(*group, _BLOCK).agg(F.sum(weight).alias(_WEIGHT))
-    return totals.withColumn(_OFFSET, _total_before(F.col(_WEIGHT), group, [_BLOCK]))
-
-
-def with_total_before(
-    rows: DataFrame, name: str, weight: Column, group: Sequence[str], order: Sequence[str], block: Column
-) -> DataFrame:
-    """Add the sum of ``weight`` over the rows of the group that come earlier in ``order``."""
-    blocked = rows.withColumn(_BLOCK, block)
-    placed = blocked.join(_block_offsets(blocked, group, weight), [*group, _BLOCK])
-    before = F.col(_OFFSET) + _total_before(weight, [*group, _BLOCK], order)
-    return placed.select(*rows.columns, before.alias(name))
+def _block_offsets(blocked: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per block: its number of rows, and that of the group's earlier blocks."""
+    sizes = blocked.groupBy(*group, _BLOCK).agg(F.count("*").alias(_SIZE))
+    return sizes.withColumn(_OFFSET, total_before(F.col(_SIZE), group, [_BLOCK]))
 
 
 def with_row_number(rows: DataFrame, name: str, group: Sequence[str], order: Sequence[str], block: Column) -> DataFrame:
     """Number each group's rows from 1 in ``order``."""
-    counted = with_total_before(rows, name, F.lit(1), group, order, block)
-    return counted.withColumn(name, (F.col(name) + 1).cast("int"))
+    blocked = rows.withColumn(_BLOCK, block)
+    placed = blocked.join(_block_offsets(blocked, group), [*group, _BLOCK])
+    within_block = F.row_number().over(Window.partitionBy(*group, _BLOCK).orderBy(*order))
+    return placed.select(*rows.columns, (F.col(_OFFSET) + within_block).cast("int").alias(name))
 
 
 def with_previous(rows: DataFrame, name: str, group: Sequence[str], order: Sequence[str], block: Column) -> DataFrame:
@@ -84,13 +75,13 @@ def exact_median(rows: DataFrame, name: str, value: str, group: Sequence[str], b
     and only the distinct values of the one or two blocks that hold it are sorted.
     """
     blocked = rows.select(*group, value, block.alias(_BLOCK))
-    size = F.sum(_WEIGHT).over(Window.partitionBy(*group))
+    size = F.sum(_SIZE).over(Window.partitionBy(*group))
     middles = (
-        _block_offsets(blocked, group, F.lit(1))
+        _block_offsets(blocked, group)
         .withColumns({"_lower": F.shiftright(size - 1, 1), "_upper": F.shiftright(size, 1)})
-        .where((F.col(_OFFSET) <= F.col("_upper")) & (F.col("_lower") < F.col(_OFFSET) + F.col(_WEIGHT)))
+        .where((F.col(_OFFSET) <= F.col("_upper")) & (F.col("_lower") < F.col(_OFFSET) + F.col(_SIZE)))
     )
     counted = blocked.groupBy(*group, _BLOCK, value).count().join(middles, [*group, _BLOCK])
-    ranked = counted.withColumn("_rank", F.col(_OFFSET) + _total_before(F.col("count"), [*group, _BLOCK], [value]))
+    ranked = counted.withColumn("_rank", F.col(_OFFSET) + total_before(F.col("count"), [*group, _BLOCK], [value]))
     lower, upper = (F.max(F.when(F.col("_rank") <= F.col(middle), F.col(value))) for middle in ("_lower", "_upper"))
     return ranked.groupBy(*group).agg((lower / 2 + upper / 2).alias(name))

@@ -12,7 +12,9 @@ TICKER_DAY = ["news_date", "ticker"]
 NEWS_KEY = [*TICKER_DAY, "title"]
 NEWS_KEY_SCHEMA = "news_date date, ticker string, title string"
 
+# A hot ticker-day is numbered in blocks of 64 replies, or of 65,536 rows.
 _REPLY_BLOCK_BITS = 6
+_SEQ_BLOCK_BITS = 16
 
 
 def clean_articles(
@@ -51,10 +53,9 @@ def in_reply_order(reply_news: DataFrame) -> DataFrame:
     return numbered.select(*TICKER_DAY, "item_order", "title")
 
 
-def in_file_order(records: DataFrame) -> DataFrame:
-    """Number each ticker-day's rows from 1 as they lie in the CSV files they were read from."""
-    numbered = with_row_number(records, "item_order", TICKER_DAY, ["row_key"], F.col("file_key"))
-    return numbered.drop("file_key", "row_key")
+def in_seq_order(news: DataFrame) -> DataFrame:
+    """Replace ``seq`` by ``item_order``, which numbers each ticker-day's rows from 1 in that order."""
+    return with_row_number(news, "item_order", TICKER_DAY, ["seq"], F.shiftright("seq", _SEQ_BLOCK_BITS)).drop("seq")
 
 
 def _flaw(look_back_days: int) -> Column:

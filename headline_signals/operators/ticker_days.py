@@ -9,7 +9,7 @@ from headline_signals.defaults import CLASS_THRESHOLD, MIN_ARTICLES
 from headline_signals.functions.text import WORD_PATTERN
 from headline_signals.operators.news import NEWS_KEY, TICKER_DAY, clean_articles, distinct_news
 from headline_signals.operators.prices import PRICE_MOVE, attach_returns, labelled, on_news_days, returns_for_news
-from headline_signals.sources.scratch import broadcast_if_small
+from headline_signals.sources.lookups import broadcast_if_small
 
 DATASET_COLUMNS = [*TICKER_DAY, "titles", *PRICE_MOVE]
 DATASET_SCHEMA = "news_date date, ticker string, titles string, price_var double, prc_var double, var_class int"
@@ -99,14 +99,15 @@ def feed_day_texts(articles: DataFrame, bars: DataFrame, threshold: float = CLAS
 
 def enriched_day_counts(enriched: DataFrame) -> DataFrame:
     """Every ticker-day of enriched news with its headline count and the price move that its rows share."""
-    return enriched.groupBy(*TICKER_DAY).agg(
+    days = enriched.groupBy(*TICKER_DAY).agg(
         F.count("title").alias("n_articles"), *(F.min(column).alias(column) for column in PRICE_MOVE)
     )
+    return days.withColumn("var_class", F.col("var_class").cast("int"))
 
 
-def enriched_day_texts(enriched: DataFrame) -> DataFrame:
-    """As ``enriched_day_counts``, with the day's titles joined in ``item_order``."""
-    return join_titles(enriched, "item_order").join(enriched_day_counts(enriched).drop("n_articles"), TICKER_DAY)
+def enriched_day_texts(enriched: DataFrame, order: str = "seq") -> DataFrame:
+    """As ``enriched_day_counts``, with the day's titles joined in ``order``."""
+    return join_titles(enriched, order).join(enriched_day_counts(enriched).drop("n_articles"), TICKER_DAY)
 
 
 def day_funnel(days: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFrame:

@@ -8,10 +8,11 @@ from headline_signals.operators import universe
 from headline_signals.operators.news import TICKER_DAY, clean_articles, distinct_reply_news, in_reply_order
 from headline_signals.operators.prices import classed_returns
 from headline_signals.sources.csv_files import NEWS_CSV, export_csv
+from headline_signals.sources.lookups import matching_rows
 from headline_signals.sources.outputs import JobFolder
 from headline_signals.sources.pages import parse_pages
 from headline_signals.sources.responses import failed_replies, parse_replies, reply_items
-from headline_signals.sources.scratch import broadcast_if_small, materialize
+from headline_signals.sources.scratch import materialize
 from headline_signals.sources.tables import read_table, read_table_spread
 
 
@@ -37,8 +38,8 @@ def _checked_replies(folder: JobFolder, responses: DataFrame) -> DataFrame:
 
 def gather_news(folder: JobFolder, data_dir: str, months_back: int) -> DataFrame:
     """The universe's distinct headlines in reply order. Unusable pages and replies are set aside in ``folder``."""
-    tickers = _checked_universe(folder, data_dir)
-    responses = read_table_spread(folder.spark, data_dir, "news_responses").join(tickers, "ticker", "left_semi")
+    tickers = _checked_universe(folder, data_dir).select("ticker")
+    responses = matching_rows(read_table_spread(folder.spark, data_dir, "news_responses"), tickers, ["response_id"])
     items = reply_items(_checked_replies(folder, responses))
     return in_reply_order(distinct_reply_news(clean_articles(items, "fetched_at", months_back * DAYS_PER_MONTH)))
 
@@ -80,8 +81,8 @@ def response_items(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each ticker of the universe how its latest news request went and how many return days it has."""
-    latest = broadcast_if_small(universe.latest_reply_ids(read_table(spark, data_dir, "news_responses")))
-    responses = read_table_spread(spark, data_dir, "news_responses").join(latest, "response_id", "left_semi")
+    latest = materialize(universe.latest_reply_ids(read_table(spark, data_dir, "news_responses")))
+    responses = matching_rows(read_table_spread(spark, data_dir, "news_responses"), latest, ["response_id"])
     replies = materialize(parse_replies(responses))
     return universe.coverage(
         universe.list_tickers(parsed_pages(spark, data_dir)),

@@ -13,7 +13,6 @@ from headline_signals.operators.news import TICKER_DAY, clean_articles
 from headline_signals.operators.prices import labelled
 from headline_signals.operators.universe import list_tickers
 from headline_signals.plans.collection import parsed_pages
-from headline_signals.plans.enrichment import read_enriched_csv
 from headline_signals.sources.csv_files import DATASET_CSV, ENRICHED_CSV, export_csv, read_csv
 from headline_signals.sources.outputs import JobFolder
 from headline_signals.sources.scratch import materialize
@@ -78,7 +77,7 @@ def build_training_dataset(
     """
     folder = JobFolder(spark, out_dir, "build_training_dataset")
     if enriched_csv:
-        days = grouping.enriched_day_texts(read_enriched_csv(spark, enriched_csv))
+        days = grouping.enriched_day_texts(materialize(read_csv(spark, enriched_csv, ENRICHED_CSV)))
     else:
         days = grouping.feed_day_texts(*feed_and_bars(spark, data_dir))
     return publish_dataset(folder, folder.save("ticker_days", days), min_articles)

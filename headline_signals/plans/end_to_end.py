@@ -109,7 +109,7 @@ def _data_stages(
         folder,
         "dataset",
         {"enriched": enriched.version, "min_articles": min_articles},
-        lambda: grouping.training_rows(grouping.enriched_day_texts(priced), min_articles),
+        lambda: grouping.training_rows(grouping.enriched_day_texts(priced, "item_order"), min_articles),
     )
     return side_by_side(spark, [balance, dataset])[-1]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from headline_signals.concurrency import side_by_side
 from headline_signals.defaults import CLASS_THRESHOLD
 from headline_signals.operators import prices
-from headline_signals.operators.news import NEWS_KEY, TICKER_DAY, clean_articles, distinct_news, in_file_order
+from headline_signals.operators.news import NEWS_KEY, TICKER_DAY, clean_articles, distinct_news, in_seq_order
 from headline_signals.operators.ticker_days import count_articles
 from headline_signals.sources.csv_files import ENRICHED_CSV, NEWS_CSV, export_csv, read_csv
 from headline_signals.sources.news_files import accepted_records, parse_news_files
@@ -38,12 +38,6 @@ def report_enrichment(folder: JobFolder, enriched: DataFrame, bars: DataFrame) -
         logger.warning("%d of %d headlines have no price", figures["rows_without_price"], figures["rows"])
 
 
-def read_enriched_csv(spark: SparkSession, path: str) -> DataFrame:
-    """An enriched CSV, parsed once, with an integer class and each ticker-day's rows numbered in file order."""
-    records = in_file_order(materialize(read_csv(spark, path, ENRICHED_CSV)))
-    return records.withColumn("var_class", F.col("var_class").cast("int"))
-
-
 def enrich_news_files(
     spark: SparkSession,
     data_dir: str,
@@ -58,7 +52,7 @@ def enrich_news_files(
     """
     folder = JobFolder(spark, out_dir, "enrich_news_files")
     if news_csv:
-        news, order = materialize(read_csv(spark, news_csv, NEWS_CSV)), ["file_key", "row_key"]
+        news, order = materialize(read_csv(spark, news_csv, NEWS_CSV)), ["seq"]
     else:
         records = materialize(parse_news_files(read_table_spread(spark, data_dir, "news_files")))
         news, order = accepted_records(records), ["file_id", "record_no"]
@@ -84,7 +78,7 @@ def enriched_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | No
     records = materialize(read_csv(spark, export.path, ENRICHED_CSV))
     labelled = prices.labelled(records)
     folder.report("rows", read=records.count(), labelled=labelled.count())
-    return in_file_order(labelled).select(*TICKER_DAY, "item_order", "title", *prices.PRICE_MOVE)
+    return in_seq_order(labelled).select(*TICKER_DAY, "item_order", "title", *prices.PRICE_MOVE)
 
 
 def price_request_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from headline_signals.operators.bootstrap import RESAMPLES, macro_f1_intervals
 from headline_signals.operators.calibration import fit_temperatures
 from headline_signals.operators.evaluation import CHECKPOINT
 from headline_signals.sources.csv_files import SUMMARY_CSV, export_csv_per_group
+from headline_signals.sources.lookups import broadcast_if_small
 from headline_signals.sources.outputs import JobFolder
-from headline_signals.sources.scratch import broadcast_if_small
 from headline_signals.sources.tables import read_table
 
 
@@ -34,7 +34,7 @@ def _logged_at_best(spark: SparkSession, data_dir: str, split: str) -> DataFrame
 
 def _with_runs(scores: DataFrame, data_dir: str) -> DataFrame:
     runs = read_table(scores.sparkSession, data_dir, "candidates").select("candidate_id", "run_id")
-    return scores.join(runs, "candidate_id")
+    return scores.join(broadcast_if_small(runs), "candidate_id")
 
 
 def argmax_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

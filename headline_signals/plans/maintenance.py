@@ -17,6 +17,7 @@ from headline_signals.operators.news import TICKER_DAY, clean_articles, distinct
 from headline_signals.operators.prices import BAR_KEY, PRICE_MOVE, labelled, on_news_days, range_start
 from headline_signals.plans.dataset import feed_and_bars
 from headline_signals.sources.keyed_table import KeyedTable
+from headline_signals.sources.lookups import matching_rows
 from headline_signals.sources.outputs import JobFolder, count_by
 from headline_signals.sources.scratch import materialize
 
@@ -85,7 +86,7 @@ def refresh(store: KeyedTable, articles: DataFrame, bars: DataFrame) -> DataFram
     new = _advance(old, articles, bars)
     touched = materialize(_touched_days(articles, bars, old, new))
     recent = articles.where(F.col("datetime") >= touched.agg(midnight_epoch(F.min("news_date"))).scalar())
-    news = distinct_news(clean_articles(recent).join(labelled(touched), TICKER_DAY, "left_semi"))
+    news = distinct_news(matching_rows(clean_articles(recent), labelled(touched).select(*TICKER_DAY), ["seq"]))
     rebuilt = grouping.training_rows(grouping.join_titles(news).join(touched, TICKER_DAY))
     changes = materialize(dataset_changes(store.read(touched.select(*TICKER_DAY)), rebuilt))
     is_deleted = F.col("outcome") == "deleted"

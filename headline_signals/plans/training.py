@@ -26,7 +26,7 @@ from headline_signals.operators.samples import labelled_samples, with_split
 from headline_signals.operators.ticker_days import model_texts, with_returns
 from headline_signals.plans.samples import SAMPLE_KEY, archive_samples
 from headline_signals.sources.csv_files import DATASET_CSV, read_csv
-from headline_signals.sources.outputs import JobFolder, Output
+from headline_signals.sources.outputs import JobFolder, Output, Version
 from headline_signals.sources.scratch import materialize
 from headline_signals.sources.tables import fingerprint, read_table, read_table_spread, table_of, table_path
 
@@ -105,19 +105,20 @@ def classifier_predictions(spark: SparkSession, data_dir: str, candidate: str =
     return score(model, samples).select(*SAMPLE_KEY, "label", "split_name", *per_class("p"), "prediction")
 
 
-def stored_model(folder: JobFolder, data_dir: str, model_dir: str | None) -> tuple[PipelineModel, int]:
-    """Load a model and its token budget: that of ``model_dir``, or else the one in the job's own folder.
+def model_version(folder: JobFolder, data_dir: str, model_dir: str | None) -> Version:
+    """The stored model to score with: the current one of ``model_dir``, or else one in the job's own folder.
 
-    The job's own model is fitted on the whole labelled archive on the first run, and reused by later ones.
+    The job's own model is fitted on the whole labelled archive, and reused until the archive changes.
     """
-    output = Output(folder.spark, model_dir) if model_dir else folder.output("model")
-    version = output.latest()
-    if version is None and model_dir:
-        raise FileNotFoundError(f"{model_dir} holds no finished model")
+    spark = folder.spark
+    if model_dir:
+        return Output(spark, model_dir).current()
+    output, archive = folder.output("model"), fingerprint(spark, table_path(data_dir, "labelled_days"))
+    version = output.made_from(archive)
     if version is None:
-        model = fit_model(archive_samples(folder.spark, data_dir), candidate_named(DEFAULT_CANDIDATE))
-        version = output.publish(model.save, model_name=DEFAULT_CANDIDATE, max_len=MAX_LEN)
-    return PipelineModel.load(version.path), version.note["max_len"]
+        model = fit_model(archive_samples(spark, data_dir), candidate_named(DEFAULT_CANDIDATE))
+        version = output.publish(model.save, model_name=DEFAULT_CANDIDATE, max_len=MAX_LEN, inputs=archive)
+    return version
 
 
 def score_new_ticker_days(
@@ -132,9 +133,9 @@ def score_new_ticker_days(
     ``model_dir`` names the ``model`` output of a training job. Without it a model is fitted on the archive.
     """
     folder = JobFolder(spark, out_dir, "score_new_ticker_days")
-    model, max_len = stored_model(folder, data_dir, model_dir)
+    version = model_version(folder, data_dir, model_dir)
     news = distinct_news(clean_articles(read_table(spark, data_dir, "articles")))
-    scored = score(model, model_texts(news, max_len, min_articles))
+    scored = score(PipelineModel.load(version.path), model_texts(news, version.note["max_len"], min_articles))
     return folder.save("predictions", scored.select(*TICKER_DAY, "n_articles", "predicted_class", "confidence"))
 
 

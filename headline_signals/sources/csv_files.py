@@ -4,6 +4,7 @@ They are UTF-8 with a header, doubled quotes and empty fields for nulls. An expo
 which, read in name order, are sorted as a whole.
 """
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_signals.sources.outputs import Output, Version
+from headline_signals.sources.tables import table_of
 
 
 class CsvField(NamedTuple):
@@ -39,6 +41,8 @@ SUMMARY_CSV = (
     CsvField("Best", "best", "string"),
 )
 
+# The low bits of Spark's increasing ids count the rows of a task.
+_ROW_BITS = 33
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 _KEEP_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
 
@@ -61,23 +65,25 @@ def export_csv_per_group(
     return output.publish(ordered.write.partitionBy(group).options(**_DIALECT, **_KEEP_TEXT).csv)
 
 
-def _in_natural_order(path: Column) -> Column:
-    """A path with all numbers padded to one width, so that part 100000 sorts after part 99999."""
-    padded = F.regexp_replace(path, "([0-9]+)", "000000000$1")
-    return F.regexp_replace(padded, "0*([0-9]{10,})", "$1")
+def _numbered_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files below a path, numbered by name, with part 100000 after part 99999. No content is read."""
+    listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path").collect()
+    names = sorted((name for (name,) in listing), key=lambda name: re.sub("[0-9]+", lambda n: n[0].zfill(20), name))
+    return table_of(spark, enumerate(names), "file_no bigint, file_path string")
 
 
 def read_csv(spark: SparkSession, path: str, layout: Sequence[CsvField]) -> DataFrame:
     """Read an export, or any file or folder in the same format, failing on another header or a bad value.
 
-    Row order carries meaning in these files, so each row gets ``file_key`` and ``row_key``, which sort as the
-    rows lie in the files. Quoted line breaks make every file the work of one task, which reads it from the
-    top, so the keys are the same when a task is repeated.
+    Row order carries meaning in these files, so each row gets a ``seq`` that rises as the rows lie in them. Quoted
+    line breaks make every file the work of one task, which reads it from the top, so a repeated task counts alike.
     """
+    path = Output(spark, path).current_path()
     schema = ", ".join(f"`{field.header}` {field.kind}" for field in layout)
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(Output(spark, path).current_path()).select(
-        _in_natural_order(F.col("_metadata.file_path")).alias("file_key"),
-        F.monotonically_increasing_id().alias("row_key"),
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+    records = reader.csv(path).select("*", "_metadata.file_path", row_in_task.alias("row_no"))
+    return records.join(_numbered_files(spark, path), "file_path").select(
+        (F.shiftleft("file_no", _ROW_BITS) + F.col("row_no")).alias("seq"),
         *(F.col(f"`{field.header}`").alias(field.column) for field in layout),
     )

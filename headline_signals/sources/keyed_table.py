@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from headline_signals.sources.lookups import matching_rows
 from headline_signals.sources.outputs import Output
 from headline_signals.sources.tables import table_of
 
@@ -43,9 +44,11 @@ class KeyedTable:
         parts = self._parts()
         if not parts:
             return table_of(self.output.spark, [], self.schema)
-        rows = self._scan(parts[:1], matching)
+        rows = self._scan(parts)
+        if matching is not None:
+            rows = self._restrict(rows, matching)
         if len(parts) > 1:
-            rows = self._overlay(rows, self._scan(parts[1:], matching))
+            rows = self._resolve(rows, parts[0])
         return rows.where(~F.col(_DELETED)).select(*self.columns)
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, **progress: Any) -> DataFrame:
@@ -67,21 +70,21 @@ class KeyedTable:
         version = self.output.latest()
         return version.note["parts"] if version else []
 
-    def _scan(self, parts: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
+    def _scan(self, parts: Sequence[int]) -> DataFrame:
         reader = self.output.spark.read.schema(f"{self.schema}, {_DELETED} boolean, {_VERSION} int")
-        rows = reader.parquet(*map(self.output.folder, parts))
-        if matching is None:
-            return rows
+        return reader.parquet(*map(self.output.folder, parts))
+
+    def _restrict(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
         leading = self.key[0]
         if leading in matching.columns:
             # Files are sorted by key. Where that starts with a time, this bound lets the scan skip the history.
             rows = rows.where(F.col(leading) >= matching.agg(F.min(leading)).scalar())
-        return rows.join(matching.distinct(), matching.columns, "left_semi")
+        return matching_rows(rows, matching, self.key)
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """Apply changes without shuffling the base, as long as they are small enough for Spark to broadcast."""
-        changes = self._one_per_key(changes)
-        return base.join(changes, self.key, "left_anti").unionByName(changes)
+    def _resolve(self, rows: DataFrame, first_part: int) -> DataFrame:
+        """One row per key. The first part is not shuffled as long as Spark can broadcast the keys of the others."""
+        changes = self._one_per_key(rows.where(F.col(_VERSION) > first_part))
+        return rows.where(F.col(_VERSION) == first_part).join(changes, self.key, "left_anti").unionByName(changes)
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(column for column in rows.columns if column not in self.key))
@@ -126,8 +129,13 @@ class AggregatingTable(KeyedTable):
         """Store rows, which may repeat keys, and return what they alone aggregate to."""
         return self.merge(self._one_per_key(rows))
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._one_per_key(base.unionByName(changes))
+    def add_to_groups(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        """Store rows, and return all current rows of the groups that they belong to."""
+        added = self.add(rows)
+        return added if len(self._parts()) == 1 else self.read(added.select(*group))
+
+    def _resolve(self, rows: DataFrame, first_part: int) -> DataFrame:
+        return self._one_per_key(rows)
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(*self._aggregates).withColumn(_DELETED, F.lit(False))

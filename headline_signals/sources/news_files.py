@@ -21,8 +21,9 @@ _WHOLE_FILE = rf"\A{_FIELDS}(?:\r?\n{_FIELDS})*+\z"
 
 
 def _unquote(field: Column) -> Column:
-    bare = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(field.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(field)
+    """A field's text. Whatever follows the closing quote is kept as it is, as lenient readers do."""
+    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE_QUOTES})"(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def _fields(record: Column) -> Column:

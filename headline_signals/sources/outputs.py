@@ -68,6 +68,13 @@ class Output:
                 return Version(number, self.folder(number), json.loads(self.files.read(marker)))
         return None
 
+    def current(self) -> Version:
+        """The newest finished version, which must exist."""
+        version = self.latest()
+        if version is None:
+            raise FileNotFoundError(f"{self.path} has no finished version")
+        return version
+
     def finish(self, number: int, **note: Any) -> Version:
         """Make a fully written version the current one."""
         version = Version(number, self.folder(number), _as_stored(note))
@@ -91,19 +98,12 @@ class Output:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """Read a saved table, by default its current version."""
-        version = version or self.latest()
-        if version is None:
-            raise FileNotFoundError(f"{self.path} has no finished version")
+        version = version or self.current()
         return self.spark.read.schema(StructType.fromJson(version.note["schema"])).parquet(version.path)
 
     def current_path(self) -> str:
         """Where the current files are. A path that holds no versions, such as someone else's file, is itself."""
-        if not self._started():
-            return self.path
-        version = self.latest()
-        if version is None:
-            raise FileNotFoundError(f"{self.path} has no finished version")
-        return version.path
+        return self.current().path if self._started() else self.path
 
 
 def count_by(rows: DataFrame, category: str) -> dict[str, int]:

@@ -4,12 +4,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from headline_signals.sources.files import Files
 
-BROADCAST_ROWS = 100_000
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -39,15 +36,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     Files(spark, folder).remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Prepare a narrow lookup table for a join: broadcast it if it has at most ``max_rows`` rows.
-
-    A larger one is materialized instead. Both sides of the join are then plain shuffles, which is the shape
-    in which adaptive execution splits the other side's hot keys.
-    """
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialize(lookup)
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from headline_signals.defaults import MIN_ARTICLES
@@ -9,7 +10,7 @@ from headline_signals.models.scoring import score
 from headline_signals.operators import ticker_days as grouping
 from headline_signals.operators.news import TICKER_DAY, clean_articles
 from headline_signals.operators.prices import classed_returns
-from headline_signals.plans.training import stored_model
+from headline_signals.plans.training import model_version
 from headline_signals.sources.keyed_table import KeyedTable
 from headline_signals.sources.scratch import materialize
 from headline_signals.sources.tables import read_table
@@ -22,12 +23,8 @@ PREDICTIONS_SCHEMA = "news_date date, ticker string, n_articles bigint, predicte
 def _follow_feed(job: StreamJob, result: KeyedTable, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Keep ``result`` equal to ``derive`` of all news, by deriving anew the ticker-days that each batch touches."""
     news = news_table(job)
-
-    def apply(headlines: DataFrame) -> None:
-        touched = news.add(headlines).select(*TICKER_DAY)
-        result.merge(derive(news.read(touched)))
-
-    job.for_each_batch(clean_articles(job.source("articles")).select(*news.columns), apply)
+    headlines = clean_articles(job.source("articles")).select(*news.columns)
+    job.for_each_batch(headlines, lambda batch: result.merge(derive(news.add_to_groups(batch, TICKER_DAY))))
     return result.read()
 
 
@@ -61,10 +58,14 @@ def stream_move_predictions(
     """Predict a ticker's same-day move once it has enough headlines, revising ``predictions`` as more arrive.
 
     ``model_dir`` names the ``model`` output of a training job. Without it the first run fits and stores a model on
-    the labelled archive, and every restart loads that same one.
+    the labelled archive. Either way a restart loads the very model that the stream began with.
     """
     job = StreamJob(spark, "stream_move_predictions", data_dir, out_dir, files_per_batch, interval)
-    model, max_len = stored_model(job.folder, data_dir, model_dir)
+    if job.folder.reported("model") is None:
+        version = model_version(job.folder, data_dir, model_dir)
+        job.folder.report("model", path=version.path, max_len=version.note["max_len"])
+    in_use = job.folder.reported("model")
+    model, max_len = PipelineModel.load(in_use["path"]), in_use["max_len"]
     return _follow_feed(
         job,
         job.table("predictions", PREDICTIONS_SCHEMA, TICKER_DAY),

@@ -69,13 +69,12 @@ def stream_response_ingest(
         last_fetched_at=F.max("last_fetched_at"),
     )
 
-    def apply(responses: DataFrame) -> None:
-        with cached(parse_replies(responses)) as replies:
-            failed.merge(failed_replies(replies))
-            items = clean_articles(reply_items(replies), "fetched_at")
-            news.add(items.selectExpr(*NEWS_KEY, "fetched_at AS first_fetched_at", "fetched_at AS last_fetched_at"))
+    def apply(replies: DataFrame) -> None:
+        failed.merge(failed_replies(replies))
+        items = clean_articles(reply_items(replies), "fetched_at")
+        news.add(items.selectExpr(*NEWS_KEY, "fetched_at AS first_fetched_at", "fetched_at AS last_fetched_at"))
 
-    job.for_each_batch(job.source("news_responses"), apply)
+    job.for_each_batch(parse_replies(job.source("news_responses")), apply, cache=True)
     return news.read()
 
 
@@ -94,8 +93,7 @@ def stream_ready_ticker_days(
     ready = job.table("ready", "news_date date, ticker string, n_articles bigint, ready_at timestamp_ntz", TICKER_DAY)
 
     def apply(headlines: DataFrame) -> None:
-        touched = arrivals.add(headlines).select(*TICKER_DAY)
-        ready.merge(ready_times(arrivals.read(touched), min_articles))
+        ready.merge(ready_times(arrivals.add_to_groups(headlines, TICKER_DAY), min_articles))
 
     job.for_each_batch(clean_articles(job.source("articles")).select(*arrivals.columns), apply)
     return ready.read()

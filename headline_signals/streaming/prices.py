@@ -7,7 +7,6 @@ from headline_signals.operators.changes import with_revised_moves
 from headline_signals.operators.news import NEWS_KEY, NEWS_KEY_SCHEMA, TICKER_DAY, clean_articles
 from headline_signals.operators.prices import BAR_KEY, CLOSES_SCHEMA, attach_returns, on_news_days
 from headline_signals.sources.keyed_table import AggregatingTable
-from headline_signals.streaming.news import news_table
 from headline_signals.streaming.runner import StreamJob, cached
 
 RETURNS_SCHEMA = "ticker string, trade_date date, price_var double, prc_var double, var_class int"
@@ -59,19 +58,18 @@ def stream_news_price_join(
     gives them a common checkpoint, and they are joined in the stored tables.
     """
     job = StreamJob(spark, "stream_news_price_join", data_dir, out_dir, files_per_batch, interval)
-    closes, news = _closes_table(job), news_table(job)
+    closes = _closes_table(job)
     enriched = job.table("enriched", f"{NEWS_KEY_SCHEMA}, prc_var double, var_class int", NEWS_KEY)
 
     def apply(events: DataFrame) -> None:
-        with cached(events):
-            fresh_closes = closes.add(events.where("bar_id IS NOT NULL"))
-            fresh_news = news.add(events.where("bar_id IS NULL"))
+        fresh_closes = closes.add(events.where("bar_id IS NOT NULL"))
+        fresh_news = events.where("bar_id IS NULL").select(*NEWS_KEY)
         tickers = fresh_closes.select("ticker").union(fresh_news.select("ticker"))
         with cached(_moves(closes, fresh_closes, tickers)) as moves:
-            relabelled = news.read(on_news_days(moves.where("is_revised")).select(*TICKER_DAY))
-            enriched.merge(attach_returns(relabelled.union(fresh_news).select(*NEWS_KEY).distinct(), moves))
+            relabelled = enriched.read(on_news_days(moves.where("is_revised")).select(*TICKER_DAY))
+            enriched.merge(attach_returns(relabelled.select(*NEWS_KEY).union(fresh_news).distinct(), moves))
 
-    headlines = clean_articles(job.source("articles")).select(*news.columns)
+    headlines = clean_articles(job.source("articles")).select(*NEWS_KEY)
     bars = job.source("daily_bars").select(*closes.columns)
-    job.for_each_batch(headlines.unionByName(bars, allowMissingColumns=True), apply)
+    job.for_each_batch(headlines.unionByName(bars, allowMissingColumns=True), apply, cache=True)
     return enriched.read()

@@ -1,7 +1,7 @@
 """What all streaming jobs share: their sources, stored tables, checkpoint and trigger."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -75,9 +75,15 @@ class StreamJob:
         finally:
             query.stop()
 
-    def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame], object]) -> None:
+    def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame], object], cache: bool = False) -> None:
         """Run the job by handing ``apply`` each micro-batch; of an aggregate, the rows that the batch has changed.
 
-        After a failure Spark repeats the batch with the same rows, so applying one twice must do no harm.
+        After a failure Spark repeats the batch with the same rows, so applying one twice must do no harm. Set
+        ``cache`` if ``apply`` reads the batch more than once.
         """
-        self.run(stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)))
+
+        def handle(batch: DataFrame, _: int) -> None:
+            with cached(batch) if cache else nullcontext():
+                apply(batch)
+
+        self.run(stream.writeStream.outputMode("update").foreachBatch(handle))

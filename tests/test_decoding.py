@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from headline_signals.functions.text import SEPARATORS, WHITE_SPACE
-from headline_signals.operators.news import in_file_order
+from headline_signals.operators.news import in_seq_order
 from headline_signals.sources.csv_files import NEWS_CSV, read_csv
 from headline_signals.sources.news_files import parse_news_files
 from headline_signals.sources.pages import parse_pages
@@ -83,7 +83,7 @@ def test_csv_from_other_tools_keeps_its_row_order_across_files(spark, tmp_path):
         with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
             csv.writer(file).writerows([("Date", "Ticker", "Title"), *(("2024-04-02", "AAA", t) for t in titles)])
     expected = [(date(2024, 4, 2), "AAA", title, at) for at, title in enumerate(["z", 'two\n"lines"', "c", "NA"], 1)]
-    assert_rows(in_file_order(read_csv(spark, str(tmp_path), NEWS_CSV)), expected)
+    assert_rows(in_seq_order(read_csv(spark, str(tmp_path), NEWS_CSV)), expected)
 
 
 def test_csv_with_another_header_is_refused(spark, tmp_path):

@@ -3,7 +3,6 @@
 import random
 import re
 import statistics
-from contextlib import contextmanager
 from datetime import datetime
 from itertools import combinations, pairwise
 
@@ -19,20 +18,27 @@ from headline_signals.operators.prices import attach_returns, classed_returns
 from headline_signals.operators.ticker_days import join_titles, model_texts
 from headline_signals.operators.ticker_links import co_mentions, linked_groups
 from headline_signals.plans.dataset import ticker_days
+from headline_signals.sources.lookups import broadcast_if_small, join_by_frequency, matching_rows
 from headline_signals.sources.responses import parse_replies, reply_items
 from headline_signals.sources.tables import read_table, table_of
 from tests.helpers import assert_rows, final_plan, land
 
 
-@contextmanager
-def configured(spark, settings):
+@pytest.fixture
+def as_if_large(spark):
+    """Make Spark treat kilobytes as it would gigabytes."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    }
     for key, value in settings.items():
         spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
 
 
 @pytest.fixture(scope="module")
@@ -54,12 +60,12 @@ def hot_news(spark):
 
 def test_blocked_windows_agree_with_plain_ones(lopsided):
     block = F.shiftright("id", 4)
-    rows = large_groups.with_total_before(lopsided, "before", F.col("value"), ["g"], ["id"], block)
+    rows = large_groups.with_row_number(lopsided, "place", ["g"], ["id"], block)
     rows = large_groups.with_previous(rows, "previous", ["g"], ["id"], block)
     rows = large_groups.with_group_aggregate(rows, "total", F.sum, F.col("value"), ["g"], spread="id")
     ordered = Window.partitionBy("g").orderBy("id")
     plain = [
-        F.sum("value").over(ordered) - F.col("value"),
+        F.row_number().over(ordered),
         F.lag(F.struct("id")).over(ordered),
         F.sum("value").over(Window.partitionBy("g")),
     ]
@@ -86,18 +92,31 @@ def test_model_text_of_a_hot_day_is_short_but_reads_the_same(hot_news):
     assert max(len(row.titles.split()) for row in texts.collect()) == 16
 
 
-def test_hot_ticker_day_is_split_in_the_price_join(spark, hot_news):
+def test_hot_ticker_day_is_split_in_the_price_join(hot_news, as_if_large):
     bars = hot_news.select("ticker").distinct().selectExpr("ticker", "explode(array(1L, 2L)) AS bar_id")
     bars = bars.selectExpr("*", "make_date(2024, 4, int(bar_id)) AS trade_date", "double(bar_id) AS close_px")
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    }
-    with configured(spark, as_if_large):
-        assert "skew=true" in final_plan(attach_returns(distinct_news(hot_news), classed_returns(bars)))
+    assert "skew=true" in final_plan(attach_returns(distinct_news(hot_news), classed_returns(bars)))
+
+
+def test_lookup_is_broadcast_only_within_its_bound(spark, as_if_large):
+    for n_rows, is_broadcast in ((5, True), (6, False)):
+        joined = spark.range(9).join(broadcast_if_small(spark.range(n_rows), max_rows=5), "id")
+        assert (joined.count(), "Broadcast" in final_plan(joined)) == (n_rows, is_broadcast)
+
+
+def test_hot_key_is_split_when_there_are_too_many_keys_to_broadcast(hot_news, as_if_large):
+    wanted = hot_news.where("ticker IN ('HOT', 'T1', 'T2')")
+    for max_keys, marker in ((3, "Broadcast"), (2, "skew=true")):
+        found = distinct_news(matching_rows(hot_news, wanted.select("ticker"), ["title"], max_keys))
+        assert marker in final_plan(found)
+        assert_rows(found, wanted.collect())
+
+
+def test_common_keys_are_broadcast_and_the_others_shuffled(lopsided, as_if_large):
+    sizes = lopsided.where("g != 3").groupBy("g").count()
+    joined = join_by_frequency(lopsided, sizes, ["g"], "count", max_rows=4)
+    assert_rows(joined, lopsided.join(sizes, "g").collect())
+    assert all(join in final_plan(joined) for join in ("BroadcastHashJoin", "SortMergeJoin"))
 
 
 def test_dataset_plan_reads_only_what_it_needs_and_stays_in_the_jvm(spark, small_dir):

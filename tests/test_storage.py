@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from headline_signals.sources.keyed_table import AggregatingTable, KeyedTable
 from headline_signals.sources.outputs import Output
 from headline_signals.sources.schemas import SchemaMismatch, conform
-from headline_signals.sources.scratch import broadcast_if_small, materialize, shared_folder
+from headline_signals.sources.scratch import materialize, shared_folder
 from headline_signals.sources.tables import read_table, table_of
 from tests.helpers import assert_rows, land
 
@@ -83,12 +83,6 @@ def test_tables_are_checked_against_their_declared_schema(spark, data_dir):
         conform(spark.range(1), "id int", "numbers")
 
 
-def test_lookup_is_broadcast_only_within_its_bound(spark):
-    small, large = (broadcast_if_small(spark.range(n_rows), max_rows=5) for n_rows in (5, 6))
-    assert (small.count(), large.count()) == (5, 6)
-    assert ["broadcast" in rows._jdf.queryExecution().analyzed().toString() for rows in (small, large)] == [True, False]
-
-
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 

@@ -66,13 +66,13 @@ def test_stopped_training_resumes_after_its_last_epoch(spark, medium_dir, out_di
 
     regression = CANDIDATES["logistic_regression"]
 
-    def first_epoch_only(rows, previous, seed):
+    def first_epoch_only(rows, previous, epochs, seed):
         if previous is not None:
             raise RuntimeError("the cluster went away")
-        return regression.train_epoch(rows, previous, seed)
+        return regression.train(rows, previous, epochs, seed)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setitem(CANDIDATES, regression.name, replace(regression, train_epoch=first_epoch_only))
+        patch.setitem(CANDIDATES, regression.name, replace(regression, train=first_epoch_only))
         training.classifier_epoch_history(spark, medium_dir, out_dir)
     resumed = training.classifier_epoch_history(spark, medium_dir, out_dir).collect()
     assert np.array(resumed, float) == pytest.approx(np.array(unbroken, float))
