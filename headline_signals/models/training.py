@@ -103,7 +103,7 @@ class TrainingRun:
 
         history: list[Epoch] = []
         model = None
-        inputs = {"split": self._split.number}
+        inputs = {"split": self._split.uid}
         for number in range(1, (epochs if candidate.iterative else 1) + 1):
             checkpoint = self.folder.output(f"checkpoints/{candidate.name}/epoch_{number}")
             version = checkpoint.made_from(inputs)

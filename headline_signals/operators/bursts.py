@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 BURST_GAP_SECONDS = 1800
 
 SLOT_KEY = ["slot", "ticker"]
-BURST_KEY = ["ticker", "first_time"]
+BURST_KEY = ["first_time", "ticker"]
 
 
 def _slot(time: str, gap: int) -> Column:
@@ -28,6 +28,11 @@ def in_slots(clean: DataFrame, gap: int = BURST_GAP_SECONDS) -> DataFrame:
     return clean.select(_slot("datetime", gap).alias("slot"), "ticker", "title", *span)
 
 
+def within_reach(known: DataFrame, fresh_titles: DataFrame, gap: int = BURST_GAP_SECONDS) -> DataFrame:
+    """Leave out the bursts that ended too early for any fresh title to matter, which is most of the history."""
+    return known.where(F.col("last_time") >= fresh_titles.agg(F.min("first_time") - gap).scalar())
+
+
 def extend_bursts(known: DataFrame, fresh_titles: DataFrame, gap: int = BURST_GAP_SECONDS) -> DataFrame:
     """The time spans of the bursts that fresh titles start, extend, merge or fall into."""
     fresh = fresh_titles.groupBy(*SLOT_KEY).agg(*_span()).drop("slot").withColumn("is_fresh", F.lit(True))

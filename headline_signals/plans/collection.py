@@ -32,7 +32,9 @@ def _checked_universe(folder: JobFolder, data_dir: str) -> DataFrame:
 
 def _checked_replies(folder: JobFolder, responses: DataFrame) -> DataFrame:
     replies = materialize(parse_replies(responses))
-    folder.report("replies", failed_replies=folder.save("failed_replies", failed_replies(replies)).count())
+    failed = folder.save("failed_replies", failed_replies(replies))
+    n_replies, n_tickers = failed.agg(F.count("*"), F.count_distinct("ticker")).first()
+    folder.report("replies", failed_replies=n_replies, tickers_with_failures=n_tickers)
     return replies
 
 

@@ -44,7 +44,7 @@ class Stage:
     """A finished stage: its rows as stored, checked against their schema, and its version."""
 
     rows: DataFrame
-    version: int
+    version: str
 
 
 def run_stage(
@@ -71,7 +71,7 @@ def run_stage(
                 inspect(stored)
 
         version = output.publish(write, schema=rows.schema.jsonValue(), inputs=inputs)
-    return Stage(conform(output.read(version), STAGE_SCHEMAS[name], name), version.number)
+    return Stage(conform(output.read(version), STAGE_SCHEMAS[name], name), version.uid)
 
 
 def _data_stages(

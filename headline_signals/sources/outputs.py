@@ -9,6 +9,7 @@ path destroys nothing. An output has one writer at a time.
 import json
 import logging
 import re
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -34,10 +35,14 @@ def _as_stored(value: Any) -> Any:
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write, with the note that its writer left in the marker file."""
+    """One finished write, with the note that its writer left in the marker file.
+
+    Numbers start again when an output is cleared away, so later steps refer to a version by its ``uid``.
+    """
 
     number: int
     path: str
+    uid: str
     note: dict[str, Any]
 
 
@@ -65,7 +70,7 @@ class Output:
         for number in sorted(self._started(), reverse=True):
             marker = f"{self.folder(number)}/{MARKER}"
             if self.files.exists(marker):
-                return Version(number, self.folder(number), json.loads(self.files.read(marker)))
+                return Version(number, self.folder(number), **json.loads(self.files.read(marker)))
         return None
 
     def current(self) -> Version:
@@ -77,9 +82,9 @@ class Output:
 
     def finish(self, number: int, **note: Any) -> Version:
         """Make a fully written version the current one."""
-        version = Version(number, self.folder(number), _as_stored(note))
-        self.files.create(f"{version.path}/{MARKER}", json.dumps(version.note, indent=1).encode())
-        return version
+        marker = {"uid": uuid.uuid4().hex, "note": _as_stored(note)}
+        self.files.create(f"{self.folder(number)}/{MARKER}", json.dumps(marker, indent=1).encode())
+        return Version(number, self.folder(number), **marker)
 
     def publish(self, write: Callable[[str], None], **note: Any) -> Version:
         """Have ``write`` fill a new folder, then make that the current version."""

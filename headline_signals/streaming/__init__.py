@@ -3,5 +3,5 @@
 Headlines arrive months late and closes are restated weeks later, so no job drops a row for being late. What a job
 must remember is therefore as long as the history. Most keep it in Parquet tables on shared storage, where old days
 cost nothing, and each micro-batch derives anew only the rows that it touches. The results do not depend on arrival
-order, batch boundaries or restarts. To resume a job, give it the same ``out_dir``.
+order, batch boundaries or restarts. Each job needs an ``out_dir`` of its own, and resumes from it.
 """

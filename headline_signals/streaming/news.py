@@ -124,7 +124,7 @@ def stream_news_bursts(
 
     def apply(articles: DataFrame) -> None:
         fresh = titles.add(articles)
-        known = stored.read(fresh.select("ticker"))
+        known = bursts.within_reach(stored.read(fresh.select("ticker")), fresh)
         with cached(bursts.extend_bursts(known, fresh)) as changed:
             counted = bursts.count_titles(changed, titles.read(bursts.burst_slots(changed)))
             stored.merge(counted, bursts.absorbed_bursts(known, changed))

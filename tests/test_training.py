@@ -1,5 +1,6 @@
 """Classifiers learn the signal, keep held-out rows out of training, and resume where they stopped."""
 
+import math
 import random
 from collections import Counter
 from dataclasses import replace
@@ -147,6 +148,14 @@ def test_word_weights_leave_no_gradient(spark, small_dir, data_dir, out_dir):
     assert report["converged"] and report["max_gradient"] == pytest.approx(gradient, abs=1e-9)
 
 
+def test_baseline_never_predicts_an_unseen_class_and_breaks_ties_downwards(spark, data_dir):
+    early = [day for day in plain_days(9) if day[-1] != -1]
+    late = [(100 + at, date(2023, 10, 1), "AAA", text, -1) for at, text in enumerate(["falls", "?", "RISES rises"])]
+    land(data_dir, "labelled_days", early + late)
+    expected = [(100, -1, 0, math.log(1 / 2)), (101, -1, 0, math.log(1 / 2)), (102, -1, 1, math.log((4 / 9) ** 2 / 2))]
+    assert_rows(training.naive_bayes_baseline(spark, data_dir), expected)
+
+
 def test_walk_forward_trains_on_the_past_only(spark, data_dir):
     # The wording changes its meaning in October, and no sample is dated in the summer.
     spring = plain_days(150)
