@@ -16,6 +16,9 @@ COMMON_WORDS = 256
 FEATURES = "features"
 COMMON_FEATURES = "common_features"
 
+_LEAST_FITTING_TASKS = 4
+_LEAST_ROWS_PER_TASK = 10_000
+
 
 def blank_samples(spark: SparkSession) -> DataFrame:
     """One empty text per class, to add to a training set.
@@ -49,3 +52,8 @@ def vectorize(preparation: PipelineModel, texts: DataFrame, *kept: str) -> DataF
     """The ``kept`` columns and the vectors that a text preparation makes, without the texts."""
     prepared = preparation.transform(texts)
     return prepared.select(*kept, *(field.name for field in prepared.schema if isinstance(field.dataType, VectorUDT)))
+
+
+def for_fitting(vectors: DataFrame, n_rows: int) -> DataFrame:
+    """Merge partitions that are too small to be worth a task in each of a solver's many passes."""
+    return vectors.coalesce(max(_LEAST_FITTING_TASKS, n_rows // _LEAST_ROWS_PER_TASK))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from headline_signals.defaults import EPOCHS, MAX_LEN, SEED
 from headline_signals.functions.labels import CLASSES, per_class
 from headline_signals.models.candidates import Candidate, Classifier
-from headline_signals.models.features import blank_samples, fit_text_preparation, vectorize
+from headline_signals.models.features import blank_samples, fit_text_preparation, for_fitting, vectorize
 from headline_signals.sources.scratch import materialize
 
 
@@ -25,10 +25,8 @@ def fit_model(
     """Fit vocabulary and classifier on ``titles`` and ``label`` of all given rows, without validation."""
     preparation = fit_text_preparation(train, max_len)
     texts = train.select("label", "titles").unionByName(blank_samples(train.sparkSession))
-    vectors = vectorize(preparation, texts, "label")
-    if candidate.iterative:
-        vectors = materialize(vectors)
-    return complete_model(preparation, candidate.train(vectors, None, epochs, seed))
+    vectors = materialize(vectorize(preparation, texts, "label"))
+    return complete_model(preparation, candidate.train(for_fitting(vectors, vectors.count()), None, epochs, seed))
 
 
 def score(model: PipelineModel, texts: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from headline_signals.defaults import MAX_LEN, SEED, TEST_RATIO, VAL_RATIO
 from headline_signals.functions import confusion
 from headline_signals.functions.labels import CLASS_NAMES
 from headline_signals.models.candidates import Candidate, Classifier
-from headline_signals.models.features import blank_samples, fit_text_preparation, vectorize
+from headline_signals.models.features import blank_samples, fit_text_preparation, for_fitting, vectorize
 from headline_signals.models.scoring import complete_model
 from headline_signals.operators.samples import count_by_split, with_split
 from headline_signals.sources.outputs import JobFolder, Output, Version
@@ -100,6 +100,7 @@ class TrainingRun:
             raise ValueError("training needs at least one epoch")
         blanks = vectorize(self.preparation, blank_samples(self.folder.spark), "label")
         rows = self.vectors.where(_in_split("train")).select(*blanks.columns).union(blanks)
+        rows = for_fitting(rows, self.sizes["train"])
 
         history: list[Epoch] = []
         model = None

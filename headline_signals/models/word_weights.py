@@ -22,7 +22,7 @@ from headline_signals.defaults import MAX_LEN
 from headline_signals.functions.labels import LABELS, per_class
 from headline_signals.functions.text import words
 from headline_signals.models.candidates import continue_from
-from headline_signals.models.features import blank_samples
+from headline_signals.models.features import blank_samples, for_fitting
 from headline_signals.operators.keywords import MIN_WORD_SAMPLES
 from headline_signals.sources.scratch import materialize
 from headline_signals.sources.tables import table_of
@@ -98,7 +98,8 @@ def fit_word_weights(
     vocabulary = vectorizer.vocabulary
     rows, convergence = [], Convergence()
     if vocabulary:
-        weights, convergence = _minimise(vectorizer.transform(bags), n_samples, penalty, tolerance)
+        vectors = for_fitting(vectorizer.transform(bags), n_samples)
+        weights, convergence = _minimise(vectors, n_samples, penalty, tolerance)
         rows = [(word, *values) for word, values in zip(vocabulary, weights.tolist(), strict=True)]
 
     fitted = table_of(spark, rows, ", ".join(["word string", *(f"{name} double" for name in _WEIGHTS)]))

@@ -9,7 +9,7 @@ from headline_signals.sources.scratch import materialize
 
 # Bounds for narrow rows of a few keys and numbers: those built into a plan, and those broadcast from storage.
 INLINE_ROWS = 100_000
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = INLINE_ROWS) -> DataFrame:

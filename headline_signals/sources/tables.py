@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from headline_signals.sources.files import Files
 from headline_signals.sources.schemas import INPUT_TABLES, require_columns
 
+BATCH_BYTES_PER_CORE = 2**28
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table is stored."""
@@ -40,15 +42,19 @@ def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read an input table as a stream of the files that land in it, with its declared schema."""
+    """Read an input table as a stream of the files that land in it, with its declared schema.
+
+    A backlog is worked off in batches of ``files_per_batch`` files, by default of a size that suits the cluster.
+    """
     path = table_path(data_dir, name)
     if Files(spark, path).is_file(path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern that only it matches.
         path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    if files_per_batch is None:
+        limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+    else:
+        limit = {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(INPUT_TABLES[name]).options(**limit).parquet(path)
 
 
 def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

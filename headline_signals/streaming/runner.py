@@ -38,8 +38,8 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 class StreamJob:
     """One run of a streaming job.
 
-    Without ``interval`` it works off what has landed, ``files_per_batch`` files at a time, and stops. With one,
-    such as "1 minute", it keeps looking for new files until it is stopped.
+    Without ``interval`` it works off what has landed and stops. With one, such as "1 minute", it keeps looking
+    for new files until it is stopped.
     """
 
     def __init__(

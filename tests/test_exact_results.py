@@ -17,7 +17,9 @@ FIXED_SIZE_REPORTS = {
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_agrees_with_its_statement(spark, odd_dir, name):
+def test_job_agrees_with_its_statement(spark, configure, odd_dir, name):
+    # Generated code may evaluate guarded expressions in another order, so the awkward rows go through it.
+    configure({"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"})
     assert assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, STATEMENTS[name]) > 0
 
 

@@ -25,7 +25,7 @@ from tests.helpers import assert_rows, final_plan, land
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(configure):
     """Make Spark treat kilobytes as it would gigabytes."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -34,11 +34,7 @@ def as_if_large(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    configure(settings)
 
 
 @pytest.fixture(scope="module")

@@ -14,6 +14,7 @@ from pyspark.ml import PipelineModel
 from headline_signals.models.candidates import CANDIDATES
 from headline_signals.models.scoring import score
 from headline_signals.models.training import Epoch, best_epoch
+from headline_signals.models.word_weights import fit_word_weights
 from headline_signals.operators.news import clean_articles, distinct_news
 from headline_signals.operators.samples import split_sizes
 from headline_signals.operators.ticker_days import join_titles
@@ -128,6 +129,25 @@ def test_feed_is_scored_as_its_whole_texts_would_be_in_batch_and_as_a_stream(spa
     assert_rows(streamed, batch.drop("confidence").collect())
 
 
+def max_gradient(word_weights, data_dir):
+    """The largest partial derivative of the word weights' objective, after checking which words they cover."""
+    samples = duck(data_dir, f"SELECT label, list_distinct(words[:128]) FROM {SAMPLES}").fetchall()
+    frequencies = Counter(word for _, words in samples for word in words)
+    assert {row.word: row.n_samples for row in word_weights} == {word: n for word, n in frequencies.items() if n >= 5}
+    features = np.array([[row.word in words for row in word_weights] for _, words in samples], float)
+    weights = np.array([row[2:] for row in word_weights])
+    odds = np.exp(features @ weights)
+    errors = odds / odds.sum(axis=1, keepdims=True) - np.eye(3)[[label for label, _ in samples]]
+    return np.abs(features.T @ errors / len(samples) + 0.01 * weights).max()
+
+
+def test_words_rarer_than_the_tolerance_have_converged_at_zero(spark, medium_dir):
+    weights, convergence = fit_word_weights(archive_samples(spark, medium_dir), tolerance=0.01)
+    rows = weights.collect()
+    assert {row.w_up == 0 for row in rows} == {True, False}
+    assert convergence.converged and max_gradient(rows, medium_dir) <= 0.01
+
+
 def test_word_weights_leave_no_gradient(spark, small_dir, data_dir, out_dir):
     days = pq.read_table(f"{small_dir}/labelled_days.parquet").to_pylist()
     # One word is in every sample, and no sample is UP.
@@ -135,14 +155,7 @@ def test_word_weights_leave_no_gradient(spark, small_dir, data_dir, out_dir):
     land(data_dir, "labelled_days", [day.values() for day in edited])
     rows = training.word_weight_fit(spark, data_dir, out_dir).collect()
 
-    samples = duck(data_dir, f"SELECT label, list_distinct(words[:128]) FROM {SAMPLES}").fetchall()
-    frequencies = Counter(word for _, words in samples for word in words)
-    assert {row.word: row.n_samples for row in rows} == {word: n for word, n in frequencies.items() if n >= 5}
-    features = np.array([[row.word in words for row in rows] for _, words in samples], float)
-    weights = np.array([row[2:] for row in rows])
-    odds = np.exp(features @ weights)
-    errors = odds / odds.sum(axis=1, keepdims=True) - np.eye(3)[[label for label, _ in samples]]
-    gradient = np.abs(features.T @ errors / len(samples) + 0.01 * weights).max()
+    gradient = max_gradient(rows, data_dir)
     assert gradient <= 1e-4
     report = reported(spark, out_dir, "fit")
     assert report["converged"] and report["max_gradient"] == pytest.approx(gradient, abs=1e-9)
