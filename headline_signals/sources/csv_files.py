@@ -83,7 +83,9 @@ def read_csv(spark: SparkSession, path: str, layout: Sequence[CsvField]) -> Data
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     row_in_task = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
     records = reader.csv(path).select("*", "_metadata.file_path", row_in_task.alias("row_no"))
-    return records.join(_numbered_files(spark, path), "file_path").select(
+    rows = records.join(_numbered_files(spark, path), "file_path").select(
         (F.shiftleft("file_no", _ROW_BITS) + F.col("row_no")).alias("seq"),
         *(F.col(f"`{field.header}`").alias(field.column) for field in layout),
     )
+    # An empty field reads as null, and a null key would fall out of every later join.
+    return rows.fillna({"ticker": ""})

@@ -34,11 +34,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose rows are costly to process, so that every core gets some of them.
 
-    Only a table too small to give each core a split is shuffled for that; any other is processed where it is read.
+    A table of at most one split per core may have all its rows in one row group, and is cheap to shuffle. Any larger
+    one is processed where it is read.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+    return table.repartition(cores) if table.rdd.getNumPartitions() <= cores else table
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

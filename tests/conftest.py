@@ -64,7 +64,7 @@ def medium_dir():
 
 
 @pytest.fixture(scope="session")
-def odd_dir(small_dir, tmp_path_factory):
+def odd_dir(spark, small_dir, tmp_path_factory):
     """The smallest tables with the awkward rows added."""
     folder = tmp_path_factory.mktemp("odd")
     for rows in odd_rows.TABLES:
@@ -74,7 +74,7 @@ def odd_dir(small_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in INPUT_TABLES:
         land(folder, name, [])

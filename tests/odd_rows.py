@@ -85,6 +85,7 @@ def daily_bars():
     closes = [100.0, 101.0, 100.0, 99.0, None, 50.0, math.nan, 0.0, 5.0, -5.0, -5.0, math.inf, 7.0, 8.0]
     for offset, close in enumerate(closes):
         add("ODD", date(2024, 4, 1) + timedelta(offset), close, 100.0, 5.0, offset - 1)
+        add("", date(2024, 4, 1) + timedelta(offset), 1.0 + offset)
         add("odd", date(2024, 4, 1) + timedelta(offset), 10.0 + offset % 3, 9.0, [11.0, math.nan, None][offset % 3])
     for day in (date(2024, 3, 7), date(2024, 3, 8), date(2024, 3, 11), date(2024, 3, 12)):
         add("ODD", day, float(day.day))

@@ -30,7 +30,7 @@ def bar(bar_id, day, close, loaded=datetime(2024, 1, 10)):
 
 
 @pytest.fixture
-def market_dir(data_dir):
+def market_dir(spark, data_dir):
     """One ticker over one week, small enough to work out by hand."""
     monday = [" Zeta wins\t", "Alpha beats", "Zeta wins", "zeta wins", 'CEO says "up", again', "\xa0Café opens", " "]
     headlines = [*((8, title) for title in monday), (6, "weekend story"), (5, "Alpha beats"), (4, "first day")]
