@@ -1,12 +1,25 @@
-"""Stored replies of the news service: one JSON array of items per request."""
+"""Stored replies of the news service: one JSON array of items per request.
+
+Variants tell a value's JSON type, but text is never taken from one: Spark decodes it in the JVM's default character
+set, which garbles everything beyond ASCII on a machine without a UTF-8 locale.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The fields are read as variants because Spark would otherwise turn a headline of 5 into the text "5".
-ITEM_SCHEMA = "struct<datetime: variant, headline: variant>"
+ITEM_SCHEMA = "struct<datetime: variant, headline: string>"
 
+_HEADLINE_TYPE = "struct<headline: variant>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark reads a headline of 5 or [] as the text "5" or "[]". Only a text like these can have been no string.
+_MAYBE_NO_STRING = r"(?s)\A(?:true|false|-?[0-9][0-9.eE+-]*|\[.*\]|\{.*\}|.?-?Infinity.?)\z"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a costly value once, however often ``use`` refers to it and whatever the optimiser inlines."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _whole_array(payload: Column, element: str) -> Column:
@@ -17,12 +30,31 @@ def _whole_array(payload: Column, element: str) -> Column:
     """
     wrapped = F.concat(F.lit('{"items":'), payload, F.lit(',"whole":true}'))
     parsed = F.from_json(wrapped, f"items array<{element}>, whole boolean", _STRICT_JSON)
-    # Passing the object to a lambda parses it once for both fields.
-    return F.transform(F.array(parsed), lambda reply: F.when(reply["whole"], reply["items"]))[0]
+    return _let(parsed, lambda reply: F.when(reply["whole"], reply["items"]))
+
+
+def _has_type(value: Column, scalar_type: str) -> Column:
+    """Whether a variant is of a scalar type. Containers are ruled out first: describing one decodes its keys."""
+    return ~F.substring(F.to_json(value), 1, 1).isin("[", "{") & (F.schema_of_variant(value) == scalar_type)
+
+
+def _item_by_item(payload: Column) -> Column:
+    """The slow way, for the rare array with an element that is no object or a headline that may be no string."""
+    types = F.coalesce(
+        _whole_array(payload, _HEADLINE_TYPE), _whole_array(payload, "variant").try_cast(f"array<{_HEADLINE_TYPE}>")
+    )
+
+    def read(element: Column, typed: Column) -> Column:
+        item = F.when(typed.isNotNull(), F.from_json(element, ITEM_SCHEMA))
+        is_string = _has_type(typed["headline"], "STRING")
+        return F.struct(item["datetime"].alias("datetime"), F.when(is_string, item["headline"]).alias("headline"))
+
+    return F.zip_with(_whole_array(payload, "string"), types, read)
 
 
-def _typed(field: Column, kind: str, default: int | str) -> Column:
-    return F.when(F.schema_of_variant(field) == kind, field.try_cast(kind)).otherwise(default)
+def _with_defaults(item: Column) -> Column:
+    published = F.when(_has_type(item["datetime"], "BIGINT"), item["datetime"].try_cast("bigint")).otherwise(0)
+    return F.struct(published.alias("datetime"), F.coalesce(item["headline"], F.lit("")).alias("headline"))
 
 
 def payload_items(payload: Column) -> Column:
@@ -30,16 +62,12 @@ def payload_items(payload: Column) -> Column:
 
     A field that is absent or has another JSON type reads as 0 or the empty text.
     """
-    objects = _whole_array(payload, ITEM_SCHEMA)
-    # The item schema rejects an array with elements that are no objects; only then is it parsed again.
-    mixed = _whole_array(payload, "variant").try_cast(f"array<{ITEM_SCHEMA}>")
-    return F.transform(
-        F.coalesce(objects, mixed),
-        lambda item: F.struct(
-            _typed(item["datetime"], "BIGINT", 0).alias("datetime"),
-            _typed(item["headline"], "STRING", "").alias("headline"),
-        ),
-    )
+
+    def unless_in_doubt(items: Column) -> Column:
+        in_doubt = F.exists(items, lambda item: item["headline"].rlike(_MAYBE_NO_STRING).eqNullSafe(True))
+        return F.when(~in_doubt, items).otherwise(_item_by_item(payload))
+
+    return F.transform(_let(_whole_array(payload, ITEM_SCHEMA), unless_in_doubt), _with_defaults)
 
 
 def parse_replies(responses: DataFrame) -> DataFrame:

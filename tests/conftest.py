@@ -26,7 +26,8 @@ def spark():
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.codegen.wholeStage", "false")
         .config("spark.sql.codegen.factoryMode", "NO_CODEGEN")
-        # Far from UTC, so that any result that depends on the session's zone fails its test.
+        # Far from UTC and from UTF-8, so that any result that depends on the machine's settings fails its test.
+        .config("spark.driver.extraJavaOptions", "-Dfile.encoding=US-ASCII")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
     )

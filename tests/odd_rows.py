@@ -106,6 +106,9 @@ def news_responses():
         {"datetime": float(noon), "headline": ["a"]},
         {"datetime": 2**63, "headline": {"headline": "nested"}},
         {"datetime": -(2**63), "headline": True},
+        {"datetime": {"é": 1, "è": 2}, "headline": {"é": 1, "è": 2}},
+        {"datetime": noon, "headline": "5"},
+        {"datetime": noon, "headline": "[vidéo]"},
         {"Datetime": noon, "Headline": "other case"},
         {"datetime": None, "headline": None},
         {},

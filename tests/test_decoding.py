@@ -49,7 +49,8 @@ def test_first_table_is_read_as_a_browser_shows_it(spark):
 def test_only_strict_json_is_read_and_a_repeated_field_takes_its_last_value(spark):
     # Payloads broken on purpose for the test.
     broken = ['[{"datetime": NaN}]', '[{"datetime": 1},]', '[{"headline": "raw\ttab"}]', "[01]", "[][]", "[]]"]
-    payloads = table_of(spark, zip([*broken, '[{"datetime": 1, "datetime": 2}]']), "payload string")
+    repeated = '[{"datetime": 1, "datetime": 2, "headline": 1e999}]'
+    payloads = table_of(spark, zip([*broken, repeated]), "payload string")
     assert [row[0] for row in payloads.select(payload_items(F.col("payload"))).collect()] == [None] * 6 + [[(2, "")]]
 
 
