@@ -1,6 +1,7 @@
 """Comparing many training set-ups, each with a naive Bayes model on the distinct words of a text."""
 
 from collections.abc import Sequence
+from statistics import mean
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,6 +53,7 @@ def compare_token_budgets(
     cut = cut.withColumn("words", F.array_distinct(F.slice("leading", 1, F.col("max_len"))))
 
     def trial(fold: str) -> Column:
+        """One number for each budget and scored fold."""
         return (F.col("max_len") * n_folds + F.col(fold)).alias("trial")
 
     other_folds = F.explode(F.array_except(F.lit(list(range(n_folds))), F.array("fold")))
@@ -62,8 +64,8 @@ def compare_token_budgets(
     n_samples = samples.count()
     rows, means = [], []
     for max_len in budgets:
-        scores = sorted(macro_f1 for number, (_, macro_f1) in quality.items() if number // n_folds == max_len)
-        means.append(min(max(sum(scores) / len(scores), scores[0]), scores[-1]) if scores else None)
+        scores = [macro_f1 for number, (_, macro_f1) in quality.items() if number // n_folds == max_len]
+        means.append(mean(scores) if scores else None)
         rows.append((max_len, n_samples, min(scores, default=None), means[-1], max(scores, default=None)))
     schema = "max_len int, n_samples bigint, min_f1 double, mean_f1 double, max_f1 double, is_best boolean"
     return table_of(samples.sparkSession, _mark_best(rows, means), schema)

@@ -30,9 +30,13 @@ class Files:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def modified(self, path: str) -> int:
-        """When a file or folder last changed, in epoch milliseconds."""
-        return self._fs.getFileStatus(self._path(path)).getModificationTime()
+    def fingerprint(self, path: str) -> dict[str, int]:
+        """Figures that change when a file or folder does. A folder's own time is left out: object stores have none."""
+        status = self._fs.getFileStatus(self._path(path))
+        if status.isFile():
+            return {"bytes": status.getLen(), "modified": status.getModificationTime()}
+        summary = self._fs.getContentSummary(self._path(path))
+        return {"bytes": summary.getLength(), "files": summary.getFileCount()}
 
     def read(self, path: str) -> bytes:
         stream = self._fs.open(self._path(path))

@@ -20,8 +20,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def fingerprint(spark: SparkSession, path: str) -> dict[str, str | int]:
     """What a restart compares to tell whether a stored input is still the one that an output was made from."""
-    files = Files(spark, path)
-    return {"path": path, "bytes": files.size(path), "modified": files.modified(path)}
+    return {"path": path, **Files(spark, path).fingerprint(path)}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

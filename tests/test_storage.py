@@ -12,7 +12,7 @@ from headline_signals.sources.keyed_table import AggregatingTable, KeyedTable
 from headline_signals.sources.outputs import Output
 from headline_signals.sources.schemas import SchemaMismatch, conform
 from headline_signals.sources.scratch import materialize, shared_folder
-from headline_signals.sources.tables import read_table, table_of
+from headline_signals.sources.tables import fingerprint, read_table, table_of, table_path
 from tests.helpers import assert_rows, land
 
 PAIRS = "key int, value int"
@@ -83,6 +83,15 @@ def test_tables_are_checked_against_their_declared_schema(spark, data_dir):
         conform(spark.range(1), "id int", "numbers")
 
 
+def test_fingerprint_changes_only_when_a_table_does(spark, data_dir):
+    path = table_path(land(data_dir, "candidates", [(1, 1, "first", 1)]), "candidates")
+    before = fingerprint(spark, path)
+    Path(path).touch()
+    assert fingerprint(spark, path) == before
+    land(data_dir, "candidates", [(2, 1, "second", 2)])
+    assert fingerprint(spark, path) != before
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
