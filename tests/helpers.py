@@ -38,10 +38,8 @@ def land(data_dir, name, rows):
 def duck(data_dir, statement):
     """Run a statement over the input tables that a folder has."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection.execute(statement)
 
 
