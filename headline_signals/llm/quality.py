@@ -1,5 +1,7 @@
 """Quality rules: a text must be long enough, not repeat itself, and read like its language."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,8 +19,9 @@ REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-# A band reaches so many robust standard deviations to either side of its language's median.
-BAND_DEVIATIONS = 4.0
+# A band reaches so many robust standard deviations to either side of its language's median. Sound texts have heavy
+# tails: they quote other languages, addresses and common passages.
+BAND_DEVIATIONS = 8.0
 # At this length a text's log perplexity varies as much by chance as texts differ. Shorter ones get a wider band.
 NOISE_BYTES = 4000
 # The least deviation, in nats per byte. It keeps the band open for a language of few texts or of many equal ones.
@@ -83,21 +86,27 @@ def text_measures(text: Column) -> Column:
     return measure(text)
 
 
+def _in_half(docs: DataFrame, flipped: int) -> DataFrame:
+    """Split each language in two by a hash of the text, so that copies stay together."""
+    half = F.pmod(F.xxhash64("text"), F.lit(2)).bitwiseXOR(flipped).alias("half")
+    return docs.select("doc_id", "text", F.struct("lang", half).alias("lang"))
+
+
 def _median_by_language(rows: DataFrame, value: Column, name: str) -> DataFrame:
-    """The median to three decimals. It comes from a histogram, so no task gathers a language's rows."""
-    histogram = rows.groupBy("language", F.round(value, 3).alias("value")).count()
-    return broadcast_if_small(histogram.groupBy("language").agg(F.percentile("value", 0.5, F.col("count")).alias(name)))
+    """The median to three decimals, copies counting once. It comes from a histogram, so no task gathers the rows."""
+    histogram = rows.select("lang", value.alias("value")).distinct().groupBy("lang", F.round("value", 3).alias("value"))
+    return broadcast_if_small(histogram.count().groupBy("lang").agg(F.expr("percentile(value, 0.5, count)").alias(name)))
 
 
 def _with_bands(scored: DataFrame, deviations: float) -> DataFrame:
     """Add ``lower_bound`` and ``upper_bound``. Medians keep the junk that is to be found from widening the band."""
-    rows = scored.withColumns({"language": F.xxhash64("lang"), "noise": F.sqrt(1 + NOISE_BYTES / (F.col("n_bytes") + 1))})
-    is_sound = ~F.col("base_failed")
-    rows = rows.join(_median_by_language(rows.where(is_sound), F.col("log_perplexity"), "centre"), "language", "left")
-    distance = F.abs(F.col("log_perplexity") - F.col("centre")) / F.col("noise")
-    rows = rows.join(_median_by_language(rows.where(is_sound), distance, "distance"), "language", "left")
-    reach = deviations * F.col("noise") * F.greatest(F.col("distance") * _MAD_TO_DEVIATION, F.lit(MIN_DEVIATION))
-    return rows.withColumns({"lower_bound": F.exp(F.col("centre") - reach), "upper_bound": F.exp(F.col("centre") + reach)})
+    is_sound, centre = ~F.col("base_failed"), F.col("centre")
+    noise = F.sqrt(1 + NOISE_BYTES / (F.col("n_bytes") + 1))
+    rows = scored.join(_median_by_language(scored.where(is_sound), F.col("log_perplexity"), "centre"), "lang", "left")
+    distance = F.abs(F.col("log_perplexity") - centre) / noise
+    rows = rows.join(_median_by_language(rows.where(is_sound), distance, "distance"), "lang", "left")
+    reach = deviations * noise * F.greatest(F.col("distance") * _MAD_TO_DEVIATION, F.lit(MIN_DEVIATION))
+    return rows.withColumns({"lower_bound": F.exp(centre - reach), "upper_bound": F.exp(centre + reach)})
 
 
 def judge_quality(
@@ -106,19 +115,24 @@ def judge_quality(
     """Judge each row of ``doc_id``, ``text`` and ``lang`` by the base rules and by its perplexity.
 
     ``base_failed`` marks texts of under ten words, null and empty ones included, and those with over a fifth of their
-    words in repeated windows. Another text is ``kept`` if its ``perplexity`` under a Kneser-Ney model of all texts of
-    its language lies in that language's band. Above ``upper_bound`` is noise; below ``lower_bound`` is filler.
+    words in repeated windows. Another text is ``kept`` if its ``perplexity`` under a Kneser-Ney model of its language
+    lies in that model's band. Above ``upper_bound`` is noise; below ``lower_bound`` is filler.
+
+    All texts are counted, junk included, so two things keep junk from becoming familiar. The model learns the texts
+    without their ``SYMBOLS``. And a text is scored by the half of its language that it is not in, since a model knows
+    its own noise by heart.
 
     A null language has a model and band of its own. The bounds are null for a language whose texts all fail the base
     rules. Texts count whole, however long. Repeated rows each get their verdict, and no rows give no rows.
     """
-    model = fit_language_model(docs, order)
+    without_symbols = F.regexp_replace("text", f"[{re.escape(SYMBOLS.decode())}]+", "")
+    model = fit_language_model(_in_half(docs, 0).withColumn("text", without_symbols), order)
     measures = text_measures(F.col("text")).alias("measures")
-    scored = log_perplexities(docs, model, measures, order=order, shard_entries=shard_entries).select("*", "measures.*")
+    scored = log_perplexities(_in_half(docs, 1), model, measures, order=order, shard_entries=shard_entries)
     n_words, perplexity = F.col("n_words"), F.exp("log_perplexity")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     kept = ~F.col("base_failed") & perplexity.between(F.col("lower_bound"), F.col("upper_bound"))
-    return _with_bands(scored.withColumn("base_failed", failed), deviations).select(
+    return _with_bands(scored.select("*", "measures.*").withColumn("base_failed", failed), deviations).select(
         "doc_id",
         *MEASURES,
         "base_failed",
