@@ -30,7 +30,7 @@ def bounded_sample(rows: DataFrame, key: str, weight: Column, budget: int, strat
     """
     draw = F.shiftrightunsigned(F.xxhash64(key), 11) + 1
     stepped = rows.withColumn("_step", F.floor(F.log2(draw) * _DRAW_STEPS_PER_DOUBLING))
-    steps = stepped.groupBy(*strata, "_step").agg(F.sum(weight).alias("_weight"))
+    steps = stepped.groupBy(*strata, "_step").agg(F.sum(weight).alias("_weight")).dropna()
     in_order = Window.partitionBy(F.lit(0), *strata).orderBy("_step")
     steps = steps.withColumns({"_so_far": F.sum("_weight").over(in_order), "_first": F.rank().over(in_order) == 1})
     n_strata = F.count_if("_first").over(Window.partitionBy(F.lit(0)))

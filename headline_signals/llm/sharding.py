@@ -100,9 +100,8 @@ def assign_shards(
     rank = F.row_number().over(Window.partitionBy("cell", "node").orderBy("position", F.col("row")[key])) - 1
     ranked = _located(rows.drop("shard", "slot"), key, positions).withColumn("rank", rank)
     run = F.element_at(F.filter("runs", lambda run: run["rank"] <= F.col("rank")), -1)
-    return ranked.join(F.broadcast(plan), ["cell", "node"]).select(
-        "row.*", run["shard"].alias("shard"), (run["slot"] + F.col("rank") - run["rank"]).alias("slot")
-    )
+    places = {"shard": run["shard"], "slot": run["slot"] + F.col("rank") - run["rank"]}
+    return ranked.join(F.broadcast(plan), ["cell", "node"]).withColumns(places).select("row.*", *places)
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
