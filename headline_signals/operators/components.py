@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headline_signals.operators.large_groups import with_group_aggregate
-from headline_signals.sources.scratch import materialize
+from headline_signals.sources.scratch import Passes
 
 
 def _edges(rows: DataFrame, node: str, other: str) -> DataFrame:
@@ -46,7 +46,8 @@ def lowest_connected(links: DataFrame) -> DataFrame:
     storage, so the plan stays short and a lost executor costs at most a part of one pass.
     """
     ordered = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("other"))
-    edges = materialize(ordered.where(F.col("node") != F.col("other")))
+    passes = Passes()
+    edges = passes.store(ordered.where(F.col("node") != F.col("other")))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges).distinct()).distinct())
+        edges = passes.store(_small_star(_large_star(edges).distinct()).distinct())
     return edges.withColumnRenamed("other", "root")

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,14 +27,40 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/headline-signals/{purpose}-{uuid.uuid4().hex}"
 
 
+def _write(rows: DataFrame) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    Files(spark, folder).remove_at_exit(folder)
+    return spark.read.schema(rows.schema).parquet(folder), folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table that lasts until the application ends.
 
     Later steps neither repeat the work nor lose it with an executor. They read only the columns they need,
     and the planner knows the table's true size when it chooses between a broadcast and a shuffle.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    Files(spark, folder).remove_at_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write(rows)[0]
+
+
+class Passes:
+    """Materializes the passes of a loop. Each replaces the one before, which must not be read afterwards."""
+
+    def __init__(self):
+        self._folder = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        finished, (stored, self._folder) = self._folder, _write(rows)
+        if finished:
+            Files(rows.sparkSession, finished).remove(finished)
+        return stored
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that are used several times in a row. Lost blocks are recomputed from the stored inputs."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

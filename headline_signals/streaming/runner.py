@@ -8,21 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from headline_signals.sources.keyed_table import AggregatingTable, KeyedTable
 from headline_signals.sources.outputs import JobFolder
+from headline_signals.sources.scratch import cached
 from headline_signals.sources.tables import read_stream
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that one micro-batch uses several times. Lost blocks are recomputed from the stored inputs."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Have the queries that start meanwhile keep their state in RocksDB, unless the session has chosen a store."""
