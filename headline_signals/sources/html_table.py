@@ -17,7 +17,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CELLS = ("td", "th")
 _ROW_ENDS = ("tr", "thead", "tbody", "tfoot", "caption")
-_UNSEEN = ("script", "style", "template")
+# Elements in which tags are plain text.
+_RAW_TEXT = ("script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp")
+_UNSEEN = (*_RAW_TEXT, "template")
 
 
 class _TableEnded(Exception):
@@ -27,6 +29,8 @@ class _TableEnded(Exception):
 class _FirstTable(HTMLParser):
     """Gathers the cell texts of the first table, closing cells and rows where a browser would."""
 
+    CDATA_CONTENT_ELEMENTS = _RAW_TEXT
+
     def __init__(self):
         super().__init__()
         self.rows: list[list[str]] = []
@@ -34,6 +38,10 @@ class _FirstTable(HTMLParser):
         self._unseen = 0
         self._in_row = self._in_cell = False
 
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...`` up to the next ``>``, as a browser does. The standard parser would give up on most."""
+        return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag, attrs):
         if tag in _UNSEEN:
             self._unseen += 1
@@ -76,8 +84,7 @@ class _FirstTable(HTMLParser):
 
 def _select_columns(html: str | None, names: Sequence[str]) -> list[dict[str, str]]:
     table = _FirstTable()
-    # The standard parser gives up on some malformed declarations with an AssertionError; keep the rows so far.
-    with suppress(_TableEnded, AssertionError):
+    with suppress(_TableEnded):
         table.feed(html or "")
         table.close()
     if not table.rows:

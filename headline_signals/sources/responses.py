@@ -23,31 +23,52 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _whole_array(payload: Column, element: str) -> Column:
-    """The payload as an array; null unless it is one from its first character to its last.
+    """The payload as an array; null if it is none, or is followed by anything but further fields of an object.
 
     ``from_json`` ignores whatever follows the first value. The payload is therefore put into an object, whose
-    last field is reached only if nothing does.
+    last field must be reached.
     """
     wrapped = F.concat(F.lit('{"items":'), payload, F.lit(',"whole":true}'))
     parsed = F.from_json(wrapped, f"items array<{element}>, whole boolean", _STRICT_JSON)
     return _let(parsed, lambda reply: F.when(reply["whole"], reply["items"]))
 
 
+def _is_one_value(payload: Column) -> Column:
+    """Rules out what ``_whole_array`` lets through: in an array, unlike an object, no field can follow the payload."""
+    return F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+
+
 def _has_type(value: Column, scalar_type: str) -> Column:
     """Whether a variant is of a scalar type. Containers are ruled out first: describing one decodes its keys."""
     return ~F.substring(F.to_json(value), 1, 1).isin("[", "{") & (F.schema_of_variant(value) == scalar_type)
 
 
+def _types_despite_repeated_keys(payload: Column) -> Column:
+    """The headline type of each element that is an object, where no variant can hold the array as it repeats a key.
+
+    Read as text, a string that spells an object looks like one. Such strings are marked first: in valid JSON, only a
+    quote within or before a string's content can be followed by a brace or a backslash.
+    """
+    elements = _whole_array(F.regexp_replace(payload, r'"(?=[{\\])', '"_'), "string")
+    return F.zip_with(
+        elements,
+        _whole_array(payload, "string"),
+        lambda marked, element: F.when(marked.startswith("{"), F.from_json(element, _HEADLINE_TYPE)),
+    )
+
+
 def _item_by_item(payload: Column) -> Column:
     """The slow way, for the rare array with an element that is no object or a headline that may be no string."""
     types = F.coalesce(
-        _whole_array(payload, _HEADLINE_TYPE), _whole_array(payload, "variant").try_cast(f"array<{_HEADLINE_TYPE}>")
+        _whole_array(payload, _HEADLINE_TYPE),
+        _whole_array(payload, "variant").try_cast(f"array<{_HEADLINE_TYPE}>"),
+        _types_despite_repeated_keys(payload),
     )
 
     def read(element: Column, typed: Column) -> Column:
-        item = F.when(typed.isNotNull(), F.from_json(element, ITEM_SCHEMA))
-        is_string = _has_type(typed["headline"], "STRING")
-        return F.struct(item["datetime"].alias("datetime"), F.when(is_string, item["headline"]).alias("headline"))
+        published = F.when(typed.isNotNull(), F.from_json(element, "datetime variant")["datetime"])
+        headline = F.when(_has_type(typed["headline"], "STRING"), F.from_json(element, "headline string")["headline"])
+        return F.struct(published.alias("datetime"), headline.alias("headline"))
 
     return F.zip_with(_whole_array(payload, "string"), types, read)
 
@@ -67,7 +88,8 @@ def payload_items(payload: Column) -> Column:
         in_doubt = F.exists(items, lambda item: item["headline"].rlike(_MAYBE_NO_STRING).eqNullSafe(True))
         return F.when(~in_doubt, items).otherwise(_item_by_item(payload))
 
-    return F.transform(_let(_whole_array(payload, ITEM_SCHEMA), unless_in_doubt), _with_defaults)
+    items = F.transform(_let(_whole_array(payload, ITEM_SCHEMA), unless_in_doubt), _with_defaults)
+    return F.when(_is_one_value(payload), items)
 
 
 def parse_replies(responses: DataFrame) -> DataFrame:

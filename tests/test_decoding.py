@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import random
 import sys
 from datetime import date, datetime
@@ -27,6 +28,10 @@ PAGES = {
     "<template><table><tr><td>x</table></template><table><thead><td>Symbol<tbody><td>C": ["C"],
     "<table><caption>Symbol</caption><tr><th title='a>b'>Sym<i>bol</i><tr><td>&Auml;&#x2E;&lt;": ["Ä-<"],
     "<table><tr><th>Symbol</th></tr><tr><td/>D</td>stray</tr><table><tr><td>NEXT": ["D"],
+    "<table><tr><th>Symbol<tr><td>A<![foo[x]]><tr><td>B</table>": ["A", "B"],
+    "<![ x]><table><tr><th>Symbol<tr><td><![CDATA[unseen>F</table>": ["F"],
+    "<textarea><table><tr><th>Symbol<tr><td>TEXT<!--</textarea><table><tr><th>Symbol<tr><td>G": ["G"],
+    "<title><table><tr><th>Symbol<tr><td>TEXT</TITLE><table><tr><th>Symbol<tr><td>H": ["H"],
     "<table><tr><th>symbol<tr><td>E</table>": [],
     "</table><td>Symbol<table></table>": [],
 }
@@ -54,6 +59,23 @@ def test_only_strict_json_is_read_and_a_repeated_field_takes_its_last_value(spar
     assert [row[0] for row in payloads.select(payload_items(F.col("payload"))).collect()] == [None] * 6 + [[(2, "")]]
 
 
+def test_payload_counts_exactly_if_it_is_one_array(spark):
+    # Payloads made up for the test, the first five broken on purpose.
+    item = '{"datetime":1,"headline":"a"}'
+    expected = {
+        f'[{item}],"error":"rate limit"': None,
+        f'[{item}],"whole":true}} junk': None,
+        f'null,"items":[{item}]': None,
+        f"[{item}],[{item}]": None,
+        f"[{item}]] junk": None,
+        f'[3,{item},{{"id":1,"id":2,"datetime":5,"headline":"x"}}]': [(0, ""), (1, "a"), (5, "x")],
+        f'[{json.dumps(item)},[{item}],{{"id":1,"id":2,"headline":"{{é"}}]': [(0, ""), (0, ""), (0, "{é")],
+        '[{"datetime":{"a":1,"a":2},"headline":"y"},{"datetime":7,"headline":{"a":1,"a":2}}]': [(0, "y"), (7, "")],
+    }
+    payloads = table_of(spark, zip(expected), "payload string")
+    assert dict(payloads.select("payload", payload_items(F.col("payload"))).collect()) == expected
+
+
 def test_records_are_cut_as_by_pythons_csv_reader(spark):
     generator = random.Random(4)
     pieces = ["2024-04-02,AAA,", "2024-04-02,", ",", '"', '""', "\n", "\r\n", "\\", "é", " "]
