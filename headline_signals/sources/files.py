@@ -1,7 +1,8 @@
 """Small file operations on any storage that the cluster's Hadoop configuration can reach."""
 
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHUNK_BYTES = 2**24
 
@@ -30,13 +31,9 @@ class Files:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def fingerprint(self, path: str) -> dict[str, int]:
-        """Figures that change when a file or folder does. A folder's own time is left out: object stores have none."""
-        status = self._fs.getFileStatus(self._path(path))
-        if status.isFile():
-            return {"bytes": status.getLen(), "modified": status.getModificationTime()}
-        summary = self._fs.getContentSummary(self._path(path))
-        return {"bytes": summary.getLength(), "files": summary.getFileCount()}
+    def modified(self, path: str) -> int:
+        """When a file was last written, in epoch milliseconds."""
+        return self._fs.getFileStatus(self._path(path)).getModificationTime()
 
     def read(self, path: str) -> bytes:
         stream = self._fs.open(self._path(path))
@@ -65,6 +62,12 @@ class Files:
         self._fs.deleteOnExit(self._path(folder))
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modified`` time of each data file at or below a path, as of now. None is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
+
 def broadcast_file(spark: SparkSession, path: str, max_bytes: int) -> Broadcast:
     """Send a file whose size does not depend on the data, such as a vocabulary, to each executor once."""
     files = Files(spark, path)

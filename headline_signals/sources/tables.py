@@ -4,10 +4,11 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from headline_signals.sources.files import Files
+from headline_signals.sources.files import Files, list_files
 from headline_signals.sources.schemas import INPUT_TABLES, require_columns
 
 BATCH_BYTES_PER_CORE = 2**28
@@ -19,8 +20,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def fingerprint(spark: SparkSession, path: str) -> dict[str, str | int]:
-    """What a restart compares to tell whether a stored input is still the one that an output was made from."""
-    return {"path": path, **Files(spark, path).fingerprint(path)}
+    """What a restart compares to tell whether a stored input is still the one that an output was made from.
+
+    It covers every file's name, length and time. A folder's own time is left out: object stores have none.
+    """
+    files = Files(spark, path)
+    if files.is_file(path):
+        return {"path": path, "bytes": files.size(path), "modified": files.modified(path)}
+    n_files, digest = list_files(spark, path).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+    return {"path": path, "files": n_files, "digest": digest}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
