@@ -4,15 +4,13 @@ They are UTF-8 with a header, doubled quotes and empty fields for nulls. An expo
 which, read in name order, are sorted as a whole.
 """
 
-import re
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headline_signals.sources.outputs import Output, Version
-from headline_signals.sources.tables import table_of
 
 
 class CsvField(NamedTuple):
@@ -43,7 +41,8 @@ SUMMARY_CSV = (
 
 # The low bits of Spark's increasing ids count the rows of a task.
 _ROW_BITS = 33
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+# By default NUL escapes the escape character, and the reader drops it from a quoted field.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 _KEEP_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
 
 
@@ -51,10 +50,12 @@ def _as_written(layout: Sequence[CsvField]) -> list[Column]:
     return [F.col(field.column).cast(field.kind).alias(field.header) for field in layout]
 
 
-def export_csv(rows: DataFrame, output: Output, layout: Sequence[CsvField], order: Sequence[str]) -> Version:
+def export_csv(
+    rows: DataFrame, output: Output, layout: Sequence[CsvField], order: Sequence[str], **note: Any
+) -> Version:
     """Replace ``output`` by the rows in the given order. Each task sorts and writes one range of them."""
     writer = rows.orderBy(*order).select(*_as_written(layout)).write.options(**_DIALECT, **_KEEP_TEXT)
-    return output.publish(writer.csv)
+    return output.publish(writer.csv, **note)
 
 
 def export_csv_per_group(
@@ -67,9 +68,10 @@ def export_csv_per_group(
 
 def _numbered_files(spark: SparkSession, path: str) -> DataFrame:
     """The files below a path, numbered by name, with part 100000 after part 99999. No content is read."""
-    listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path").collect()
-    names = sorted((name for (name,) in listing), key=lambda name: re.sub("[0-9]+", lambda n: n[0].zfill(20), name))
-    return table_of(spark, enumerate(names), "file_no bigint, file_path string")
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    padded = F.regexp_replace(F.regexp_replace("file_path", "[0-9]+", "0" * 20 + "$0"), "0*([0-9]{20,})", "$1")
+    in_order = Window.partitionBy(F.lit(0)).orderBy(padded, "file_path")
+    return files.withColumn("file_no", F.row_number().over(in_order).cast("bigint"))
 
 
 def read_csv(spark: SparkSession, path: str, layout: Sequence[CsvField]) -> DataFrame:
