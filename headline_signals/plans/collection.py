@@ -1,5 +1,7 @@
 """Stage one: from stored index pages and news replies to distinct headlines."""
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,11 +101,10 @@ def news_request_windows(
 ) -> DataFrame:
     """List the days of news to request for each ticker of the universe: the work list of whatever does the fetching.
 
-    ``as_of`` is the last day wanted, by default that of the latest stored reply. Days that an answered request
-    has covered are not asked for again.
+    ``as_of`` is the last day wanted, by default today in UTC. Days that an answered request has covered are not asked
+    for again, and a ticker without one gets the whole look-back.
     """
-    latest_fetch = read_table(spark, data_dir, "news_responses").agg(F.max("fetched_at")).scalar()
-    last_day = (F.lit(as_of) if as_of else latest_fetch).cast("date")
+    last_day = F.lit(date.fromisoformat(as_of) if as_of else datetime.now(timezone.utc).date())
     replies = parse_replies(read_table_spread(spark, data_dir, "news_responses"))
     tickers = universe.list_tickers(parsed_pages(spark, data_dir))
     return universe.request_windows(tickers, replies, last_day, months_back * DAYS_PER_MONTH)

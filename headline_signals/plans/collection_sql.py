@@ -86,8 +86,11 @@ LEFT JOIN latest USING (ticker) LEFT JOIN kept USING (response_id) LEFT JOIN pri
 """
 
 NEWS_REQUEST_WINDOWS = f"""
-WITH answered AS (SELECT ticker, max(fetched_at)::DATE AS day FROM {_REPLIES} WHERE items IS NOT NULL GROUP BY ticker),
-today AS (SELECT max(fetched_at)::DATE FROM news_responses)
+WITH today AS (SELECT DATE '1970-01-01' + (epoch_ms(now()) // 86400000)::INTEGER),
+answered AS (
+    SELECT ticker, max(fetched_at)::DATE AS day FROM {_REPLIES}
+    WHERE items IS NOT NULL AND fetched_at::DATE <= (FROM today) GROUP BY ticker
+)
 SELECT ticker, day AS last_answered, greatest(day, (FROM today) - 93) AS request_from, (FROM today) AS request_to
 FROM ({TICKER_UNIVERSE}) LEFT JOIN answered USING (ticker)
 """
