@@ -8,6 +8,7 @@ for the pairs that narrower stories propose.
 """
 
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,11 +21,13 @@ MIN_SHARED = 3
 
 _PAIR = ["ticker_a", "ticker_b"]
 _TILE_SIDE = 512
+# So many more than ``min_shared`` of a ticker's widest stories are tried for a shortcut to its group.
+_SPARE_STORIES = 3
 
 
 @dataclass(frozen=True)
 class _Filings:
-    """Who is filed under which shared story, and each such ticker's ``min_shared`` widest stories, widest first."""
+    """Who is filed under which shared story, and the widest stories, in that order, of each who has enough."""
 
     shared: DataFrame
     profiles: DataFrame
@@ -59,34 +62,47 @@ def _filings(stories: DataFrame, min_shared: int) -> _Filings:
     widths = materialize(stories.groupBy("article_id").agg(F.count("*").alias("width")).where(F.col("width") > 1))
     shared = materialize(stories.join(widths, "article_id"))
     place = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("width"), "article_id"))
-    leading = shared.withColumn("place", place).where(F.col("place") <= min_shared)
+    leading = shared.withColumn("place", place).where(F.col("place") <= min_shared + _SPARE_STORIES)
     widest = F.sort_array(F.collect_list(F.struct("place", "article_id")))["article_id"]
-    profiles = leading.groupBy("ticker").agg(widest.alias("widest")).where(F.size("widest") == min_shared)
+    profiles = leading.groupBy("ticker").agg(widest.alias("widest")).where(F.size("widest") >= min_shared)
     return _Filings(shared, materialize(profiles), min_shared)
 
 
-def _meetings(proposing: DataFrame, member: str) -> DataFrame:
-    """The pairs of members that meet in a proposing story. A wide story is cut into tiles for separate tasks."""
-    n_tiles = F.ceil(F.col("width") / _TILE_SIDE)
+def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each story's filings on the left with those on the right, as structs ``one`` and ``other``.
 
-    def side(name: str, own_tile: str, every_tile: str) -> DataFrame:
-        return proposing.select(
+    Both sides know the story's ``width`` and how many of it are on the left, ``n_left``. A wide story is cut into
+    tiles. Their input is tiny beside their output, so the number of tasks is set, or Spark would merge them into one.
+    """
+    spark, key = left.sparkSession, ["article_id", "row", "column"]
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    n_tiles = {"row": F.ceil(F.col("n_left") / _TILE_SIDE), "column": F.ceil(F.col("width") / _TILE_SIDE)}
+
+    def side(filings: DataFrame, name: str, own: str, every: str) -> DataFrame:
+        return filings.select(
             "article_id",
-            F.col(member).alias(name),
-            F.pmod(F.xxhash64(member), n_tiles).alias(own_tile),
-            F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias(every_tile),
-        )
+            F.struct("*").alias(name),
+            F.pmod(F.xxhash64("ticker"), n_tiles[own]).alias(own),
+            F.explode(F.sequence(F.lit(0), n_tiles[every] - 1)).alias(every),
+        ).repartition(n_tasks, *key)
+
+    return side(left, "one", "row", "column").join(side(right, "other", "column", "row").hint("merge"), key)
+
+
+def _as_pairs(meetings: DataFrame) -> DataFrame:
+    return meetings.select(F.least("one.ticker", "other.ticker"), F.greatest("one.ticker", "other.ticker")).toDF(*_PAIR)
 
-    first, second = f"{member}_a", f"{member}_b"
-    tiles = side(first, "row", "column").join(side(second, "column", "row"), ["article_id", "row", "column"])
-    return tiles.where(F.col(first) < F.col(second)).select("article_id", first, second)
+
+def _all_proposals(filings: _Filings) -> DataFrame:
+    proposing = filings.proposing().withColumn("n_left", F.col("width"))
+    return _as_pairs(_meetings(proposing, proposing).where("one.ticker < other.ticker"))
 
 
 def co_mentions(articles: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
     """The pairs of tickers that share at least ``min_shared`` stories, with their Jaccard similarity."""
     stories = _stories(articles)
     filings = _filings(stories, min_shared)
-    pairs = filings.confirm(_meetings(filings.proposing(), "ticker"))
+    pairs = filings.confirm(_all_proposals(filings))
     totals = materialize(stories.groupBy("ticker").count())
     for side in _PAIR:
         pairs = pairs.join(totals.toDF(side, f"n_{side}"), side)
@@ -94,22 +110,38 @@ def co_mentions(articles: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
     return pairs.select(*_PAIR, "n_shared", (F.col("n_shared") / either).alias("jaccard"))
 
 
-def _spanning_links(articles: DataFrame, min_shared: int) -> DataFrame:
-    """Enough of the links to connect what all of them connect.
+def _cores(filings: _Filings) -> DataFrame:
+    """Each ticker that could have a link, and its ``core``: the lowest ticker that its widest stories connect it with.
 
-    Tickers whose widest stories are the same are all linked with each other. They form a clique, which is
-    represented by a star, and pairs are proposed only between cliques. Stories that are repeatedly filed under
-    the whole market thus cost one link per ticker.
+    All tickers that have the same ``min_shared`` stories are linked with each other, which a star to the lowest of
+    them says just as well. Doing that for every such choice among a ticker's widest stories connects the tickers of
+    market-wide stories at a fixed number of rows each.
     """
+    widest, choices = F.col("widest"), combinations(range(filings.min_shared + _SPARE_STORIES), filings.min_shared)
+    chosen = [F.when(F.size(widest) > places[-1], F.array(*(F.get(widest, at) for at in places))) for places in choices]
+    signed = filings.profiles.select("ticker", F.explode(F.array_compact(F.array(*chosen))).alias("stories"))
+    stars = with_group_aggregate(signed, "centre", F.min, F.col("ticker"), ["stories"], spread="ticker")
+    roots = lowest_connected(stars.select("ticker", "centre").distinct()).toDF("ticker", "root")
+    cores = filings.profiles.join(roots, "ticker", "left")
+    return materialize(cores.select("ticker", F.coalesce("root", "ticker").alias("core")))
+
+
+def _proposals_between(cores: DataFrame, filings: _Filings) -> DataFrame:
+    """The proposals whose tickers lie in different cores. Those in a story's largest core are never paired."""
+    members = materialize(filings.proposing().join(cores, "ticker"))
+    largest = F.max(F.struct("count", "core"))
+    stories = members.groupBy("article_id", "core").count().groupBy("article_id")
+    stories = stories.agg(largest["core"].alias("largest"), (F.sum("count") - largest["count"]).alias("n_left"))
+    mixed = members.join(materialize(stories.where("n_left > 0")), "article_id")
+    met = _meetings(mixed.where("core != largest"), mixed)
+    return _as_pairs(met.where("other.core = other.largest OR one.core < other.core"))
+
+
+def _spanning_links(articles: DataFrame, min_shared: int) -> DataFrame:
+    """Enough of the links to connect what all of them connect."""
     filings = _filings(_stories(articles), min_shared)
-    grouped = with_group_aggregate(filings.profiles, "clique", F.min, F.col("ticker"), ["widest"], spread="ticker")
-    cliques = materialize(grouped.select("ticker", "clique"))
-    members = materialize(filings.proposing().join(cliques, "ticker"))
-    met = _meetings(members.select("article_id", "width", "clique").distinct(), "clique")
-    for side in "ab":
-        named = members.select("article_id", "clique", "ticker").toDF("article_id", f"clique_{side}", f"ticker_{side}")
-        met = met.join(named, ["article_id", f"clique_{side}"])
-    return filings.confirm(met).select(*_PAIR).union(cliques)
+    cores = _cores(filings)
+    return filings.confirm(_proposals_between(cores, filings)).select(*_PAIR).union(cores)
 
 
 def linked_groups(articles: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
