@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from headline_signals.operators.encoding import default_vocabulary
+from headline_signals.operators.encoding import Vocabulary, default_vocabulary
 from headline_signals.operators.samples import count_by_split, split_sizes, with_fold, with_split
 from headline_signals.plans.samples import stratified_split, token_encoding, token_truncation_profile
 from headline_signals.plans.shared_sql import SAMPLES
@@ -88,3 +88,13 @@ def test_truncation_profile_counts_whole_texts(spark, odd_dir, encoded):
             kept, cut = sum(min(length, budget) for length in lengths), sum(length > budget for length in lengths)
             expected.append((budget, wanted, len(lengths), cut, sum(lengths), kept, len(lengths) * budget - kept))
     assert_rows(token_truncation_profile(spark, odd_dir), expected)
+
+
+def test_ten_megabytes_give_the_exact_ids_and_count(spark):
+    tokenizer = Tokenizer.from_file(default_vocabulary().removeprefix("file://"))
+    # The rule of dashes is few tokens, so the first ids lie far into the text.
+    headline = " Shares  don't fall\t 12% at Café " + "-" * 640 + " 漢字."
+    n_copies = 10**7 // len(headline)
+    text, vocabulary = F.repeat(F.lit(headline), F.col("id").cast("int")), Vocabulary(spark)
+    found = spark.range(n_copies, n_copies + 1).select(vocabulary.token_ids(text, 128), vocabulary.token_count(text))
+    assert found.first() == (tokenizer.encode(headline * 9).ids[:128], n_copies * len(tokenizer.encode(headline)))
