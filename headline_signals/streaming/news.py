@@ -1,19 +1,21 @@
 """Streaming jobs on headlines alone."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_signals.defaults import MIN_ARTICLES
-from headline_signals.functions.dates import midnight_epoch
 from headline_signals.operators import bursts
 from headline_signals.operators.news import NEWS_KEY, NEWS_KEY_SCHEMA, TICKER_DAY, clean_articles
 from headline_signals.operators.ticker_days import ready_times
 from headline_signals.sources.keyed_table import AggregatingTable
 from headline_signals.sources.responses import failed_replies, parse_replies, reply_items
-from headline_signals.streaming.runner import StreamJob, cached
+from headline_signals.sources.scratch import cached
+from headline_signals.streaming.runner import StreamJob
 
 _SPAN = "first_time bigint, last_time bigint"
-_CORES_PER_DAY_FILE = 8
+_CORES_PER_LATE_FILE = 4
 
 
 def news_table(job: StreamJob) -> AggregatingTable:
@@ -27,22 +29,19 @@ def stream_feed_news(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
-    close_after_days: int | None = None,
 ) -> DataFrame:
     """Clean and deduplicate the live feed, appending each new headline once to ``news``, one folder per day.
 
-    The state store remembers every headline, as files may land in any order. Where they are known to land promptly,
-    ``close_after_days`` bounds it: a day that far behind the newest one is forgotten and takes no more headlines.
-    Nothing is lost if that exceeds the look-back plus the longest delay of a file.
+    The state store remembers every headline, as files may land in any order.
     """
     job = StreamJob(spark, "stream_feed_news", data_dir, out_dir, files_per_batch, interval)
-    headlines = clean_articles(job.source("articles")).select(*NEWS_KEY)
-    if close_after_days is not None:
-        headlines = headlines.withColumn("day_start", F.timestamp_seconds(midnight_epoch(F.col("news_date"))))
-        headlines = headlines.withWatermark("day_start", f"{close_after_days} days")
-    # Every task has a few late headlines of every day. Regrouping spares the table a file per task and day.
-    files_per_day = max(1, spark.sparkContext.defaultParallelism // _CORES_PER_DAY_FILE)
-    news = headlines.distinct().select(*NEWS_KEY).repartition("news_date", F.pmod(F.hash(*NEWS_KEY), files_per_day))
+    is_prompt = (F.col("received_at").cast("date") == F.col("news_date")).alias("is_prompt")
+    headlines = clean_articles(job.source("articles")).select(*NEWS_KEY, is_prompt).dropDuplicates(NEWS_KEY)
+    # A live batch is mostly one day, which all cores write. The late headlines of the many other days are regrouped
+    # more tightly, which spares the table a file per task and day.
+    cores = spark.sparkContext.defaultParallelism
+    n_files = F.when(F.col("is_prompt"), cores).otherwise(math.ceil(cores / _CORES_PER_LATE_FILE))
+    news = headlines.repartition("news_date", F.pmod(F.xxhash64(*NEWS_KEY), n_files)).select(*NEWS_KEY)
     path = f"{job.folder.path}/news"
     job.run(news.writeStream.format("parquet").partitionBy("news_date").option("path", path))
     return spark.read.schema(NEWS_KEY_SCHEMA).parquet(path).select(*NEWS_KEY)

@@ -1,5 +1,8 @@
 """Streaming jobs that follow price bars as they come in late, out of order or restated."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,21 +10,44 @@ from headline_signals.operators.changes import with_revised_moves
 from headline_signals.operators.news import NEWS_KEY, NEWS_KEY_SCHEMA, TICKER_DAY, clean_articles
 from headline_signals.operators.prices import BAR_KEY, CLOSES_SCHEMA, attach_returns, on_news_days
 from headline_signals.sources.keyed_table import AggregatingTable
-from headline_signals.streaming.runner import StreamJob, cached
+from headline_signals.sources.scratch import cached
+from headline_signals.streaming.runner import StreamJob
 
 RETURNS_SCHEMA = "ticker string, trade_date date, price_var double, prc_var double, var_class int"
 
+_USUAL_GAP_DAYS = 7
+
 
 def _closes_table(job: StreamJob) -> AggregatingTable:
-    """The close of the highest load seen for each ticker and day, in whatever order the loads came."""
-    schema = f"{CLOSES_SCHEMA}, bar_id bigint"
-    return job.aggregate("closes", schema, BAR_KEY, close_px=F.max_by("close_px", "bar_id"), bar_id=F.max("bar_id"))
+    """The close of the highest load seen for each day and ticker, in whatever order the loads came; sorted by day."""
+    schema, key = f"{CLOSES_SCHEMA}, bar_id bigint", ["trade_date", "ticker"]
+    return job.aggregate("closes", schema, key, close_px=F.max_by("close_px", "bar_id"), bar_id=F.max("bar_id"))
 
 
-def _moves(closes: AggregatingTable, fresh: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The price moves of some tickers from their stored closes, marked where a fresh close has revised them."""
-    flagged = closes.read(tickers).join(fresh.select(*BAR_KEY, F.lit(True).alias("is_fresh")), BAR_KEY, "left")
-    return with_revised_moves(flagged.fillna({"is_fresh": False}))
+def closes_in_reach(closes: AggregatingTable, starts: DataFrame) -> DataFrame:
+    """For each ``ticker``: its stored closes from its ``first_day`` on, and the one before them, however old.
+
+    That one is nearly always in the days just before. Only for the tickers where it is not is the history searched.
+    """
+    horizon = F.date_sub(F.lit(starts.agg(F.min("first_day")).first()[0]).cast("date"), _USUAL_GAP_DAYS)
+    day, is_earlier = F.col("trade_date"), F.col("trade_date") < F.col("first_day")
+    recent = closes.read(starts.select("ticker")).where(day >= horizon).join(starts, "ticker")
+    earlier = recent.where(is_earlier)
+    lacking = starts.join(earlier, "ticker", "left_anti")
+    if not lacking.isEmpty():
+        earlier = earlier.union(closes.read(lacking.select("ticker")).where(day < horizon).join(starts, "ticker"))
+    last = earlier.groupBy("ticker").agg(F.max_by(F.struct(*earlier.columns), day).alias("close"))
+    return recent.where(~is_earlier).union(last.select("close.*"))
+
+
+@contextmanager
+def _moves(closes: AggregatingTable, fresh: DataFrame, touched: DataFrame) -> Iterator[DataFrame]:
+    """The price moves from each ticker's earliest touched day on, marked where a fresh close has revised them."""
+    with cached(touched.groupBy("ticker").agg(F.min("trade_date").alias("first_day"))) as starts:
+        marks = fresh.select(*BAR_KEY, F.lit(True).alias("is_fresh"))
+        flagged = closes_in_reach(closes, starts).join(marks, BAR_KEY, "left").fillna({"is_fresh": False})
+        with cached(with_revised_moves(flagged).where("trade_date >= first_day")) as moves:
+            yield moves
 
 
 def stream_daily_returns(
@@ -38,7 +64,8 @@ def stream_daily_returns(
 
     def apply(bars: DataFrame) -> None:
         fresh = closes.add(bars)
-        with cached(_moves(closes, fresh, fresh.select("ticker")).where("is_revised")) as revised:
+        with _moves(closes, fresh, fresh) as moves:
+            revised = moves.where("is_revised")
             returns.merge(revised.where("prc_var IS NOT NULL"), revised.where("prc_var IS NULL"))
 
     job.for_each_batch(job.source("daily_bars"), apply)
@@ -64,8 +91,8 @@ def stream_news_price_join(
     def apply(events: DataFrame) -> None:
         fresh_closes = closes.add(events.where("bar_id IS NOT NULL"))
         fresh_news = events.where("bar_id IS NULL").select(*NEWS_KEY)
-        tickers = fresh_closes.select("ticker").union(fresh_news.select("ticker"))
-        with cached(_moves(closes, fresh_closes, tickers)) as moves:
+        touched = fresh_closes.select(*BAR_KEY).union(fresh_news.select("ticker", "news_date"))
+        with _moves(closes, fresh_closes, touched) as moves:
             relabelled = enriched.read(on_news_days(moves.where("is_revised")).select(*TICKER_DAY))
             enriched.merge(attach_returns(relabelled.select(*NEWS_KEY).union(fresh_news).distinct(), moves))
 

@@ -7,18 +7,20 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from headline_signals.jobs import JOBS
-from headline_signals.sources.keyed_table import KeyedTable
+from headline_signals.sources.keyed_table import AggregatingTable, KeyedTable
 from headline_signals.sources.outputs import Output
+from headline_signals.sources.tables import table_of
 from headline_signals.streaming.news import (
     stream_feed_news,
     stream_news_bursts,
     stream_ready_ticker_days,
     stream_response_ingest,
 )
-from headline_signals.streaming.prices import stream_daily_returns, stream_news_price_join
-from tests.helpers import assert_matches_sql, assert_rows, land
+from headline_signals.streaming.prices import closes_in_reach, stream_daily_returns, stream_news_price_join
+from tests.helpers import assert_matches_sql, assert_rows, final_plan, land
 from tests.odd_rows import epoch
 from tests.statements import STATEMENTS
 
@@ -97,13 +99,25 @@ def test_ticker_day_is_published_by_the_batch_with_its_fifth_distinct_headline(s
     assert_rows(ready, [(date(2024, 4, 2), "AAA", 5, datetime(2024, 4, 3, 3))])
 
 
-def test_feed_has_a_folder_per_day_and_closes_old_days_only_when_asked(spark, data_dir, out_dir):
+def test_one_day_of_bars_reads_only_each_tickers_previous_close_however_old(spark, out_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "500"})
+    schema = "ticker string, trade_date date, close_px double"
+    closes = AggregatingTable(Output(spark, out_dir), schema, ["trade_date", "ticker"], {"close_px": F.max("close_px")})
+    history = {"AAA": range(100), "HALTED": [0, 1, 99], "NEW": [99], "IDLE": range(99)}
+    rows = [(ticker, date(2024, 1, 1) + timedelta(n), float(n)) for ticker, days in history.items() for n in days]
+    fresh = closes.add(table_of(spark, rows, schema)).where("close_px = 99")
+    found = closes_in_reach(closes, fresh.selectExpr("ticker", "trade_date AS first_day")).select("ticker", "close_px")
+    assert_rows(found, [("AAA", 98.0), ("AAA", 99.0), ("HALTED", 1.0), ("HALTED", 99.0), ("NEW", 99.0)])
+    assert "GreaterThanOrEqual(trade_date,2024-04-02)" in final_plan(found)
+
+
+def test_feed_has_a_folder_per_day_and_never_closes_one(spark, data_dir, out_dir):
     ten_days_on = NOON + int(timedelta(days=10).total_seconds())
-    land(data_dir, "articles", [article(1, "first"), article(2, "second", ten_days_on)])
-    stream_feed_news(spark, data_dir, out_dir, close_after_days=5)
-    land(data_dir, "articles", [article(3, "on a closed day"), article(4, "second", ten_days_on)])
-    news = stream_feed_news(spark, data_dir, out_dir, close_after_days=5)
-    assert_rows(news.select("title"), [("first",), ("second",)])
+    land(data_dir, "articles", [article(1, "first"), article(2, "second", ten_days_on, datetime(2024, 4, 12, 13))])
+    stream_feed_news(spark, data_dir, out_dir)
+    land(data_dir, "articles", [article(3, "on an old day"), article(4, "second", ten_days_on)])
+    news = stream_feed_news(spark, data_dir, out_dir)
+    assert_rows(news.select("title"), [("first",), ("second",), ("on an old day",)])
     days = sorted(folder.name for folder in Path(out_dir, "news").glob("news_date=*"))
     assert days == ["news_date=2024-04-02", "news_date=2024-04-12"]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
