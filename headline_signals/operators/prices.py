@@ -8,6 +8,7 @@ from headline_signals.functions.dates import midnight_epoch, next_close_day
 from headline_signals.functions.labels import price_class
 from headline_signals.functions.numbers import is_finite
 from headline_signals.operators.news import NEWS_KEY, TICKER_DAY, distinct_news, first_news_date, last_news_date
+from headline_signals.sources.lookups import broadcast_if_small
 
 BAR_KEY = ["ticker", "trade_date"]
 CLOSES_SCHEMA = "ticker string, trade_date date, close_px double"
@@ -74,6 +75,13 @@ def bars_for_period(bars: DataFrame, first_date: Column, last_date: Column) -> D
     return bars.where((F.col("trade_date") >= range_start(first_date)) & (F.col("trade_date") < range_end(last_date)))
 
 
+def bars_for_news(bars: DataFrame, news: DataFrame) -> DataFrame:
+    """The bars that stored news needs: those of its period, bounded in the scan, and of its tickers only."""
+    period = (F.lit(day).cast("date") for day in news.agg(F.min("news_date"), F.max("news_date")).first())
+    tickers = broadcast_if_small(news.select("ticker").distinct())
+    return bars_for_period(bars, *period).join(tickers, "ticker", "left_semi")
+
+
 def returns_for_news(bars: DataFrame, news: DataFrame, threshold: float = CLASS_THRESHOLD) -> DataFrame:
     """The returns within the period that the news needs. Older bars are skipped in the scan."""
     start = news.agg(range_start(F.min("news_date"))).scalar()

@@ -9,7 +9,8 @@ from headline_signals.defaults import CLASS_THRESHOLD, MIN_ARTICLES
 from headline_signals.functions.text import WORD_PATTERN
 from headline_signals.operators.news import NEWS_KEY, TICKER_DAY, clean_articles, distinct_news
 from headline_signals.operators.prices import PRICE_MOVE, attach_returns, labelled, on_news_days, returns_for_news
-from headline_signals.sources.lookups import broadcast_if_small
+from headline_signals.sources.lookups import BROADCAST_ROWS, broadcast_if_small
+from headline_signals.sources.scratch import materialize
 
 DATASET_COLUMNS = [*TICKER_DAY, "titles", *PRICE_MOVE]
 DATASET_SCHEMA = "news_date date, ticker string, titles string, price_var double, prc_var double, var_class int"
@@ -47,17 +48,41 @@ def join_titles(news: DataFrame, order: str = "seq") -> DataFrame:
     )
 
 
+def with_day_titles(days: DataFrame, news: DataFrame, order: str = "seq", max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Add ``titles`` to stored ticker-days that know their ``n_articles``, from stored news. Other days get no text.
+
+    An ordinary day's titles are shuffled once. Only days of more than one passage go through ``join_titles``.
+    """
+    is_hot = F.col("n_articles") > 2**_PASSAGE_BITS
+    n_hot, n_ordinary = days.agg(F.count_if(is_hot), F.count_if(~is_hot)).first()
+    hot, ordinary = (
+        F.broadcast(days.where(chosen)) if n_rows <= max_rows else days.where(chosen)
+        for chosen, n_rows in ((is_hot, n_hot), (~is_hot, n_ordinary))
+    )
+    titles = news.select(*NEWS_KEY, order).where(F.col("title").isNotNull())
+    rest = titles.join(hot, TICKER_DAY, "left_anti") if n_hot else titles
+    texts = rest.join(ordinary, TICKER_DAY).groupBy(*days.columns).agg(_joined("title", order).alias("titles"))
+    if not n_hot:
+        return texts
+    hot_texts = join_titles(titles.join(hot, TICKER_DAY, "left_semi"), order).drop("n_articles")
+    return texts.unionByName(hot_texts.join(hot, TICKER_DAY))
+
+
+def leading_news(news: DataFrame, n_titles: int) -> DataFrame:
+    """Each ticker-day's first ``n_titles`` headlines that have a word, and its first that many that have none."""
+    place = F.row_number().over(Window.partitionBy(*TICKER_DAY, F.col("title").rlike(WORD_PATTERN)).orderBy("seq"))
+    return news.withColumn("place", place).where(F.col("place") <= n_titles).drop("place")
+
+
 def model_texts(news: DataFrame, max_len: int, min_articles: int) -> DataFrame:
     """The ticker-days with enough headlines, each with as much of its text as a model with this budget reads.
 
     Every title is at least one token, and the first ``max_len`` words lie within the first ``max_len`` titles that
-    have a word. Keeping that many titles with a word and that many without, a model answers exactly as it would for
-    the whole text, and no row grows with the size of the day.
+    have a word. From the leading news a model thus answers exactly as it would for the whole text, and no row grows
+    with the size of the day.
     """
     busy = count_articles(news).where(F.col("n_articles") >= min_articles)
-    place = F.row_number().over(Window.partitionBy(*TICKER_DAY, F.col("title").rlike(WORD_PATTERN)).orderBy("seq"))
-    read = news.withColumn("place", place).where(F.col("place") <= max_len)
-    texts = read.groupBy(*TICKER_DAY).agg(_joined("title", "seq").alias("titles"))
+    texts = leading_news(news, max_len).groupBy(*TICKER_DAY).agg(_joined("title", "seq").alias("titles"))
     return busy.join(texts, TICKER_DAY, "left").fillna({"titles": ""})
 
 
@@ -80,21 +105,37 @@ def training_rows(days: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFram
     return days.where(F.col("n_articles") >= min_articles).select(*DATASET_COLUMNS)
 
 
+def stored_news(articles: DataFrame) -> DataFrame:
+    """The feed's distinct headlines, deduplicated once for several uses."""
+    return materialize(distinct_news(clean_articles(articles)))
+
+
+def priced_day_counts(news: DataFrame, bars: DataFrame) -> DataFrame:
+    """A stored table of every ticker-day of stored news, with its headline count and its price move or nulls."""
+    return materialize(attach_returns(count_articles(news), returns_for_news(bars, news)))
+
+
 def feed_day_counts(articles: DataFrame, bars: DataFrame, threshold: float = CLASS_THRESHOLD) -> DataFrame:
-    """Every ticker-day of the feed with its headline count and its price move or nulls."""
-    clean = clean_articles(articles)
-    return attach_returns(count_articles(distinct_news(clean)), returns_for_news(bars, clean, threshold))
+    """Every ticker-day of the feed with its headline count and its price move or nulls, from one scan."""
+    days = materialize(count_articles(distinct_news(clean_articles(articles))))
+    return attach_returns(days, returns_for_news(bars, days, threshold))
+
+
+def qualifying(days: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFrame:
+    """The ticker-days that have a label and enough headlines."""
+    return labelled(days).where(F.col("n_articles") >= min_articles)
 
 
 def sample_days(articles: DataFrame, bars: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFrame:
     """The ticker-days of the training set, without their texts."""
-    return labelled(feed_day_counts(articles, bars)).where(F.col("n_articles") >= min_articles)
+    return qualifying(feed_day_counts(articles, bars), min_articles)
 
 
-def feed_day_texts(articles: DataFrame, bars: DataFrame, threshold: float = CLASS_THRESHOLD) -> DataFrame:
-    """Every ticker-day of the feed with its headline count, its text, and its price move or nulls."""
-    clean = clean_articles(articles)
-    return attach_returns(join_titles(distinct_news(clean)), returns_for_news(bars, clean, threshold))
+def feed_day_texts(articles: DataFrame, bars: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFrame:
+    """The feed's qualifying ticker-days with their headline count, text and price move."""
+    news = stored_news(articles)
+    days = with_day_titles(qualifying(priced_day_counts(news, bars), min_articles), news)
+    return days.select(*TICKER_DAY, "n_articles", "titles", *PRICE_MOVE)
 
 
 def enriched_day_counts(enriched: DataFrame) -> DataFrame:
@@ -105,9 +146,9 @@ def enriched_day_counts(enriched: DataFrame) -> DataFrame:
     return days.withColumn("var_class", F.col("var_class").cast("int"))
 
 
-def enriched_day_texts(enriched: DataFrame, order: str = "seq") -> DataFrame:
-    """As ``enriched_day_counts``, with the day's titles joined in ``order``."""
-    return join_titles(enriched, order).join(enriched_day_counts(enriched).drop("n_articles"), TICKER_DAY)
+def dataset_of(days: DataFrame, news: DataFrame, min_articles: int, order: str = "seq") -> DataFrame:
+    """The training set from stored ticker-days with counts and moves, and the stored news that they were counted on."""
+    return with_day_titles(qualifying(days, min_articles), news, order).select(*DATASET_COLUMNS)
 
 
 def day_funnel(days: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFrame:

@@ -1,7 +1,6 @@
 """Stages three and four: choosing the article threshold, and building the training set."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +13,7 @@ from headline_signals.operators.prices import labelled
 from headline_signals.operators.universe import list_tickers
 from headline_signals.plans.collection import parsed_pages
 from headline_signals.sources.csv_files import DATASET_CSV, ENRICHED_CSV, export_csv, read_csv
-from headline_signals.sources.outputs import JobFolder
+from headline_signals.sources.outputs import JobFolder, Version
 from headline_signals.sources.scratch import materialize
 from headline_signals.sources.tables import read_table
 
@@ -26,17 +25,16 @@ def feed_and_bars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "daily_bars")
 
 
-def publish_dataset(folder: JobFolder, days: DataFrame, min_articles: int) -> DataFrame:
-    """From stored ticker-days: write ``dataset_csv``, and report what each filter left and the class shares."""
-    dataset = grouping.training_rows(labelled(days), min_articles)
-    export, funnel, shares = side_by_side(
-        folder.spark,
-        [
-            partial(export_csv, dataset, folder.output("dataset_csv"), DATASET_CSV, TICKER_DAY),
-            grouping.day_funnel(days, min_articles).first,
-            class_balance.class_shares(dataset).collect,
-        ],
-    )
+def _publish_dataset(folder: JobFolder, days: DataFrame, news: DataFrame, min_articles: int) -> DataFrame:
+    """Write the training set, and meanwhile report from the day counts what each filter left and the class shares."""
+
+    def write() -> tuple[DataFrame, Version]:
+        rows = folder.save("dataset", grouping.dataset_of(days, news, min_articles))
+        return rows, export_csv(rows, folder.output("dataset_csv"), DATASET_CSV, TICKER_DAY)
+
+    count_steps = grouping.day_funnel(days, min_articles).first
+    count_classes = class_balance.class_shares(grouping.qualifying(days, min_articles)).collect
+    (dataset, export), funnel, shares = side_by_side(folder.spark, [write, count_steps, count_classes])
     classes = {row.class_name: {"n": row.n, "pct": row.pct} for row in shares}
     folder.report("dataset", **funnel.asDict(), classes=classes, csv=export.path)
     return dataset
@@ -72,20 +70,23 @@ def build_training_dataset(
 ) -> DataFrame:
     """Build the training set: one joined text and price label per ticker-day with enough headlines.
 
-    Reads the feed and the bars, or else ``enriched_csv``. Writes ``dataset_csv``, ordered by date and ticker, and
-    ``ticker_days``, from which the set for any other threshold is a filter away.
+    Reads the feed and the bars, or else ``enriched_csv``. Writes ``dataset``, and ``dataset_csv`` ordered by date and
+    ticker. Text is joined only for the days that become samples.
     """
     folder = JobFolder(spark, out_dir, "build_training_dataset")
     if enriched_csv:
-        days = grouping.enriched_day_texts(materialize(read_csv(spark, enriched_csv, ENRICHED_CSV)))
+        news = materialize(read_csv(spark, enriched_csv, ENRICHED_CSV))
+        days = materialize(grouping.enriched_day_counts(news))
     else:
-        days = grouping.feed_day_texts(*feed_and_bars(spark, data_dir))
-    return publish_dataset(folder, folder.save("ticker_days", days), min_articles)
+        articles, bars = feed_and_bars(spark, data_dir)
+        news = grouping.stored_news(articles)
+        days = grouping.priced_day_counts(news, bars)
+    return _publish_dataset(folder, days, news, min_articles)
 
 
 def ticker_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the labelled headlines into one row per ticker and day, before any article threshold."""
-    return labelled(grouping.feed_day_texts(*feed_and_bars(spark, data_dir)))
+    return grouping.feed_day_texts(*feed_and_bars(spark, data_dir), min_articles=1)
 
 
 def dataset_preview(spark: SparkSession, data_dir: str, n_rows: int = PREVIEW_ROWS) -> DataFrame:

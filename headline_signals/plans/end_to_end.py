@@ -7,7 +7,7 @@ changed parameter or input redoes exactly the stages that depend on it.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +21,17 @@ from headline_signals.models.selection import entries_of, select_model
 from headline_signals.models.training import Protocol, TrainingRun
 from headline_signals.operators import ticker_days as grouping
 from headline_signals.operators.class_balance import balance_by_threshold
+from headline_signals.operators.encoding import PAD_ID
 from headline_signals.operators.news import TICKER_DAY
-from headline_signals.operators.prices import labelled
+from headline_signals.operators.prices import attach_returns, labelled
 from headline_signals.operators.samples import labelled_samples
 from headline_signals.plans.collection import gather_news
-from headline_signals.plans.enrichment import enrich, report_enrichment
+from headline_signals.plans.enrichment import needed_returns, report_enrichment
+from headline_signals.plans.samples import split_and_encode
+from headline_signals.sources.csv_files import DATASET_CSV, ENRICHED_CSV, NEWS_CSV, CsvField, export_csv
 from headline_signals.sources.outputs import JobFolder
 from headline_signals.sources.schemas import conform
+from headline_signals.sources.scratch import materialize
 from headline_signals.sources.tables import fingerprint, read_table, table_path
 
 _NEWS = "news_date date, ticker string, item_order int, title string"
@@ -82,36 +86,49 @@ def _data_stages(
     def tables(*names: str) -> list[dict]:
         return [fingerprint(spark, table_path(data_dir, name)) for name in names]
 
-    bars = read_table(spark, data_dir, "daily_bars")
+    def export(name: str, stage: Stage, layout: Sequence[CsvField], order: Sequence[str]) -> None:
+        output, inputs = folder.output(name), {"stage": stage.version}
+        if output.made_from(inputs) is None:
+            export_csv(stage.rows, output, layout, order, inputs=inputs)
+
     news = run_stage(
         folder,
         "news",
         {"tables": tables("universe_pages", "news_responses"), "months_back": months_back},
         lambda: gather_news(folder, data_dir, months_back),
     )
+    returns = cache(lambda: needed_returns(news.rows, read_table(spark, data_dir, "daily_bars"), threshold))
     enriched = run_stage(
         folder,
         "enriched",
         {"news": news.version, "tables": tables("daily_bars"), "threshold": threshold},
-        lambda: enrich(news.rows, bars, threshold),
-        lambda stored: report_enrichment(folder, stored, bars),
+        lambda: attach_returns(news.rows, returns()),
+        lambda stored: report_enrichment(folder, stored, returns()),
     )
     priced = labelled(enriched.rows)
+    days = grouping.enriched_day_counts(priced)
     balance = partial(
         run_stage,
         folder,
         "class_balance",
         {"enriched": enriched.version, "thresholds": thresholds},
-        lambda: balance_by_threshold(grouping.enriched_day_counts(priced), thresholds),
+        lambda: balance_by_threshold(days, thresholds),
     )
     dataset = partial(
         run_stage,
         folder,
         "dataset",
         {"enriched": enriched.version, "min_articles": min_articles},
-        lambda: grouping.training_rows(grouping.enriched_day_texts(priced, "item_order"), min_articles),
+        lambda: grouping.dataset_of(materialize(days), priced, min_articles, "item_order"),
     )
-    return side_by_side(spark, [balance, dataset])[-1]
+    in_order = [*TICKER_DAY, "item_order"]
+    exports = [
+        partial(export, "news_csv", news, NEWS_CSV, in_order),
+        partial(export, "enriched_csv", enriched, ENRICHED_CSV, in_order),
+    ]
+    finished, *_ = side_by_side(spark, [dataset, balance, *exports])
+    export("dataset_csv", finished, DATASET_CSV, TICKER_DAY)
+    return finished
 
 
 def raw_to_dataset(
@@ -125,13 +142,39 @@ def raw_to_dataset(
 ) -> DataFrame:
     """Run the four data stages, from stored pages, replies and bars to the training set.
 
-    Stores ``news``, ``enriched``, ``class_balance`` and ``dataset``, and lists the tickers that failed in
-    ``failed_replies`` and ``tickers_without_returns``.
+    Stores ``news``, ``enriched``, ``class_balance`` and ``dataset``, exports ``news_csv``, ``enriched_csv`` and
+    ``dataset_csv``, and lists the tickers that failed in ``failed_replies`` and ``tickers_without_returns``.
     """
     folder = JobFolder(spark, out_dir, "raw_to_dataset")
     return _data_stages(folder, data_dir, months_back, threshold, thresholds, min_articles).rows
 
 
+def raw_to_encoded_splits(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    months_back: int = defaults.MONTHS_BACK,
+    threshold: float = defaults.CLASS_THRESHOLD,
+    min_articles: int = defaults.MIN_ARTICLES,
+    val_ratio: float = defaults.VAL_RATIO,
+    test_ratio: float = defaults.TEST_RATIO,
+    seed: int = defaults.SEED,
+    vocabulary: str | None = None,
+    pad_id: int = PAD_ID,
+    max_len: int = defaults.MAX_LEN,
+) -> DataFrame:
+    """Run the four data stages, then split and encode the exported training set for a neural trainer.
+
+    Stores what ``raw_to_dataset`` and ``split_and_encode`` do.
+    """
+    folder = JobFolder(spark, out_dir, "raw_to_encoded_splits")
+    _data_stages(folder, data_dir, months_back, threshold, defaults.ARTICLE_THRESHOLDS, min_articles)
+    export = folder.output("dataset_csv").path
+    return split_and_encode(
+        spark, data_dir, folder.path, export, val_ratio, test_ratio, seed, vocabulary, pad_id, max_len
+    )
+
+
 def raw_to_best_model(
     spark: SparkSession,
     data_dir: str,

@@ -20,17 +20,15 @@ from headline_signals.sources.tables import read_table, read_table_spread
 logger = logging.getLogger(__name__)
 
 
-def enrich(news: DataFrame, bars: DataFrame, threshold: float) -> DataFrame:
-    """Stored news with the same-day move of its ticker, or nulls."""
-    return prices.attach_returns(news, prices.returns_for_news(bars, news, threshold))
+def needed_returns(news: DataFrame, bars: DataFrame, threshold: float) -> DataFrame:
+    """The returns of the stored news's tickers within its period, computed once for the join and the report."""
+    return materialize(prices.classed_returns(prices.bars_for_news(bars, news), threshold))
 
 
-def report_enrichment(folder: JobFolder, enriched: DataFrame, bars: DataFrame) -> None:
+def report_enrichment(folder: JobFolder, enriched: DataFrame, returns: DataFrame) -> None:
     """Report the extent of the news and what got no price, and store ``tickers_without_returns``."""
     per_ticker = materialize(prices.price_coverage(enriched))
     figures = prices.coverage_totals(per_ticker).first().asDict()
-    period = (F.lit(figures[bound]).cast("date") for bound in ("first_date", "last_date"))
-    returns = prices.classed_returns(prices.bars_for_period(bars, *period))
     unpriced = per_ticker.where(F.col("rows_without_price") == F.col("rows")).select("ticker")
     without_returns = folder.save("tickers_without_returns", unpriced.join(returns, "ticker", "left_anti"))
     folder.report("enrichment", **figures, tickers_without_returns=without_returns.count())
@@ -56,10 +54,10 @@ def enrich_news_files(
     else:
         records = materialize(parse_news_files(read_table_spread(spark, data_dir, "news_files")))
         news, order = accepted_records(records), ["file_id", "record_no"]
-    bars = read_table(spark, data_dir, "daily_bars")
-    enriched = folder.save("enriched", enrich(news, bars, threshold))
+    returns = needed_returns(news, read_table(spark, data_dir, "daily_bars"), threshold)
+    enriched = folder.save("enriched", prices.attach_returns(news, returns))
     export = partial(export_csv, enriched, folder.output("enriched_csv"), ENRICHED_CSV, order)
-    side_by_side(spark, [export, partial(report_enrichment, folder, enriched, bars)])
+    side_by_side(spark, [export, partial(report_enrichment, folder, enriched, returns)])
     return enriched
 
 

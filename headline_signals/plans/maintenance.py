@@ -2,7 +2,7 @@
 
 import datetime
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +16,12 @@ from headline_signals.operators.changes import dataset_changes, with_revised_mov
 from headline_signals.operators.news import TICKER_DAY, clean_articles, distinct_news
 from headline_signals.operators.prices import BAR_KEY, PRICE_MOVE, labelled, on_news_days, range_start
 from headline_signals.plans.dataset import feed_and_bars
+from headline_signals.sources.files import list_files
 from headline_signals.sources.keyed_table import KeyedTable
 from headline_signals.sources.lookups import matching_rows
-from headline_signals.sources.outputs import JobFolder, count_by
+from headline_signals.sources.outputs import JobFolder, Output, count_by
 from headline_signals.sources.scratch import materialize
+from headline_signals.sources.tables import table_path
 
 FIRST_BUILD_BEFORE = "2024-05-01 00:00:00"
 BACKFILL_DATES = ("2024-03-31", "2024-04-30", "2024-05-31", "2024-06-30")
@@ -27,69 +29,95 @@ BACKFILL_DATES = ("2024-03-31", "2024-04-30", "2024-05-31", "2024-06-30")
 
 @dataclass(frozen=True)
 class Progress:
-    """How far the inputs of a stored training set have been applied. A field is None until there is such a row."""
-
-    received_through: str | None
-    loaded_through: str | None
-    first_news_date: str | None
+    """How far the inputs of a stored training set have been applied.
 
+    That is every row of the files in the ``applied_files`` table of this number, or only those that arrived before
+    ``cut_off`` if there is one. Files are what counts, since a row may land long after the time that it bears. The
+    other fields describe the applied rows, and are None until there is such a row.
+    """
 
-def _dataset(articles: DataFrame, bars: DataFrame) -> DataFrame:
-    return grouping.training_rows(labelled(grouping.feed_day_texts(articles, bars)))
+    files_version: int
+    cut_off: str | None = None
+    received_through: str | None = None
+    loaded_through: str | None = None
+    first_news_date: str | None = None
 
 
-def _since(column: str, mark: str | None) -> Column:
-    """Rows from the mark on. Those at the mark itself are applied again, as more of them may have landed since."""
-    return F.lit(True) if mark is None else F.col(column) >= F.lit(mark).cast("timestamp_ntz")
+def _dataset(articles: DataFrame, bars: DataFrame) -> DataFrame:
+    return grouping.training_rows(grouping.feed_day_texts(articles, bars))
 
 
 def _before(column: str, moment: str) -> Column:
     return F.col(column) < F.lit(moment).cast("timestamp_ntz")
 
 
+def _unapplied(rows: DataFrame, arrival: str, new_files: DataFrame, cut_off: str | None) -> DataFrame:
+    """All rows that may not have been applied. Files older than the oldest new one are not opened."""
+    oldest = F.timestamp_millis(F.lit(new_files.agg(F.min("modified")).first()[0]).cast("bigint"))
+    is_new = F.col("_metadata.file_modification_time") >= oldest
+    return rows.where(is_new | ~_before(arrival, cut_off) if cut_off else is_new).select(*rows.columns)
+
+
 def _advance(progress: Progress, articles: DataFrame, bars: DataFrame) -> Progress:
-    """The progress once everything in the two tables is applied. Only rows past the marks are read."""
-    fresh = articles.where(_since("received_at", progress.received_through))
-    fresh_bars = bars.where(_since("loaded_at", progress.loaded_through))
+    """The progress once these rows are applied as well."""
+
+    def latest(rows: DataFrame, column: str, so_far: str | None) -> Column:
+        return F.greatest(rows.agg(F.max(column)).scalar(), F.lit(so_far).cast("timestamp_ntz"))
+
     earliest = F.least(F.min("news_date"), F.lit(progress.first_news_date).cast("date"))
-    marks = fresh.agg(F.max("received_at").alias("received_at")).select(
-        F.coalesce(F.col("received_at").cast("string"), F.lit(progress.received_through)),
-        F.coalesce(fresh_bars.agg(F.max("loaded_at")).scalar().cast("string"), F.lit(progress.loaded_through)),
-        clean_articles(fresh).agg(earliest).scalar().cast("string"),
+    marks = clean_articles(articles).agg(earliest.alias("first_news_date")).withColumns(
+        {
+            "received_through": latest(articles, "received_at", progress.received_through),
+            "loaded_through": latest(bars, "loaded_at", progress.loaded_through),
+        }
     )
-    return Progress(*marks.first())
+    return replace(progress, **marks.select(*(F.col(name).cast("string") for name in marks.columns)).first().asDict())
 
 
-def _touched_days(articles: DataFrame, bars: DataFrame, old: Progress, new: Progress) -> DataFrame:
+def _touched_days(
+    fresh_articles: DataFrame, fresh_bars: DataFrame, bars: DataFrame, old: Progress, new: Progress
+) -> DataFrame:
     """The ticker-days that fresh articles or bars may have changed, each with its current price move or nulls."""
     old_start, new_start = (range_start(F.lit(each.first_news_date).cast("date")) for each in (old, new))
     # When late news moves the start of the price range back, the bars that enter the range are fresh as well.
-    is_fresh = _since("loaded_at", old.loaded_through) | F.coalesce(F.col("trade_date") < old_start, F.lit(True))
+    has_entered = F.coalesce(F.col("trade_date") < old_start, F.lit(True))
     closes = (
-        bars.where(F.col("trade_date") >= new_start)
+        bars.withColumn("is_fresh", has_entered)
+        .union(fresh_bars.withColumn("is_fresh", F.lit(True)))
+        .where(F.col("trade_date") >= new_start)
         .groupBy(*BAR_KEY)
-        .agg(F.max_by("close_px", "bar_id").alias("close_px"), F.bool_or(is_fresh).alias("is_fresh"))
+        .agg(F.max_by("close_px", "bar_id").alias("close_px"), F.bool_or("is_fresh").alias("is_fresh"))
     )
-    fresh_news = clean_articles(articles.where(_since("received_at", old.received_through)))
-    news_days = fresh_news.select(*TICKER_DAY).distinct().withColumn("has_fresh_news", F.lit(True))
+    news_days = clean_articles(fresh_articles).select(*TICKER_DAY).distinct().withColumn("has_fresh_news", F.lit(True))
     days = on_news_days(with_revised_moves(closes)).join(news_days, TICKER_DAY, "left")
     return days.where(F.col("is_revised") | F.col("has_fresh_news")).select(*TICKER_DAY, *PRICE_MOVE)
 
 
-def refresh(store: KeyedTable, articles: DataFrame, bars: DataFrame) -> DataFrame:
-    """Apply the rows that arrived since the store's last merge, and return the ticker-days that changed.
-
-    Only the touched ticker-days are rebuilt. The changes and the new progress are committed in one step, so a
-    refresh that is interrupted has not happened at all.
-    """
-    old = Progress(**store.progress())
-    new = _advance(old, articles, bars)
-    touched = materialize(_touched_days(articles, bars, old, new))
+def _changes_on(touched: DataFrame, store: KeyedTable, articles: DataFrame) -> DataFrame:
     recent = articles.where(F.col("datetime") >= touched.agg(midnight_epoch(F.min("news_date"))).scalar())
     news = distinct_news(matching_rows(clean_articles(recent), labelled(touched).select(*TICKER_DAY), ["seq"]))
     rebuilt = grouping.training_rows(grouping.join_titles(news).join(touched, TICKER_DAY))
-    changes = materialize(dataset_changes(store.read(touched.select(*TICKER_DAY)), rebuilt))
-    is_deleted = F.col("outcome") == "deleted"
+    return dataset_changes(store.read(touched.select(*TICKER_DAY)), rebuilt)
+
+
+def refresh(store: KeyedTable, listings: Output, articles: DataFrame, bars: DataFrame) -> DataFrame:
+    """Apply the files of the latest listing that the store lacks, and return the ticker-days that changed.
+
+    Only the touched ticker-days are rebuilt, or all if an applied file has been rewritten or removed. The changes and
+    the new progress are committed in one step, so a refresh that is interrupted has not happened at all.
+    """
+    old, listing = Progress(**store.progress()), listings.current()
+    applied, present = listings.read(listings.version(old.files_version)), listings.read(listing)
+    if applied.subtract(present).isEmpty():
+        new_files = present.subtract(applied)
+        fresh_articles = _unapplied(articles, "received_at", new_files.where("input = 'articles'"), old.cut_off)
+        fresh_bars = _unapplied(bars, "loaded_at", new_files.where("input = 'daily_bars'"), old.cut_off)
+        new = _advance(replace(old, files_version=listing.number, cut_off=None), fresh_articles, fresh_bars)
+        changes = _changes_on(materialize(_touched_days(fresh_articles, fresh_bars, bars, old, new)), store, articles)
+    else:
+        new = _advance(Progress(listing.number), articles, bars)
+        changes = dataset_changes(store.read(), _dataset(articles, bars))
+    changes, is_deleted = materialize(changes), F.col("outcome") == "deleted"
     store.merge(changes.where(~is_deleted), changes.where(is_deleted), **asdict(new))
     return changes
 
@@ -103,14 +131,21 @@ def dataset_refresh(
     """
     folder = JobFolder(spark, out_dir, "dataset_refresh")
     store = KeyedTable(folder.output("dataset"), grouping.DATASET_SCHEMA, TICKER_DAY)
+
+    def files_of(name: str) -> DataFrame:
+        return list_files(spark, table_path(data_dir, name)).withColumn("input", F.lit(name))
+
+    # Files are listed before they are read. One that lands in between is applied twice, which does no harm.
+    listings = folder.output("applied_files")
+    listing = listings.save(files_of("articles").union(files_of("daily_bars")))
     articles, bars = feed_and_bars(spark, data_dir)
     if store.progress() is None:
         early_articles = articles.where(_before("received_at", first_build_before))
         early_bars = bars.where(_before("loaded_at", first_build_before))
-        progress = _advance(Progress(None, None, None), early_articles, early_bars)
+        progress = _advance(Progress(listing.number, first_build_before), early_articles, early_bars)
         store.merge(_dataset(early_articles, early_bars), **asdict(progress))
     before = store.read()
-    changes = refresh(store, articles, bars)
+    changes = refresh(store, listings, articles, bars)
     folder.report("refresh", **count_by(changes, "outcome"), **store.progress())
     return with_unchanged(changes, before, TICKER_DAY)
 

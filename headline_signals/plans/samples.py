@@ -1,14 +1,20 @@
 """Describing, splitting and encoding the labelled samples."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headline_signals.defaults import MAX_LEN, SEED, TEST_RATIO, VAL_RATIO
 from headline_signals.operators import encoding, estimates, keywords
 from headline_signals.operators.class_balance import class_shares
-from headline_signals.operators.samples import labelled_samples, with_split
+from headline_signals.operators.news import TICKER_DAY
+from headline_signals.operators.samples import SPLIT_NAMES, labelled_samples, with_split
+from headline_signals.plans.dataset import build_training_dataset
+from headline_signals.sources.csv_files import DATASET_CSV, read_csv
 from headline_signals.sources.outputs import JobFolder, count_by
+from headline_signals.sources.scratch import materialize
 from headline_signals.sources.tables import read_table, read_table_spread
 
 SAMPLE_KEY = ["sample_id"]
@@ -55,6 +61,36 @@ def token_encoding(
     return encoded.select(*SAMPLE_KEY, "input_ids", "attention_mask", "label")
 
 
+def split_and_encode(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    dataset_csv: str | None = None,
+    val_ratio: float = VAL_RATIO,
+    test_ratio: float = TEST_RATIO,
+    seed: int = SEED,
+    vocabulary: str | None = None,
+    pad_id: int = encoding.PAD_ID,
+    max_len: int = MAX_LEN,
+) -> DataFrame:
+    """Split an exported training set and encode it, into ``encoded_train``, ``encoded_val`` and ``encoded_test``.
+
+    ``dataset_csv`` is the export of ``build_training_dataset`` or ``raw_to_dataset``. Without one, the feed's training
+    set is built first.
+    """
+    folder = JobFolder(spark, out_dir, "split_and_encode")
+    if dataset_csv is None:
+        build_training_dataset(spark, data_dir, folder.path)
+        dataset_csv = folder.output("dataset_csv").path
+    samples = materialize(labelled_samples(read_csv(spark, dataset_csv, DATASET_CSV)).drop("seq"))
+    dealt = with_split(samples, TICKER_DAY, val_ratio, test_ratio, seed)
+    classes = {row.class_name: {"n": row.n, "pct": row.pct} for row in class_shares(samples).collect()}
+    folder.report("split", classes=classes, **(dict.fromkeys(SPLIT_NAMES, 0) | count_by(dealt, "split_name")))
+    encoded = encoding.with_encoding(dealt.drop("var_class"), encoding.Vocabulary(spark, vocabulary), max_len, pad_id)
+    parts = {f"encoded_{name}": encoded.where(F.col("split_name") == name) for name in SPLIT_NAMES}
+    return reduce(lambda earlier, later: earlier.union(later), folder.save_all(**parts))
+
+
 def token_truncation_profile(
     spark: SparkSession,
     data_dir: str,

@@ -65,13 +65,16 @@ class Output:
         """The first version number above all that were ever started, finished or not."""
         return max(self._started(), default=0) + 1
 
+    def version(self, number: int) -> Version | None:
+        """A version by its number; None unless it is finished."""
+        marker = f"{self.folder(number)}/{MARKER}"
+        if not self.files.exists(marker):
+            return None
+        return Version(number, self.folder(number), **json.loads(self.files.read(marker)))
+
     def latest(self) -> Version | None:
         """The newest finished version. Half-written ones have no marker and are passed over."""
-        for number in sorted(self._started(), reverse=True):
-            marker = f"{self.folder(number)}/{MARKER}"
-            if self.files.exists(marker):
-                return Version(number, self.folder(number), **json.loads(self.files.read(marker)))
-        return None
+        return next(filter(None, map(self.version, sorted(self._started(), reverse=True))), None)
 
     def current(self) -> Version:
         """The newest finished version, which must exist."""

@@ -3,7 +3,7 @@
 import random
 import re
 import statistics
-from datetime import datetime
+from datetime import date, datetime
 from itertools import combinations, pairwise
 
 import pytest
@@ -11,13 +11,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from headline_signals.functions.text import words
-from headline_signals.operators import large_groups
+from headline_signals.operators import large_groups, ticker_links
+from headline_signals.operators import ticker_days as grouping
 from headline_signals.operators.components import lowest_connected
 from headline_signals.operators.news import distinct_news
-from headline_signals.operators.prices import attach_returns, classed_returns
+from headline_signals.operators.prices import attach_returns, bars_for_news, classed_returns
 from headline_signals.operators.ticker_days import join_titles, model_texts
 from headline_signals.operators.ticker_links import co_mentions, linked_groups
-from headline_signals.plans.dataset import ticker_days
+from headline_signals.plans.dataset import feed_and_bars, ticker_days
 from headline_signals.sources.lookups import broadcast_if_small, join_by_frequency, matching_rows
 from headline_signals.sources.responses import parse_replies, reply_items
 from headline_signals.sources.tables import read_table, table_of
@@ -115,12 +116,35 @@ def test_common_keys_are_broadcast_and_the_others_shuffled(lopsided, as_if_large
     assert all(join in final_plan(joined) for join in ("BroadcastHashJoin", "SortMergeJoin"))
 
 
-def test_dataset_plan_reads_only_what_it_needs_and_stays_in_the_jvm(spark, small_dir):
+def test_dataset_plan_reads_only_what_it_needs_and_stays_in_the_jvm(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(grouping, "materialize", lambda rows: rows)
     plan = final_plan(ticker_days(spark, small_dir))
     assert "partial_min(seq" in plan and "GreaterThanOrEqual(trade_date" in plan
     assert not re.search("publisher|open_px|Python|Cartesian|NestedLoop", plan)
 
 
+def test_text_is_built_for_qualifying_days_only_and_in_one_shuffle(spark, small_dir):
+    steps = final_plan(grouping.feed_day_texts(*feed_and_bars(spark, small_dir))).partition("Initial Plan")[0]
+    assert steps.count("Exchange hashpartitioning") == 1
+    assert re.search(r"(?s)partial_collect_list.*BroadcastHashJoin.*n_articles#\d+L >= 5", steps)
+
+
+@pytest.mark.parametrize("max_rows", [0, 10_000])
+def test_hot_and_ordinary_days_get_the_same_titles_either_way(hot_news, monkeypatch, max_rows):
+    monkeypatch.setattr(grouping, "_PASSAGE_BITS", 12)
+    days = grouping.count_articles(hot_news).where("ticker != 'T1'")
+    expected = join_titles(hot_news).where("ticker != 'T1'").collect()
+    assert_rows(grouping.with_day_titles(days, hot_news, max_rows=max_rows), expected)
+
+
+def test_bars_are_cut_to_the_period_and_tickers_of_the_news_before_the_window(spark, small_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "500"})
+    news = table_of(spark, [(date(2024, 4, 10), "ZQVEX")], "news_date date, ticker string")
+    plan = final_plan(classed_returns(bars_for_news(read_table(spark, small_dir, "daily_bars"), news)))
+    assert "GreaterThanOrEqual(trade_date,2024-04-05)" in plan and "LessThan(trade_date,2024-04-11)" in plan
+    assert re.search(r"(?s)Window.*partial_max_by.*LeftSemi", plan.partition("Initial Plan")[0])
+
+
 def test_reply_items_are_parsed_in_one_step_without_a_shuffle(spark, data_dir):
     land(data_dir, "news_responses", [(1, "AAA", datetime(2024, 1, 1), "[{}]")])
     plan = final_plan(reply_items(parse_replies(read_table(spark, data_dir, "news_responses"))))
@@ -149,6 +173,35 @@ def test_stories_filed_under_the_whole_market_are_not_paired(spark):
     assert_rows(linked_groups(market).groupBy("group_ticker", "group_size").count(), [("0", 50_000, 50_000)])
 
 
+def test_wide_overlapping_stories_are_grouped_without_pairs(spark):
+    market = spark.range(50_000).selectExpr("string(id) AS ticker", "explode(sequence(1L, 6L)) AS article_id")
+    articles = market.where("pmod(xxhash64(ticker, article_id), 5) > 0")
+    filings = ticker_links._filings(articles, 3)
+    assert ticker_links._proposals_between(ticker_links._cores(filings), filings).isEmpty()
+    n_linked = articles.groupBy("ticker").count().where("count >= 3").count()
+    assert_rows(linked_groups(articles).select("group_size").distinct(), [(n_linked,), (1,)])
+
+
+def test_groups_agree_with_trying_every_pair(spark):
+    generator = random.Random(8)
+    stories = {f"T{at:03d}": set(generator.sample(range(420), generator.randrange(1, 18))) for at in range(200)}
+    groups = {ticker: {ticker} for ticker in stories}
+    for a, b in combinations(stories, 2):
+        if len(stories[a] & stories[b]) >= 3:
+            groups.update(dict.fromkeys(merged := groups[a] | groups[b], merged))
+    assert 5 < max(map(len, groups.values())) < 150
+    filings = table_of(spark, [(t, story) for t in stories for story in stories[t]], "ticker string, article_id bigint")
+    assert_rows(linked_groups(filings), [(ticker, min(group), len(group)) for ticker, group in groups.items()])
+
+
+def test_tiles_of_a_wide_story_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ticker_links, "_TILE_SIDE", 32)
+    market = spark.range(300).selectExpr("string(id) AS ticker", "explode(array(1L, 2L, 3L)) AS article_id")
+    proposals = ticker_links._all_proposals(ticker_links._filings(market, 3))
+    per_task = [row["count"] for row in proposals.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 300 * 299 // 2 > 3 * max(per_task)
+
+
 def test_long_chain_becomes_one_component(spark):
     chain = random.Random(7).sample(range(150), 150)
     links = table_of(spark, [*pairwise(chain), (201, 200), (200, 201), (300, 300)], "a int, b int")

@@ -1,12 +1,17 @@
 """What the stage jobs store and report, how they hand over through CSV, and how they restart."""
 
+import os
 from collections import Counter
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from headline_signals.cli import build_parser, main
 from headline_signals.jobs import JOBS
+from headline_signals.operators.encoding import default_vocabulary
+from headline_signals.operators.samples import SPLIT_NAMES, split_sizes
 from headline_signals.plans import end_to_end
 from headline_signals.plans.collection import collect_news
 from headline_signals.plans.dataset import build_training_dataset, class_balance_by_threshold
@@ -17,6 +22,7 @@ from headline_signals.plans.evaluation import classification_report, model_summa
 from headline_signals.plans.maintenance import dataset_backfill, dataset_refresh
 from headline_signals.plans.news import article_rejects, news_store_merge
 from headline_signals.plans.prices import bars_upsert, daily_returns
+from headline_signals.plans.samples import split_and_encode
 from headline_signals.plans.training import train_and_select_model
 from tests import odd_rows
 from tests.helpers import assert_matches_sql, assert_rows, exported, land, reported, stored, version_of
@@ -29,6 +35,14 @@ def bar(bar_id, day, close, loaded=datetime(2024, 1, 10)):
     return (bar_id, "AAA", date(2024, 1, day), None, None, None, close, None, loaded)
 
 
+def rewrite_close(path, old, new):
+    """Change a close in a bars file, and leave the file's size as it is."""
+    size, bars = os.path.getsize(path), pq.read_table(path)
+    closes = [new if close == old else close for close in bars["close_px"].to_pylist()]
+    pq.write_table(bars.set_column(bars.schema.get_field_index("close_px"), "close_px", [closes]), path)
+    assert os.path.getsize(path) == size
+
+
 @pytest.fixture
 def market_dir(spark, data_dir):
     """One ticker over one week, small enough to work out by hand."""
@@ -123,6 +137,60 @@ def test_refresh_follows_each_delivery_and_ends_equal_to_a_rebuild(spark, market
     assert reported(spark, out_dir, "refresh")["loaded_through"] == "2024-06-01 00:00:00"
 
 
+def test_refresh_applies_rows_that_land_late_and_files_that_are_rewritten(spark, market_dir, out_dir):
+    def refreshed():
+        rows = dataset_refresh(spark, market_dir, out_dir)
+        assert_matches_sql(rows.where("outcome != 'deleted'").drop("outcome"), market_dir, TRAINING_DATASET)
+        return sorted((row.news_date.day, row.var_class, row.outcome) for row in rows.collect())
+
+    assert refreshed() == [(8, 1, "unchanged")]
+    # Both deliveries bear times from before the last refresh, and each touches a day that the other does not.
+    early = datetime(2024, 1, 4, 23)
+    land(market_dir, "articles", [(50 + n, "AAA", None, epoch(2024, 1, 4), f"late {n}", None, early) for n in range(4)])
+    land(market_dir, "daily_bars", [bar(20, 8, 90.0, datetime(2024, 1, 9))])
+    assert refreshed() == [(4, 0, "inserted"), (8, -1, "updated")]
+    rewrite_close(f"{market_dir}/daily_bars.parquet/part-001.parquet", 90.0, 96.0)
+    assert refreshed() == [(4, 0, "unchanged"), (8, 0, "updated")]
+
+
+def test_rewrite_of_the_same_size_redoes_the_stage_and_an_untouched_folder_does_not(spark, data_dir, out_dir):
+    fetched = datetime(2024, 1, 9)
+    land(data_dir, "universe_pages", [(1, "list", fetched, "<table><tr><th>Symbol<tr><td>AAA")])
+    land(data_dir, "news_responses", [(1, "AAA", fetched, f'[{{"datetime": {epoch(2024, 1, 4)}, "headline": "x"}}]')])
+    land(data_dir, "daily_bars", [bar(1, 3, 100.0), bar(2, 4, 110.0)])
+
+    def run():
+        dataset = end_to_end.raw_to_dataset(spark, data_dir, out_dir, min_articles=1)
+        return dataset.first().var_class, *(version_of(spark, out_dir, name) for name in ("news_csv", "dataset_csv"))
+
+    assert run() == run() == (1, 1, 1)
+    rewrite_close(f"{data_dir}/daily_bars.parquet/part-000.parquet", 110.0, 90.0)
+    assert run() == (-1, 1, 2)
+
+
+def test_one_run_exports_three_csv_files_and_encodes_the_last(spark, odd_dir, out_dir):
+    encoded = end_to_end.raw_to_encoded_splits(spark, odd_dir, out_dir, max_len=16, pad_id=0)
+    n_samples = assert_matches_sql(
+        encoded.selectExpr(*encoded.columns[:5], "label - 1 AS var_class"), odd_dir, DATASET_FROM_REPLIES
+    )
+    news, enriched, dataset = (exported(spark, out_dir, f"{name}_csv") for name in ("news", "enriched", "dataset"))
+    in_order = sorted(stored(spark, out_dir, "news").collect())
+    assert news == ("Date,Ticker,Title", [[str(row.news_date), row.ticker, row.title] for row in in_order])
+    assert [fields[:3] for fields in enriched[1]] == news[1] and len(dataset[1]) == n_samples
+
+    tokenizer = Tokenizer.from_file(default_vocabulary().removeprefix("file://"))
+    assert all(row.input_ids == (tokenizer.encode(row.titles).ids + [0] * 16)[:16] for row in encoded.collect())
+    report = reported(spark, out_dir, "split")
+    sizes = list(map(sum, zip(*split_sizes([each["n"] for each in report["classes"].values()]), strict=True)))
+    assert [stored(spark, out_dir, f"encoded_{name}").count() for name in SPLIT_NAMES] == sizes
+    assert [report[name] for name in SPLIT_NAMES] == sizes
+
+
+def test_feeds_training_set_is_split_and_encoded_on_its_own(spark, market_dir, empty_dir):
+    assert_rows(split_and_encode(spark, market_dir).select("titles", "label", "split_name"), [(MONDAY_TEXT, 2, "test")])
+    assert split_and_encode(spark, empty_dir).isEmpty()
+
+
 def test_backfill_skips_finished_dates_and_rebuilds_only_the_given_ones(spark, market_dir, out_dir):
     dates = ["2024-01-09", "2024-01-10"]
     assert_rows(dataset_backfill(spark, market_dir, out_dir, dates).select("as_of"), [(date(2024, 1, 10),)])
