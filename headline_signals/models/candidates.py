@@ -1,7 +1,7 @@
 """The classifiers that compete in a training run. MLlib fits each of them across the cluster."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import (
@@ -17,28 +17,44 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 
 from headline_signals.functions.labels import LABELS
-from headline_signals.models.features import COMMON_FEATURES, FEATURES
-
-# An epoch is this many L-BFGS steps, each over all training rows.
-STEPS_PER_EPOCH = 4
-WEIGHT_PENALTY = 0.01
-HIDDEN_UNITS = 16
+from headline_signals.models.features import DENSE_FEATURES, FEATURES, N_DENSE_FEATURES
 
 Classifier = ProbabilisticClassificationModel
 
 
+@dataclass(frozen=True)
+class Fit:
+    """A fitted classifier, the solver steps that it took, and whether they ended before their limit did."""
+
+    model: Classifier
+    n_steps: int = 1
+    converged: bool = True
+
+
 @dataclass(frozen=True)
 class Candidate:
-    """A kind of classifier: how to train it further, and how to load a saved one.
+    """A kind of classifier with its training ``settings``: how to train it further, and how to load a saved one.
 
-    ``train`` takes the prepared training rows, the model so far if there is one, a number of epochs and the seed.
-    A candidate that is not ``iterative`` is complete after one epoch.
+    An epoch is ``steps_per_epoch`` L-BFGS steps over all training rows. A candidate without that setting is complete
+    after one pass.
     """
 
     name: str
-    train: Callable[[DataFrame, Classifier | None, int, int], Classifier]
+    train: Callable[..., Fit]
     load: Callable[[str], Classifier]
-    iterative: bool = True
+    settings: Mapping[str, float]
+
+    @property
+    def iterative(self) -> bool:
+        return "steps_per_epoch" in self.settings
+
+    def settings_text(self) -> str:
+        """The settings as ``candidate_named`` reads them."""
+        return ",".join(f"{name}={value}" for name, value in self.settings.items())
+
+    def fit(self, rows: DataFrame, previous: Classifier | None, epochs: int, seed: int) -> Fit:
+        """Train on prepared rows for some epochs, going on from the model so far if there is one."""
+        return self.train(rows, previous, epochs, seed, **self.settings)
 
 
 def continue_from(estimator: LogisticRegression, previous: LogisticRegressionModel | None) -> LogisticRegression:
@@ -48,54 +64,76 @@ def continue_from(estimator: LogisticRegression, previous: LogisticRegressionMod
     return estimator
 
 
-def _naive_bayes(train: DataFrame, previous: Classifier | None, epochs: int, seed: int) -> Classifier:
-    return NaiveBayes(featuresCol=FEATURES).fit(train)
+def _naive_bayes(train: DataFrame, previous: Classifier | None, epochs: int, seed: int, smoothing: float) -> Fit:
+    return Fit(NaiveBayes(featuresCol=FEATURES, smoothing=smoothing).fit(train))
 
 
-def _logistic_regression(train: DataFrame, previous: Classifier | None, epochs: int, seed: int) -> Classifier:
+def _logistic_regression(
+    train: DataFrame, previous: Classifier | None, epochs: int, seed: int, steps_per_epoch: int, penalty: float
+) -> Fit:
+    limit = epochs * steps_per_epoch
     estimator = LogisticRegression(
-        featuresCol=FEATURES,
-        family="multinomial",
-        maxIter=epochs * STEPS_PER_EPOCH,
-        regParam=WEIGHT_PENALTY,
-        standardization=False,
+        featuresCol=FEATURES, family="multinomial", maxIter=limit, regParam=penalty, standardization=False
     )
-    return continue_from(estimator, previous).fit(train)
+    model = continue_from(estimator, previous).fit(train)
+    n_steps = model.summary.totalIterations
+    return Fit(model, n_steps, n_steps < limit)
 
 
-def _initial_weights(n_inputs: int, seed: int) -> np.ndarray:
+def _initial_weights(hidden_units: int, seed: int) -> np.ndarray:
     """Small input weights under large, centred output weights. MLlib's own start stalls for many steps."""
     generator = np.random.default_rng(seed)
-    inputs = generator.normal(0.0, 0.01, n_inputs * HIDDEN_UNITS)
-    outputs = generator.normal(0.0, 1.0, (HIDDEN_UNITS, len(LABELS)))
+    inputs = generator.normal(0.0, 0.01, N_DENSE_FEATURES * hidden_units)
+    outputs = generator.normal(0.0, 1.0, (hidden_units, len(LABELS)))
     outputs -= outputs.mean(axis=0)
-    return np.concatenate([inputs, np.zeros(HIDDEN_UNITS), outputs.ravel(), np.zeros(len(LABELS))])
-
-
-def _perceptron(train: DataFrame, previous: Classifier | None, epochs: int, seed: int) -> Classifier:
-    n_inputs = previous.numFeatures if previous else train.select(COMMON_FEATURES).first()[0].size
-    return MultilayerPerceptronClassifier(
-        featuresCol=COMMON_FEATURES,
-        layers=[n_inputs, HIDDEN_UNITS, len(LABELS)],
-        maxIter=epochs * STEPS_PER_EPOCH,
-        initialWeights=previous.weights if previous else Vectors.dense(_initial_weights(n_inputs, seed)),
+    return np.concatenate([inputs, np.zeros(hidden_units), outputs.ravel(), np.zeros(len(LABELS))])
+
+
+def _perceptron(
+    train: DataFrame, previous: Classifier | None, epochs: int, seed: int, steps_per_epoch: int, hidden_units: int
+) -> Fit:
+    limit = epochs * steps_per_epoch
+    model = MultilayerPerceptronClassifier(
+        featuresCol=DENSE_FEATURES,
+        layers=[N_DENSE_FEATURES, hidden_units, len(LABELS)],
+        maxIter=limit,
+        initialWeights=previous.weights if previous else Vectors.dense(_initial_weights(hidden_units, seed)),
     ).fit(train)
+    n_steps = model.summary().totalIterations
+    return Fit(model, n_steps, n_steps < limit)
 
 
 CANDIDATES = {
     candidate.name: candidate
     for candidate in (
-        Candidate("logistic_regression", _logistic_regression, LogisticRegressionModel.load),
-        Candidate("naive_bayes", _naive_bayes, NaiveBayesModel.load, iterative=False),
-        Candidate("multilayer_perceptron", _perceptron, MultilayerPerceptronClassificationModel.load),
+        Candidate(
+            "logistic_regression",
+            _logistic_regression,
+            LogisticRegressionModel.load,
+            {"steps_per_epoch": 4, "penalty": 0.01},
+        ),
+        Candidate("naive_bayes", _naive_bayes, NaiveBayesModel.load, {"smoothing": 1.0}),
+        Candidate(
+            "multilayer_perceptron",
+            _perceptron,
+            MultilayerPerceptronClassificationModel.load,
+            {"steps_per_epoch": 4, "hidden_units": 8},
+        ),
     )
 }
 CANDIDATE_NAMES = tuple(CANDIDATES)
 DEFAULT_CANDIDATE = "logistic_regression"
 
 
-def candidate_named(name: str) -> Candidate:
-    """Look up a candidate, naming the choices if there is no such one."""
+def candidate_named(text: str) -> Candidate:
+    """Look up a candidate, with any settings after its name: ``logistic_regression:steps_per_epoch=9,penalty=0.1``."""
+    name, _, changes = text.partition(":")
     if name not in CANDIDATES:
         raise ValueError(f"unknown candidate {name!r}; choose from {', '.join(CANDIDATES)}")
-    return CANDIDATES[name]
+    settings = dict(CANDIDATES[name].settings)
+    for change in filter(None, changes.split(",")):
+        setting, _, value = change.partition("=")
+        if setting not in settings:
+            raise ValueError(f"{name} has no setting {setting!r}; choose from {', '.join(settings)}")
+        settings[setting] = type(settings[setting])(value)
+    return replace(CANDIDATES[name], settings=settings)

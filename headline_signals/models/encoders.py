@@ -96,7 +96,7 @@ class EncoderFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable)
         return dataset.withColumn(FEATURES, array_to_vector(embedding))
 
 
-def encoder_preparation(folder: str, train: DataFrame, max_len: int) -> PipelineModel:
+def encoder_preparation(folder: str, max_len: int) -> PipelineModel:
     """The text preparation of a frozen encoder. It learns nothing from the training texts."""
     stage = EncoderFeatures()
     stage.set(stage.folder, folder)

@@ -1,7 +1,9 @@
 """Text preparation for the MLlib classifiers, as pipeline stages that are saved with the model."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorSlicer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,51 +11,61 @@ from pyspark.sql import functions as F
 from headline_signals.functions.labels import LABELS
 from headline_signals.functions.text import WORD_PATTERN
 
-# These two bound the size of a model, and so of everything that training broadcasts or gathers.
-VOCABULARY_SIZE = 2**18
-COMMON_WORDS = 256
+# Words are hashed into so many features. That bounds the size of a model, and leaves out no word.
+N_FEATURES = 2**16
+N_DENSE_FEATURES = 2**11
 
 FEATURES = "features"
-COMMON_FEATURES = "common_features"
+DENSE_FEATURES = "dense_features"
 
 _LEAST_FITTING_TASKS = 4
-_LEAST_ROWS_PER_TASK = 10_000
+_ROWS_PER_TASK = 50_000
 
 
 def blank_samples(spark: SparkSession) -> DataFrame:
-    """One empty text per class, to add to a training set.
-
-    They act as a prior of one sample each, and let MLlib see three classes even if the data lacks one.
-    """
+    """One empty text per class."""
     labels = spark.range(0, len(LABELS), numPartitions=1)
     return labels.select(F.col("id").cast("int").alias("label"), F.lit("").alias("titles"))
 
 
-def fit_text_preparation(train: DataFrame, max_len: int) -> PipelineModel:
-    """Learn a vocabulary from the first ``max_len`` words of the training texts.
+def text_preparation(max_len: int) -> PipelineModel:
+    """Turn ``titles`` into two vectors that mark its first ``max_len`` words. It learns nothing from any text.
 
-    The result turns ``titles`` into two vectors that mark the words present: a sparse one over the vocabulary,
-    and a short one over its most common words, for learners that hold their input dense. Presence works better
-    than counts, as every headline of a day repeats the company's name. Each text also has the empty word, so
-    the vocabulary is never empty.
+    Every word is in both: a wide one, and a narrow one for learners that hold their input dense. Presence works
+    better than counts, as every headline of a day repeats the company's name.
     """
     leading_words = f"slice(regexp_extract_all(lower(titles), r'{WORD_PATTERN}', 0), 1, {int(max_len)})"
-    tokenizer = SQLTransformer(statement=f"SELECT *, array_prepend({leading_words}, '') AS words FROM __THIS__")
-    texts = train.select("titles").union(blank_samples(train.sparkSession).select("titles"))
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol=FEATURES, vocabSize=VOCABULARY_SIZE, minDF=len(LABELS), binary=True
-    ).fit(tokenizer.transform(texts))
-    common = list(range(min(COMMON_WORDS, len(vectorizer.vocabulary))))
-    slicer = VectorSlicer(inputCol=FEATURES, outputCol=COMMON_FEATURES, indices=common)
-    return PipelineModel([tokenizer, vectorizer, slicer])
+    tokenizer = SQLTransformer(statement=f"SELECT *, {leading_words} AS words FROM __THIS__")
+    widths = {FEATURES: N_FEATURES, DENSE_FEATURES: N_DENSE_FEATURES}
+    hashers = [HashingTF(inputCol="words", outputCol=name, numFeatures=n, binary=True) for name, n in widths.items()]
+    return PipelineModel([tokenizer, *hashers])
 
 
 def vectorize(preparation: PipelineModel, texts: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` columns and the vectors that a text preparation makes, without the texts."""
     prepared = preparation.transform(texts)
-    return prepared.select(*kept, *(field.name for field in prepared.schema if isinstance(field.dataType, VectorUDT)))
+    return prepared.select(*kept, *_vector_columns(prepared))
+
+
+def _vector_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, VectorUDT)]
 
 
 def for_fitting(vectors: DataFrame, n_rows: int) -> DataFrame:
-    """Merge partitions that are too small to be worth a task in each of a solver's many passes."""
-    return vectors.coalesce(max(_LEAST_FITTING_TASKS, n_rows // _LEAST_ROWS_PER_TASK))
+    """Deal labels and vectors into tasks of a good size, by their content alone.
+
+    MLlib's perceptron averages over blocks of rows, so its weights would otherwise depend on the cluster's layout.
+    """
+    rows = vectors.select("label", *_vector_columns(vectors))
+    drawn = rows.withColumn("draw", F.xxhash64("label", FEATURES))
+    n_tasks = max(_LEAST_FITTING_TASKS, n_rows // _ROWS_PER_TASK)
+    return drawn.repartition(n_tasks, "draw").sortWithinPartitions("draw").drop("draw")
+
+
+def training_vectors(preparation: PipelineModel, vectors: DataFrame, label_counts: Sequence[int]) -> DataFrame:
+    """The rows to fit on. MLlib's naive Bayes knows only the labels it sees, so an absent one gets an empty text."""
+    absent = [label for label in LABELS if not label_counts[label]]
+    if absent:
+        blanks = vectorize(preparation, blank_samples(vectors.sparkSession).where(F.col("label").isin(absent)), "label")
+        vectors = vectors.select(*blanks.columns).union(blanks)
+    return for_fitting(vectors, sum(label_counts))

@@ -1,5 +1,8 @@
 """Complete models, from text to class, and scoring with them."""
 
+import logging
+from typing import Any
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -7,11 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headline_signals.defaults import EPOCHS, MAX_LEN, SEED
-from headline_signals.functions.labels import CLASSES, per_class
-from headline_signals.models.candidates import Candidate, Classifier
-from headline_signals.models.features import blank_samples, fit_text_preparation, for_fitting, vectorize
+from headline_signals.functions.labels import CLASSES, LABELS, per_class
+from headline_signals.models.candidates import Candidate, Classifier, Fit, candidate_named
+from headline_signals.models.features import text_preparation, training_vectors, vectorize
+from headline_signals.sources.outputs import Output, Version, count_by
 from headline_signals.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def complete_model(preparation: PipelineModel, classifier: Classifier) -> PipelineModel:
     """Text preparation, classifier and the mapping from labels back to classes, to be saved and loaded as one."""
@@ -19,14 +25,35 @@ def complete_model(preparation: PipelineModel, classifier: Classifier) -> Pipeli
     return PipelineModel([*preparation.stages, classifier, mapping])
 
 
+def fit_and_report(candidate: Candidate, rows: DataFrame, epochs: int, seed: int) -> Fit:
+    """Fit prepared rows in one go, and warn if the limit on steps is what ended the fit."""
+    fit = candidate.fit(rows, None, epochs, seed)
+    level, ending = (logging.INFO, "converged") if fit.converged else (logging.WARNING, "stopped before converging")
+    logger.log(level, "%s:%s %s after %d steps", candidate.name, candidate.settings_text(), ending, fit.n_steps)
+    return fit
+
+
 def fit_model(
     train: DataFrame, candidate: Candidate, max_len: int = MAX_LEN, epochs: int = EPOCHS, seed: int = SEED
 ) -> PipelineModel:
-    """Fit vocabulary and classifier on ``titles`` and ``label`` of all given rows, without validation."""
-    preparation = fit_text_preparation(train, max_len)
-    texts = train.select("label", "titles").unionByName(blank_samples(train.sparkSession))
-    vectors = materialize(vectorize(preparation, texts, "label"))
-    return complete_model(preparation, candidate.train(for_fitting(vectors, vectors.count()), None, epochs, seed))
+    """Fit a classifier on ``titles`` and ``label`` of all given rows, without validation."""
+    preparation = text_preparation(max_len)
+    vectors = materialize(vectorize(preparation, train, "label"))
+    counts = count_by(vectors, "label")
+    rows = training_vectors(preparation, vectors, [counts.get(label, 0) for label in LABELS])
+    return complete_model(preparation, fit_and_report(candidate, rows, epochs, seed).model)
+
+
+def stored_model(output: Output, samples: DataFrame, candidate: str, source: Any) -> Version:
+    """The model of all given samples in ``output``, which is fitted anew only if their ``source`` has changed."""
+    learner = candidate_named(candidate)
+    note = {"model_name": learner.name, "settings": learner.settings_text(), "max_len": MAX_LEN}
+    inputs = {"source": source, **note}
+    version = output.made_from(inputs)
+    if version is None:
+        last_day = samples.agg(F.max("news_date")).first()[0]
+        version = output.publish(fit_model(samples, learner).save, inputs=inputs, trained_through=last_day, **note)
+    return version
 
 
 def score(model: PipelineModel, texts: DataFrame) -> DataFrame:

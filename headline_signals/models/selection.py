@@ -1,6 +1,7 @@
 """Training several candidates on one split, choosing the best, and reporting on all of them."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -50,13 +51,13 @@ class Contender:
 
 def entries_of(run: TrainingRun, names: Sequence[str]) -> list[Entry]:
     """One entry for each named candidate, all on the same prepared samples."""
-    return [Entry(name, run, candidate_named(name)) for name in names]
+    return [Entry(candidate.name, run, candidate) for candidate in map(candidate_named, names)]
 
 
 def _compete(entry: Entry, epochs: int) -> Contender:
     history = entry.run.train(entry.candidate, epochs)
     kept = best_epoch(history)
-    model = entry.candidate.load(kept.path)
+    model = entry.run.model_at(entry.candidate, kept)
     return Contender(entry, history, kept, model, entry.run.test_matrix(model))
 
 
@@ -68,10 +69,11 @@ def _publish(folder: JobFolder, contenders: Sequence[Contender], winner: Contend
     ]
     summary = results.withColumns({"val_f1": shown(F.col("val_f1")), "best": best_mark(F.col("is_best"))})
     name, run = winner.entry.name, winner.entry.run
+    note = {"model_name": name, "settings": winner.entry.candidate.settings_text(), "epoch": winner.kept.number}
     side_by_side(
         folder.spark,
         [
-            partial(run.keep, winner.model, folder.output("model"), model_name=name, epoch=winner.kept.number),
+            partial(run.keep, winner.model, folder.output("model"), **note),
             partial(folder.save, "history", table_of(folder.spark, curves, _HISTORY).coalesce(1)),
             partial(folder.save, "test_reports", class_report(results, ["model_name"])),
             partial(folder.save, "confusion_matrices", matrix_cells(results, ["model_name"])),
@@ -89,7 +91,10 @@ def select_model(folder: JobFolder, entries: Sequence[Entry], epochs: int) -> tu
     """
     if not entries or len({entry.name for entry in entries}) < len(entries):
         raise ValueError("name at least one candidate, and none twice")
-    contenders = side_by_side(folder.spark, [partial(_compete, entry, epochs) for entry in entries])
+    with ExitStack() as caches:
+        for run in {entry.run for entry in entries}:
+            caches.enter_context(run.cached())
+        contenders = side_by_side(folder.spark, [partial(_compete, entry, epochs) for entry in entries])
     winner = max(contenders, key=lambda contender: contender.kept.val_f1 or 0.0)
     rows = [(order, *contender.figures(), contender is winner) for order, contender in enumerate(contenders, start=1)]
     results = table_of(folder.spark, rows, _RESULTS).coalesce(1)

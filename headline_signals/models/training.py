@@ -1,8 +1,10 @@
 """A restartable training run: one split, several candidates, a checkpoint after every epoch."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.ml import PipelineModel
@@ -10,14 +12,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headline_signals.concurrency import side_by_side
 from headline_signals.defaults import MAX_LEN, SEED, TEST_RATIO, VAL_RATIO
 from headline_signals.functions import confusion
 from headline_signals.functions.labels import CLASS_NAMES
 from headline_signals.models.candidates import Candidate, Classifier
-from headline_signals.models.features import blank_samples, fit_text_preparation, for_fitting, vectorize
+from headline_signals.models.features import N_DENSE_FEATURES, N_FEATURES, text_preparation, training_vectors, vectorize
 from headline_signals.models.scoring import complete_model
 from headline_signals.operators.samples import count_by_split, with_split
 from headline_signals.sources.outputs import JobFolder, Output, Version
+from headline_signals.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
@@ -69,72 +73,78 @@ class TrainingRun:
         key: Sequence[str],
         protocol: Protocol,
         source: Any,
-        fit_preparation: Callable[[DataFrame, int], PipelineModel] = fit_text_preparation,
+        preparation: Callable[[int], PipelineModel] = text_preparation,
     ):
         self.folder = folder
         self.protocol = protocol
-        split, preparation = folder.output("split"), folder.output("text_preparation")
-        inputs = {"source": source, **asdict(protocol)}
+        self.preparation = preparation(protocol.max_len)
+        split = folder.output("split")
+        inputs = {"source": source, "features": [N_FEATURES, N_DENSE_FEATURES], **asdict(protocol)}
         self._split = split.made_from(inputs)
-        if self._split:
-            self.preparation = PipelineModel.load(preparation.folder(self._split.note["text_preparation"]))
-        else:
+        if self._split is None:
             dealt = with_split(samples, key, protocol.val_ratio, protocol.test_ratio, protocol.seed)
-            self.preparation = fit_preparation(dealt.where(_in_split("train")), protocol.max_len)
-            saved = preparation.publish(self.preparation.save)
-            vectors = vectorize(self.preparation, dealt, *key, "label", "split_name")
-            self._split = split.save(vectors, inputs=inputs, text_preparation=saved.number)
+            kept = dict.fromkeys([*key, "news_date", "label", "split_name"])
+            self._split = split.save(vectorize(self.preparation, dealt, *kept), inputs=inputs)
         self.vectors = split.read(self._split)
-        self.sizes = self._report_sizes()
-
-    def _report_sizes(self) -> dict[str, int]:
         counts = count_by_split(self.vectors)
-        sizes = {name: sum(by_label) for name, by_label in counts.items()}
+        self.sizes = {name: sum(by_label) for name, by_label in counts.items()}
         classes = {name: sum(by_label[label] for by_label in counts.values()) for label, name in enumerate(CLASS_NAMES)}
-        self.folder.report("split", samples=sum(sizes.values()), classes=classes, **sizes)
-        return sizes
+        folder.report("split", samples=sum(self.sizes.values()), classes=classes, **self.sizes)
+        self.train_rows = training_vectors(self.preparation, self.vectors.where(_in_split("train")), counts["train"])
+        self._held_out = self.vectors.where(~_in_split("train")).select(*self.train_rows.columns, "split_name")
+        self._fitted: dict[str, Classifier] = {}
+
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Hold the vectors in memory for all the fits and evaluations within."""
+        with cached(self.train_rows), cached(self._held_out):
+            yield
 
     def train(self, candidate: Candidate, epochs: int) -> list[Epoch]:
-        """Train up to the given epoch, going on after the last one that has a checkpoint."""
+        """Train up to the given epoch, going on after the last one that has a checkpoint with these settings."""
         if epochs < 1:
             raise ValueError("training needs at least one epoch")
-        blanks = vectorize(self.preparation, blank_samples(self.folder.spark), "label")
-        rows = self.vectors.where(_in_split("train")).select(*blanks.columns).union(blanks)
-        rows = for_fitting(rows, self.sizes["train"])
-
         history: list[Epoch] = []
-        model = None
-        inputs = {"split": self._split.uid}
+        inputs = {"split": self._split.uid, "settings": candidate.settings}
         for number in range(1, (epochs if candidate.iterative else 1) + 1):
             checkpoint = self.folder.output(f"checkpoints/{candidate.name}/epoch_{number}")
             version = checkpoint.made_from(inputs)
-            if version:
-                model = None
-            else:
-                if history and model is None:
-                    model = candidate.load(history[-1].path)
-                model = candidate.train(rows, model, 1, self.protocol.seed)
-                version = checkpoint.publish(model.save, inputs=inputs, metrics=self._validate(model))
+            if version is None:
+                previous = self.model_at(candidate, history[-1]) if history else None
+                fit = candidate.fit(self.train_rows, previous, 1, self.protocol.seed)
+                draft = checkpoint.next_number()
+                save = partial(fit.model.save, checkpoint.folder(draft))
+                metrics, _ = side_by_side(self.folder.spark, [partial(self.validate, fit.model), save])
+                ending = {"n_steps": fit.n_steps, "converged": fit.converged}
+                version = checkpoint.finish(draft, inputs=inputs, metrics=metrics, **ending)
+                self._fitted[version.path] = fit.model
             epoch = Epoch(number, version.path, **version.note["metrics"])
             logger.info("%s, epoch %d: loss %s, val F1 %s", candidate.name, number, epoch.train_loss, epoch.val_f1)
             history.append(epoch)
         return history
 
-    def _validate(self, model: Classifier) -> dict[str, Any]:
+    def model_at(self, candidate: Candidate, epoch: Epoch) -> Classifier:
+        """The classifier as it was after an epoch; from its checkpoint unless this run has fitted it."""
+        return self._fitted.get(epoch.path) or candidate.load(epoch.path)
+
+    def validate(self, model: Classifier) -> dict[str, Any]:
         """Training loss and validation quality, from one pass that leaves the test rows unread."""
         likelihood = vector_to_array(F.col("probability"))[F.col("label")]
         loss = -F.log(F.greatest(likelihood, F.lit(_LEAST_PROBABILITY)))
         matrix = confusion.count_matrix("label", "prediction", "split_name = 'val'")
-        figures = model.transform(self.vectors.where(~_in_split("test"))).agg(
+        rows = self.train_rows.withColumn("split_name", F.lit("train")).union(self._held_out.where(_in_split("val")))
+        figures = model.transform(rows).agg(
             F.avg(F.when(_in_split("train"), loss)).alias("train_loss"), matrix.alias("val_matrix")
         )
         return figures.withColumn("val_f1", confusion.macro_f1("val_matrix")).first().asDict()
 
     def test_matrix(self, model: Classifier) -> list[int]:
         """A model's confusion matrix on the test split."""
-        scored = model.transform(self.vectors.where(_in_split("test")))
+        scored = model.transform(self._held_out.where(_in_split("test")))
         return scored.agg(confusion.count_matrix("label", "prediction")).first()[0]
 
     def keep(self, model: Classifier, output: Output, **note: Any) -> Version:
         """Publish a classifier ready to load: complete with its text preparation and label mapping."""
-        return output.publish(complete_model(self.preparation, model).save, max_len=self.protocol.max_len, **note)
+        last_day = self.vectors.where(_in_split("train")).agg(F.max("news_date")).first()[0]
+        save = complete_model(self.preparation, model).save
+        return output.publish(save, max_len=self.protocol.max_len, trained_through=last_day, **note)

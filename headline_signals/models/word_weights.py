@@ -2,79 +2,84 @@
 
 The objective is the mean cross-entropy plus ``penalty`` times the sum of squared weights, without intercept.
 
-At weight zero, a word's partial derivatives cannot exceed the share of samples that have the word. A word that
-is rarer than the tolerance has therefore converged where it starts, and keeps the weight zero. Of the other
-words there are at most ``max_len / tolerance``, for any amount of data, which bounds the model that MLlib holds.
+The weights are a table, so the vocabulary may be of any size, and a round of gradient descent on all of them is two
+joins. Common words would make that slow, as they pull on each other. MLlib's L-BFGS therefore first solves for a
+bounded number of the commonest, and the rounds start from there. If those are all words, no step is left to take.
 """
 
 import math
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headline_signals.defaults import MAX_LEN
 from headline_signals.functions.labels import LABELS, per_class
+from headline_signals.functions.logits import total
 from headline_signals.functions.text import words
-from headline_signals.models.candidates import continue_from
-from headline_signals.models.features import blank_samples, for_fitting
+from headline_signals.models.features import FEATURES, blank_samples, for_fitting
 from headline_signals.operators.keywords import MIN_WORD_SAMPLES
-from headline_signals.sources.scratch import materialize
+from headline_signals.sources.lookups import join_by_frequency
+from headline_signals.sources.scratch import Passes, materialize
 from headline_signals.sources.tables import table_of
 
 PENALTY = 0.005
 GRADIENT_TOLERANCE = 1e-4
+SOLVER_WORDS = 2**16
+MAX_ROUNDS = 500
 
-_WEIGHTS = per_class("w")
-# MLlib stops on the change of the loss, not on the gradient. Each of these is tried until the gradient is small.
-_LOSS_TOLERANCES = (1e-5, 1e-8, 1e-12)
-_MAX_STEPS = 2000
+_WEIGHTS, _GRADIENTS, _STEPPED = per_class("w"), per_class("g"), per_class("stepped")
+_SOLVER_STEPS, _SOLVER_TOLERANCE = 2000, 1e-9
 
 
 @dataclass(frozen=True)
 class Convergence:
-    """How a fit ended."""
-
-    iterations: int = 0
-    max_gradient: float = 0.0
-    converged: bool = True
-
-
-def _max_gradient(model: LogisticRegressionModel, vectors: DataFrame, n_samples: int, penalty: float) -> float:
-    """The largest partial derivative of the objective, from one distributed pass."""
-    scored = model.transform(vectors).withColumn("p", vector_to_array(F.col("probability")))
-    # Row weights must be positive, so each error is raised by 2 and twice the plain sum is taken off again.
-    errors = [F.col("p")[label] - (F.col("label") == label).cast("double") + 2 for label in LABELS]
-    sums = [Summarizer.sum(F.col("features"), weight) for weight in [*errors, F.lit(1.0)]]
-    *raised, plain = scored.agg(*sums).first()
-    data_term = np.array([each.toArray() - 2 * plain.toArray() for each in raised]) / n_samples
-    return float(np.abs(data_term + 2 * penalty * model.coefficientMatrix.toArray()).max())
-
-
-def _minimise(vectors: DataFrame, n_samples: int, penalty: float, tolerance: float) -> tuple[np.ndarray, Convergence]:
-    # The blank rows add nothing to the gradient, but MLlib counts them in its mean.
-    reg_param = 2 * penalty * n_samples / (n_samples + len(LABELS))
-    model, iterations = None, 0
-    for loss_tolerance in _LOSS_TOLERANCES:
-        estimator = LogisticRegression(
-            family="multinomial",
-            fitIntercept=False,
-            standardization=False,
-            regParam=reg_param,
-            tol=loss_tolerance,
-            maxIter=_MAX_STEPS,
-        )
-        model = continue_from(estimator, model).fit(vectors)
-        iterations += model.summary.totalIterations
-        gradient = _max_gradient(model, vectors, n_samples, penalty)
-        if gradient <= tolerance:
-            break
-    return model.coefficientMatrix.toArray().T, Convergence(iterations, gradient, gradient <= tolerance)
+    """How a fit ended: the solver's ``iterations``, the ``rounds`` on the table after them, and the gradient left."""
+
+    iterations: int
+    rounds: int
+    max_gradient: float
+    converged: bool
+
+
+def _solve(bags: DataFrame, vocabulary: list[str], n_samples: int, penalty: float) -> tuple[list[tuple], int]:
+    """The best weights if there were no other words, and the solver's number of steps."""
+    if not vocabulary:
+        return [], 0
+    # Empty rows keep MLlib from dropping an absent class, or a word that is in every sample. They add nothing to the
+    # gradient, but count in MLlib's mean, which the penalty makes up for.
+    blanks = blank_samples(bags.sparkSession).select("label", words(F.col("titles")).alias("words"))
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol=FEATURES)
+    model = LogisticRegression(
+        family="multinomial",
+        fitIntercept=False,
+        standardization=False,
+        regParam=2 * penalty * n_samples / (n_samples + len(LABELS)),
+        tol=_SOLVER_TOLERANCE,
+        maxIter=_SOLVER_STEPS,
+    ).fit(for_fitting(vectorizer.transform(bags.select("label", "words").union(blanks)), n_samples))
+    return list(zip(vocabulary, *model.coefficientMatrix.toArray().tolist())), model.summary.totalIterations
+
+
+def _with_gradients(weights: DataFrame, bags: DataFrame, n_samples: int, penalty: float) -> DataFrame:
+    occurrences = bags.select("sample_id", F.explode("words").alias("word"))
+    weighted = join_by_frequency(occurrences, weights.select("word", "n_samples", *_WEIGHTS), ["word"], "n_samples")
+    scores = weighted.groupBy("sample_id").agg(*(F.sum(name).alias(name) for name in _WEIGHTS))
+    odds = [F.exp(F.col(name) - F.greatest(*_WEIGHTS)) for name in _WEIGHTS]
+    errors = {_GRADIENTS[label]: odds[label] / total(odds) - (F.col("label") == label).cast("int") for label in LABELS}
+    blamed = bags.join(scores, "sample_id").withColumns(errors).select(F.explode("words").alias("word"), *_GRADIENTS)
+    summed = blamed.groupBy("word").agg(*(F.sum(name).alias(name) for name in _GRADIENTS))
+    gradients = {g: F.col(g) / n_samples + 2 * penalty * F.col(w) for g, w in zip(_GRADIENTS, _WEIGHTS)}
+    return weights.join(summed, "word").withColumns(gradients)
+
+
+def _step(weights: DataFrame, momentum: float) -> DataFrame:
+    """One step of Nesterov's method, in which each word goes as far as the bound on its curvature allows."""
+    stepped = [F.col(w) - F.col(g) / F.col("curvature") for w, g in zip(_WEIGHTS, _GRADIENTS)]
+    ahead = [new + momentum * (new - F.col(old)) for new, old in zip(stepped, _STEPPED)]
+    return weights.withColumns(dict(zip([*_STEPPED, *_WEIGHTS], stepped + ahead))).drop(*_GRADIENTS)
 
 
 def fit_word_weights(
@@ -83,26 +88,34 @@ def fit_word_weights(
     min_samples: int = MIN_WORD_SAMPLES,
     penalty: float = PENALTY,
     tolerance: float = GRADIENT_TOLERANCE,
+    solver_words: int = SOLVER_WORDS,
+    max_rounds: int = MAX_ROUNDS,
 ) -> tuple[DataFrame, Convergence]:
     """The weights of every word that is among the first ``max_len`` of at least ``min_samples`` samples."""
-    spark = samples.sparkSession
-    n_samples = samples.count()
-    # Blank rows also keep MLlib from dropping a word that is in every sample as a constant.
-    texts = samples.select("label", "titles").unionByName(blank_samples(spark))
-    bags = materialize(texts.select("label", F.array_distinct(words(F.col("titles"), max_len)).alias("words")))
-
-    least_fitted = max(min_samples, math.floor(tolerance * n_samples), 1)
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol="features", minDF=least_fitted, vocabSize=max_len * n_samples // least_fitted + 1
-    ).fit(bags)
-    vocabulary = vectorizer.vocabulary
-    rows, convergence = [], Convergence()
-    if vocabulary:
-        vectors = for_fitting(vectorizer.transform(bags), n_samples)
-        weights, convergence = _minimise(vectors, n_samples, penalty, tolerance)
-        rows = [(word, *values) for word, values in zip(vocabulary, weights.tolist(), strict=True)]
-
-    fitted = table_of(spark, rows, ", ".join(["word string", *(f"{name} double" for name in _WEIGHTS)]))
-    frequencies = bags.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n_samples"))
-    listed = frequencies.where(F.col("n_samples") >= min_samples)
-    return listed.join(fitted, "word", "left").fillna(0.0, _WEIGHTS), convergence
+    features = F.array_distinct(words(F.col("titles"), max_len)).alias("words")
+    bags = materialize(samples.select("sample_id", "label", features))
+    n_samples = max(bags.count(), 1)
+    # Half the words that a word meets, summed over its samples, bound the curvature of the loss (Böhning, 1992).
+    curvature = (F.sum("n_words") / (2 * n_samples) + 2 * penalty).alias("curvature")
+    occurrences = bags.select(F.size("words").alias("n_words"), F.explode("words").alias("word"))
+    counted = occurrences.groupBy("word").agg(F.count("*").alias("n_samples"), curvature)
+    listed = materialize(counted.where(F.col("n_samples") >= min_samples))
+    n_words, steepest = listed.agg(F.count("*"), F.max("curvature")).first()
+
+    commonest = listed.orderBy(F.desc("n_samples"), "word").limit(solver_words).toArrow()["word"].to_pylist()
+    solved, iterations = _solve(bags, commonest, n_samples, penalty)
+    start = table_of(samples.sparkSession, solved, ", ".join(["word string", *(f"{name} double" for name in _WEIGHTS)]))
+    weights = listed.join(F.broadcast(start), "word", "left").fillna(0.0, _WEIGHTS)
+    weights = weights.withColumns(dict(zip(_STEPPED, map(F.col, _WEIGHTS))))
+
+    passes = Passes()
+    for rounds in range(max_rounds + 1):
+        weights = passes.store(_with_gradients(weights, bags, n_samples, penalty))
+        gradient = weights.agg(F.max(F.greatest(*map(F.abs, _GRADIENTS)))).first()[0] or 0.0
+        # A rare word's gradient is small from the start. It gets its step all the same.
+        converged = gradient <= tolerance and (rounds > 0 or n_words == len(commonest))
+        if converged or rounds == max_rounds:
+            break
+        conditioning = math.sqrt(2 * penalty / steepest)
+        weights = _step(weights, min(rounds / (rounds + 3), (1 - conditioning) / (1 + conditioning)))
+    return weights.select("word", "n_samples", *_WEIGHTS), Convergence(iterations, rounds, gradient, converged)

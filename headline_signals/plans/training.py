@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from headline_signals.defaults import ARTICLE_THRESHOLDS, EPOCHS, MAX_LEN, MIN_ARTICLES, SEED, TEST_RATIO, VAL_RATIO
 from headline_signals.functions.labels import class_of, per_class
 from headline_signals.functions.text import words
-from headline_signals.models import tuning, word_counts
+from headline_signals.models import strength, tuning, word_counts
 from headline_signals.models.candidates import CANDIDATE_NAMES, DEFAULT_CANDIDATE, candidate_named
 from headline_signals.models.encoders import BATCH_SIZE, classify_with_encoder, encoder_preparation
-from headline_signals.models.scoring import fit_model, score
+from headline_signals.models.scoring import fit_model, score, stored_model
 from headline_signals.models.selection import Entry, entries_of, select_model
 from headline_signals.models.training import Protocol, TrainingRun, best_epoch
 from headline_signals.models.word_weights import fit_word_weights
@@ -52,6 +52,7 @@ def train_and_select_model(
     the winning ``model``, ``test_reports``, ``confusion_matrices`` and ``model_summary_csv``. A restart goes on
     after the last finished epoch.
 
+    Training settings may follow a candidate's name, as in ``logistic_regression:steps_per_epoch=20,penalty=0.1``.
     Each folder in ``encoders`` adds a candidate: a regression on the embeddings of that pre-trained transformer.
     """
     if dataset_csv:
@@ -72,6 +73,24 @@ def train_and_select_model(
     return results
 
 
+def training_strength_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trials: Sequence[str] = strength.TRIALS,
+    epochs: int = EPOCHS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Find how hard to train each candidate: try settings, report steps and convergence, and keep the best ``model``.
+
+    A trial is a candidate with settings, written as ``train_and_select_model`` takes it. Stores the ``trials``.
+    """
+    folder = JobFolder(spark, out_dir, "training_strength_tuning")
+    source = fingerprint(spark, table_path(data_dir, "labelled_days"))
+    run = TrainingRun(folder, archive_samples(spark, data_dir), SAMPLE_KEY, Protocol(seed=seed), source)
+    return folder.save("trials", strength.compare_strengths(run, trials, epochs))
+
+
 def classifier_epoch_history(
     spark: SparkSession,
     data_dir: str,
@@ -87,9 +106,10 @@ def classifier_epoch_history(
     source = fingerprint(spark, table_path(data_dir, "labelled_days"))
     run = TrainingRun(folder, archive_samples(spark, data_dir), SAMPLE_KEY, Protocol(), source)
     learner = candidate_named(candidate)
-    history = run.train(learner, epochs)
+    with run.cached():
+        history = run.train(learner, epochs)
     kept = best_epoch(history)
-    run.keep(learner.load(kept.path), folder.output("model"), model_name=learner.name, epoch=kept.number)
+    run.keep(run.model_at(learner, kept), folder.output("model"), model_name=learner.name, epoch=kept.number)
     rows = [
         (epoch.number, run.sizes["train"], run.sizes["val"], epoch.train_loss, epoch.val_f1, epoch is kept)
         for epoch in history
@@ -113,12 +133,8 @@ def model_version(folder: JobFolder, data_dir: str, model_dir: str | None) -> Ve
     spark = folder.spark
     if model_dir:
         return Output(spark, model_dir).current()
-    output, archive = folder.output("model"), fingerprint(spark, table_path(data_dir, "labelled_days"))
-    version = output.made_from(archive)
-    if version is None:
-        model = fit_model(archive_samples(spark, data_dir), candidate_named(DEFAULT_CANDIDATE))
-        version = output.publish(model.save, model_name=DEFAULT_CANDIDATE, max_len=MAX_LEN, inputs=archive)
-    return version
+    archive = fingerprint(spark, table_path(data_dir, "labelled_days"))
+    return stored_model(folder.output("model"), archive_samples(spark, data_dir), DEFAULT_CANDIDATE, archive)
 
 
 def score_new_ticker_days(

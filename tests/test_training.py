@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
-from headline_signals.models.candidates import CANDIDATES
+from headline_signals.models.candidates import CANDIDATES, candidate_named
 from headline_signals.models.scoring import score
 from headline_signals.models.training import Epoch, best_epoch
 from headline_signals.models.word_weights import fit_word_weights
@@ -61,6 +61,52 @@ def test_selection_learns_reports_and_keeps_a_model_that_gives_the_reported_scor
     assert sum(row.n for row in stored(spark, out_dir, "confusion_matrices").collect()) == 3 * sum(expected_sizes[1:])
 
 
+def test_every_candidate_learns_from_rare_words_alone(spark, data_dir):
+    generator = random.Random(2)
+
+    def text(at):
+        return " ".join([*(f"common{n}" for n in generator.sample(range(300), 12)), f"rare{at % 45}"])
+
+    days = [(at, date(2023, 1, 2), "AAA", text(at), at % 3 - 1) for at in range(2250)]
+    commonest = Counter(word for day in days for word in day[3].split()).most_common(256)
+    assert all(word.startswith("common") for word, _ in commonest)
+    rows = training.train_and_select_model(spark, land(data_dir, "labelled_days", days)).collect()
+    assert min(row.test_f1 for row in rows) > 0.9
+
+
+def test_selection_does_not_depend_on_the_partitioning(spark, medium_dir, data_dir, configure):
+    days = pq.read_table(f"{medium_dir}/labelled_days.parquet")
+    for part in np.array_split(np.random.default_rng(1).permutation(days.num_rows), 19):
+        land(data_dir, "labelled_days", days.take(part))
+    expected = training.train_and_select_model(spark, medium_dir, epochs=1).collect()
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxPartitionBytes": "64k"})
+    assert_rows(training.train_and_select_model(spark, data_dir, epochs=1), expected)
+
+
+def test_strength_tuning_tells_how_each_fit_ended_and_keeps_the_best(spark, medium_dir, out_dir, caplog):
+    trials = [
+        "logistic_regression:steps_per_epoch=1",
+        "naive_bayes",
+        "logistic_regression:steps_per_epoch=50,penalty=0.1",
+    ]
+    rows = training.training_strength_tuning(spark, medium_dir, out_dir, trials).collect()
+    assert [(*row[:2], row.converged) for row in rows] == [(1, 1, False), (1, 2, True), (2, 1, True)]
+    assert (rows[0].n_steps, rows[2].n_steps) == (3, 1) and 3 < rows[1].n_steps < 150
+    assert caplog.text.count("stopped before converging") == 1
+    best = max(rows, key=lambda row: row.val_f1)
+    assert [row for row in rows if row.is_best] == [row for row in rows if row.test_f1 is not None] == [best]
+    assert best.test_f1 > 0.5 and Output(spark, f"{out_dir}/model").current().note["settings"] == best.settings
+
+
+def test_changed_settings_are_trained_anew_and_unknown_ones_refused(spark, data_dir, out_dir):
+    land(data_dir, "labelled_days", plain_days(30))
+    for smoothing in (1, 1, 2):
+        training.classifier_epoch_history(spark, data_dir, out_dir, f"naive_bayes:smoothing={smoothing}")
+    assert [version_of(spark, out_dir, name) for name in ("split", "checkpoints/naive_bayes/epoch_1")] == [1, 2]
+    with pytest.raises(ValueError, match="no setting 'penalty'"):
+        candidate_named("naive_bayes:penalty=1")
+
+
 def test_stopped_training_resumes_after_its_last_epoch(spark, medium_dir, out_dir, monkeypatch):
     unbroken = training.classifier_epoch_history(spark, medium_dir).collect()
     assert unbroken[2].train_loss < unbroken[0].train_loss
@@ -68,10 +114,10 @@ def test_stopped_training_resumes_after_its_last_epoch(spark, medium_dir, out_di
 
     regression = CANDIDATES["logistic_regression"]
 
-    def first_epoch_only(rows, previous, epochs, seed):
+    def first_epoch_only(rows, previous, epochs, seed, **settings):
         if previous is not None:
             raise RuntimeError("the cluster went away")
-        return regression.train(rows, previous, epochs, seed)
+        return regression.train(rows, previous, epochs, seed, **settings)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setitem(CANDIDATES, regression.name, replace(regression, train=first_epoch_only))
@@ -141,11 +187,23 @@ def max_gradient(word_weights, data_dir):
     return np.abs(features.T @ errors / len(samples) + 0.01 * weights).max()
 
 
-def test_words_rarer_than_the_tolerance_have_converged_at_zero(spark, medium_dir):
-    weights, convergence = fit_word_weights(archive_samples(spark, medium_dir), tolerance=0.01)
+def test_words_beyond_the_solver_are_fitted_on_the_table(spark, data_dir):
+    days = [(*day[:3], f"{day[3]} rare{day[0] % 12}", day[4]) for day in plain_days(72)]
+    samples = archive_samples(spark, land(data_dir, "labelled_days", days))
+    weights, convergence = fit_word_weights(samples, tolerance=1e-3, solver_words=4)
     rows = weights.collect()
-    assert {row.w_up == 0 for row in rows} == {True, False}
-    assert convergence.converged and max_gradient(rows, medium_dir) <= 0.01
+    assert convergence.converged and convergence.rounds > 1
+    assert max_gradient(rows, data_dir) == pytest.approx(convergence.max_gradient) and convergence.max_gradient <= 1e-3
+
+
+@pytest.mark.parametrize("solver_words", [1, 2])
+def test_word_in_five_of_sixty_thousand_samples_is_fitted(spark, solver_words):
+    text = "if(id < 15 AND id % 3 = 2, 'stock soars', 'stock') AS titles"
+    samples = spark.range(60_000).selectExpr("id AS sample_id", "int(id % 3) AS label", text)
+    weights, convergence = fit_word_weights(samples, solver_words=solver_words)
+    best = 5 / 60_000 / 0.01 / 3
+    assert convergence.converged
+    assert weights.where("word = 'soars'").first()[2:] == pytest.approx((-best, -best, 2 * best), rel=0.02)
 
 
 def test_word_weights_leave_no_gradient(spark, small_dir, data_dir, out_dir):
