@@ -3,13 +3,14 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
 from headline_signals.jobs import JOBS
 
+ABOUT = "Relate news headlines to price moves."
 PREVIEW_ROWS = 20
 
 
@@ -24,11 +25,11 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     return {**option, "default": parameter.default, "help": "default: %(default)s"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS, about: str = ABOUT) -> argparse.ArgumentParser:
     """The parser of all subcommands. Their help is the jobs' own documentation."""
-    parser = argparse.ArgumentParser(prog="headline-signals", description="Relate news headlines to price moves.")
+    parser = argparse.ArgumentParser(prog="headline-signals", description=about)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "'")
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -38,14 +39,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, about: str = ABOUT) -> None:
     """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs, about).parse_args(argv))
     name, result_path = arguments.pop("job"), arguments.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("headline_signals").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"headline-signals {name}").getOrCreate()
-    result = JOBS[name](spark, **arguments)
+    result = jobs[name](spark, **arguments)
     if result_path:
         result.write.parquet(result_path)
     else:

@@ -10,6 +10,7 @@ from headline_signals.plans import (
     news,
     prices,
     samples,
+    serving,
     studies,
     training,
 )
@@ -63,10 +64,12 @@ _JOBS = (
     samples.class_distribution,
     samples.stratified_split,
     samples.token_encoding,
+    samples.split_and_encode,
     samples.token_truncation_profile,
     samples.class_keywords,
     samples.approx_frequent_phrases,
     training.train_and_select_model,
+    training.training_strength_tuning,
     training.classifier_epoch_history,
     training.classifier_predictions,
     training.score_new_ticker_days,
@@ -76,6 +79,10 @@ _JOBS = (
     training.walk_forward_evaluation,
     training.token_budget_tuning,
     training.min_articles_tuning,
+    serving.headline_influence,
+    serving.backtest_calls,
+    serving.feed_wording_drift,
+    serving.retrain_and_promote,
     evaluation.argmax_predictions,
     evaluation.training_history,
     evaluation.best_checkpoints,
@@ -90,6 +97,7 @@ _JOBS = (
     evaluation.bootstrap_macro_f1,
     evaluation.temperature_calibration,
     end_to_end.raw_to_dataset,
+    end_to_end.raw_to_encoded_splits,
     end_to_end.raw_to_best_model,
     stream_news.stream_feed_news,
     stream_news.stream_response_ingest,

@@ -10,6 +10,7 @@ from headline_signals.plans import (
     news_sql,
     prices_sql,
     samples_sql,
+    serving_sql,
     studies_sql,
     training_sql,
 )
@@ -57,6 +58,7 @@ STATEMENTS = {
     "class_distribution": samples_sql.CLASS_DISTRIBUTION,
     "class_keywords": samples_sql.CLASS_KEYWORDS,
     "naive_bayes_baseline": training_sql.NAIVE_BAYES_PREDICTIONS,
+    "feed_wording_drift": serving_sql.WORDING_DRIFT,
     "argmax_predictions": evaluation_sql.ARGMAX_PREDICTIONS,
     "training_history": evaluation_sql.TRAINING_HISTORY,
     "best_checkpoints": evaluation_sql.BEST_CHECKPOINTS,
