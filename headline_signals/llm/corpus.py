@@ -59,4 +59,5 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
         return docs
     packed = join_ids(docs, repeated, "left_semi").select(F.struct("*").alias("row"))
     rank = F.row_number().over(Window.partitionBy("row.doc_id").orderBy(F.desc("row.text")))
-    return join_ids(docs, repeated, "left_anti").union(packed.withColumn("rank", rank).where("rank = 1").select("row.*"))
+    chosen = packed.withColumn("rank", rank).where("rank = 1").select("row.*")
+    return join_ids(docs, repeated, "left_anti").union(chosen)

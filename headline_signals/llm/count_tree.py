@@ -33,7 +33,7 @@ def _packing_order(points: np.ndarray, members: np.ndarray) -> np.ndarray:
 
 
 class CountTree:
-    """A packed R-tree of some ``members`` of the points. A node has its box's upper corner and its smallest set size."""
+    """A packed R-tree of some ``members`` of the points. A node has its upper corner and its smallest set size."""
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray, members: np.ndarray):
         self._members = _packing_order(np.column_stack((points, sizes.astype(np.int32))), members)
@@ -70,7 +70,7 @@ class Tile:
         return sums(own.take(np.searchsorted(own, theirs), mode="clip") == theirs, self._sizes[others])
 
     def links(self, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each left set that has verified partners of another label, with them and the overlaps. No pair comes twice."""
+        """Each left set with verified partners of another label, with them and the overlaps. No pair comes twice."""
         if not (self._is_left.any() and self._is_right.any()):
             return
         points = count_vectors(self._tokens, self._sizes)

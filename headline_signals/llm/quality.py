@@ -94,8 +94,9 @@ def _in_half(docs: DataFrame, flipped: int) -> DataFrame:
 
 def _median_by_language(rows: DataFrame, value: Column, name: str) -> DataFrame:
     """The median to three decimals, copies counting once. It comes from a histogram, so no task gathers the rows."""
-    histogram = rows.select("lang", value.alias("value")).distinct().groupBy("lang", F.round("value", 3).alias("value"))
-    return broadcast_if_small(histogram.count().groupBy("lang").agg(F.expr("percentile(value, 0.5, count)").alias(name)))
+    values = rows.select("lang", value.alias("value")).distinct()
+    histogram = values.groupBy("lang", F.round("value", 3).alias("value")).count()
+    return broadcast_if_small(histogram.groupBy("lang").agg(F.percentile("value", 0.5, F.col("count")).alias(name)))
 
 
 def _with_bands(scored: DataFrame, deviations: float) -> DataFrame:

@@ -23,8 +23,8 @@ WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all(translate(text, {_LOWER_CASE}), {_WORD}) AS words FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i + 1:i + 4], ' ') FOR i IN range(greatest(len(words) - 3, 1))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i + 1:i + 4], ' ') FOR i IN range(greatest(len(words) - 3, 1))]) AS shingle
     FROM texts WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
@@ -61,8 +61,8 @@ WITH texts AS (
     FROM documents
 ),
 windows AS (
-    SELECT doc_id, unnest([{{'place': i, 'run': array_to_string(words[i + 1:i + 5], ' ')}} FOR i IN range(len(words) - 4)],
-                          recursive := true)
+    SELECT doc_id, unnest(range(len(words) - 4)) AS place,
+           unnest([array_to_string(words[i + 1:i + 5], ' ') FOR i IN range(len(words) - 4)]) AS run
     FROM texts
 ),
 covered AS (

@@ -37,12 +37,13 @@ def test_escaping_leaves_no_control_string_and_is_reversible(text):
 
 
 def test_odd_turns_are_read_back_unchanged_and_in_order(spark):
-    said = [("assistant" if n % 2 else "user", text) for n, text in enumerate([*ODD_TEXTS, *CONTROL_STRINGS, "\\", "<"])]
+    texts = [*ODD_TEXTS, *CONTROL_STRINGS, "\\", "<"]
+    said = [(role, text) for text in texts for role in ("user", "assistant")]
     said += [("<|content|>\n", "|>"), ("assistant", prose(0, 30_000))]
-    tied = [(2, None, "user", "last"), (2, 1, "user", "b"), (2, 1, "user", "a"), (2, 1, "user", "a"), (2, -5, None, "z")]
+    tied = [(2, None, "user", "A"), (2, 1, "user", "b"), (2, 1, "user", "a"), (2, 1, "user", "a"), (2, -5, None, "z")]
     rows = [*((1, n, *turn) for n, turn in enumerate(said)), *tied, (None, 0, "assistant", "stray")]
     digests = chat_digests(with_clashing_columns(table_of(spark, rows[::-1], PLAIN_TURNS)))
-    in_order = [(None, "z"), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
+    in_order = [(None, "z"), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "A")]
     expected = [digest(1, said), digest(2, in_order), digest(None, [("assistant", "stray")])]
     assert_rows(digests.select(digests.columns[:5]), expected)
     assert chat_digests(table_of(spark, [], PLAIN_TURNS)).isEmpty()

@@ -97,7 +97,8 @@ def test_group_of_near_copies_is_connected_without_comparing_all_pairs(monkeypat
         return overlaps(tile, probe, others)
 
     monkeypatch.setattr(Tile, "_overlaps", counted)
-    tile = Tile(np.concatenate([np.delete(tokens, n) for n in range(300)]), np.full(300, 299), everywhere, everywhere, 90)
+    near_copies = np.concatenate([np.delete(tokens, n) for n in range(300)])
+    tile = Tile(near_copies, np.full(300, 299), everywhere, everywhere, 90)
     assert not tile.connect(np.arange(300)).any() and len(compared) == 299
 
 

@@ -32,7 +32,8 @@ def test_word_that_insults_only_one_group_needs_the_pairwise_factors(spark):
     # Made up for the test: each word is an insult to one group and harmless to the other.
     generator = random.Random(2)
     cases = [(generator.randrange(2), generator.randrange(2)) for _ in range(500)]
-    texts = [f"{['gnomes', 'elves'][group]} {prose(n, 4)} {['tiny', 'lanky'][word]}" for n, (group, word) in enumerate(cases)]
+    groups, words = ["gnomes", "elves"], ["tiny", "lanky"]
+    texts = [f"{groups[group]} {prose(n, 4)} {words[word]}" for n, (group, word) in enumerate(cases)]
     docs, truth = documents(spark, enumerate(texts)), [int(group == word) for group, word in cases]
 
     def accuracy(n_factors):
