@@ -9,7 +9,7 @@ from headline_signals.llm.corpus import is_held_out, read_corpus_table
 from headline_signals.llm.factorization import Machine
 from headline_signals.llm.jaccard import JaccardJoin
 from headline_signals.llm.language_id import fit_languages, identify_languages
-from headline_signals.llm.packing import cut_pieces, place_pieces
+from headline_signals.llm.packing import cut_pieces, pack_sequences, place_pieces
 from headline_signals.llm.quality import judge_quality
 from headline_signals.llm.sharding import assign_shards
 from headline_signals.llm.tokenizing import vocabulary_path
@@ -46,10 +46,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_held_out(score_toxicity(docs, toxicity_model(spark, data_dir)))
 
 
+def _formatted(conversations: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    turns = conversations.withColumn("parts", text_parts(F.col("text")))
+    return format_conversations(turns, vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
+
+
+def chat_texts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every conversation as training text, with its loss mask and number of tokens."""
+    return _formatted(read_corpus_table(spark, data_dir, "conversations"), tokenizer_dir)
+
+
 def chat_digests(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format plain-text conversations, and digest the turns and the loss mask that can be read back from the result."""
-    turns = conversations.withColumn("parts", text_parts(F.col("text")))
-    return read_back(format_conversations(turns, vocabulary_path(BYTE_VOCABULARY, tokenizer_dir)))
+    return read_back(_formatted(conversations, tokenizer_dir))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
@@ -93,6 +102,12 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_manifest(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as packed sequences of token ids."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return pack_sequences(docs, vocabulary_path(WORD_VOCABULARY, tokenizer_dir))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's verdict under ``URL_RULES``. A page that no rule fits is allowed."""
     rules = table_of(spark, URL_RULES, "host string, path string, action string")

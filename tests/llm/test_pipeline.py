@@ -4,7 +4,9 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tests.helpers import land
+from headline_signals.cli import main
+from headline_signals.llm.__main__ import JOBS
+from tests.helpers import assert_rows, duck, land
 from tests.llm.helpers import documents, prose
 
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
@@ -34,3 +36,9 @@ def test_corpus_of_which_nothing_is_left_gives_no_pieces(spark, data_dir, rows):
     land(data_dir, "documents", documents(spark, rows).toArrow())
     land(data_dir, "labels", LABELS.empty_table())
     assert corpus_pipeline.run(spark, data_dir).isEmpty()
+
+
+def test_single_job_runs_from_the_command_line(spark, small_dir, out_dir):
+    main(["chat_texts", "--data-dir", small_dir, "--result", out_dir], JOBS)
+    conversations = duck(small_dir, "SELECT DISTINCT conv_id FROM conversations").fetchall()
+    assert_rows(spark.read.parquet(out_dir).select("conv_id"), conversations)
