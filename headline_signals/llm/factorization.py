@@ -1,26 +1,29 @@
 """A second-order factorization machine (Rendle, 2010) over sets of hashed terms.
 
-The logit of a set of n terms is a bias, plus each term's weight, plus the inner products of the factors of all pairs
-of its terms, over n. The weights are not scaled, so that a telling word counts as much in a long text as in a short
-one. The pairs are, because their number grows with the square of the length.
+The logit of a set is a bias, plus each term's weight, plus the inner products of the factors of all pairs of terms.
+Nothing is scaled by the set's size, so a telling word or pair counts as much in a long text as in a short one. That
+works because nearly all weights and factors are exactly 0: a long text has millions of pairs that tell nothing.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-from headline_signals.llm.batches import offsets_of, ranges, sums
+from headline_signals.llm.batches import offsets_of, owners, ranges, sums
 
 N_FACTORS = 4
-STEPS = 300
+STEPS = 240
 BATCH_ROWS = 384
 
-# Step sizes, and the lasso penalties per training set. These keep the many terms that tell nothing at exactly 0.
+# Step sizes, and the lasso penalties per training set.
 _WEIGHT_RATE, _FACTOR_RATE = 0.3, 0.3
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 1.0, 0.5
+_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.5, 1.0
 _START_SCALE = 0.1
-# A factor is learned for terms that are in at least so many rows.
-_FACTOR_SUPPORT = 8
+# All pairs among so many of the commonest terms and so many of the most telling ones are tested for an interaction.
+_TESTED_TERMS = 512
+# The standard score beyond which not one of that many pairs is expected by chance.
+_SIGNIFICANT = 5.0
+_TELLING_WEIGHT = 1.0
 
 
 class Machine(NamedTuple):
@@ -34,20 +37,14 @@ class Machine(NamedTuple):
         """The logit of each of some adjoining sets. Pairs take linear time: half of a squared sum less the squares."""
         factors = self.factors.take(terms, axis=1)
         pairs = (sums(factors, sizes, np.float64) ** 2 - sums(factors**2, sizes, np.float64)).sum(axis=0) / 2
-        return self.bias + sums(self.weights[terms], sizes, np.float64) + pairs / np.maximum(sizes, 1)
+        return self.bias + sums(self.weights[terms], sizes, np.float64) + pairs
 
     def probabilities(self, terms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh(self.logits(terms, sizes) / 2)
 
 
-def _evidence(positive: np.ndarray, total: np.ndarray, prior: float) -> np.ndarray:
-    """How far each term's share of positive rows is from the prior, in log odds that rare terms cannot move far.
-
-    It scales the term's steps and divides its penalty, as in the adaptive lasso.
-    """
-    pseudo_rows = 1 / min(prior, 1 - prior)
-    share = (positive + pseudo_rows * prior) / (total + pseudo_rows)
-    return (np.log(share / (1 - share)) - np.log(prior / (1 - prior))) ** 2 / 2
+def _log_odds(share: np.ndarray | float) -> np.ndarray | float:
+    return np.log(share / (1 - share))
 
 
 def _proximal_step(values: np.ndarray, gradients: np.ndarray, rates: np.ndarray, penalties: np.ndarray) -> np.ndarray:
@@ -57,6 +54,76 @@ def _proximal_step(values: np.ndarray, gradients: np.ndarray, rates: np.ndarray,
     return moved * np.maximum(0, 1 - rates * penalties / np.maximum(norms, 1e-12))
 
 
+class _TrainingSet:
+    """Adjoining sets of terms, with a label each."""
+
+    def __init__(self, terms: np.ndarray, sizes: np.ndarray, labels: np.ndarray, n_terms: int):
+        self._terms, self._sizes, self._labels, self._starts = terms, sizes, labels, offsets_of(sizes)
+        self._prior = (labels.sum() + 0.1) / (len(labels) + 1)
+        self._support = np.bincount(terms, minlength=n_terms)
+        # How far a term's share of positive rows is from the prior, in log odds that a rare term cannot move far. That
+        # scales the steps of its weight and divides its penalty, as in the adaptive lasso.
+        positive, pseudo_rows = terms[labels.repeat(sizes)], 1 / min(self._prior, 1 - self._prior)
+        shares = (np.bincount(positive, minlength=n_terms) + pseudo_rows * self._prior) / (self._support + pseudo_rows)
+        self._evidence = (_log_odds(shares) - _log_odds(self._prior)) ** 2 / 2 + 1e-6
+
+    def _batch(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return self._terms[ranges(self._starts[rows], self._sizes[rows])], self._sizes[rows], self._labels[rows]
+
+    def descend(self, is_paired: np.ndarray, n_factors: int, steps: int, seed: int) -> Machine:
+        """Minimise the penalised logistic loss by proximal AdaGrad on random batches, with factors for some terms."""
+        n_rows, n_terms, random = len(self._sizes), len(self._support), np.random.default_rng(seed)
+        bias, weights = _log_odds(self._prior), np.zeros(n_terms, np.float32)
+        factors, slots = np.zeros((n_factors, n_terms), np.float32), np.zeros(n_terms, np.int64)
+        factors[:, is_paired] = random.normal(0, _START_SCALE, (n_factors, is_paired.sum()))
+        bias_history, weight_history, factor_history = 1.0, np.full(n_terms, 0.1), np.full(n_terms, 0.1)
+        for _ in range(steps):
+            batch, lengths, labels = self._batch(random.choice(n_rows, min(BATCH_ROWS, n_rows), replace=False))
+            seen, times = np.unique(batch, return_counts=True)
+            slots[seen] = np.arange(len(seen))
+            batch, share, evidence = slots[batch], times / self._support[seen], self._evidence[seen]
+            local = Machine(bias, weights[seen], factors.take(seen, axis=1))
+            errors = local.probabilities(batch, lengths) - labels
+
+            bias_history += errors.sum() ** 2
+            bias -= _WEIGHT_RATE * errors.sum() / np.sqrt(bias_history)
+
+            gradients = np.bincount(batch, errors.repeat(lengths), len(seen))
+            weight_history[seen] += gradients**2
+            rates = _WEIGHT_RATE * evidence / np.sqrt(weight_history[seen])
+            weights[seen] = _proximal_step(local.weights[None], gradients, rates, _WEIGHT_PENALTY * share / evidence)[0]
+
+            has_factor = is_paired[seen]
+            batch, lengths, paired = batch[has_factor[batch]], sums(has_factor[batch], lengths), seen[has_factor]
+            own = local.factors.take(batch, axis=1)
+            pulls = (sums(own, lengths, np.float64).repeat(lengths, axis=1) - own) * errors.repeat(lengths)
+            gradients = np.zeros((n_factors, len(paired)))
+            np.add.at(gradients.T, np.searchsorted(paired, seen[batch]), pulls.T)
+            factor_history[paired] += (gradients**2).sum(axis=0)
+            rates, penalties = _FACTOR_RATE / np.sqrt(factor_history[paired]), _FACTOR_PENALTY * share[has_factor]
+            factors[:, paired] = _proximal_step(factors[:, paired], gradients, rates, penalties)
+        return Machine(float(bias), weights, factors)
+
+    def interacting_terms(self, additive: Machine) -> np.ndarray:
+        """The terms of the pairs on whose rows an additive model errs in one direction, beyond chance."""
+        rankings = self._support, self._support * self._evidence
+        tested = np.union1d(*(np.argsort(-ranking, kind="stable")[:_TESTED_TERMS] for ranking in rankings))
+        columns = np.full(len(self._support), len(tested))
+        columns[tested] = np.arange(len(tested))
+        totals, squares = np.zeros((2, len(tested), len(tested)))
+        for rows in np.array_split(np.arange(len(self._sizes)), len(self._sizes) // (4 * BATCH_ROWS) + 1):
+            batch, lengths, labels = self._batch(rows)
+            present = np.zeros((len(rows), len(tested) + 1), np.float32)
+            present[owners(lengths), columns[batch]] = 1
+            errors = present[:, :-1] * (additive.probabilities(batch, lengths) - labels).astype(np.float32)[:, None]
+            totals += errors.T @ present[:, :-1]
+            squares += errors.T @ errors
+        # A term that errs on its own does so with every common term. A pair must say more than either of its terms.
+        scores = totals**2 / np.maximum(squares, 1e-12)
+        excess = scores - np.maximum.outer(scores.diagonal(), scores.diagonal())
+        return tested[(excess > _SIGNIFICANT**2).any(axis=0)]
+
+
 def fit_machine(
     terms: np.ndarray,
     sizes: np.ndarray,
@@ -66,45 +133,14 @@ def fit_machine(
     steps: int = STEPS,
     seed: int = 0,
 ) -> Machine:
-    """Minimise the penalised logistic loss by proximal AdaGrad on random batches. One class alone gives a constant."""
-    n_rows, random = len(sizes), np.random.default_rng(seed)
-    prior = (labels.sum() + 0.1) / (n_rows + 1)
-    bias, weights = float(np.log(prior / (1 - prior))), np.zeros(n_terms, np.float32)
-    factors = np.zeros((n_factors, n_terms), np.float32)
+    """Fit adjoining sets of terms to their boolean labels. One class alone gives a constant.
+
+    A short additive fit comes first. The terms that get a large weight in it, or that interact in what it leaves
+    unexplained, are those for which the full fit learns factors.
+    """
+    examples, is_paired = _TrainingSet(terms, sizes, labels, n_terms), np.zeros(n_terms, bool)
     if labels.all() or not labels.any():
-        return Machine(bias, weights, factors)
-
-    support = np.bincount(terms, minlength=n_terms)
-    evidence = _evidence(np.bincount(terms[labels.repeat(sizes)], minlength=n_terms), support, prior) + 1e-6
-    has_factor = support >= _FACTOR_SUPPORT
-    factors[:, has_factor] = random.normal(0, _START_SCALE, (n_factors, has_factor.sum()))
-    bias_history, weight_history, factor_history = 1.0, np.full(n_terms, 0.1), np.full(n_terms, 0.1)
-    starts, slots = offsets_of(sizes)[:-1], np.zeros(n_terms, np.int64)
-
-    for _ in range(steps):
-        rows = random.choice(n_rows, min(BATCH_ROWS, n_rows), replace=False)
-        lengths = sizes[rows]
-        batch = terms[ranges(starts[rows], lengths)]
-        seen, times = np.unique(batch, return_counts=True)
-        slots[seen] = np.arange(len(seen))
-        batch, share = slots[batch], times / support[seen]
-        local = Machine(bias, weights[seen], factors.take(seen, axis=1))
-        errors = local.probabilities(batch, lengths) - labels[rows]
-
-        bias_history += errors.sum() ** 2
-        bias -= _WEIGHT_RATE * errors.sum() / np.sqrt(bias_history)
-
-        gradients = np.bincount(batch, errors.repeat(lengths), len(seen))
-        weight_history[seen] += gradients**2
-        rates = _WEIGHT_RATE * evidence[seen] / np.sqrt(weight_history[seen])
-        penalties = _WEIGHT_PENALTY * share / evidence[seen]
-        weights[seen] = _proximal_step(local.weights[None], gradients, rates, penalties)[0]
-
-        scaled = errors / np.maximum(lengths, 1)
-        gradients = -local.factors * np.bincount(batch, scaled.repeat(lengths), len(seen))
-        for gradient, totals in zip(gradients, sums(local.factors.take(batch, axis=1), lengths, np.float64)):
-            gradient += np.bincount(batch, (scaled * totals).repeat(lengths), len(seen))
-        factor_history[seen] += (gradients**2).sum(axis=0)
-        rates = _FACTOR_RATE / np.sqrt(factor_history[seen])
-        factors[:, seen] = _proximal_step(local.factors, gradients, rates, _FACTOR_PENALTY * share)
-    return Machine(float(bias), weights, factors)
+        return examples.descend(is_paired, n_factors, 0, seed)
+    additive = examples.descend(is_paired, 0, steps // 4, seed)
+    is_paired[examples.interacting_terms(additive)] = True
+    return examples.descend(is_paired | (np.abs(additive.weights) > _TELLING_WEIGHT), n_factors, steps, seed)

@@ -56,9 +56,8 @@ def fit_toxicity(
     drawn = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows))
     labelled = docs.select("doc_id", "text").join(drawn, "doc_id")
     key = F.xxhash64("text", "toxic").alias("key")
-    examples = materialize(labelled.select(key, "toxic", terms(F.make_valid_utf8("text")).alias("terms")))
-    sample = bounded_sample(examples, "key", F.size("terms") + 1, max_terms).toArrow()
-    sample = sample.take(np.unique(sample["key"].to_numpy(), return_index=True)[1])
+    examples = labelled.select(key, "toxic", terms(F.make_valid_utf8("text")).alias("terms")).distinct()
+    sample = bounded_sample(materialize(examples), "key", F.size("terms") + 1, max_terms).toArrow().sort_by("key")
     return fit_machine(*from_lists(sample["terms"]), sample["toxic"].to_numpy(), 2**hash_bits, n_factors, steps)
 
 

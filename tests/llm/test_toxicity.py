@@ -33,7 +33,7 @@ def test_word_that_insults_only_one_group_needs_the_pairwise_factors(spark):
     generator = random.Random(2)
     cases = [(generator.randrange(2), generator.randrange(2)) for _ in range(500)]
     groups, words = ["gnomes", "elves"], ["tiny", "lanky"]
-    texts = [f"{groups[group]} {prose(n, 4)} {words[word]}" for n, (group, word) in enumerate(cases)]
+    texts = [f"{groups[group]} {prose(n, 60)} {words[word]}" for n, (group, word) in enumerate(cases)]
     docs, truth = documents(spark, enumerate(texts)), [int(group == word) for group, word in cases]
 
     def accuracy(n_factors):
