@@ -37,6 +37,8 @@ BROADCAST_BYTES = 2**27
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _ENTRY_BYTES = 12
 _WORDS_AT_ONCE = 2**17
+# A row costs far more than a lookup, so ids are joined with their pieces in runs of this many to a row.
+_RUN_IDS = 8
 
 
 def _word_key(word: Column) -> Column:
@@ -176,11 +178,16 @@ class BytePairCodec:
         A null list gives the empty text. Null and unknown ids spell nothing, and bytes that are no UTF-8 spell U+FFFD.
         """
         row = F.struct(F.lit(0).alias("ids"), *(encoded[name] for name in encoded.drop("ids", "text").columns))
-        tokens = encoded.select(row.alias("row"), "ids").select("row", F.posexplode_outer("ids").alias("position", "id"))
-        position = F.coalesce("position", F.lit(0))
+        ids = F.coalesce("ids", F.array().cast("array<int>"))
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(ids), F.lit(1)), F.lit(_RUN_IDS))
+        runs = F.transform(firsts, lambda first: F.slice(ids, first, _RUN_IDS)).alias("runs")
+        each_run = F.posexplode_outer("runs").alias("position", "run")
+        joined = encoded.select(row.alias("row"), runs).select("row", each_run)
         # The vocabulary file's size is checked, and bounds the table.
-        pieces = tokens.join(F.broadcast(self.piece_table()), "id", "left").select(
-            F.when(position == 0, F.col("row")).alias("row"), position.alias("position"), "piece"
-        )
+        table, places = F.broadcast(self.piece_table()), range(_RUN_IDS)
+        for at in places:
+            joined = joined.join(table.toDF(f"id_{at}", f"piece_{at}"), F.get("run", at) == F.col(f"id_{at}"), "left")
+        piece = F.concat(*(F.coalesce(f"piece_{at}", F.lit(b"")) for at in places)).alias("piece")
+        pieces = joined.select(F.when(F.col("position") == 0, F.col("row")).alias("row"), "position", piece)
         spelled = pieces.mapInArrow(_spell, pieces.select("row").schema.add("text", "string"))
         return spelled.select("row.*", "text").drop("ids")
