@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from headline_signals.llm.batches import offsets_of, owners, ranges, to_binaries
 from headline_signals.llm.corpus import one_row_per_id
-from headline_signals.llm.tokenizing import WordEncoder, broadcast_vocabulary, split_words
+from headline_signals.llm.tokenizing import WordEncoder, broadcast_vocabulary
 from headline_signals.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 4096
@@ -30,7 +30,7 @@ _NO_FIT = 2**30
 def _cut(definition: Broadcast, limit: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = WordEncoder(definition.value)
     for batch in batches:
-        for rows, ids, n_ids in encoder.encode_lists(batch["words"]):
+        for rows, ids, n_ids in encoder.encode_texts(batch["text"]):
             ids, n_pieces = np.insert(ids, offsets_of(n_ids)[1:], end_id), n_ids // limit + 1
             documents, pieces = owners(n_pieces), ranges(0, n_pieces)
             lengths = np.minimum(n_ids[documents] + 1 - pieces * limit, limit)
@@ -52,8 +52,8 @@ def cut_pieces(docs: DataFrame, vocabulary: str, limit: int = SEQUENCE_LENGTH, e
     integers. A null or empty text is the end id alone, and a repeated row gives its pieces again.
     """
     cut = partial(_cut, broadcast_vocabulary(docs.sparkSession, vocabulary), limit, end_id)
-    words = docs.select(F.col("doc_id").cast("bigint"), split_words(F.col("text")).alias("words"))
-    return words.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def sum_of_squares(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:

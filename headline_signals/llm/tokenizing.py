@@ -6,7 +6,9 @@ before white space, and between an ASCII letter and a full stop or comma.
 """
 
 import os
-from itertools import chain
+import unicodedata
+from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +16,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from headline_signals.llm.batches import from_binaries, list_lengths, offsets_of, slices, sums, to_binaries
+from headline_signals.llm.batches import from_binaries, offsets_of, sums, text_slices, to_binaries
+from headline_signals.llm.texts import LETTER, OTHER, Texts
 from headline_signals.sources.files import broadcast_file
 
 WORD_PATTERN = r"(?U)\s*+(?:[^\s.,]++(?<=[A-Za-z])|\S++)|\s++"
 MAX_VOCABULARY_BYTES = 2**28
 
-_WORDS_PER_CALL = 1024
-_WORDS_AT_ONCE = 2**17
+_WORDS_PER_CALL = 512
 # A made-up text, as words, on which a tokenizer must show that it cuts there.
 _PROBE = ("It's", " the", " end", ".", "  Of", " 12", " cafés", ",", "\n\nand", " \t(so)", " on", "...", " \n")
 
@@ -38,6 +40,25 @@ def split_words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), 0)
 
 
+def _cut_words(column: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of a batch of texts within a task, and their number per text."""
+    texts = Texts(column, after=b"")
+    before, here, classes = texts.data[:-1], texts.data[1:], texts.classes()[:-1]
+    is_ascii = before < 0x80
+    is_first = np.zeros(len(texts.data), bool)
+    is_first[1:] = ((here == ord(" ")) | (here == ord("\n"))) & ((classes != OTHER) | is_ascii & (before > ord(" ")))
+    is_first[1:] |= ((here == ord(".")) | (here == ord(","))) & (classes == LETTER) & is_ascii
+    is_first[texts.offsets[:-1][texts.lengths > 0]] = True
+    starts = np.flatnonzero(is_first)
+    words = to_binaries(texts.data, np.diff(starts, append=len(texts.data)))
+    return words.view(pa.string()), np.diff(np.searchsorted(starts, texts.offsets))
+
+
+def _is_plain(word: str) -> bool:
+    """Whether a word can follow any other such word in a text, and no normalizer shifts its characters."""
+    return word[0] in " \n" and not word[-1].isspace() and unicodedata.is_normalized("NFKC", word)
+
+
 class WordEncoder:
     """Encodes without added special tokens, truncation or padding. One that a text spells out gets its own id."""
 
@@ -50,29 +71,42 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
+    def _one_by_one(self, words: list[str], id_type: str) -> pa.BinaryArray:
+        ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return to_binaries(np.fromiter(chain.from_iterable(ids), id_type), np.fromiter(map(len, ids), int))
+
+    def _as_one_text(self, words: list[str], id_type: str) -> pa.BinaryArray:
+        """Much of a call's cost is per text. The tokens' offsets tell which word each belongs to."""
+        encoding = self.tokenizer.encode("".join(words), add_special_tokens=False)
+        numbers = np.searchsorted(list(accumulate(map(len, words))), [start for start, _ in encoding.offsets], "right")
+        return to_binaries(np.array(encoding.ids, id_type), np.bincount(numbers, minlength=len(words)))
+
     def encode(self, words: pa.Array, id_type: str = "<u4") -> pa.BinaryArray:
         """Each word's ids, as the bytes of integers of ``id_type``."""
         parts = [pa.array([], pa.binary())]
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(first, _WORDS_PER_CALL).to_pylist()
-            ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            parts.append(to_binaries(np.fromiter(chain.from_iterable(ids), id_type), np.fromiter(map(len, ids), int)))
+            some = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+            plain = np.fromiter(map(_is_plain, some), bool)
+            encoded = self._one_by_one(some[~plain].tolist(), id_type), self._as_one_text(some[plain].tolist(), id_type)
+            parts.append(pa.concat_arrays(encoded).take(plain.argsort(kind="stable").argsort()))
         return pa.concat_arrays(parts)
 
-    def encode_lists(self, word_lists: pa.ListArray):
-        """Yield slices of the rows with their ids and numbers of ids. Each distinct word is encoded once."""
-        words, n_words = word_lists.flatten().dictionary_encode(), list_lengths(word_lists)
-        encoded, firsts = self.encode(words.dictionary), offsets_of(n_words)
-        for rows in slices(n_words + 1, _WORDS_AT_ONCE):
-            ids, n_ids = from_binaries(encoded.take(words.indices[firsts[rows.start] : firsts[rows.stop]]), "<u4")
-            yield rows, ids, sums(n_ids, n_words[rows])
+    def encode_texts(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Yield runs of the texts with their ids and numbers of ids. Each distinct word is encoded once."""
+        runs = list(text_slices(texts))
+        word_runs, word_counts = zip(*(_cut_words(texts[rows]) for rows in runs))
+        words = pa.concat_arrays(word_runs).dictionary_encode()
+        encoded, firsts = self.encode(words.dictionary), offsets_of(list(map(len, word_runs)))
+        for rows, n_words, first in zip(runs, word_counts, firsts):
+            ids, n_ids = from_binaries(encoded.take(words.indices.slice(first, n_words.sum())), "<u4")
+            yield rows, ids, sums(n_ids, n_words)
 
     def cuts_between_words(self) -> bool:
         """Whether encoding words one by one gives the ids of the whole text."""
         added = self.tokenizer.get_added_tokens_decoder().values()
         if any(token.lstrip or token.rstrip or any(c.isspace() or c in ".," for c in token.content) for token in added):
             return False
-        whole, *words = self.encode(pa.array(["".join(_PROBE), *_PROBE])).to_pylist()
+        whole, *words = self._one_by_one(["".join(_PROBE), *_PROBE], "<u4").to_pylist()
         return whole == b"".join(words)
 
 
