@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from headline_signals.llm.batches import offsets_of, owners, ranges, to_binaries
 from headline_signals.llm.corpus import one_row_per_id
 from headline_signals.llm.tokenizing import WordEncoder, broadcast_vocabulary
+from headline_signals.sources.lookups import BROADCAST_ROWS
 from headline_signals.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 4096
@@ -101,16 +102,20 @@ def place_pieces(pieces: DataFrame, limit: int = SEQUENCE_LENGTH, pool_pieces: i
     return pooled.groupBy("pool").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
 
 
-def pack_sequences(docs: DataFrame, vocabulary: str, limit: int = SEQUENCE_LENGTH, end_id: int = END_ID) -> DataFrame:
-    """The sequences themselves: ``sequence_id``, its packed ``ids``, and the ``pieces`` that bound attention in it.
-
-    Only lengths go through the packing. An id counts once (``one_row_per_id``).
-    """
+def pack_pieces(docs: DataFrame, vocabulary: str, limit: int = SEQUENCE_LENGTH, end_id: int = END_ID) -> DataFrame:
+    """Every piece with its ids and its place. Only lengths go through the packing, and an id counts once."""
     pieces = materialize(cut_pieces(one_row_per_id(docs.select("doc_id", "text")), vocabulary, limit, end_id))
     key = F.struct("doc_id", "piece").alias("key")
     places = place_pieces(pieces.drop("ids"), limit).select(key, "sequence_id", "offset")
+    if pieces.count() <= BROADCAST_ROWS:
+        places = F.broadcast(places)
+    return pieces.select("*", key).join(places, "key").drop("key")
+
+
+def pack_sequences(docs: DataFrame, vocabulary: str, limit: int = SEQUENCE_LENGTH, end_id: int = END_ID) -> DataFrame:
+    """The sequences themselves: ``sequence_id``, its packed ``ids``, and the ``pieces`` that bound attention in it."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
-    sequences = pieces.select("*", key).join(places, "key").groupBy("sequence_id").agg(in_order.alias("pieces"))
+    sequences = pack_pieces(docs, vocabulary, limit, end_id).groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(
         "sequence_id",
         F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
