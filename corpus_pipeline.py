@@ -1,38 +1,56 @@
 """From raw documents to packed training sequences: quality rules, toxicity, near duplicates, packing.
 
+Every stage reads whole texts and gives no rows for no rows. The first three pass on all columns, whatever their names.
+Rows that share a ``doc_id``, null included, count as one document: the one with the greatest text.
+
 Run it as ``python corpus_pipeline.py DATA_DIR OUT_DIR``, or submit it to a cluster.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headline_signals.llm.corpus import read_corpus_table
 from headline_signals.llm.jaccard import drop_near_duplicates
+from headline_signals.llm.packing import pack_pieces
 from headline_signals.llm.quality import drop_low_quality
-from headline_signals.llm.queries import packing_manifest, toxicity_model
+from headline_signals.llm.queries import WORD_VOCABULARY, toxicity_model
+from headline_signals.llm.tokenizing import vocabulary_path
 from headline_signals.llm.toxicity import drop_toxic
 from headline_signals.sources.scratch import new_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves, or lie outside their language's perplexity band."""
+    """Drop documents that are too short, repeat themselves, or lie outside their language's perplexity band.
+
+    Null and empty texts are too short, and a null language is judged as a language of its own.
+    """
     return drop_low_quality(docs)
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a model of the labelled corpus calls toxic."""
+    """Drop documents that a model of the labelled corpus calls toxic.
+
+    Each row is judged on its own, a null text as an empty one. Without labels nothing is dropped.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose five-word shingles are 80% alike."""
+    """Keep the smallest id of each group of documents whose five-word shingles are at least 80% alike.
+
+    A document without words or without an id is in no group, and stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 4,096 tokens."""
-    return packing_manifest(docs)
+    """Tokenize the documents, and give each piece's ids a checksum and a place in a sequence of 4,096 tokens.
+
+    A null or empty text is its end token alone, and a text that is too long for one sequence is cut into pieces.
+    """
+    return pack_pieces(docs, vocabulary_path(WORD_VOCABULARY)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
