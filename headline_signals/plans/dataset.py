@@ -14,7 +14,7 @@ from headline_signals.operators.universe import list_tickers
 from headline_signals.plans.collection import parsed_pages
 from headline_signals.sources.csv_files import DATASET_CSV, ENRICHED_CSV, export_csv, read_csv
 from headline_signals.sources.outputs import JobFolder, Version
-from headline_signals.sources.scratch import materialize
+from headline_signals.sources.scratch import cached, materialize
 from headline_signals.sources.tables import read_table
 
 PREVIEW_ROWS = 5
@@ -54,11 +54,12 @@ def class_balance_by_threshold(
     """
     folder = JobFolder(spark, out_dir, "class_balance_by_threshold")
     if enriched_csv:
-        days = materialize(grouping.enriched_day_counts(read_csv(spark, enriched_csv, ENRICHED_CSV)))
+        days = grouping.enriched_day_counts(read_csv(spark, enriched_csv, ENRICHED_CSV))
     else:
-        days = materialize(grouping.feed_day_counts(*feed_and_bars(spark, data_dir)))
-    folder.report("ticker_days", **grouping.day_funnel(days).drop("samples").first().asDict())
-    return folder.save("class_balance", class_balance.balance_by_threshold(days, thresholds))
+        days = grouping.feed_day_counts(*feed_and_bars(spark, data_dir))
+    with cached(days.select("n_articles", "var_class")) as counted:
+        folder.report("ticker_days", **grouping.day_funnel(counted).drop("samples").first().asDict())
+        return folder.save("class_balance", class_balance.balance_by_threshold(counted, thresholds))
 
 
 def build_training_dataset(

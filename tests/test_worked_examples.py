@@ -99,6 +99,7 @@ EXAMPLES = {
         "true",
         [("AAA", "ok", 2, 3), ("B-B", "error", 0, 0), ("DDD", "empty", 0, 0), ("EEE", "not_requested", 0, 0)],
     ),
+    "collect_news": ("true", [(april(1), "AAA", 1, "a")]),
     "price_download_bars": (
         "true",
         [(1, april(1), "AAA", None, None, None, 2.0, 8), (1, april(2), "AAA", None, None, None, None, None)],
