@@ -4,10 +4,12 @@ Bytes need no vocabulary and no word boundaries, so every script is treated alik
 Spark counts all n-grams of all texts and estimates the model. An n-gram is a little-endian integer, so that its
 context is its low bytes and its suffix a shift.
 
-For scoring, the model is cut by hash into shards of bounded size, each a sorted array of hashes with their values.
-Every entry has a ``gain`` such that a text's log probability is the sum of the gains of all entries that occur in
-it. Shards can thus be applied one at a time, and a model of any size is used without shuffling any text. Values are
-integers, which makes the sum independent of the sharding.
+For scoring, the model is cut into shards of bounded size, each a sorted array of hashes with their values. They are
+applied one at a time, so a model of any size is used without shuffling any text. To that end a byte's log probability
+is the sum of two gains: that of orders 1 and 2 over the uniform distribution, and that of the higher orders over order
+2. All entries that the first can need share the language, and all that the second can need also share the two bytes
+before. Such a family lies in one shard, so each search is made once, however many shards there are. Values are
+integers, which makes their sum independent of the sharding.
 """
 
 import math
@@ -16,7 +18,6 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +40,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _UNIFORM = round(-math.log(256) * UNITS_PER_NAT)
 _CONTEXT_TAG = 8
+_LOW_ORDERS = 2
 _COUNT_BYTES = 2**25
 _COUNT_POSITIONS = 2**21
 _SCORE_POSITIONS = 2**16
@@ -69,10 +71,6 @@ def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield pa.record_batch(list(columns), ["language", "gram", "count"])
 
 
-def _by_language(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", "text", F.xxhash64("lang").alias("language"))
-
-
 def _suffix(gram: Column, dropped_bytes: int = 1) -> Column:
     return F.shiftright(gram, 8 * dropped_bytes)
 
@@ -114,11 +112,12 @@ def _discounted(adjusted: DataFrame) -> DataFrame:
 
 
 def _interpolated(discounted: DataFrame, order: int) -> DataFrame:
-    """Add each n-gram's ``probability``, and that of its suffix as ``lower``."""
+    """Add each n-gram's ``probability``, and the ``base`` over which it gains."""
     probability = F.col("own") + F.col("backoff") * F.col("lower")
-    levels = [discounted.where("n = 1").withColumn("lower", F.lit(1 / 256))]
+    levels = [discounted.where("n = 1").withColumns({"lower": F.lit(1 / 256), "base": F.lit(1 / 256)})]
     for n in range(2, order + 1):
-        below = levels[-1].select("language", F.col("gram").alias("suffix"), probability.alias("lower"))
+        base = (probability if n == _LOW_ORDERS + 1 else F.col("base")).alias("base")
+        below = levels[-1].select("language", F.col("gram").alias("suffix"), probability.alias("lower"), base)
         level = discounted.where(F.col("n") == n).withColumn("suffix", _suffix(F.col("gram")))
         levels.append(level.join(below, ["language", "suffix"]).drop("suffix"))
     return reduce(DataFrame.unionByName, levels).withColumn("probability", probability)
@@ -129,22 +128,26 @@ def _entry_hashes(languages: np.ndarray, tag: np.ndarray | int, grams: np.ndarra
 
 
 def _entries(interpolated: DataFrame) -> DataFrame:
-    """An entry for each n-gram and each context: its ``hash``, its log probability or backoff, and its ``gain``."""
+    """An entry for each n-gram and each context: its ``hash``, its ``family``, and its gain or backoff as ``value``."""
 
     @F.arrow_udf("bigint")
     def hashed(languages: pa.Array, tags: pa.Array, grams: pa.Array) -> pa.Array:
         languages, grams = (column.to_numpy().view(np.uint64) for column in (languages, grams))
         return pa.array(_entry_hashes(languages, tags.to_numpy(), grams).view(np.int64))
 
-    def entry(tag: Column, gram: str, value: Column, gain: Column) -> Column:
-        return F.struct(tag.alias("tag"), F.col(gram).alias("gram"), value.alias("value"), gain.alias("gain"))
+    def entry(tag: Column, gram: str, factor: Column) -> Column:
+        value = F.rint(F.log(factor) * UNITS_PER_NAT).cast("int")
+        return F.struct(tag.alias("tag"), F.col(gram).alias("gram"), value.alias("value"))
 
-    value, backoff, lower = (F.rint(F.log(c) * UNITS_PER_NAT).cast("int") for c in ("probability", "backoff", "lower"))
-    of_gram = entry(F.col("n"), "gram", value, value - backoff - lower)
-    of_context = entry(F.col("n") + _CONTEXT_TAG, "context", backoff, backoff)
+    of_gram = entry(F.col("n"), "gram", F.col("probability") / F.col("base"))
+    of_context = entry(F.col("n") + _CONTEXT_TAG, "context", F.col("backoff"))
     entries = F.when(F.col("leads_context"), F.array(of_gram, of_context)).otherwise(F.array(of_gram))
-    flat = interpolated.select("language", F.inline(entries))
-    return flat.select(hashed("language", "tag", "gram").alias("hash"), "value", "gain")
+    before = F.expr(f"if(n > {_LOW_ORDERS}, shiftright(context, 8 * (n - 1 - {_LOW_ORDERS})), 0L)").alias("before")
+    return interpolated.select("language", before, F.inline(entries)).select(
+        hashed("language", "tag", "gram").alias("hash"),
+        F.shiftrightunsigned(hashed("language", F.lit(0), "before"), 32).alias("family"),
+        "value",
+    )
 
 
 def fit_language_model(docs: DataFrame, order: int = ORDER) -> DataFrame:
@@ -155,17 +158,19 @@ def fit_language_model(docs: DataFrame, order: int = ORDER) -> DataFrame:
     if not 2 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 2 and {MAX_ORDER}")
     schema = "language bigint, gram bigint, count bigint"
-    partial_counts = _by_language(docs).drop("doc_id").mapInArrow(partial(_count, order), schema)
+    texts = docs.select("text", F.xxhash64("lang").alias("language"))
+    partial_counts = texts.mapInArrow(partial(_count, order), schema)
     counts = partial_counts.groupBy("language", "gram").agg(F.sum("count").alias("count"))
     adjusted = materialize(_adjusted_counts(materialize(counts), order))
     return materialize(_entries(_interpolated(materialize(_discounted(adjusted)), order)))
 
 
 class _Shard:
-    """Sorted hashes with a value each. The value of anything absent is 0."""
+    """One of ``n_shards``: sorted hashes with a value each. The value of anything absent is 0."""
 
-    def __init__(self, hashes: np.ndarray, values: np.ndarray, order: int):
-        self._index, self._values, self._order = SortedHashes(hashes), np.append(values, np.int32(0)), order
+    def __init__(self, hashes: np.ndarray, values: np.ndarray, order: int, number: int, n_shards: int):
+        self._index, self._values = SortedHashes(hashes), np.append(values, np.int32(0))
+        self._order, self._number, self._n_shards = order, number, n_shards
 
     def _find(self, languages: np.ndarray, grams: np.ndarray, n: int, context: bool = False) -> np.ndarray:
         suffixes = grams >> np.uint64(8 * (self._order - n))
@@ -173,45 +178,51 @@ class _Shard:
             return self._index.find(_entry_hashes(languages, n + _CONTEXT_TAG, suffixes & LOW_BYTES[n - 1]))
         return self._index.find(_entry_hashes(languages, n, suffixes))
 
-    def gains(self, languages: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """What this shard, holding gains, adds to the log probability of each n-gram's last byte."""
-        orders = range(1, self._order + 1)
-        return sum(self._values[self._find(languages, grams, n, context)] for n in orders for context in (False, True))
-
-    def longest_matches(self, languages: np.ndarray, grams: np.ndarray, n: int | None = None) -> np.ndarray:
-        """The same sum over a whole model, holding values. Mostly the first search ends it."""
-        n = self._order if n is None else n
-        if n == 0 or not len(grams):
+    def _longest_matches(self, languages: np.ndarray, grams: np.ndarray, orders: range) -> np.ndarray:
+        """The gain of the longest known suffix among these orders, and the backoffs of the contexts on the way."""
+        if not orders or not len(grams):
             return np.zeros(len(grams), np.int32)
-        at = self._find(languages, grams, n)
-        gains, unseen = self._values[at] - _UNIFORM, np.flatnonzero(at < 0)
+        at = self._find(languages, grams, orders[-1])
+        gains, unseen = self._values[at], np.flatnonzero(at < 0)
         languages, grams = languages[unseen], grams[unseen]
-        backoffs = self._values[self._find(languages, grams, n, context=True)]
-        gains[unseen] = backoffs + self.longest_matches(languages, grams, n - 1)
+        backoffs = self._values[self._find(languages, grams, orders[-1], context=True)]
+        gains[unseen] = backoffs + self._longest_matches(languages, grams, orders[:-1])
+        return gains
+
+    def _owned(self, languages: np.ndarray, before: np.ndarray) -> np.ndarray | slice:
+        if self._n_shards == 1:
+            return slice(None)
+        return (_entry_hashes(languages, 0, before) >> np.uint64(32)) % np.uint64(self._n_shards) == self._number
+
+    def gains(self, languages: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """What this shard adds to the log probability of each n-gram's last byte."""
+        before = (grams >> np.uint64(8 * max(self._order - 1 - _LOW_ORDERS, 0))) & LOW_BYTES[_LOW_ORDERS]
+        orders, gains = range(1, self._order + 1), np.zeros(len(grams), np.int32)
+        for family, own_orders in ((np.uint64(0), orders[:_LOW_ORDERS]), (before, orders[_LOW_ORDERS:])):
+            owned = self._owned(languages, family)
+            gains[owned] += self._longest_matches(languages[owned], grams[owned], own_orders)
         return gains
 
 
-def _gain_column(arrays: Broadcast, order: int, is_whole: bool) -> Column:
+def _shard_gain(model: DataFrame, order: int, number: int, n_shards: int) -> Column:
+    """What one shard adds to the log probability of a whole ``text``."""
+    table = model.where(F.col("family") % n_shards == number).select("hash", "value").toArrow()
+    hashes = table["hash"].to_numpy().view(np.uint64)
+    ascending = np.argsort(hashes)
+    arrays = model.sparkSession.sparkContext.broadcast((hashes[ascending], table["value"].to_numpy()[ascending]))
+
     @F.arrow_udf("bigint")
     def gain(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        shard = _Shard(*arrays.value, order)
-        score = shard.longest_matches if is_whole else shard.gains
+        shard = _Shard(*arrays.value, order, number, n_shards)
         for columns in batches:
             totals = []
             for chunk in text_chunks([pa.record_batch(list(columns), ["text", "language"])]):
                 languages = chunk["language"].to_numpy().view(np.uint64)
                 parts = _grams(chunk["text"], order, _SCORE_POSITIONS)
-                totals.append(sum(sums(score(languages.repeat(counts), grams), counts) for grams, counts in parts))
+                totals.append(sum(sums(shard.gains(languages.repeat(n), grams), n) for grams, n in parts))
             yield pa.array(np.concatenate(totals))
 
-    return gain("text", F.xxhash64("lang"))
-
-
-def _broadcast_shard(entries: DataFrame, value: str) -> Broadcast:
-    table = entries.select("hash", value).toArrow()
-    hashes = table["hash"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return entries.sparkSession.sparkContext.broadcast((hashes[order], table[value].to_numpy()[order]))
+    return gain("text", F.xxhash64("lang")).alias("gain")
 
 
 def log_perplexities(
@@ -224,12 +235,7 @@ def log_perplexities(
     """
     n_shards = max(1, math.ceil(model.count() / shard_entries))
     key = F.struct("doc_id", "lang", F.xxhash64("text").alias("content")).alias("key")
-
-    def gain(shard: int) -> Column:
-        entries = model.where(F.pmod("hash", F.lit(n_shards)) == shard)
-        arrays = _broadcast_shard(entries, "value" if n_shards == 1 else "gain")
-        return _gain_column(arrays, order, n_shards == 1).alias("gain")
-
+    gain = partial(_shard_gain, model, order, n_shards=n_shards)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
     scored = materialize(docs.select(key, n_bytes, gain(0), *more))
     if n_shards > 1:
