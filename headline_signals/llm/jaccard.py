@@ -7,6 +7,7 @@ One tree cannot hold a corpus, so the sets are first dealt into cells such that
 3. If all shingles are ordered from rare to common, two similar sets share one of their first few. A set goes to the
    cell of each of those, and a shingle's cell is the smallest id that has it. Near copies thus meet in one cell or a
    few, and passages that many documents quote, being common, bring no strangers together.
+4. A set leaves a cell if the shingles from there on are too few for even the cell's smallest set.
 
 A cell is cut into tiles of bounded size. In each, an R-tree proposes the pairs and their sets verify them
 (``count_tree``). Shingles are compared by 64-bit hashes.
@@ -93,7 +94,11 @@ class JaccardJoin:
     """
 
     def __init__(
-        self, docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT, tile_shingles: int = TILE_SHINGLES
+        self,
+        docs: DataFrame,
+        width: int = SHINGLE_WORDS,
+        percent: int = MIN_PERCENT,
+        tile_shingles: int = TILE_SHINGLES,
     ):
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be positive, and percent between 1 and 100")
@@ -116,11 +121,11 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Each ``doc_id`` with its ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
-        This does not need all pairs. Each tile first meets only itself and its cell's smallest id, which connects
-        nearly all of a group of copies, however large. Then only those left outside it meet the rest of their cell.
+        This does not need all pairs. Each tile first meets only itself and its cell's anchor, which connects nearly
+        all of a group of copies, however large. Then only those left outside it meet the rest of their cell.
         """
         own = F.array(F.pmod(F.xxhash64("doc_id"), "n_tiles"))
-        tiles = F.when(F.col("doc_id") == F.col("first_id"), _up_to(F.lit(0), F.col("n_tiles"))).otherwise(own)
+        tiles = F.when(F.col("doc_id") == F.col("anchor"), _up_to(F.lit(0), F.col("n_tiles"))).otherwise(own)
         placed = self._members.withColumn("left", F.explode(tiles)).withColumns(
             {"right": F.col("left"), "own": F.col("left"), "label": F.col("doc_id")}
         )
@@ -133,7 +138,7 @@ class JaccardJoin:
         return found.select("doc_id", "n_shingles", F.coalesce("root", "class_id").alias("component_id"))
 
     def _shingled(self, docs: DataFrame, share: float) -> DataFrame:
-        """Each set's size and 128-bit digest, and those of its sorted shingles that are in a share of the hash range."""
+        """Each set's size and 128-bit digest, and its sorted shingles within a share of the hash range."""
         schema = "doc_id bigint, n_shingles bigint, digest binary, shingles array<bigint>"
         return docs.mapInArrow(partial(_shingle, self._width, share), schema)
 
@@ -141,7 +146,8 @@ class JaccardJoin:
         sets = materialize(self._shingled(self._docs, 0).drop("shingles"))
         firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
         class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id"))
-        return sets.join(materialize(firsts), "digest", "left").select("doc_id", "n_shingles", class_id.alias("class_id"))
+        matched = sets.join(materialize(firsts), "digest", "left")
+        return matched.select("doc_id", "n_shingles", class_id.alias("class_id"))
 
     def _is_enough(self, n_shared: Column) -> Column:
         return 100 * n_shared >= self._percent * F.col("n_shingles")
@@ -149,6 +155,7 @@ class JaccardJoin:
     def _suspects(self) -> DataFrame:
         """The classes that are not proven to be alone. Looking at fewer shingles only leaves more of them."""
         probes = self._shingled(self._docs, _PROBE_MARGIN * (1 - self._percent / 100))
+        probes = join_ids(probes, self._classes.where("doc_id != class_id"), "left_anti")
         holders = probes.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
         private = holders.agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
         firsts = self._classes.where("doc_id = class_id AND n_shingles > 0")
@@ -161,17 +168,24 @@ class JaccardJoin:
         return F.least(by_size, F.count_if(is_counted))
 
     def _deal(self) -> DataFrame:
-        """The members of each ``cell`` that has several, with its ``first_id`` and ``n_tiles``."""
-        shingles = self._sets.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
+        """The members of each ``cell`` that has several, with its ``n_tiles`` and most central member, ``anchor``."""
+        shingles = self._sets.select("doc_id", F.explode("shingles").alias("shingle"))
         holders = shingles.groupBy("shingle").agg(F.count("*").alias("n_holders"), F.min("doc_id").alias("cell"))
         shared = materialize(holders.where("n_holders > 1"))
-        runs = shingles.join(shared, "shingle").groupBy("doc_id", "n_shingles", "n_holders", "cell").count()
+        runs = shingles.join(shared, "shingle").groupBy("doc_id", "n_holders", "cell").count()
+        runs = runs.join(self._sets.select("doc_id", "n_shingles"), "doc_id")
         # The first shingle that a pair shares is followed, itself included, by all that it shares.
         from_here = F.sum("count").over(Window.partitionBy("doc_id").orderBy(F.desc("n_holders"), F.desc("cell")))
         early = runs.withColumn("from_here", from_here).where(self._is_enough(F.col("from_here")))
-        members = materialize(early.select("cell", "doc_id", "n_shingles").distinct())
+        # So many shared shingles are enough only for partners up to a size: ``reach`` over ``percent``.
+        reach = F.max("from_here") * (100 + self._percent) - self._percent * F.col("n_shingles")
+        members = materialize(early.groupBy("cell", "doc_id", "n_shingles").agg(reach.alias("reach")))
+        smallest = materialize(members.groupBy("cell").agg(F.min("n_shingles").alias("smallest")))
+        members = members.join(smallest, "cell").where(F.col("reach") >= self._percent * F.col("smallest"))
         cells = members.groupBy("cell").agg(
-            F.count("*").alias("n"), F.min("doc_id").alias("first_id"), self._n_tiles(F.lit(True)).alias("n_tiles")
+            F.count("*").alias("n"),
+            F.max(F.struct("reach", "doc_id"))["doc_id"].alias("anchor"),
+            self._n_tiles(F.lit(True)).alias("n_tiles"),
         )
         return members.join(materialize(cells.where("n > 1").drop("n")), "cell")
 

@@ -74,6 +74,20 @@ def test_threshold_is_inclusive_and_long_texts_count_whole(spark):
     assert_rows(kept.select("doc_id"), zip([1, 3, 4, 5, None, 7, 8]))
 
 
+def test_documents_that_are_mostly_one_passage_are_never_paired_with_each_other(spark, monkeypatch):
+    # The more words of its own a document has, the fewer links. Those with 12 or more have none.
+    rows = [(n, " ".join([prose(4, 60), *(f"own{n}x{at}" for at in range(14 - n % 12))])) for n in range(240)]
+    connect, n_placed = JaccardJoin._connect, []
+
+    def counted(join, placed):
+        n_placed.append(placed.count())
+        return connect(join, placed)
+
+    monkeypatch.setattr(JaccardJoin, "_connect", counted)
+    assert_rows(JaccardJoin(documents(spark, rows), tile_shingles=5000).components(), brute_force(rows, 5, 80)[0])
+    assert sum(n_placed) < len(rows)
+
+
 def test_no_rows_give_no_rows(spark):
     assert JaccardJoin(documents(spark, [])).components().isEmpty()
 
