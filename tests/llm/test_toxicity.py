@@ -24,7 +24,7 @@ def test_logit_is_the_sum_over_all_pairs():
     machine = Machine(0.5, generator.normal(size=9), generator.normal(size=(3, 9)))
     sets = [[0, 3, 4, 8], [], [2]]
     pairs = [sum(machine.factors[:, a] @ machine.factors[:, b] for a in one for b in one if a < b) for one in sets]
-    expected = [0.5 + machine.weights[one].sum() + total / max(len(one), 1) for one, total in zip(sets, pairs)]
+    expected = [0.5 + machine.weights[one].sum() + total for one, total in zip(sets, pairs)]
     assert machine.logits(np.array([0, 3, 4, 8, 2]), np.array([4, 0, 1])) == pytest.approx(expected)
 
 
