@@ -31,6 +31,18 @@ def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) ->
             yield batch[rows]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Iterator[pa.Table]:
+    """The same rows, in tables that all but the last have at least ``least_bytes``."""
+    some = []
+    for batch in batches:
+        some.append(batch)
+        if sum(each.nbytes for each in some) >= least_bytes:
+            yield pa.Table.from_batches(some)
+            some = []
+    if some:
+        yield pa.Table.from_batches(some)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some adjoining lists starts, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

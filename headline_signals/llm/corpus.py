@@ -9,11 +9,24 @@ from headline_signals.sources.lookups import BROADCAST_ROWS, broadcast_if_small
 from headline_signals.sources.scratch import materialize
 from headline_signals.sources.tables import table_path
 
+ARROW_BATCH_BYTES = 2**22
+
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DRAW_STEPS_PER_DOUBLING = 64
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts go to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Each task holds several copies of a batch outside the heap, which at Spark's default size come to hundreds of MB.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``pages``, ``embeddings`` or ``conversations``."""
+    """Read ``documents``, ``labels``, ``pages``, ``embeddings`` or ``conversations``, in small batches."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -60,7 +60,7 @@ class _TrainingSet:
     def __init__(self, terms: np.ndarray, sizes: np.ndarray, labels: np.ndarray, n_terms: int):
         self._terms, self._sizes, self._labels, self._starts = terms, sizes, labels, offsets_of(sizes)
         self._prior = (labels.sum() + 0.1) / (len(labels) + 1)
-        self._support = np.bincount(terms, minlength=n_terms)
+        self._support = sum(np.bincount(part, minlength=n_terms) for part in np.array_split(terms, 8))
         # How far a term's share of positive rows is from the prior, in log odds that a rare term cannot move far. That
         # scales the steps of its weight and divides its penalty, as in the adaptive lasso.
         positive, pseudo_rows = terms[labels.repeat(sizes)], 1 / min(self._prior, 1 - self._prior)

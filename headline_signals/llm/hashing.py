@@ -63,8 +63,9 @@ class SortedHashes:
     def __init__(self, hashes: np.ndarray):
         bits = min(len(hashes).bit_length() + 1, 22)
         self._hashes, self._shift = hashes, np.uint64(64 - bits)
-        self._first = np.zeros(2**bits + 1, np.int32)
-        np.cumsum(np.bincount((hashes >> self._shift).view(np.int64), minlength=2**bits), out=self._first[1:])
+        self._first = np.arange(2**bits, dtype=np.int32)
+        for cells in np.array_split(self._first, 2 ** max(bits - 17, 0)):
+            cells[:] = np.searchsorted(hashes, cells.astype(np.uint64) << self._shift)
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The position of each wanted hash, or -1."""

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headline_signals.llm.batches import sums, text_chunks
+from headline_signals.llm.batches import gathered, sums, text_slices
 from headline_signals.llm.hashing import LOW_BYTES, SortedHashes, mix, octets
 from headline_signals.llm.texts import Texts
 from headline_signals.sources.lookups import broadcast_if_small
@@ -42,7 +42,7 @@ _UNIFORM = round(-math.log(256) * UNITS_PER_NAT)
 _CONTEXT_TAG = 8
 _LOW_ORDERS = 2
 _COUNT_BYTES = 2**25
-_COUNT_POSITIONS = 2**21
+_COUNT_POSITIONS = 2**20
 _SCORE_POSITIONS = 2**16
 
 
@@ -60,10 +60,10 @@ def _grams(texts: pa.Array, order: int, limit: int) -> Iterator[tuple[np.ndarray
 
 
 def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, _COUNT_BYTES):
+    for chunk in gathered(batches, _COUNT_BYTES):
         languages = chunk["language"].to_numpy()
         for language in np.unique(languages):
-            texts = chunk["text"].filter(languages == language)
+            texts = chunk["text"].filter(languages == language).combine_chunks()
             parts = [np.unique(grams, return_counts=True) for grams, _ in _grams(texts, order, _COUNT_POSITIONS)]
             seen, times = map(np.concatenate, zip(*parts))
             grams, index = np.unique(seen, return_inverse=True)
@@ -210,17 +210,18 @@ def _shard_gain(model: DataFrame, order: int, number: int, n_shards: int) -> Col
     hashes = table["hash"].to_numpy().view(np.uint64)
     ascending = np.argsort(hashes)
     arrays = model.sparkSession.sparkContext.broadcast((hashes[ascending], table["value"].to_numpy()[ascending]))
+    opened = []
 
+    # Not an iterator UDF: that would take a Python worker of its own, beside the one for the caller's other columns.
     @F.arrow_udf("bigint")
-    def gain(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        shard = _Shard(*arrays.value, order, number, n_shards)
-        for columns in batches:
-            totals = []
-            for chunk in text_chunks([pa.record_batch(list(columns), ["text", "language"])]):
-                languages = chunk["language"].to_numpy().view(np.uint64)
-                parts = _grams(chunk["text"], order, _SCORE_POSITIONS)
-                totals.append(sum(sums(shard.gains(languages.repeat(n), grams), n) for grams, n in parts))
-            yield pa.array(np.concatenate(totals))
+    def gain(texts: pa.Array, language_column: pa.Array) -> pa.Array:
+        if not opened:
+            opened.append(_Shard(*arrays.value, order, number, n_shards))
+        languages, totals = language_column.to_numpy().view(np.uint64), np.zeros(len(texts), np.int64)
+        for rows in text_slices(texts):
+            for grams, counts in _grams(texts[rows], order, _SCORE_POSITIONS):
+                totals[rows] += sums(opened[0].gains(languages[rows].repeat(counts), grams), counts)
+        return pa.array(totals)
 
     return gain("text", F.xxhash64("lang")).alias("gain")
 

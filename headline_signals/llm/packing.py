@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headline_signals.llm.batches import offsets_of, owners, ranges, to_binaries
+from headline_signals.llm.batches import gathered, offsets_of, owners, ranges, to_binaries
 from headline_signals.llm.corpus import one_row_per_id
 from headline_signals.llm.tokenizing import WordEncoder, broadcast_vocabulary
 from headline_signals.sources.lookups import BROADCAST_ROWS
@@ -26,24 +26,27 @@ END_ID = 1
 POOL_PIECES = 2**15
 
 _NO_FIT = 2**30
+# A word is encoded once for so much text.
+_SHARED_WORDS_BYTES = 24 * 2**20
 
 
 def _cut(definition: Broadcast, limit: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = WordEncoder(definition.value)
-    for batch in batches:
+    for batch in gathered(batches, _SHARED_WORDS_BYTES):
         for rows, ids, n_ids in encoder.encode_texts(batch["text"]):
             ids, n_pieces = np.insert(ids, offsets_of(n_ids)[1:], end_id), n_ids // limit + 1
             documents, pieces = owners(n_pieces), ranges(0, n_pieces)
             lengths = np.minimum(n_ids[documents] + 1 - pieces * limit, limit)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"][rows].take(documents),
+                    "doc_id": batch["doc_id"][rows].take(documents).combine_chunks(),
                     "piece": pieces.astype(np.int32),
                     "start": pieces * limit,
                     "length": lengths,
                     "ids": to_binaries(ids, lengths),
                 }
             )
+        pa.default_memory_pool().release_unused()
 
 
 def cut_pieces(docs: DataFrame, vocabulary: str, limit: int = SEQUENCE_LENGTH, end_id: int = END_ID) -> DataFrame:

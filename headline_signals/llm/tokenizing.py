@@ -40,9 +40,9 @@ def split_words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), 0)
 
 
-def _cut_words(column: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+def _cut_words(column: pa.ChunkedArray) -> tuple[pa.StringArray, np.ndarray]:
     """The words of a batch of texts within a task, and their number per text."""
-    texts = Texts(column, after=b"")
+    texts = Texts(column.combine_chunks(), after=b"")
     before, here, classes = texts.data[:-1], texts.data[1:], texts.classes()[:-1]
     is_ascii = before < 0x80
     is_first = np.zeros(len(texts.data), bool)
@@ -91,14 +91,14 @@ class WordEncoder:
             parts.append(pa.concat_arrays(encoded).take(plain.argsort(kind="stable").argsort()))
         return pa.concat_arrays(parts)
 
-    def encode_texts(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    def encode_texts(self, texts: pa.ChunkedArray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Yield runs of the texts with their ids and numbers of ids. Each distinct word is encoded once."""
         runs = list(text_slices(texts))
-        word_runs, word_counts = zip(*(_cut_words(texts[rows]) for rows in runs))
-        words = pa.concat_arrays(word_runs).dictionary_encode()
-        encoded, firsts = self.encode(words.dictionary), offsets_of(list(map(len, word_runs)))
-        for rows, n_words, first in zip(runs, word_counts, firsts):
-            ids, n_ids = from_binaries(encoded.take(words.indices.slice(first, n_words.sum())), "<u4")
+        cut = [(words.dictionary_encode(), n_words) for words, n_words in (_cut_words(texts[rows]) for rows in runs)]
+        distinct = pa.concat_arrays([words.dictionary for words, _ in cut]).dictionary_encode()
+        encoded, firsts = self.encode(distinct.dictionary), offsets_of([len(words.dictionary) for words, _ in cut])
+        for rows, (words, n_words), first in zip(runs, cut, firsts):
+            ids, n_ids = from_binaries(encoded.take(distinct.indices[first:].take(words.indices)), "<u4")
             yield rows, ids, sums(n_ids, n_words)
 
     def cuts_between_words(self) -> bool:

@@ -58,6 +58,7 @@ def fit_toxicity(
     key = F.xxhash64("text", "toxic").alias("key")
     examples = labelled.select(key, "toxic", terms(F.make_valid_utf8("text")).alias("terms")).distinct()
     sample = bounded_sample(materialize(examples), "key", F.size("terms") + 1, max_terms).toArrow().sort_by("key")
+    pa.default_memory_pool().release_unused()
     return fit_machine(*from_lists(sample["terms"]), sample["toxic"].to_numpy(), 2**hash_bits, n_factors, steps)
 
 
