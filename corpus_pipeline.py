@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headline_signals.llm.corpus import read_corpus_table
+from headline_signals.llm.corpus import read_corpus_table, use_small_batches
 from headline_signals.llm.jaccard import drop_near_duplicates
 from headline_signals.llm.packing import pack_pieces
 from headline_signals.llm.quality import drop_low_quality
@@ -26,6 +26,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts are too short, and a null language is judged as a language of its own.
     """
+    use_small_batches(spark)
     return drop_low_quality(docs)
 
 
@@ -42,6 +43,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A document without words or without an id is in no group, and stays.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -50,6 +52,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is its end token alone, and a text that is too long for one sequence is cut into pieces.
     """
+    use_small_batches(spark)
     return pack_pieces(docs, vocabulary_path(WORD_VOCABULARY)).withColumn("ids_crc32", F.crc32("ids"))
 
 
