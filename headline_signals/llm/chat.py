@@ -8,12 +8,13 @@ tokens after expansion are recorded beside the text.
 import hashlib
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from headline_signals.llm.batches import list_lengths, sums
 from headline_signals.llm.tokenizing import WordEncoder, broadcast_vocabulary
 
 PART_TYPE = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
@@ -44,6 +46,7 @@ _NEEDS_ESCAPE = re.compile(r"\\|<(?=\||/?s>|</?SYS>>)|\[(?=/?INST])")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _WHOLE_TURN = re.compile(f"{re.escape(TURN)}(.*?){re.escape(CONTENT)}(.*?){re.escape(END)}", re.DOTALL)
 _ROWS_AT_ONCE = 32
+_CHARS_AT_ONCE = 2**23
 
 
 def escape(text: str) -> str:
@@ -122,11 +125,12 @@ class _Flattener:
         self.n_chars, self._n_marker_tokens = start + len(marker), self._n_marker_tokens + n_tokens
         return start
 
-    def result(self, encoder: WordEncoder) -> dict:
-        encodings = encoder.tokenizer.encode_batch_fast(list(filter(None, self._plain)), add_special_tokens=False)
+    def result(self) -> dict:
+        """The segment, whose ``n_tokens`` still lacks those of the ``plain`` texts between its markers."""
         return {
             "text": "".join(self._chunks),
-            "n_tokens": self._n_marker_tokens + sum(map(len, encodings)),
+            "plain": self._plain,
+            "n_tokens": self._n_marker_tokens,
             "loss_spans": self._loss_spans,
             "attachments": self._attachments,
         }
@@ -141,16 +145,29 @@ def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist(some, schema)
 
 
-def _segments(definition: Broadcast, expansion: Expansion, segment_chars: int, rows: Iterator[dict]) -> Iterator[dict]:
-    encoder = WordEncoder(definition.value)
+def _segments(expansion: Expansion, segment_chars: int, rows: Iterator[dict]) -> Iterator[dict]:
     for (conv_id, turn_block), turns in groupby(rows, itemgetter("conv_id", "turn_block")):
         key, flattener = {"conv_id": conv_id, "turn_block": turn_block, "segment": 0}, _Flattener(expansion)
         for turn in turns:
             if flattener.n_chars >= segment_chars:
-                yield key | flattener.result(encoder)
+                yield key | flattener.result()
                 key, flattener = key | {"segment": key["segment"] + 1}, _Flattener(expansion)
             flattener.add_turn(turn["role"] or "", turn["parts"] or ())
-        yield key | flattener.result(encoder)
+        yield key | flattener.result()
+
+
+def _with_text_tokens(definition: Broadcast, segments: Iterator[dict]) -> Iterator[dict]:
+    """Complete ``n_tokens``. Many segments are encoded together, as they share most of their words."""
+    encoder = WordEncoder(definition.value)
+    for first in segments:
+        some, n_chars = [first], len(first["text"])
+        while n_chars < _CHARS_AT_ONCE and (segment := next(segments, None)):
+            some.append(segment)
+            n_chars += len(segment["text"])
+        plain = pa.array([segment["plain"] for segment in some])
+        counts = np.concatenate([n_ids for *_, n_ids in encoder.encode_texts(pa.chunked_array([plain.flatten()]))])
+        for segment, n_tokens in zip(some, sums(counts, list_lengths(plain)).tolist()):
+            yield segment | {"n_tokens": segment["n_tokens"] + n_tokens}
 
 
 def _digests(rows: Iterator[dict]) -> Iterator[dict]:
@@ -170,7 +187,7 @@ def _digests(rows: Iterator[dict]) -> Iterator[dict]:
         yield {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **counts}
 
 
-def _map_rows(rows: DataFrame, convert, ddl: str) -> DataFrame:
+def _map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict]], ddl: str) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     return rows.mapInArrow(lambda batches: _batches(convert(_rows(batches)), schema), ddl)
 
@@ -197,7 +214,8 @@ def format_conversations(
     rows = turns.select(F.col("conv_id").cast("bigint"), block, "turn", "role", "parts")
     ordered = rows.repartition("conv_id", "turn_block").sortWithinPartitions(*map(F.asc_nulls_last, rows.columns))
     definition = broadcast_vocabulary(turns.sparkSession, vocabulary)
-    return _map_rows(ordered, partial(_segments, definition, expansion, segment_chars), FORMATTED_SCHEMA)
+    flatten = partial(_segments, expansion, segment_chars)
+    return _map_rows(ordered, lambda rows: _with_text_tokens(definition, flatten(rows)), FORMATTED_SCHEMA)
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
