@@ -7,7 +7,6 @@ many as fit a set size, are joined where the texts lie. Only the others are shuf
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from headline_signals.llm.batches import (
     sums,
     to_lists,
 )
+from headline_signals.llm.corpus import is_among_commonest
 from headline_signals.llm.hashing import SortedHashes
 from headline_signals.llm.tokenizing import WordEncoder, broadcast_vocabulary, split_words
 from headline_signals.sources.scratch import materialize
@@ -115,12 +115,8 @@ class BytePairCodec:
         While the word table is within ``broadcast_bytes``, no text is shuffled. Beyond that, each is shuffled once.
         """
         table = materialize(self.word_table(docs))
-        rarity = F.floor(-4 * F.log2("count"))
-        # Four rows for each doubling of the count at most.
-        sizes = sorted(table.groupBy(rarity).agg(F.sum(F.length("ids") + _ENTRY_BYTES)).collect())
-        totals = accumulate(size for _, size in sizes)
-        too_rare = next((step for (step, _), total in zip(sizes, totals) if total > broadcast_bytes), 1)
-        is_common = F.col("key").isNotNull() & (rarity < too_rare)
+        fits = is_among_commonest(table, F.length("ids") + _ENTRY_BYTES, broadcast_bytes)
+        is_common = F.col("key").isNotNull() & fits
         common, rare = self._broadcast_words(table.where(is_common)), table.where(~is_common)
 
         rows = docs.select(F.col("doc_id").cast("bigint"), "text")

@@ -1,6 +1,7 @@
 """The corpus tables, and ways to pick documents from them that leave the texts where they are."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,14 +53,25 @@ def bounded_sample(rows: DataFrame, key: str, weight: Column, budget: int, strat
     return stepped.join(drawn, drawn.columns, "left_semi").select(*rows.columns)
 
 
-def join_ids(docs: DataFrame, ids: DataFrame, how: str, max_ids: int = BROADCAST_ROWS) -> DataFrame:
-    """A semi or anti join on ``doc_id``, in which null is an id like any other.
+def is_among_commonest(table: DataFrame, weight: Column, budget: int) -> Column:
+    """A condition for the rows of highest ``count`` whose weights sum to at most ``budget``. Nothing is sorted."""
+    rarity = F.floor(-4 * F.log2("count"))
+    # Four rows for each doubling of the count at most.
+    sizes = sorted(table.groupBy(rarity).agg(F.sum(weight)).collect())
+    totals = accumulate(size for _, size in sizes)
+    return rarity < next((step for (step, _), total in zip(sizes, totals) if total > budget), 1)
+
+
+def join_ids(
+    docs: DataFrame, ids: DataFrame, how: str, max_ids: int = BROADCAST_ROWS, key: str = "doc_id"
+) -> DataFrame:
+    """A semi or anti join on ``key``, in which null is an id like any other.
 
     Up to ``max_ids`` ids are broadcast. Only more than that make the documents move.
     """
-    stored = materialize(ids.select("doc_id"))
+    stored = materialize(ids.select(key))
     listed = F.broadcast(stored) if stored.count() <= max_ids else stored
-    return docs.join(listed, docs["doc_id"].eqNullSafe(stored["doc_id"]), how)
+    return docs.join(listed, docs[key].eqNullSafe(stored[key]), how)
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

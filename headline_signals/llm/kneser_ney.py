@@ -4,12 +4,12 @@ Bytes need no vocabulary and no word boundaries, so every script is treated alik
 Spark counts all n-grams of all texts and estimates the model. An n-gram is a little-endian integer, so that its
 context is its low bytes and its suffix a shift.
 
-For scoring, the model is cut into shards of bounded size, each a sorted array of hashes with their values. They are
-applied one at a time, so a model of any size is used without shuffling any text. To that end a byte's log probability
+For scoring, entries are held as sorted arrays of hashes with their values, and the texts are read once and never
+shuffled. A model within a set size is broadcast whole. Of a larger one only the commonest n-grams are, which settle
+most positions, and the other positions' n-grams travel to the shards of the model. To that end a byte's log probability
 is the sum of two gains: that of orders 1 and 2 over the uniform distribution, and that of the higher orders over order
 2. All entries that the first can need share the language, and all that the second can need also share the two bytes
-before. Such a family lies in one shard, so each search is made once, however many shards there are. Values are
-integers, which makes their sum independent of the sharding.
+before. Such a family lies in one shard. Values are integers, which makes their sum independent of the sharding.
 """
 
 import math
@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headline_signals.llm.batches import gathered, sums, text_slices
+from headline_signals.llm.batches import gathered, sums, text_slices, to_lists
+from headline_signals.llm.corpus import is_among_commonest
 from headline_signals.llm.hashing import LOW_BYTES, SortedHashes, mix, octets
 from headline_signals.llm.texts import Texts
 from headline_signals.sources.lookups import broadcast_if_small
@@ -29,7 +30,7 @@ from headline_signals.sources.scratch import materialize
 
 ORDER = 5
 MAX_ORDER = 7
-# A shard takes 12 bytes for each entry.
+# So many entries are broadcast at most, at 12 bytes each.
 SHARD_ENTRIES = 2**23
 
 # Two bytes that UTF-8 never uses mark a text's start and end.
@@ -44,6 +45,8 @@ _LOW_ORDERS = 2
 _COUNT_BYTES = 2**25
 _COUNT_POSITIONS = 2**20
 _SCORE_POSITIONS = 2**16
+# A shuffled shard is so many times smaller than a broadcast one, as its task also holds the n-grams to score.
+_SHUFFLED_SHARE = 8
 
 
 def _grams(texts: pa.Array, order: int, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -107,7 +110,7 @@ def _discounted(adjusted: DataFrame) -> DataFrame:
         .withColumn("context", F.expr("gram % shiftleft(1L, 8 * (n - 1))"))
         .withColumns({"own": (F.col("count") - discount) / total, "backoff": F.sum(discount).over(context) / total})
         .withColumn("leads_context", F.col("gram") == F.min("gram").over(context))
-        .drop("count", "discounts")
+        .drop("discounts")
     )
 
 
@@ -127,8 +130,19 @@ def _entry_hashes(languages: np.ndarray, tag: np.ndarray | int, grams: np.ndarra
     return mix((grams | np.asarray(tag).astype(np.uint64) << np.uint64(56)) ^ languages)
 
 
-def _entries(interpolated: DataFrame) -> DataFrame:
-    """An entry for each n-gram and each context: its ``hash``, its ``family``, and its gain or backoff as ``value``."""
+def _family(before: Column) -> Column:
+    return F.xxhash64("language", before.cast("bigint")).alias("family")
+
+
+def _units(factor: Column) -> Column:
+    return F.rint(F.log(factor) * UNITS_PER_NAT).cast("int")
+
+
+def _entries(interpolated: DataFrame, order: int) -> DataFrame:
+    """An entry for each n-gram and each context: its ``hash``, its ``family``, and its gain or backoff as ``value``.
+
+    An n-gram of the highest order also has its ``count``, and the gain of its ``base``, which completes its own.
+    """
 
     @F.arrow_udf("bigint")
     def hashed(languages: pa.Array, tags: pa.Array, grams: pa.Array) -> pa.Array:
@@ -136,17 +150,19 @@ def _entries(interpolated: DataFrame) -> DataFrame:
         return pa.array(_entry_hashes(languages, tags.to_numpy(), grams).view(np.int64))
 
     def entry(tag: Column, gram: str, factor: Column) -> Column:
-        value = F.rint(F.log(factor) * UNITS_PER_NAT).cast("int")
-        return F.struct(tag.alias("tag"), F.col(gram).alias("gram"), value.alias("value"))
+        return F.struct(tag.alias("tag"), F.col(gram).alias("gram"), _units(factor).alias("value"))
 
     of_gram = entry(F.col("n"), "gram", F.col("probability") / F.col("base"))
     of_context = entry(F.col("n") + _CONTEXT_TAG, "context", F.col("backoff"))
     entries = F.when(F.col("leads_context"), F.array(of_gram, of_context)).otherwise(F.array(of_gram))
-    before = F.expr(f"if(n > {_LOW_ORDERS}, shiftright(context, 8 * (n - 1 - {_LOW_ORDERS})), 0L)").alias("before")
-    return interpolated.select("language", before, F.inline(entries)).select(
+    before = F.expr(f"if(n > {_LOW_ORDERS}, shiftright(context, 8 * (n - 1 - {_LOW_ORDERS})), 0L)")
+    is_highest = F.col("tag") == order
+    return interpolated.select("language", _family(before), "count", "base", F.inline(entries)).select(
         hashed("language", "tag", "gram").alias("hash"),
-        F.shiftrightunsigned(hashed("language", F.lit(0), "before"), 32).alias("family"),
+        "family",
         "value",
+        F.when(is_highest, F.col("count")).alias("count"),
+        F.when(is_highest, _units(F.col("base") * 256)).alias("base"),
     )
 
 
@@ -162,15 +178,20 @@ def fit_language_model(docs: DataFrame, order: int = ORDER) -> DataFrame:
     partial_counts = texts.mapInArrow(partial(_count, order), schema)
     counts = partial_counts.groupBy("language", "gram").agg(F.sum("count").alias("count"))
     adjusted = materialize(_adjusted_counts(materialize(counts), order))
-    return materialize(_entries(_interpolated(materialize(_discounted(adjusted)), order)))
+    return materialize(_entries(_interpolated(materialize(_discounted(adjusted)), order), order))
+
+
+def _sorted_arrays(entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    hashes = entries["hash"].to_numpy().view(np.uint64)
+    ascending = np.argsort(hashes)
+    return hashes[ascending], entries["value"].to_numpy()[ascending]
 
 
 class _Shard:
-    """One of ``n_shards``: sorted hashes with a value each. The value of anything absent is 0."""
+    """Sorted hashes with a value each. The value of anything absent is 0."""
 
-    def __init__(self, hashes: np.ndarray, values: np.ndarray, order: int, number: int, n_shards: int):
-        self._index, self._values = SortedHashes(hashes), np.append(values, np.int32(0))
-        self._order, self._number, self._n_shards = order, number, n_shards
+    def __init__(self, hashes: np.ndarray, values: np.ndarray, order: int):
+        self._index, self._values, self._order = SortedHashes(hashes), np.append(values, np.int32(0)), order
 
     def _find(self, languages: np.ndarray, grams: np.ndarray, n: int, context: bool = False) -> np.ndarray:
         suffixes = grams >> np.uint64(8 * (self._order - n))
@@ -189,41 +210,69 @@ class _Shard:
         gains[unseen] = backoffs + self._longest_matches(languages, grams, orders[:-1])
         return gains
 
-    def _owned(self, languages: np.ndarray, before: np.ndarray) -> np.ndarray | slice:
-        if self._n_shards == 1:
-            return slice(None)
-        return (_entry_hashes(languages, 0, before) >> np.uint64(32)) % np.uint64(self._n_shards) == self._number
-
-    def gains(self, languages: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """What this shard adds to the log probability of each n-gram's last byte."""
-        before = (grams >> np.uint64(8 * max(self._order - 1 - _LOW_ORDERS, 0))) & LOW_BYTES[_LOW_ORDERS]
-        orders, gains = range(1, self._order + 1), np.zeros(len(grams), np.int32)
-        for family, own_orders in ((np.uint64(0), orders[:_LOW_ORDERS]), (before, orders[_LOW_ORDERS:])):
-            owned = self._owned(languages, family)
-            gains[owned] += self._longest_matches(languages[owned], grams[owned], own_orders)
-        return gains
+    def low_gains(self, languages: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        return self._longest_matches(languages, grams, range(1, _LOW_ORDERS + 1))
 
+    def high_gains(self, languages: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        return self._longest_matches(languages, grams, range(_LOW_ORDERS + 1, self._order + 1))
 
-def _shard_gain(model: DataFrame, order: int, number: int, n_shards: int) -> Column:
-    """What one shard adds to the log probability of a whole ``text``."""
-    table = model.where(F.col("family") % n_shards == number).select("hash", "value").toArrow()
-    hashes = table["hash"].to_numpy().view(np.uint64)
-    ascending = np.argsort(hashes)
-    arrays = model.sparkSession.sparkContext.broadcast((hashes[ascending], table["value"].to_numpy()[ascending]))
+    def settle(self, languages: np.ndarray, grams: np.ndarray, is_whole: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The sum of each n-gram's two gains, and whether it is left open. Only a whole model can back off."""
+        if is_whole:
+            return self.low_gains(languages, grams) + self.high_gains(languages, grams), np.zeros(len(grams), bool)
+        at = self._find(languages, grams, self._order)
+        return self._values[at], at < 0
+
+
+def _broadcast_scores(entries: DataFrame, order: int, is_whole: bool) -> Column:
+    """A struct of the ``gain`` that these entries settle for a whole ``text``, and the n-grams left ``open``."""
+    arrays = entries.sparkSession.sparkContext.broadcast(_sorted_arrays(entries.select("hash", "value").toArrow()))
     opened = []
 
     # Not an iterator UDF: that would take a Python worker of its own, beside the one for the caller's other columns.
-    @F.arrow_udf("bigint")
-    def gain(texts: pa.Array, language_column: pa.Array) -> pa.Array:
+    @F.arrow_udf("gain bigint, open array<bigint>")
+    def score(texts: pa.Array, language_column: pa.Array) -> pa.Array:
         if not opened:
-            opened.append(_Shard(*arrays.value, order, number, n_shards))
-        languages, totals = language_column.to_numpy().view(np.uint64), np.zeros(len(texts), np.int64)
+            opened.append(_Shard(*arrays.value, order))
+        languages, left = language_column.to_numpy().view(np.uint64), []
+        totals, n_left = np.zeros((2, len(texts)), np.int64)
         for rows in text_slices(texts):
             for grams, counts in _grams(texts[rows], order, _SCORE_POSITIONS):
-                totals[rows] += sums(opened[0].gains(languages[rows].repeat(counts), grams), counts)
-        return pa.array(totals)
+                gains, is_open = opened[0].settle(languages[rows].repeat(counts), grams, is_whole)
+                totals[rows] += sums(gains, counts)
+                n_left[rows] += sums(is_open, counts)
+                left.append(grams[is_open].view(np.int64))
+        return pa.StructArray.from_arrays([totals, to_lists(np.concatenate(left), n_left)], ["gain", "open"])
 
-    return gain("text", F.xxhash64("lang")).alias("gain")
+    return score("text", F.xxhash64("lang")).alias("scores")
+
+
+def _open_gains(open_grams: DataFrame, model: DataFrame, order: int, task_rows: int) -> DataFrame:
+    """For each ``row``, the summed gains of its open n-grams as ``rest``.
+
+    A task gets a shard of about ``task_rows`` entries and at most about as many n-grams. A shard that is asked for
+    more, such as that of a large language's low orders, is copied to as many tasks as that takes.
+    """
+    shard = F.pmod("family", F.lit(math.ceil(model.count() / task_rows))).alias("shard")
+    before = _suffix(F.col("gram"), max(order - 1 - _LOW_ORDERS, 0)) % 256**_LOW_ORDERS
+    asked = open_grams.withColumn("is_low", F.explode(F.lit([True, False])))
+    asked = asked.select("*", _family(F.when(F.col("is_low"), 0).otherwise(before))).select(*asked.columns, shard)
+    loads = broadcast_if_small(asked.groupBy("shard").agg(F.ceil(F.count("*") / task_rows).alias("n_copies")))
+    asked = asked.join(loads, "shard").withColumn("copy", F.pmod(F.xxhash64("row", "gram"), "n_copies"))
+    copy = F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)).alias("copy")
+    entries = model.select("hash", "value", shard).join(loads, "shard").select("shard", copy, "hash", "value")
+
+    def score(wanted: pa.Table, held: pa.Table) -> pa.Table:
+        languages, grams = (wanted[name].to_numpy().view(np.uint64) for name in ("language", "gram"))
+        known, gains = _Shard(*_sorted_arrays(held), order), np.zeros(len(wanted), np.int64)
+        is_low = wanted["is_low"].to_numpy()
+        gains[is_low] = known.low_gains(languages[is_low], grams[is_low])
+        gains[~is_low] = known.high_gains(languages[~is_low], grams[~is_low])
+        by_row = pa.table({"row": wanted["row"], "gain": gains}).group_by("row", use_threads=False)
+        return by_row.aggregate([("gain", "sum")])
+
+    tasks = asked.drop("n_copies").groupBy("shard", "copy").cogroup(entries.groupBy("shard", "copy"))
+    return tasks.applyInArrow(score, "row bigint, gain_sum bigint").groupBy("row").agg(F.sum("gain_sum").alias("rest"))
 
 
 def log_perplexities(
@@ -232,16 +281,22 @@ def log_perplexities(
     """A stored table of ``doc_id``, ``lang``, ``n_bytes``, ``log_perplexity`` and the ``more`` columns per row.
 
     The log perplexity is in nats per byte, the end mark included, so an empty or null text has one too. A language
-    that the model lacks gets the uniform distribution. Each shard costs one pass over the documents.
+    that the model lacks gets the uniform distribution. At most ``shard_entries`` of the model are broadcast, and the
+    result does not depend on that number.
     """
-    n_shards = max(1, math.ceil(model.count() / shard_entries))
-    key = F.struct("doc_id", "lang", F.xxhash64("text").alias("content")).alias("key")
-    gain = partial(_shard_gain, model, order, n_shards=n_shards)
+    entries, is_whole = model, model.count() <= shard_entries
+    if not is_whole:
+        highest = model.where(F.col("count").isNotNull()).withColumn("value", F.col("value") + F.col("base"))
+        entries = highest.where(is_among_commonest(highest, F.lit(1), shard_entries))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
-    scored = materialize(docs.select(key, n_bytes, gain(0), *more))
-    if n_shards > 1:
-        passes = (materialize(docs.select(key, gain(shard)).distinct()) for shard in range(1, n_shards))
-        rest = reduce(DataFrame.union, passes).groupBy("key").agg(F.sum("gain").alias("rest"))
-        scored = materialize(scored.join(rest, "key").withColumn("gain", F.col("gain") + F.col("rest")).drop("rest"))
+    scored = docs.select("doc_id", "lang", n_bytes, _broadcast_scores(entries, order, is_whole), *more)
+    # The numbers are stored before anything uses them, so a task that is run again cannot change them.
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    open_grams = scored.select("row", F.xxhash64("lang").alias("language"), F.explode("scores.open").alias("gram"))
+    scored = scored.withColumn("gain", F.col("scores.gain")).drop("scores")
+    if not is_whole:
+        rest = _open_gains(open_grams, model, order, math.ceil(shard_entries / _SHUFFLED_SHARE))
+        gain = F.col("gain") + F.coalesce("rest", F.lit(0))
+        scored = materialize(scored.join(rest, "row", "left").withColumn("gain", gain).drop("rest"))
     log_perplexity = -(_UNIFORM + F.col("gain") / (F.col("n_bytes") + 1)) / UNITS_PER_NAT
-    return scored.select("key.doc_id", "key.lang", "*", log_perplexity.alias("log_perplexity")).drop("key", "gain")
+    return scored.withColumn("log_perplexity", log_perplexity).drop("row", "gain")
