@@ -23,7 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from headline_signals.llm.batches import list_lengths, sums
+from headline_signals.llm.corpus import join_ids
 from headline_signals.llm.tokenizing import WordEncoder, broadcast_vocabulary
+from headline_signals.sources.scratch import materialize
 
 PART_TYPE = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 FORMATTED_SCHEMA = """
@@ -192,6 +194,19 @@ def _map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict
     return rows.mapInArrow(lambda batches: _batches(convert(_rows(batches)), schema), ddl)
 
 
+def _with_blocks(turns: DataFrame) -> DataFrame:
+    block = F.floor(F.col("turn") / BLOCK_TURNS).alias("turn_block")
+    return turns.select(F.col("conv_id").cast("bigint"), block, "turn", "role", "parts")
+
+
+def _block_by_block(rows: DataFrame) -> DataFrame:
+    return rows.repartition("conv_id", "turn_block").sortWithinPartitions(*map(F.asc_nulls_last, rows.columns))
+
+
+def _format(definition: Broadcast, expansion: Expansion, segment_chars: int, rows: Iterator[dict]) -> Iterator[dict]:
+    return _with_text_tokens(definition, _segments(expansion, segment_chars, rows))
+
+
 def text_parts(text: Column) -> Column:
     """The ``parts`` of a turn that is a plain text."""
     return F.array(F.struct(F.lit("text").alias("type"), text.alias("text")))
@@ -210,12 +225,8 @@ def format_conversations(
     role, text or list of parts is empty, a null part is skipped, a null type is text, and an unknown type is an
     ``other`` attachment. Rows without a ``conv_id`` are one conversation, and no rows give no rows.
     """
-    block = F.floor(F.col("turn") / BLOCK_TURNS).alias("turn_block")
-    rows = turns.select(F.col("conv_id").cast("bigint"), block, "turn", "role", "parts")
-    ordered = rows.repartition("conv_id", "turn_block").sortWithinPartitions(*map(F.asc_nulls_last, rows.columns))
-    definition = broadcast_vocabulary(turns.sparkSession, vocabulary)
-    flatten = partial(_segments, expansion, segment_chars)
-    return _map_rows(ordered, lambda rows: _with_text_tokens(definition, flatten(rows)), FORMATTED_SCHEMA)
+    convert = partial(_format, broadcast_vocabulary(turns.sparkSession, vocabulary), expansion, segment_chars)
+    return _map_rows(_block_by_block(_with_blocks(turns)), convert, FORMATTED_SCHEMA)
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -226,3 +237,24 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """
     order = map(F.asc_nulls_last, ("conv_id", "turn_block", "segment"))
     return _map_rows(formatted.repartition("conv_id").sortWithinPartitions(*order), _digests, DIGEST_SCHEMA)
+
+
+def format_and_read_back(
+    turns: DataFrame, vocabulary: str, expansion: Expansion = Expansion(), segment_chars: int = SEGMENT_CHARS
+) -> DataFrame:
+    """The rows of ``read_back`` after ``format_conversations``, with one shuffle of most text instead of two.
+
+    A conversation of one block is formatted by one task, in order, and is read back right there. Only those of several
+    blocks, which the turn numbers alone show, are brought together again.
+    """
+    convert = partial(_format, broadcast_vocabulary(turns.sparkSession, vocabulary), expansion, segment_chars)
+
+    def in_place(rows: DataFrame) -> DataFrame:
+        return _map_rows(_block_by_block(rows), lambda turns: _digests(convert(turns)), DIGEST_SCHEMA)
+
+    rows = _with_blocks(turns)
+    spread = materialize(rows.select("conv_id", "turn_block").distinct().groupBy("conv_id").count().where("count > 1"))
+    if spread.isEmpty():
+        return in_place(rows)
+    short, long = (join_ids(rows, spread, how, key="conv_id") for how in ("left_anti", "left_semi"))
+    return in_place(short).union(read_back(_map_rows(_block_by_block(long), convert, FORMATTED_SCHEMA)))

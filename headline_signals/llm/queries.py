@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_signals.llm.bpe import BytePairCodec
-from headline_signals.llm.chat import format_conversations, read_back, text_parts
+from headline_signals.llm.chat import format_and_read_back, format_conversations, text_parts
 from headline_signals.llm.corpus import is_held_out, read_corpus_table
 from headline_signals.llm.factorization import Machine
 from headline_signals.llm.jaccard import JaccardJoin
@@ -46,19 +46,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_held_out(score_toxicity(docs, toxicity_model(spark, data_dir)))
 
 
-def _formatted(conversations: DataFrame, tokenizer_dir: str | None) -> DataFrame:
-    turns = conversations.withColumn("parts", text_parts(F.col("text")))
-    return format_conversations(turns, vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
+def _with_parts(conversations: DataFrame) -> DataFrame:
+    return conversations.withColumn("parts", text_parts(F.col("text")))
 
 
 def chat_texts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every conversation as training text, with its loss mask and number of tokens."""
-    return _formatted(read_corpus_table(spark, data_dir, "conversations"), tokenizer_dir)
+    turns = _with_parts(read_corpus_table(spark, data_dir, "conversations"))
+    return format_conversations(turns, vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
 
 
 def chat_digests(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format plain-text conversations, and digest the turns and the loss mask that can be read back from the result."""
-    return read_back(_formatted(conversations, tokenizer_dir))
+    return format_and_read_back(_with_parts(conversations), vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:

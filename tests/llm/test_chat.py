@@ -5,11 +5,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from headline_signals.llm.chat import PART_TYPE, escape, format_conversations, read_back, unescape
+from headline_signals.llm.chat import PART_TYPE, escape, format_and_read_back, format_conversations, read_back, unescape
 from headline_signals.llm.queries import BYTE_VOCABULARY, chat_digests
 from headline_signals.llm.tokenizing import vocabulary_path
 from headline_signals.sources.tables import table_of
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, final_plan
 from tests.llm.helpers import ODD_TEXTS, prose, sha256, with_clashing_columns
 
 CONTROL_STRINGS = ["<|turn|>", "<|content|>", "<|end|>", "<|image:1|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>"]
@@ -80,3 +80,12 @@ def test_hot_conversation_is_cut_into_bounded_segments_and_loses_nothing(spark,
     segments = formatted.collect()
     assert {row.turn_block for row in segments} == {0, 1, 2} and max(len(row.text) for row in segments) < 10_100
     assert read_back(formatted).first()[:6] == (*digest(1, said), sum(len(row.text) for row in segments))
+
+
+def test_only_conversations_of_several_blocks_are_shuffled_again_to_be_read_back(spark, vocabulary):
+    numbers = {1: [0, 1, 1023], 2: [None, None], 3: [1023, 1024], 4: [0, None], None: [-1, 0, 5000]}
+    rows = [(conv_id, n, "assistant", [{"text": f"turn {n}"}]) for conv_id, some in numbers.items() for n in some]
+    turns = table_of(spark, rows[::-1], TYPED_TURNS)
+    expected = read_back(format_conversations(turns, vocabulary, segment_chars=10)).collect()
+    assert_rows(format_and_read_back(turns, vocabulary, segment_chars=10), expected)
+    assert final_plan(format_and_read_back(turns.where("conv_id < 3"), vocabulary)).count("ShuffleQueryStage") == 1
