@@ -60,7 +60,8 @@ def test_seen_and_unseen_texts_score_as_in_the_textbook_in_one_shard_or_several(
     whole = log_perplexities(documents(spark, asked), model, order=4).collect()
     expected = {doc_id: books[lang].log_perplexity(text) for doc_id, text, lang in asked}
     assert {row.doc_id: row.log_perplexity for row in whole} == pytest.approx(expected, abs=1e-5)
-    assert_rows(log_perplexities(documents(spark, asked), model, order=4, shard_entries=model.count() // 2 - 1), whole)
+    for shard_entries in (model.count() // 2 - 1, 400):
+        assert_rows(log_perplexities(documents(spark, asked), model, order=4, shard_entries=shard_entries), whole)
 
 
 def test_each_language_rejects_noise_above_and_filler_below_its_own_band(spark):
