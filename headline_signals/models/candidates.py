@@ -1,4 +1,4 @@
-"""The classifiers that compete in a training run. MLlib fits each of them across the cluster."""
+"""The classifiers that compete in a training run. Each is an MLlib model, fitted across the cluster."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
@@ -8,16 +8,15 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
     MultilayerPerceptronClassificationModel,
-    MultilayerPerceptronClassifier,
     NaiveBayes,
     NaiveBayesModel,
     ProbabilisticClassificationModel,
 )
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 
 from headline_signals.functions.labels import LABELS
 from headline_signals.models.features import DENSE_FEATURES, FEATURES, N_DENSE_FEATURES
+from headline_signals.models.perceptron import fit_perceptron
 
 Classifier = ProbabilisticClassificationModel
 
@@ -93,13 +92,8 @@ def _perceptron(
     train: DataFrame, previous: Classifier | None, epochs: int, seed: int, steps_per_epoch: int, hidden_units: int
 ) -> Fit:
     limit = epochs * steps_per_epoch
-    model = MultilayerPerceptronClassifier(
-        featuresCol=DENSE_FEATURES,
-        layers=[N_DENSE_FEATURES, hidden_units, len(LABELS)],
-        maxIter=limit,
-        initialWeights=previous.weights if previous else Vectors.dense(_initial_weights(hidden_units, seed)),
-    ).fit(train)
-    n_steps = model.summary().totalIterations
+    start = previous.weights.toArray() if previous else _initial_weights(hidden_units, seed)
+    model, n_steps = fit_perceptron(train, DENSE_FEATURES, [N_DENSE_FEATURES, hidden_units, len(LABELS)], start, limit)
     return Fit(model, n_steps, n_steps < limit)
 
 

@@ -31,7 +31,7 @@ def blank_samples(spark: SparkSession) -> DataFrame:
 def text_preparation(max_len: int) -> PipelineModel:
     """Turn ``titles`` into two vectors that mark its first ``max_len`` words. It learns nothing from any text.
 
-    Every word is in both: a wide one, and a narrow one for learners that hold their input dense. Presence works
+    Every word is in both: a wide one, and a narrow one for learners with many weights per feature. Presence works
     better than counts, as every headline of a day repeats the company's name.
     """
     leading_words = f"slice(regexp_extract_all(lower(titles), r'{WORD_PATTERN}', 0), 1, {int(max_len)})"
@@ -54,7 +54,7 @@ def _vector_columns(rows: DataFrame) -> list[str]:
 def for_fitting(vectors: DataFrame, n_rows: int) -> DataFrame:
     """Deal labels and vectors into tasks of a good size, by their content alone.
 
-    MLlib's perceptron averages over blocks of rows, so its weights would otherwise depend on the cluster's layout.
+    The perceptron averages over groups of rows, so its weights would otherwise depend on the cluster's layout.
     """
     rows = vectors.select("label", *_vector_columns(vectors))
     drawn = rows.withColumn("draw", F.xxhash64("label", FEATURES))

@@ -2,6 +2,8 @@
 
 import csv
 import math
+import threading
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -110,3 +112,26 @@ def final_plan(result):
     """The physical plan that computing the DataFrame ended with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def peak_cached_bytes(spark):
+    """Watch Spark's cache. Gives a function that tells the most that it has held at once for the work within."""
+
+    def sizes():
+        infos = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {info.id(): info.memSize() + info.diskSize() for info in infos}
+
+    earlier, totals, finished = sizes(), [0], threading.Event()
+
+    def watch():
+        while not finished.wait(0.02):
+            totals.append(sum(size for number, size in sizes().items() if number not in earlier))
+
+    watcher = threading.Thread(target=watch)
+    watcher.start()
+    try:
+        yield lambda: max(totals)
+    finally:
+        finished.set()
+        watcher.join()
