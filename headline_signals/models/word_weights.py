@@ -3,14 +3,14 @@
 The objective is the mean cross-entropy plus ``penalty`` times the sum of squared weights, without intercept.
 
 The weights are a table, so the vocabulary may be of any size, and a round of gradient descent on all of them is two
-joins. Common words would make that slow, as they pull on each other. MLlib's L-BFGS therefore first solves for a
-bounded number of the commonest, and the rounds start from there. If those are all words, no step is left to take.
+joins. Common words would make that slow, as they pull on each other. L-BFGS therefore first solves for a bounded
+number of the commonest, and the rounds start from there. If those are all words, no step is left to take.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,9 @@ from headline_signals.defaults import MAX_LEN
 from headline_signals.functions.labels import LABELS, per_class
 from headline_signals.functions.logits import total
 from headline_signals.functions.text import words
-from headline_signals.models.features import FEATURES, blank_samples, for_fitting
+from headline_signals.models.descent import minimize
+from headline_signals.models.features import FEATURES, for_fitting
+from headline_signals.models.sparse_rows import Block, cached_blocks, sum_over
 from headline_signals.operators.keywords import MIN_WORD_SAMPLES
 from headline_signals.sources.lookups import join_by_frequency
 from headline_signals.sources.scratch import Passes, materialize
@@ -45,22 +47,27 @@ class Convergence:
 
 
 def _solve(bags: DataFrame, vocabulary: list[str], n_samples: int, penalty: float) -> tuple[list[tuple], int]:
-    """The best weights if there were no other words, and the solver's number of steps."""
+    """The best weights if there were no other words, and the solver's number of steps.
+
+    The weights are solved for as they are, so the penalty and the words per sample bound the number of steps. MLlib's
+    regression rescales each word by its spread, which takes the more steps the rarer a word is among the samples.
+    """
     if not vocabulary:
         return [], 0
-    # Empty rows keep MLlib from dropping an absent class, or a word that is in every sample. They add nothing to the
-    # gradient, but count in MLlib's mean, which the penalty makes up for.
-    blanks = blank_samples(bags.sparkSession).select("label", words(F.col("titles")).alias("words"))
+    n_words = len(vocabulary)
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol=FEATURES)
-    model = LogisticRegression(
-        family="multinomial",
-        fitIntercept=False,
-        standardization=False,
-        regParam=2 * penalty * n_samples / (n_samples + len(LABELS)),
-        tol=_SOLVER_TOLERANCE,
-        maxIter=_SOLVER_STEPS,
-    ).fit(for_fitting(vectorizer.transform(bags.select("label", "words").union(blanks)), n_samples))
-    return list(zip(vocabulary, *model.coefficientMatrix.toArray().tolist())), model.summary.totalIterations
+    with cached_blocks(for_fitting(vectorizer.transform(bags), n_samples), FEATURES) as blocks:
+
+        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            def block_sums(block: Block) -> np.ndarray:
+                losses, errors = block.cross_entropy(block.project(weights.reshape(-1, n_words)))
+                return np.append(losses.sum(), block.gradient(errors, n_words))
+
+            means = sum_over(blocks, block_sums) / n_samples
+            return means[0] + penalty * weights @ weights, means[1:] + 2 * penalty * weights
+
+        best, n_steps = minimize(objective, np.zeros(len(LABELS) * n_words), _SOLVER_STEPS, _SOLVER_TOLERANCE)
+    return list(zip(vocabulary, *best.reshape(-1, n_words).tolist())), n_steps
 
 
 def _with_gradients(weights: DataFrame, bags: DataFrame, n_samples: int, penalty: float) -> DataFrame:

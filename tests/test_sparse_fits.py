@@ -11,6 +11,7 @@ from pyspark.ml.linalg import Vectors
 from headline_signals.models.descent import minimize
 from headline_signals.models.features import N_DENSE_FEATURES
 from headline_signals.models.perceptron import fit_perceptron
+from headline_signals.models.word_weights import fit_word_weights
 from headline_signals.plans import training
 from tests.helpers import land, peak_cached_bytes
 
@@ -65,3 +66,14 @@ def test_descent_follows_a_curved_valley_and_stops_at_its_floor():
     assert weights == pytest.approx([1, 1]) and n_steps < 100
     assert minimize(valley, np.array([-1.2, 1.0]), 3, 1e-9)[1] == 3
     assert minimize(valley, np.ones(2), 3, 1e-9)[1] == 0
+
+
+def test_rare_words_cost_the_word_weights_no_extra_steps(spark):
+    # The made-up word n is in one of about n cubed samples, and all of those have the same class if 3 divides n.
+    present = "filter(sequence(1, 25), n -> id % (n * n * n) = 0)"
+    text = f"concat_ws(' ', transform({present}, n -> 'word' || n)) AS titles"
+    samples = spark.range(80_000).selectExpr("id AS sample_id", "int(id % 3) AS label", text)
+    weights, convergence = fit_word_weights(samples)
+    assert weights.count() == 25
+    assert convergence.iterations < 40
+    assert convergence.converged and convergence.rounds == 0 and convergence.max_gradient < 1e-7
