@@ -77,3 +77,12 @@ def test_rare_words_cost_the_word_weights_no_extra_steps(spark):
     assert weights.count() == 25
     assert convergence.iterations < 40
     assert convergence.converged and convergence.rounds == 0 and convergence.max_gradient < 1e-7
+
+
+def test_trials_side_by_side_cache_no_dense_copies_of_the_samples(spark, data_dir):
+    land(data_dir, "labelled_days", noisy_days(6000))
+    trials = [f"multilayer_perceptron:hidden_units={n}" for n in (4, 8, 16)]
+    with peak_cached_bytes(spark) as peak:
+        rows = training.training_strength_tuning(spark, data_dir, None, trials, epochs=1).collect()
+    assert [(row.n_train, row.n_steps, row.converged) for row in rows] == [(4200, 4, False)] * 3
+    assert 0 < peak() < 4200 * DENSE_ROW_BYTES / 10
