@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,12 +45,14 @@ def compare_strengths(run: TrainingRun, trials: Sequence[str], epochs: int) -> D
     names = list(dict.fromkeys(each.name for each in candidates))
     candidates.sort(key=lambda each: names.index(each.name))
 
-    def attempt(number: int) -> tuple:
-        fit = fit_and_report(candidates[number], run.train_rows, epochs, run.protocol.seed)
-        return fit, run.validate(fit.model)
+    def attempt(name: str) -> list[tuple]:
+        # Each running fit caches its own copy of the training rows, so a candidate's trials take turns.
+        own = [candidate for candidate in candidates if candidate.name == name]
+        fits = (fit_and_report(candidate, run.train_rows, epochs, run.protocol.seed) for candidate in own)
+        return [(fit, run.validate(fit.model)) for fit in fits]
 
     with run.cached():
-        outcomes = side_by_side(run.folder.spark, [partial(attempt, number) for number in range(len(candidates))])
+        outcomes = list(chain(*side_by_side(run.folder.spark, [partial(attempt, name) for name in names])))
         best = max(range(len(candidates)), key=lambda number: outcomes[number][1]["val_f1"] or 0.0)
         winner, model = candidates[best], outcomes[best][0].model
         test_matrix = run.test_matrix(model)

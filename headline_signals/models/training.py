@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -96,8 +97,12 @@ class TrainingRun:
 
     @contextmanager
     def cached(self) -> Iterator[None]:
-        """Hold the vectors in memory for all the fits and evaluations within."""
-        with cached(self.train_rows), cached(self._held_out):
+        """Hold the vectors in memory for all the fits and evaluations within.
+
+        PySpark compresses serialized blocks. The default cache leaves vectors at their full twelve bytes an entry.
+        """
+        serialized = StorageLevel.MEMORY_AND_DISK
+        with cached(self.train_rows, serialized), cached(self._held_out, serialized):
             yield
 
     def train(self, candidate: Candidate, epochs: int) -> list[Epoch]:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from headline_signals.sources.files import Files
@@ -58,9 +59,9 @@ class Passes:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Cache rows that are used several times in a row. Lost blocks are recomputed from the stored inputs."""
     try:
-        yield rows.persist()
+        yield rows.persist(level)
     finally:
         rows.unpersist()

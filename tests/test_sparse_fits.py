@@ -16,6 +16,7 @@ from headline_signals.plans import training
 from tests.helpers import land, peak_cached_bytes
 
 DENSE_ROW_BYTES = 8 * N_DENSE_FEATURES
+SPARSE_ENTRY_BYTES = 12
 
 
 def noisy_days(n_samples):
@@ -86,3 +87,29 @@ def test_trials_side_by_side_cache_no_dense_copies_of_the_samples(spark, data_di
         rows = training.training_strength_tuning(spark, data_dir, None, trials, epochs=1).collect()
     assert [(row.n_train, row.n_steps, row.converged) for row in rows] == [(4200, 4, False)] * 3
     assert 0 < peak() < 4200 * DENSE_ROW_BYTES / 10
+
+
+def wordy_days(n_samples, n_words):
+    """Made-up texts of so many different words each."""
+    generator = random.Random(4)
+    texts = (" ".join(f"word{n}" for n in generator.sample(range(2000), n_words)) for _ in range(n_samples))
+    return [(at, date(2023, 1, 2), "AAA", text, at % 3 - 1) for at, text in enumerate(texts)]
+
+
+def test_trials_share_both_vectors_in_less_than_the_full_size_of_one(spark, data_dir):
+    land(data_dir, "labelled_days", wordy_days(3000, 100))
+    with peak_cached_bytes(spark) as peak:
+        (row,) = training.training_strength_tuning(spark, data_dir, None, ["naive_bayes"]).collect()
+    assert (row.n_train, row.n_val) == (2100, 450)
+    assert 0 < peak() < 3000 * 100 * SPARSE_ENTRY_BYTES
+
+
+def test_more_trials_cache_no_more_copies_of_the_samples(spark, data_dir):
+    land(data_dir, "labelled_days", wordy_days(3000, 100))
+    settings = [f"steps_per_epoch=8,penalty={penalty}" for penalty in (0.01, 0.02, 0.03, 0.04)]
+    trials = [f"logistic_regression:{each}" for each in settings]
+    with peak_cached_bytes(spark) as peak:
+        rows = training.training_strength_tuning(spark, data_dir, None, trials, epochs=1).collect()
+    assert [(row.settings, row.n_train, row.n_steps) for row in rows] == [(each, 2100, 8) for each in settings]
+    # The vectors that all trials share, and the training rows of one fit.
+    assert 0 < peak() < (3000 + 2100) * 100 * SPARSE_ENTRY_BYTES
