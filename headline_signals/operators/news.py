dataset_backfill: share the work of dates that overlap

Symptom: Every date cleaned, deduplicated and counted its own copy of largely the same feed, and priced tickers that never have enough headlines.
Evidence: On 2.4 million input rows, articles and bars were each scanned four times, and the four deduplications were the largest cost.
Fix: Up to four nearby dates now share one deduplication, one count per ticker-day and one table of the bars they need; the deduplication runs in two halves to hold task memory down, and each date keeps its own returns, texts and folder.
Effect: at 1 GB of input CPU 717 -> 691 s, shuffle 4.16 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.96 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 3849 -> 2720 s, shuffle 28.14 -> 18.99 GB, spill 0.00 -> 0.00 GB, read 28.72 -> 28.62 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 909 -> 668 s, shuffle 4.10 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.97 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -1,5 +1,7 @@
 """From raw articles to news: one row per distinct headline, UTC day and ticker."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,12 +34,13 @@ def clean_articles(
     )
 
 
-def distinct_news(clean: DataFrame) -> DataFrame:
+def distinct_news(clean: DataFrame, lowest: Sequence[str] = ("seq",)) -> DataFrame:
     """One row per day, ticker and title, with the lowest ``seq`` as its place in the headline order.
 
-    Copies collapse before the shuffle, so a story that is repeated without end costs one row per task.
+    ``lowest`` may name other columns to keep the lowest value of. Copies collapse before the shuffle, so a story that
+    is repeated without end costs one row per task.
     """
-    return clean.groupBy(*NEWS_KEY).agg(F.min("seq").alias("seq"))
+    return clean.groupBy(*NEWS_KEY).agg(*(F.min(column).alias(column) for column in lowest))
 
 
 def distinct_reply_news(clean_items: DataFrame) -> DataFrame:

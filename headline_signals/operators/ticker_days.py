@@ -1,6 +1,7 @@
 """Grouping news into one text per ticker and day, and the training set that comes of it."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from headline_signals.functions.text import WORD_PATTERN
 from headline_signals.operators.news import NEWS_KEY, TICKER_DAY, clean_articles, distinct_news
 from headline_signals.operators.prices import PRICE_MOVE, attach_returns, labelled, on_news_days, returns_for_news
 from headline_signals.sources.lookups import BROADCAST_ROWS, broadcast_if_small
-from headline_signals.sources.scratch import materialize
+from headline_signals.sources.scratch import materialize, materialize_parts
 
 DATASET_COLUMNS = [*TICKER_DAY, "titles", *PRICE_MOVE]
 DATASET_SCHEMA = "news_date date, ticker string, titles string, price_var double, prc_var double, var_class int"
@@ -18,9 +19,22 @@ DATASET_SCHEMA = "news_date date, ticker string, titles string, price_var double
 _PASSAGE_BITS = 16
 
 
-def count_articles(news: DataFrame) -> DataFrame:
-    """The number of headlines of each ticker-day."""
-    return news.groupBy(*TICKER_DAY).agg(F.count("*").alias("n_articles"))
+class CountedNews(NamedTuple):
+    """Stored news, the counted ticker-days that are wanted of it, and any table that begins on its first day."""
+
+    headlines: DataFrame
+    days: DataFrame
+    period: DataFrame
+
+
+def count_articles(news: DataFrame, **subsets: Column) -> DataFrame:
+    """The number of headlines of each ticker-day, and of those among them that meet each named condition."""
+    in_subsets = (F.count_if(condition).alias(name) for name, condition in subsets.items())
+    return news.groupBy(*TICKER_DAY).agg(F.count("*").alias("n_articles"), *in_subsets)
+
+
+def _counted(news: DataFrame) -> CountedNews:
+    return CountedNews(news, count_articles(news), period=news)
 
 
 def thresholds_reached(days: DataFrame, thresholds: Sequence[int]) -> DataFrame:
@@ -105,14 +119,23 @@ def training_rows(days: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFram
     return days.where(F.col("n_articles") >= min_articles).select(*DATASET_COLUMNS)
 
 
-def stored_news(articles: DataFrame) -> DataFrame:
-    """The feed's distinct headlines, deduplicated once for several uses."""
-    return materialize(distinct_news(clean_articles(articles)))
+def stored_news(articles: DataFrame, lowest: Sequence[str] = ("seq",)) -> DataFrame:
+    """The feed's distinct headlines, deduplicated once for several uses.
+
+    A task holds the ``lowest`` values of all its headlines. If there are several, it gets half of the ticker-days at a
+    time, so the wider rows cost a second scan instead of memory.
+    """
+    clean = clean_articles(articles)
+    if len(lowest) == 1:
+        return materialize(distinct_news(clean, lowest))
+    in_first_half = F.xxhash64(*TICKER_DAY) < 0
+    return materialize_parts([distinct_news(clean.where(half), lowest) for half in (in_first_half, ~in_first_half)])
 
 
-def priced_day_counts(news: DataFrame, bars: DataFrame) -> DataFrame:
-    """A stored table of every ticker-day of stored news, with its headline count and its price move or nulls."""
-    return materialize(attach_returns(count_articles(news), returns_for_news(bars, news)))
+def priced_day_counts(news: DataFrame | CountedNews, bars: DataFrame) -> DataFrame:
+    """A stored table of the ticker-days of stored news, each with its headline count and its price move or nulls."""
+    counted = news if isinstance(news, CountedNews) else _counted(news)
+    return materialize(attach_returns(counted.days, returns_for_news(bars, counted.period)))
 
 
 def feed_day_counts(articles: DataFrame, bars: DataFrame, threshold: float = CLASS_THRESHOLD) -> DataFrame:
@@ -131,10 +154,10 @@ def sample_days(articles: DataFrame, bars: DataFrame, min_articles: int = MIN_AR
     return qualifying(feed_day_counts(articles, bars), min_articles)
 
 
-def feed_day_texts(articles: DataFrame, bars: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFrame:
-    """The feed's qualifying ticker-days with their headline count, text and price move."""
-    news = stored_news(articles)
-    days = with_day_titles(qualifying(priced_day_counts(news, bars), min_articles), news)
+def feed_day_texts(articles: DataFrame | CountedNews, bars: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFrame:
+    """The qualifying ticker-days of a raw or an already counted feed, with headline count, text and price move."""
+    news = articles if isinstance(articles, CountedNews) else _counted(stored_news(articles))
+    days = with_day_titles(qualifying(priced_day_counts(news, bars), min_articles), news.headlines)
     return days.select(*TICKER_DAY, "n_articles", "titles", *PRICE_MOVE)
 
 

@@ -4,21 +4,22 @@ import datetime
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from headline_signals.concurrency import side_by_side
-from headline_signals.defaults import LOOK_BACK_DAYS
+from headline_signals.concurrency import MAX_CONCURRENT_JOBS, side_by_side
+from headline_signals.defaults import LOOK_BACK_DAYS, MIN_ARTICLES
 from headline_signals.functions.dates import in_look_back, midnight_epoch
 from headline_signals.operators import ticker_days as grouping
 from headline_signals.operators.changes import dataset_changes, with_revised_moves, with_unchanged
-from headline_signals.operators.news import TICKER_DAY, clean_articles, distinct_news
+from headline_signals.operators.news import NEWS_KEY, TICKER_DAY, clean_articles, distinct_news
 from headline_signals.operators.prices import BAR_KEY, PRICE_MOVE, labelled, on_news_days, range_start
 from headline_signals.plans.dataset import feed_and_bars
 from headline_signals.sources.files import list_files
 from headline_signals.sources.keyed_table import KeyedTable
-from headline_signals.sources.lookups import matching_rows
+from headline_signals.sources.lookups import broadcast_if_small, matching_rows
 from headline_signals.sources.outputs import JobFolder, Output, count_by
 from headline_signals.sources.scratch import materialize
 from headline_signals.sources.tables import table_path
@@ -43,7 +44,7 @@ class Progress:
     first_news_date: str | None = None
 
 
-def _dataset(articles: DataFrame, bars: DataFrame) -> DataFrame:
+def _dataset(articles: DataFrame | grouping.CountedNews, bars: DataFrame) -> DataFrame:
     return grouping.training_rows(grouping.feed_day_texts(articles, bars))
 
 
@@ -150,16 +151,70 @@ def dataset_refresh(
     return with_unchanged(changes, before, TICKER_DAY)
 
 
-def _snapshot(
-    folder: JobFolder, articles: DataFrame, bars: DataFrame, as_of: datetime.date, rebuild: bool
-) -> DataFrame:
-    output = folder.output(f"as_of={as_of}")
-    version = None if rebuild else output.latest()
-    if version is None:
-        next_day = str(as_of + datetime.timedelta(days=1))
-        known = _before("received_at", next_day) & in_look_back(F.col("datetime"), F.lit(as_of), LOOK_BACK_DAYS)
-        version = output.save(_dataset(articles.where(known), bars.where(_before("loaded_at", next_day))))
-    return output.read(version).select(F.lit(as_of).alias("as_of"), *grouping.DATASET_COLUMNS)
+def _arrived_by(column: str, as_of: datetime.date) -> Column:
+    return _before(column, str(as_of + datetime.timedelta(days=1)))
+
+
+def _is_known(as_of: datetime.date) -> Column:
+    return _arrived_by("received_at", as_of) & in_look_back(F.col("datetime"), F.lit(as_of), LOOK_BACK_DAYS)
+
+
+def _look_back_start(as_of: datetime.date) -> Column:
+    return F.date_sub(F.lit(as_of), LOOK_BACK_DAYS)
+
+
+def _shared_news(articles: DataFrame, dates: Sequence[datetime.date]) -> DataFrame:
+    """The stored news of all these ascending dates, each headline with the first date that knew it, ``known_since``.
+
+    A copy that arrives later may have a lower ``seq``, so every date has a headline order of its own, ``seq_<date>``.
+    """
+    columns = {f"seq_{day}": F.when(_is_known(day), F.col("seq")) for day in dates}
+    columns["known_since"] = F.coalesce(*(F.when(_is_known(day), F.lit(day)) for day in dates))
+    return grouping.stored_news(articles.where(reduce(or_, map(_is_known, dates))).withColumns(columns), list(columns))
+
+
+def _count_by_date(news: DataFrame, dates: Sequence[datetime.date]) -> tuple[DataFrame, list[grouping.CountedNews]]:
+    """Count shared news in one pass. Returns the ticker-days that may have enough headlines, and each date's news."""
+    is_seen = {day: (F.col("known_since") <= day) & (F.col("news_date") >= _look_back_start(day)) for day in dates}
+    counts = grouping.count_articles(news, **{f"n_{day}": is_seen[day] for day in dates})
+    # A date's price range starts from its earliest headline, even if that is on a day with too few.
+    first_days = Observation()
+    earliest = (F.min(F.when(F.col(f"n_{day}") > 0, F.col("news_date"))).alias(str(day)) for day in dates)
+    busy_days = materialize(counts.observe(first_days, *earliest).where(F.col("n_articles") >= MIN_ARTICLES))
+
+    def seen_on(day: datetime.date) -> grouping.CountedNews:
+        days = busy_days.select(*TICKER_DAY, F.col(f"n_{day}").alias("n_articles"))
+        first_day = F.lit(first_days.get[str(day)]).cast("date").alias("news_date")
+        return grouping.CountedNews(
+            headlines=news.where(is_seen[day]).select(*NEWS_KEY, F.col(f"seq_{day}").alias("seq")),
+            days=days.where(F.col("n_articles") >= MIN_ARTICLES),
+            period=news.sparkSession.range(1, numPartitions=1).select(first_day),
+        )
+
+    return busy_days, [seen_on(day) for day in dates]
+
+
+def _shared_bars(bars: DataFrame, busy_days: DataFrame, dates: Sequence[datetime.date]) -> DataFrame:
+    """A stored table of the loads that can enter a busy day's return on one of these ascending dates."""
+    day = F.col("trade_date")
+    in_range = bars.where(_arrived_by("loaded_at", dates[-1]) & (day >= range_start(_look_back_start(dates[0]))))
+    last_days = broadcast_if_small(busy_days.groupBy("ticker").agg(F.max("news_date").alias("last_day")))
+    needed = in_range.join(last_days, "ticker").where(day <= F.col("last_day"))
+    return materialize(needed.select(*BAR_KEY, "close_px", "bar_id", "loaded_at"))
+
+
+def _inputs_by_date(
+    articles: DataFrame, bars: DataFrame, dates: Sequence[datetime.date]
+) -> tuple[Sequence[DataFrame | grouping.CountedNews], DataFrame]:
+    """The feed as each of these ascending dates saw it, and the bars for all. Look-backs that overlap share work."""
+    if len(dates) == 1 or (dates[-1] - dates[0]).days > LOOK_BACK_DAYS:
+        return [articles.where(_is_known(day)) for day in dates], bars
+    busy_days, news = _count_by_date(_shared_news(articles, dates), dates)
+    return news, _shared_bars(bars, busy_days, dates)
+
+
+def _snapshot(output: Output, news: DataFrame | grouping.CountedNews, bars: DataFrame, as_of: datetime.date) -> None:
+    output.save(_dataset(news, bars.where(_arrived_by("loaded_at", as_of))))
 
 
 def dataset_backfill(
@@ -177,7 +232,15 @@ def dataset_backfill(
     if not dates:
         raise ValueError("name at least one date")
     folder = JobFolder(spark, out_dir, "dataset_backfill")
-    build = partial(_snapshot, folder, *feed_and_bars(spark, data_dir), rebuild=rebuild)
+    articles, bars = feed_and_bars(spark, data_dir)
     days = sorted({datetime.date.fromisoformat(day) for day in dates})
-    snapshots = side_by_side(spark, [partial(build, day) for day in days])
+    outputs = {day: folder.output(f"as_of={day}") for day in days}
+    pending = [day for day in days if rebuild or outputs[day].latest() is None]
+    # The shared tables have a column per date, so a long list is worked off a few dates at a time.
+    for at in range(0, len(pending), MAX_CONCURRENT_JOBS):
+        group = pending[at : at + MAX_CONCURRENT_JOBS]
+        news, loads = _inputs_by_date(articles, bars, group)
+        builds = [partial(_snapshot, outputs[day], seen, loads, day) for day, seen in zip(group, news, strict=True)]
+        side_by_side(spark, builds)
+    snapshots = [outputs[day].read().select(F.lit(day).alias("as_of"), *grouping.DATASET_COLUMNS) for day in days]
     return reduce(lambda earlier, later: earlier.unionByName(later), snapshots)

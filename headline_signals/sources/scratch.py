@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -45,6 +45,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write(rows)[0]
 
 
+def materialize_parts(parts: Sequence[DataFrame]) -> DataFrame:
+    """Materialize the parts of one table in turn. Of their union, a single task might get a share of each."""
+    folders = [_write(part)[1] for part in parts]
+    return parts[0].sparkSession.read.schema(parts[0].schema).parquet(*folders)
+
+
 class Passes:
     """Materializes the passes of a loop. Each replaces the one before, which must not be read afterwards."""
 

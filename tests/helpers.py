@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -114,6 +116,26 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counted_passes(spark):
+    """Watch the actions within. Gives a function that tells how many of them read a path that has a given text."""
+    inputs, frame = [], type(spark.range(0))
+
+    def watched(action):
+        def run(target, *args, **kwargs):
+            inputs.append((target if isinstance(target, frame) else target._df).inputFiles())
+            return action(target, *args, **kwargs)
+
+        return run
+
+    actions = {frame: ["collect", "count", "isEmpty", "toArrow"], DataFrameWriter: ["csv", "parquet"]}
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in actions.items():
+            for name in names:
+                patch.setattr(owner, name, watched(getattr(owner, name)))
+        yield lambda text: sum(any(text in path for path in paths) for paths in inputs)
+
+
 @contextmanager
 def peak_cached_bytes(spark):
     """Watch Spark's cache. Gives a function that tells the most that it has held at once for the work within."""
