@@ -3,7 +3,7 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from headline_signals.concurrency import side_by_side
@@ -71,11 +71,13 @@ def news_with_prices(spark: SparkSession, data_dir: str, threshold: float = CLAS
 def enriched_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the enriched feed to ``enriched_csv`` and load the labelled rows back, as the next stage would."""
     folder = JobFolder(spark, out_dir, "enriched_csv_roundtrip")
-    enriched = materialize(news_with_prices(spark, data_dir))
+    enriched = news_with_prices(spark, data_dir)
     export = export_csv(enriched, folder.output("enriched_csv"), ENRICHED_CSV, [*TICKER_DAY, "seq"])
-    records = materialize(read_csv(spark, export.path, ENRICHED_CSV))
-    labelled = prices.labelled(records)
-    folder.report("rows", read=records.count(), labelled=labelled.count())
+    # The one pass that parses the files also counts the rows before and after the filter.
+    before, after = Observation(), Observation()
+    records = read_csv(spark, export.path, ENRICHED_CSV).observe(before, F.count("*").alias("read"))
+    labelled = materialize(prices.labelled(records).observe(after, F.count("*").alias("labelled")))
+    folder.report("rows", **before.get, **after.get)
     return in_seq_order(labelled).select(*TICKER_DAY, "item_order", "title", *prices.PRICE_MOVE)
 
 

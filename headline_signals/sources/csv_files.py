@@ -10,6 +10,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from headline_signals.sources.lookups import broadcast_if_small
 from headline_signals.sources.outputs import Output, Version
 
 
@@ -85,7 +86,8 @@ def read_csv(spark: SparkSession, path: str, layout: Sequence[CsvField]) -> Data
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     row_in_task = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
     records = reader.csv(path).select("*", "_metadata.file_path", row_in_task.alias("row_no"))
-    rows = records.join(_numbered_files(spark, path), "file_path").select(
+    # Spark takes the list of files to be as large as their content, and would shuffle the records for this join.
+    rows = records.join(broadcast_if_small(_numbered_files(spark, path)), "file_path").select(
         (F.shiftleft("file_no", _ROW_BITS) + F.col("row_no")).alias("seq"),
         *(F.col(f"`{field.header}`").alias(field.column) for field in layout),
     )
