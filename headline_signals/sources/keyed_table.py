stream_news_price_join: read a batch's closes back only once

Symptom: Each batch stored its closes, searched the whole table for them again and joined the result with the batch to see which were fresh.
Evidence: On 2.4 million input rows, the 895,567 closes just written were scanned seven times, 6.3 of the 10.0 million rows read.
Fix: Only closes stored before the batch are looked up, each ticker's previous close is found once, and the fresh ones are laid over them in the shuffle that the returns need anyway; stream_daily_returns shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 840 -> 524 s, shuffle 1.96 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 3.68 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2909 -> 2134 s, shuffle 11.61 -> 9.91 GB, spill 2.34 -> 2.41 GB, read 33.22 -> 21.89 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 768 -> 537 s, shuffle 1.95 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 3.70 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,6 +1,7 @@
 """Parquet tables that are changed by key, at the cost of the change and not of the table."""
 
 from collections.abc import Sequence
+from copy import copy
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -33,12 +34,23 @@ class KeyedTable:
         self._max_parts = max_parts
         self._written: set[int] = set()
         self._folded: set[int] = set()
+        self._fixed_parts: list[int] | None = None
 
     def progress(self) -> dict[str, Any] | None:
         """What the last merge recorded about its inputs; None before the first merge."""
         version = self.output.latest()
         return version.note["progress"] if version else None
 
+    def is_new(self) -> bool:
+        """Whether nothing has been merged yet."""
+        return not self._parts()
+
+    def before_last_merge(self) -> "KeyedTable":
+        """The table as it was before the last merge. Only for reading rows."""
+        earlier = copy(self)
+        earlier._fixed_parts = self._parts()[:-1]
+        return earlier
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching`` on its columns, all part of the key."""
         parts = self._parts()
@@ -67,6 +79,8 @@ class KeyedTable:
         return self._scan([number]).where(~F.col(_DELETED)).select(*self.columns)
 
     def _parts(self) -> list[int]:
+        if self._fixed_parts is not None:
+            return self._fixed_parts
         version = self.output.latest()
         return version.note["parts"] if version else []
 

@@ -1,15 +1,15 @@
 """Streaming jobs that follow price bars as they come in late, out of order or restated."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headline_signals.operators.changes import with_revised_moves
 from headline_signals.operators.news import NEWS_KEY, NEWS_KEY_SCHEMA, TICKER_DAY, clean_articles
-from headline_signals.operators.prices import BAR_KEY, CLOSES_SCHEMA, attach_returns, on_news_days
-from headline_signals.sources.keyed_table import AggregatingTable
+from headline_signals.operators.prices import BAR_KEY, CLOSES_SCHEMA, PRICE_MOVE, attach_returns, on_news_days
+from headline_signals.sources.keyed_table import AggregatingTable, KeyedTable
 from headline_signals.sources.scratch import cached
 from headline_signals.streaming.runner import StreamJob
 
@@ -24,30 +24,54 @@ def _closes_table(job: StreamJob) -> AggregatingTable:
     return job.aggregate("closes", schema, key, close_px=F.max_by("close_px", "bar_id"), bar_id=F.max("bar_id"))
 
 
-def closes_in_reach(closes: AggregatingTable, starts: DataFrame) -> DataFrame:
+def _last_per_ticker(closes: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct(*closes.columns), "trade_date").alias("close")
+    return closes.groupBy("ticker").agg(last).select("close.*")
+
+
+def closes_in_reach(closes: KeyedTable, starts: DataFrame, caches: ExitStack | None = None) -> DataFrame:
     """For each ``ticker``: its stored closes from its ``first_day`` on, and the one before them, however old.
 
     That one is nearly always in the days just before. Only for the tickers where it is not is the history searched.
+    Those found at once are used several times, and stay cached until ``caches`` is closed.
     """
+    if closes.is_new():
+        return closes.read().join(starts, "ticker")
     horizon = F.date_sub(F.lit(starts.agg(F.min("first_day")).first()[0]).cast("date"), _USUAL_GAP_DAYS)
     day, is_earlier = F.col("trade_date"), F.col("trade_date") < F.col("first_day")
     recent = closes.read(starts.select("ticker")).where(day >= horizon).join(starts, "ticker")
-    earlier = recent.where(is_earlier)
-    lacking = starts.join(earlier, "ticker", "left_anti")
+    previous = _last_per_ticker(recent.where(is_earlier))
+    if caches is not None:
+        caches.enter_context(cached(previous))
+    lacking = starts.join(previous, "ticker", "left_anti")
     if not lacking.isEmpty():
-        earlier = earlier.union(closes.read(lacking.select("ticker")).where(day < horizon).join(starts, "ticker"))
-    last = earlier.groupBy("ticker").agg(F.max_by(F.struct(*earlier.columns), day).alias("close"))
-    return recent.where(~is_earlier).union(last.select("close.*"))
+        history = closes.read(lacking.select("ticker")).where(day < horizon).join(starts, "ticker")
+        previous = previous.union(_last_per_ticker(history))
+    return recent.where(~is_earlier).union(previous)
+
+
+def _with_fresh(known: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Lay fresh closes over known ones. A day that is in both keeps the higher load, and ``is_fresh`` either way."""
+    marked = fresh.dropna(subset=BAR_KEY).withColumn("is_fresh", F.lit(True))
+    loads = known.withColumn("is_fresh", F.lit(False)).unionByName(marked, allowMissingColumns=True)
+    # A day has two rows at most. The window over a ticker's days that follows shares this one's shuffle and sort.
+    day, in_order = F.col("trade_date"), Window.partitionBy("ticker").orderBy("trade_date", "bar_id")
+    replaces, is_replaced = (day.eqNullSafe(neighbour(day).over(in_order)) for neighbour in (F.lag, F.lead))
+    compared = loads.withColumns({"is_fresh": F.col("is_fresh") | replaces, "is_replaced": is_replaced})
+    return compared.where("NOT is_replaced").drop("is_replaced")
 
 
 @contextmanager
 def _moves(closes: AggregatingTable, fresh: DataFrame, touched: DataFrame) -> Iterator[DataFrame]:
-    """The price moves from each ticker's earliest touched day on, marked where a fresh close has revised them."""
-    with cached(touched.groupBy("ticker").agg(F.min("trade_date").alias("first_day"))) as starts:
-        marks = fresh.select(*BAR_KEY, F.lit(True).alias("is_fresh"))
-        flagged = closes_in_reach(closes, starts).join(marks, BAR_KEY, "left").fillna({"is_fresh": False})
-        with cached(with_revised_moves(flagged).where("trade_date >= first_day")) as moves:
-            yield moves
+    """The price moves from each ticker's earliest touched day on, marked where a fresh close has revised them.
+
+    ``fresh`` is what was last added to ``closes``, so only the closes from before that have to be looked up.
+    """
+    with ExitStack() as caches:
+        starts = caches.enter_context(cached(touched.groupBy("ticker").agg(F.min("trade_date").alias("first_day"))))
+        known = closes_in_reach(closes.before_last_merge(), starts, caches)
+        moves = with_revised_moves(_with_fresh(known, fresh)).where("is_fresh OR trade_date >= first_day")
+        yield caches.enter_context(cached(moves.select(*BAR_KEY, *PRICE_MOVE, "is_revised")))
 
 
 def stream_daily_returns(
@@ -91,7 +115,7 @@ def stream_news_price_join(
     def apply(events: DataFrame) -> None:
         fresh_closes = closes.add(events.where("bar_id IS NOT NULL"))
         fresh_news = events.where("bar_id IS NULL").select(*NEWS_KEY)
-        touched = fresh_closes.select(*BAR_KEY).union(fresh_news.select("ticker", "news_date"))
+        touched = events.select("ticker", F.coalesce("trade_date", "news_date").alias("trade_date"))
         with _moves(closes, fresh_closes, touched) as moves:
             relabelled = enriched.read(on_news_days(moves.where("is_revised")).select(*TICKER_DAY))
             enriched.merge(attach_returns(relabelled.select(*NEWS_KEY).union(fresh_news).distinct(), moves))

@@ -116,6 +116,13 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def count_scans(rows, text):
+    """How many scans in a DataFrame's plan, cached or not, read a path that has the given text."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    return sum(any(text in path for path in scan.relation().inputFiles()) for scan in scans)
+
+
 @contextmanager
 def counted_passes(spark):
     """Watch the actions within. Gives a function that tells how many of them read a path that has a given text."""

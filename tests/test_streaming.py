@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from headline_signals.jobs import JOBS
 from headline_signals.sources.keyed_table import AggregatingTable, KeyedTable
 from headline_signals.sources.outputs import Output
 from headline_signals.sources.tables import table_of
+from headline_signals.streaming import prices
 from headline_signals.streaming.news import (
     stream_feed_news,
     stream_news_bursts,
@@ -20,7 +22,7 @@ from headline_signals.streaming.news import (
     stream_response_ingest,
 )
 from headline_signals.streaming.prices import closes_in_reach, stream_daily_returns, stream_news_price_join
-from tests.helpers import assert_matches_sql, assert_rows, final_plan, land
+from tests.helpers import assert_matches_sql, assert_rows, count_scans, final_plan, land
 from tests.odd_rows import epoch
 from tests.statements import STATEMENTS
 
@@ -84,6 +86,35 @@ def test_headline_is_published_before_its_price_and_labelled_later(spark, data_d
     assert_rows(stream_news_price_join(spark, data_dir, out_dir), [(date(2024, 4, 2), "AAA", "early", 0.5, 1)])
 
 
+def test_closes_of_a_batch_are_read_back_in_one_pass(spark, data_dir, out_dir):
+    # The headlines and prices are made up for the test.
+    for number in (1, 2):
+        land(data_dir, "articles", [article(number, f"title {number}")])
+        land(data_dir, "daily_bars", [bar(number, number, 100.0 * number)])
+        with mock.patch.object(prices, "attach_returns", wraps=prices.attach_returns) as attach:
+            result = stream_news_price_join(spark, data_dir, out_dir)
+        _, moves = attach.call_args.args
+        assert count_scans(moves, f"/closes/v{number:06d}/") == 1
+    assert_rows(result.select("title", "prc_var"), [("title 1", 1.0), ("title 2", 1.0)])
+
+
+def test_stale_repeated_and_null_loads_leave_the_labels_of_the_highest_ones(spark, data_dir, out_dir):
+    # The headlines and prices are made up for the test.
+    def labels_after(bars):
+        land(data_dir, "daily_bars", bars)
+        return [row.prc_var for row in stream_news_price_join(spark, data_dir, out_dir).orderBy("title").collect()]
+
+    def without_ticker(row):
+        return (row[0], None, *row[2:])
+
+    news = [article(1, "a"), article(1, "a"), article(2, "b", epoch(2024, 4, 3, 12)), article(3, None)]
+    land(data_dir, "articles", [*news, without_ticker(article(4, "c"))])
+    keyless = [without_ticker(bar(20, 1, 1.0)), without_ticker(bar(21, 2, 2.0)), (22, "AAA", None, *bar(0, 1, 3.0)[3:])]
+    assert labels_after([bar(5, 2, 200.0), bar(6, 3, 100.0), *keyless]) == [None, -0.5, None]
+    assert labels_after([bar(4, 1, 100.0), bar(1, 2, 999.0), bar(6, 3, 100.0)]) == [1.0, -0.5, None]
+    assert labels_after([bar(7, 2, None)]) == [None, None, None]
+
+
 def test_late_article_merges_two_bursts(spark, data_dir, out_dir):
     land(data_dir, "articles", [article(at, f"title {at % 6}", NOON + 3600 * (at // 5)) for at in range(10)])
     assert stream_news_bursts(spark, data_dir, out_dir).count() == 2
